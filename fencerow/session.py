@@ -15,11 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def get_session(app_name: str = "fencerow", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master and memory come from the launcher."""
-    defaults = {
-        "spark.sql.session.timeZone": "UTC",
-        # Recording the Python call site of each expression makes wide plans slow to build.
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    # Recording the Python call site of each expression makes wide plans slow to build.
+    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return builder.getOrCreate()
 

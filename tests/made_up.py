@@ -22,7 +22,7 @@ Rows = list[dict[str, object]]
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-RARE_TEXTS = ["", " ", "a", "A", "a ", "é", "é", "x;y", "～", "\U0001f600"]
+RARE_TEXTS = ["", " ", "a", "A", "a ", "é", "e\u0301", "x;y", "\uff5e", "\U0001f600"]
 FREE_TEXTS = ["plain", 'a "nice", view', "two\nlines", "crlf\r\ninside", "back\\", " padded ", "#1"]
 DIRTY_NUMBERS = [
     *["", " ", " 7 ", "+95", "0080", "-0", ".5", "5.", "75.0", "1e2", "1e39", "1e400", "1d", "7\n"],
@@ -59,6 +59,7 @@ def odd_rows() -> dict[str, Rows]:
     customers = [{"id": draw.randrange(500), **_customer(draw)} for _ in range(700)]
     prospects = [{**_customer(draw), "id": n, "created_at": _instant(draw)} for n in range(150)]
     prospects += [{**prospects[0], "id": -n} for n in range(1, 4)]
+    prospects += [{**prospects[0], "id": -4, "kidhome": None}]
     feed = [_message(draw, n) for n in range(300)]
     feed += [feed[0]] * 150 + draw.sample(feed, 20)
     draw.shuffle(feed)
@@ -73,7 +74,9 @@ def odd_rows() -> dict[str, Rows]:
             draw, "listing_files", [{"id": 2**53 + n, **_listing(draw)} for n in range(400)]
         ),
         "campaign_files": _uploads(draw, "campaign_files", customers),
-        "passenger_files": _uploads(draw, "passenger_files", [_passenger(draw) for _ in range(400)]),
+        "passenger_files": _uploads(
+            draw, "passenger_files", [_passenger(draw) for _ in range(400)]
+        ),
     }
 
 
@@ -142,7 +145,8 @@ def _message(draw: Random, number: int) -> dict[str, object]:
     listing = _listing(draw)
     for name in LISTING_MEASURE_TYPES:
         if listing[name] is not None:
-            listing[name] = draw.choice(DIRTY_NUMBERS) if draw.random() < 0.2 else str(listing[name])
+            is_dirty = draw.random() < 0.2
+            listing[name] = draw.choice(DIRTY_NUMBERS) if is_dirty else str(listing[name])
     return {
         "message_id": number,
         "scraped_at": _instant(draw),
@@ -178,7 +182,7 @@ def _passenger(draw: Random) -> dict[str, object]:
         "ticket": str(draw.randrange(99)),
         "fare": draw.choice([0.0, 7.25, round(draw.lognormvariate(3, 1), 2)]),
         "cabin": draw.choice([None, "", "C12"]),
-        "embarked": draw.choice(["V", "V", "K", "～", "\U0001f600"]),
+        "embarked": draw.choice(["V", "V", "K", "\uff5e", "\U0001f600"]),
         "boat": draw.choice([None, "L1"]),
         "body": draw.choice([None, 7]),
         "home_dest": draw.choice([None, "unknown", "Unknown", "Port, far"]),
@@ -201,7 +205,7 @@ def _uploads(draw: Random, table: str, rows: Rows) -> Rows:
 
     uploaded_twice = text(header, rows[-20:])
     texts = [
-        "﻿" + text([name.upper() for name in header], rows[:50], "\r\n"),
+        "\ufeff" + text([name.upper() for name in header], rows[:50], "\r\n"),
         "\n" + text(header, rows[50:-20]).rstrip("\n"),
         uploaded_twice,
         uploaded_twice,
