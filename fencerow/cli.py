@@ -1,4 +1,4 @@
-"""Command line for running an end-to-end job on delimited files."""
+"""Train a model from delimited files, or run one of the queries on Parquet tables."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import json
 from collections.abc import Sequence
 from typing import get_args
 
+from fencerow.catalog import all_queries, purpose_of, takes_folder
 from fencerow.plans.campaign.job import run_response_job
 from fencerow.plans.jobs import FitOn
 from fencerow.plans.listings.job import run_price_job
 from fencerow.plans.passengers.job import run_survival_job
 from fencerow.session import get_session
 from fencerow.sources.delimited import parse_files
+from fencerow.sources.store import replace_table
 from fencerow.sources.uploads import UPLOAD_LAYOUTS
 
 JOBS = {
@@ -23,26 +25,68 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen job, store its tables, and print its metrics as one line of JSON."""
+    """Run the command that the arguments name."""
+    options = _parser().parse_args(arguments)
+    options.run(options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fencerow", description=__doc__)
-    parser.add_argument("job", choices=JOBS)
-    parser.add_argument("input", help="a delimited file with a header, or a folder of them")
-    parser.add_argument("output", help="the folder in which the job stores its tables")
-    parser.add_argument(
+    commands = parser.add_subparsers(required=True)
+
+    train = commands.add_parser("train", help=_train.__doc__)
+    train.set_defaults(run=_train)
+    train.add_argument("job", choices=JOBS)
+    train.add_argument("input", help="a delimited file with a header, or a folder of them")
+    train.add_argument("output", help="the folder in which the job stores its tables and model")
+    train.add_argument(
         "--fit-on",
         choices=get_args(FitOn),
         default="all",
         help="the rows from which the preparation is learned (default: %(default)s)",
     )
-    parser.add_argument(
+    train.add_argument(
         "--single-line",
         action="store_true",
         help="no field holds a line break, so a large file can be read by many tasks",
     )
-    options = parser.parse_args(arguments)
 
+    query = commands.add_parser("query", help=_query.__doc__)
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("data_dir", help="the folder of the input tables")
+    query.add_argument("--output", help="store the result here instead of showing its first rows")
+    query.add_argument(
+        "--work-dir", help="where the query keeps its tables and models; a stream resumes from it"
+    )
+
+    commands.add_parser("list", help=_list.__doc__).set_defaults(run=_list)
+    return parser
+
+
+def _train(options: argparse.Namespace) -> None:
+    """Run a whole job, store its tables and model, and print its test metrics as JSON."""
     run_job, layout = JOBS[options.job]
     spark = get_session(f"fencerow-{options.job}")
     records = parse_files(spark, options.input, layout, multiline=not options.single_line)
     metrics = run_job(records, options.output, fit_on=options.fit_on)
     print(json.dumps(metrics.first().asDict()))
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a query, and show or store its result."""
+    query = all_queries()[options.name]
+    if options.work_dir and not takes_folder(query):
+        raise SystemExit(f"{options.name} keeps nothing, so it takes no --work-dir")
+    folder = [options.work_dir] if options.work_dir else []
+    result = query(get_session(f"fencerow-{options.name}"), options.data_dir, *folder)
+    if options.output:
+        replace_table(result, options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """Print the name and purpose of every query."""
+    for name, query in sorted(all_queries().items()):
+        print(f"{name}: {purpose_of(query)}")

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from fencerow.functions.columns import quoted
+from fencerow.functions.columns import array_literal, quoted
+from fencerow.functions.missing import number_sql
 from fencerow.session import shared_folder
 
 
@@ -42,6 +44,28 @@ def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:
     return frame.repartition(cores, *key).sortWithinPartitions(*key)
 
 
+def row_per_number(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Return a row of ``keep``, the column's ``_position`` and its ``_value`` per numeric cell.
+
+    Grouping these by position needs one small aggregate however many columns there are. An
+    aggregate per column soon outgrows whole-stage code generation and runs several times slower.
+    """
+    cells = f"posexplode(array({', '.join(map(number_sql, columns))})) AS (_position, _value)"
+    return frame.selectExpr(*map(quoted, keep), cells)
+
+
+def of_position(values: Iterable[object], value_type: str) -> Column:
+    """Pick, from one constant per column, that of a row of ``row_per_number``."""
+    return F.get(array_literal(values, value_type), "_position")
+
+
+def name_positions(per_position: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``_position`` by ``column_name``; a column without a row gets one of nulls."""
+    schema = "_position int, column_name string"
+    names = small_table(per_position.sparkSession, enumerate(columns), schema)
+    return names.join(per_position, "_position", "left").drop("_position")
+
+
 def row_per_column(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn struct columns of one type into rows of ``by``, ``column_name`` and their fields."""
     keys = [quoted(name) for name in by]

@@ -36,7 +36,8 @@ def narrowest_type(text: Column) -> Column:
     position = INFERRED_TYPES.index
     whole = F.trim(text).try_cast("bigint")
     integer_type = (
-        F.when(whole.between(-(2**31), 2**31 - 1), position("int"))
+        F.when(F.octet_length(text) < len(str(2**31)), position("int"))
+        .when(whole.between(-(2**31), 2**31 - 1), position("int"))
         .when(whole.isNotNull(), position("bigint"))
         .otherwise(position("double"))
     )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DataType, NumericType
+
+# For formulas that serve both a single statistic and a column of them.
+Number = TypeVar("Number", float, Column)
 
 
 def quoted(name: str) -> str:
@@ -24,6 +29,13 @@ def double_literal(value: float | None) -> str:
     return "double(null)" if value is None else f"double('{float(value)!r}')"
 
 
+def array_literal(values: Iterable[object], element_type: DataType | str) -> Column:
+    """Return a constant array. It reaches the JVM as one text, where ``lit`` sends each element."""
+    is_ddl = isinstance(element_type, str)
+    array_type = f"array<{element_type}>" if is_ddl else ArrayType(element_type)
+    return F.from_json(F.lit(json.dumps(list(values))), array_type)
+
+
 def resolve_names(frame: DataFrame, names: Iterable[str]) -> list[str]:
     """Return ``names`` as ``frame`` spells them, matching in any letter case."""
     present = frame.columns

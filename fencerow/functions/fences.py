@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark.sql import Column
-
-from fencerow.functions.columns import double_literal, quoted
+from fencerow.functions.columns import Number, double_literal, quoted
 
 # Tukey's rule: the fences lie one and a half interquartile ranges beyond the quartiles.
 FENCE_REACH = 1.5
 
-Number = TypeVar("Number", float, Column)
-
 
 def fence_bounds(q1: Number, q3: Number) -> tuple[Number, Number]:
     """Return the lower and upper fence for two quartiles, given as numbers or as columns."""

@@ -1,11 +1,18 @@
-"""Building and reading feature vectors."""
+"""Building and reading feature vectors.
+
+Spark SQL has no constructor for MLlib's sparse vectors, but reads them from JSON.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType
+
+from fencerow.functions.columns import array_literal
 
 
 def one_hot_array(rank: Column, width: int) -> Column:
@@ -14,20 +21,19 @@ def one_hot_array(rank: Column, width: int) -> Column:
     return F.slice(F.concat(F.array_repeat(F.lit(0), rank), hot_then_zeros), 1, width)
 
 
-def sparse_vector(size: int, slots: list[Column], values: list[Column]) -> Column:
-    """Return an MLlib sparse vector with ``values`` at the ascending ``slots``.
-
-    Spark SQL has no constructor for vectors but reads them from JSON. That suits constants and
-    lookup tables; rows in bulk should get theirs by a join and a ``VectorAssembler``.
-    """
-    stored = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.array(*slots).cast("array<int>").alias("indices"),
-        F.array(*values).cast("array<double>").alias("values"),
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+def constant_vectors(size: int, entries: Iterable[Mapping[int, float]]) -> Column:
+    """Return an array of sparse vectors, each given as values by slot. It is built only once."""
+    stored = [
+        {"type": 0, "size": size, "indices": list(vector), "values": list(vector.values())}
+        for vector in entries
+    ]
+    return array_literal(stored, VectorUDT())
+
+
+def single_entry_vector(size: int, slot: Column, value: Column) -> Column:
+    """Return a sparse vector with one entry. It is built for each row, so it suits rare ones."""
+    stored = f'[{{"type": 0, "size": {size}, "indices": [%s], "values": [%s]}}]'
+    return F.from_json(F.format_string(stored, slot, value), ArrayType(VectorUDT()))[0]
 
 
 def stored_entries(vector: Column | str) -> Column:

@@ -6,13 +6,13 @@ group and side. The rows are read once and never joined.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fencerow.frames import cut_lineage, row_per_column
-from fencerow.functions.columns import column, double_literal, quoted
+from fencerow.frames import cut_lineage
+from fencerow.functions.columns import column, double_literal
 from fencerow.functions.missing import number_sql
 from fencerow.functions.scores import WEIGHTED_METRICS, weighted_metrics
 from fencerow.operators.split import TEST, TRAIN
@@ -28,19 +28,20 @@ def majority_baselines(
     """
     groups, overall = _group_means(split, label, by)
 
-    def confusion(name: str, mean: str) -> str:
+    def confusion(mean: str) -> list[str]:
         flagged = f"int(({mean} > 0.5) IS TRUE)"
-        return f"""struct(
-            coalesce(sum(test_rows), 0) AS test_rows,
-            sum(test_sum) AS positives,
-            sum({flagged} * test_sum) AS true_positives,
-            sum({flagged} * (test_rows - test_sum)) AS false_positives
-        ) AS {quoted(name)}"""
-
-    rules = groups.selectExpr(
-        confusion("overall", overall), confusion(grouped_name, f"coalesce(train_mean, {overall})")
-    )
-    metrics = _row_per_rule(rules).withColumns(weighted_metrics())
+        return [
+            "coalesce(sum(test_rows), 0) AS test_rows",
+            "sum(test_sum) AS positives",
+            f"sum({flagged} * test_sum) AS true_positives",
+            f"sum({flagged} * (test_rows - test_sum)) AS false_positives",
+        ]
+
+    rules = {
+        "overall": confusion(overall),
+        grouped_name: confusion(f"coalesce(train_mean, {overall})"),
+    }
+    metrics = _row_per_rule(groups, rules).withColumns(weighted_metrics())
     return metrics.select("baseline", "test_rows", *WEIGHTED_METRICS)
 
 
@@ -52,19 +53,19 @@ def mean_baselines(split: DataFrame, label: str, by: Sequence[str], grouped_name
     """
     groups, overall = _group_means(split, label, by)
 
-    def errors(name: str, mean: str, falls_back: str) -> str:
+    def errors(mean: str, falls_back: str) -> list[str]:
         squared_error = f"test_rows * (test_variance + pow(test_sum / test_rows - {mean}, 2))"
-        return f"""struct(
-            coalesce(sum(test_rows), 0) AS test_rows,
-            coalesce(sum(if({falls_back}, test_rows, 0)), 0) AS fallback_rows,
-            sqrt(sum({squared_error}) / sum(test_rows)) AS rmse
-        ) AS {quoted(name)}"""
-
-    rules = groups.selectExpr(
-        errors("overall", overall, "false"),
-        errors(grouped_name, f"coalesce(train_mean, {overall})", "train_mean IS NULL"),
-    )
-    return _row_per_rule(rules)
+        return [
+            "coalesce(sum(test_rows), 0) AS test_rows",
+            f"coalesce(sum(if({falls_back}, test_rows, 0)), 0) AS fallback_rows",
+            f"sqrt(sum({squared_error}) / sum(test_rows)) AS rmse",
+        ]
+
+    rules = {
+        "overall": errors(overall, "false"),
+        grouped_name: errors(f"coalesce(train_mean, {overall})", "train_mean IS NULL"),
+    }
+    return _row_per_rule(groups, rules)
 
 
 def _group_means(split: DataFrame, label: str, by: Sequence[str]) -> tuple[DataFrame, str]:
@@ -85,5 +86,10 @@ def _group_means(split: DataFrame, label: str, by: Sequence[str]) -> tuple[DataF
     return groups.where("test_rows > 0"), double_literal(overall)
 
 
-def _row_per_rule(rules: DataFrame) -> DataFrame:
-    return row_per_column(rules).withColumnRenamed("column_name", "baseline")
+def _row_per_rule(groups: DataFrame, rules: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Compute the aggregates of all rules at once, and return them as a row per ``baseline``."""
+    rows = [
+        F.struct(F.lit(name).alias("baseline"), *map(F.expr, aggregates))
+        for name, aggregates in rules.items()
+    ]
+    return groups.agg(F.array(*rows).alias("rules")).select(F.inline("rules"))

@@ -6,55 +6,50 @@ strictly beyond the fences are outliers. Missing values are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fencerow.frames import row_per_column
-from fencerow.functions.columns import double_literal, quoted
+from fencerow.frames import name_positions, of_position, row_per_number
 from fencerow.functions.fences import Fence, fence_bounds
-from fencerow.functions.missing import number_sql
-from fencerow.operators.quantiles import QUARTILES, quantiles
+from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, Quantiles, quantiles
 from fencerow.operators.running import value_at_rank, value_distribution
 
 
 def box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each column's value count, quartiles, whiskers and outlier counts."""
-    boxes = []
-    for name, (_, (q1, median, q3)) in quantiles(frame, columns, interpolate=True).items():
-        fence, value = Fence.around(name, q1, q3), number_sql(name)
-        boxes.append(
-            f"""struct(
-                count({value}) AS value_count,
-                {double_literal(q1)} AS q1,
-                {double_literal(median)} AS median,
-                {double_literal(q3)} AS q3,
-                min(if({fence.inside_sql()}, {value}, null)) AS whisker_low,
-                max(if({fence.inside_sql()}, {value}, null)) AS whisker_high,
-                count_if({value} < {double_literal(fence.lower)}) AS low_outliers,
-                count_if({value} > {double_literal(fence.upper)}) AS high_outliers
-            ) AS {quoted(name)}"""
+    found = quantiles(frame, columns, interpolate=True)
+    quartiles = [
+        of_position([found[name].values[at] for name in columns], "double").alias(label)
+        for at, label in enumerate(QUARTILE_NAMES)
+    ]
+    return (
+        _judged_values(frame, found)
+        .groupBy("_position")
+        .agg(
+            F.expr("count(_value) AS value_count"),
+            *quartiles,
+            F.expr("min(_value) FILTER (WHERE direction IS NULL) AS whisker_low"),
+            F.expr("max(_value) FILTER (WHERE direction IS NULL) AS whisker_high"),
+            F.expr("count_if(direction = 'low') AS low_outliers"),
+            F.expr("count_if(direction = 'high') AS high_outliers"),
         )
-    return row_per_column(frame.selectExpr(*boxes))
+        .transform(name_positions, columns)
+        .fillna(0, ["value_count", "low_outliers", "high_outliers"])
+    )
 
 
 def box_fliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each column's distinct outlying values, with their direction and row count."""
-    fliers = []
-    for name, (_, quartiles) in quantiles(frame, columns, [0.25, 0.75], interpolate=True).items():
-        fence, value = Fence.around(name, *quartiles), number_sql(name)
-        fliers.append(
-            f"""struct(
-                {value} AS flier_value,
-                CASE WHEN {value} < {double_literal(fence.lower)} THEN 'low'
-                     WHEN {value} > {double_literal(fence.upper)} THEN 'high' END AS direction
-            ) AS {quoted(name)}"""
-        )
     return (
-        row_per_column(frame.selectExpr(*fliers))
+        _judged_values(frame, quantiles(frame, columns, [0.25, 0.75], interpolate=True))
         .where("direction IS NOT NULL")
-        .groupBy("column_name", "flier_value", "direction")
+        .groupBy(
+            of_position(columns, "string").alias("column_name"),
+            F.col("_value").alias("flier_value"),
+            "direction",
+        )
         .agg(F.count("*").alias("row_count"))
     )
 
@@ -64,7 +59,7 @@ def grouped_box_stats(frame: DataFrame, name: str, by: Sequence[str]) -> DataFra
     values = value_distribution(frame, name, by)
     count = F.col("rows_total")
     quartiles = []
-    for label, probability in zip(["q1", "median", "q3"], QUARTILES):
+    for label, probability in zip(QUARTILE_NAMES, QUARTILES):
         position = 1 + probability * (count - 1)
         lower, upper = value_at_rank(F.floor(position)), value_at_rank(F.ceil(position))
         quartiles.append((lower + position % 1 * (upper - lower)).alias(label))
@@ -85,3 +80,12 @@ def grouped_box_stats(frame: DataFrame, name: str, by: Sequence[str]) -> DataFra
         )
     )
     return figures.select("group.*", *figures.columns[1:])
+
+
+def _judged_values(frame: DataFrame, found: Mapping[str, Quantiles]) -> DataFrame:
+    """Add to ``row_per_number`` the ``direction`` in which a value is an outlier, or null."""
+    fences = [Fence.around(name, q1, q3) for name, (_, (q1, *_, q3)) in found.items()]
+    lower = of_position([fence.lower for fence in fences], "double")
+    upper = of_position([fence.upper for fence in fences], "double")
+    direction = F.when(F.col("_value") < lower, "low").when(F.col("_value") > upper, "high")
+    return row_per_number(frame, list(found)).withColumn("direction", direction)

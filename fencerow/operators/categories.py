@@ -5,23 +5,32 @@ Texts are compared exactly. Rank 0 is the most frequent value, and ties go by co
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fencerow.frames import cut_lineage
-from fencerow.functions.columns import column, resolve_names
+from fencerow.frames import cut_lineage, small_table
+from fencerow.functions.columns import array_literal, column, quoted
 from fencerow.functions.missing import nan_to_null
 from fencerow.functions.vectors import one_hot_array
 from fencerow.operators.running import running_totals
 from fencerow.operators.steps import FittedStep, Step
 
-# Only this many of a column's most frequent values are ever broadcast, and only short ones, which
-# bounds a broadcast at about 5 MB. All other values are looked up by a shuffle join.
-BROADCAST_CATEGORIES = 20_000
-BROADCAST_TEXT_BYTES = 256
+# A value is looked up by a key of at most this size: itself if it is shorter, else its SHA-256.
+KEY_BYTES = 64
+
+# This many of a column's most frequent keys are written into the plan, and need no join.
+INLINE_CATEGORIES = 1000
+
+# The other keys are broadcast if all ranks together have at most this size, and else shuffled.
+BROADCAST_BYTES = 32 * 2**20
+
+# What a row of ranks takes in a broadcast beside its text.
+_ROW_BYTES = 64
+
+_RANKS_SCHEMA = "column_name string, category string, row_count bigint, category_index int"
 
 
 def count_combinations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,18 +79,20 @@ def rank_categories(counts: DataFrame) -> DataFrame:
 class CategoryIndex(FittedStep):
     """Frequency ranks of the values of some columns.
 
-    ``ranks`` has the columns of ``rank_categories``, ``sizes`` is each column's number of values,
-    and ``shuffled`` lists the columns with values that are too many or too long to broadcast.
+    ``ranks`` has the columns of ``rank_categories``, with ``text_bytes`` of categories. ``sizes``
+    is each column's number of values, and ``frequent`` the row counts of its first keys by rank.
     Transforming adds ``<column>_index``, which is null for a missing or unseen value.
     """
 
     ranks: DataFrame
+    text_bytes: int
     sizes: dict[str, int]
-    shuffled: list[str]
+    frequent: dict[str, dict[str, int]]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         for name in self.sizes:
-            frame = self.look_up(frame, name, {f"{name}_index": F.col("category_index")})
+            rank = f"_found.category_index AS {quoted(name + '_index')}"
+            frame = self.look_up(frame, name, "_found").selectExpr("* EXCEPT (_found)", rank)
         return frame
 
     def index_or_next(self, name: str) -> Column:
@@ -96,80 +107,98 @@ class CategoryIndex(FittedStep):
         """Turn ``<name>_index`` into an array of indicators; the last rank gives all zeros."""
         return one_hot_array(column(f"{name}_index"), self.indicator_count(name))
 
-    def hint_if_small(self, per_category: DataFrame) -> DataFrame:
+    def broadcast_if_small(self, per_category: DataFrame) -> DataFrame:
         """Mark a table with a row per category for broadcast, provided that all of them fit."""
-        return per_category if self.shuffled else F.broadcast(per_category)
-
-    def look_up(self, frame: DataFrame, name: str, outputs: Mapping[str, Column]) -> DataFrame:
-        """Add ``outputs``, expressions over ``ranks``, by each row's value; null if it has none."""
-        [source] = resolve_names(frame, [name])
-        value = column(source).cast("string")
-        ranks = self.ranks.where(F.col("column_name") == name)
-        found = F.struct(*[expression.alias(output) for output, expression in outputs.items()])
-
-        common = ranks.where(_can_broadcast()).select("category", found).toDF("_key", "_found")
-        frame = frame.join(F.broadcast(common), value == F.col("_key"), "left").drop("_key")
-        if name in self.shuffled:
-            rare = ranks.where(~_can_broadcast()).select("category", found)
-            frame = _join_rare(frame, value, rare)
-        found = {output: F.col("_found")[output] for output in outputs}
-        return frame.withColumns(found).drop("_found")
+        size = self.text_bytes + _ROW_BYTES * sum(self.sizes.values())
+        return F.broadcast(per_category) if size <= BROADCAST_BYTES else per_category
+
+    def look_up(self, frame: DataFrame, name: str, output: str) -> DataFrame:
+        """Add a struct of the ``category_index`` and ``row_count`` of each row's value, or null."""
+        frequent, key = self.frequent[name], _key_of(name)
+        entries = array_literal(
+            [{"category_index": r, "row_count": n} for r, n in enumerate(frequent.values())],
+            "struct<category_index: int, row_count: bigint>",
+        )
+        place = F.array_position(array_literal(frequent, "string"), key).cast("int")
+        frame = frame.withColumn(output, F.get(entries, place - 1))
+        if self.sizes[name] == len(frequent):
+            return frame
+        return self._join_rare(frame, name, output)
+
+    def _join_rare(self, frame: DataFrame, name: str, output: str) -> DataFrame:
+        """Complete ``output`` for the rows whose value is not among the frequent ones.
+
+        All other rows join on the number of their partition, which matches nothing. Should the
+        join shuffle, that keeps the rows of a frequent value from piling up in one task.
+        """
+        inlined = len(self.frequent[name])
+        is_rare = (F.col("column_name") == name) & (F.col("category_index") >= inlined)
+        rare = self.ranks.where(is_rare).select(
+            F.concat(F.lit("="), _key_of("category")).alias("_key"),
+            F.struct("category_index", "row_count").alias("_rare"),
+        )
+        open_key = F.when(column(output).isNull(), F.concat(F.lit("="), _key_of(name)))
+        return (
+            frame.withColumn("_key", F.coalesce(open_key, F.spark_partition_id().cast("string")))
+            .join(self.broadcast_if_small(rare), "_key", "left")
+            .withColumn(output, F.coalesce(column(output), "_rare"))
+            .drop("_key", "_rare")
+        )
 
 
 @dataclass(eq=False)
 class CategoryIndexer(Step):
-    """Learns the frequency ranks of the values of each column."""
+    """Learns the frequency ranks of the values of each column, however many there are."""
 
     columns: Sequence[str]
 
     def _fit(self, frame: DataFrame) -> CategoryIndex:
+        if not self.columns:
+            return CategoryIndex(small_table(frame.sparkSession, [], _RANKS_SCHEMA), 0, {}, {})
         counts = count_categories(frame, self.columns)
-        return self._fit_small(counts) or self._fit_large(counts)
-
-    def _fit_small(self, counts: DataFrame) -> CategoryIndex | None:
-        """Rank in a single job if all values fit into a broadcast; else return None."""
-        rank = F.row_number().over(Window.partitionBy("column_name").orderBy(*_rank_order())) - 1
-        ranks = (
-            counts.withColumn("category", F.when(_is_short(), F.col("category")))
-            .limit(BROADCAST_CATEGORIES + 1)
-            .withColumn("category_index", rank)
-            .toArrow()
-        )
-        if ranks.num_rows > BROADCAST_CATEGORIES or ranks["category"].null_count:
-            return None
-        names = ranks["column_name"].to_pylist()
-        sizes = {name: names.count(name) for name in self.columns}
-        return CategoryIndex(counts.sparkSession.createDataFrame(ranks), sizes, shuffled=[])
+        return self._fit_few(counts) or self._fit_many(counts)
 
-    def _fit_large(self, counts: DataFrame) -> CategoryIndex:
+    def _fit_few(self, counts: DataFrame) -> CategoryIndex | None:
+        """Rank in a single job if all values are few and short enough to inline; else None."""
+        keyed = counts.withColumn("category", _key_of("category"))
+        top = keyed.orderBy(*_rank_order()).take(INLINE_CATEGORIES + 1)
+        if len(top) > INLINE_CATEGORIES or any(len(r.category) == KEY_BYTES for r in top):
+            return None
+        frequent = self._by_column(top)
+        rows = [
+            (name, value, row_count, rank)
+            for name, values in frequent.items()
+            for rank, (value, row_count) in enumerate(values.items())
+        ]
+        sizes = {name: len(values) for name, values in frequent.items()}
+        ranks = small_table(counts.sparkSession, rows, _RANKS_SCHEMA)
+        return CategoryIndex(ranks, sum(len(r.category.encode()) for r in top), sizes, frequent)
+
+    def _fit_many(self, counts: DataFrame) -> CategoryIndex:
         ranks = cut_lineage(rank_categories(counts))
-        per_column = ranks.groupBy("column_name").agg(F.count("*"), F.every(_can_broadcast()))
-        found = per_column.collect()
-        sizes = dict.fromkeys(self.columns, 0) | {name: size for name, size, _ in found}
-        return CategoryIndex(ranks, sizes, [name for name, _, fits in found if not fits])
+        totals = ranks.groupBy("column_name").agg(F.count("*"), F.sum(F.octet_length("category")))
+        sizes, text_bytes = dict.fromkeys(self.columns, 0), 0
+        for name, size, size_in_bytes in totals.collect():
+            sizes[name] = size
+            text_bytes += size_in_bytes
+        top = (
+            ranks.where(F.col("category_index") < INLINE_CATEGORIES)
+            .orderBy("category_index")
+            .select("column_name", _key_of("category"), "row_count")
+        )
+        return CategoryIndex(ranks, text_bytes, sizes, self._by_column(top.collect()))
+
+    def _by_column(self, ranked: Sequence[Row]) -> dict[str, dict[str, int]]:
+        frequent: dict[str, dict[str, int]] = {name: {} for name in self.columns}
+        for name, key, row_count in ranked:
+            frequent[name][key] = row_count
+        return frequent
 
 
 def _rank_order() -> list[Column]:
     return [F.desc("row_count"), F.asc("category")]
 
 
-def _is_short() -> Column:
-    return F.octet_length("category") <= BROADCAST_TEXT_BYTES
-
-
-def _can_broadcast() -> Column:
-    return (F.col("category_index") < BROADCAST_CATEGORIES) & _is_short()
-
-
-def _join_rare(frame: DataFrame, value: Column, rare: DataFrame) -> DataFrame:
-    """Complete ``_found`` from the ``rare`` pairs of category and outputs, by a shuffle join.
-
-    The frequent values were found already. Their rows, and those without a value, join on the
-    number of their partition, which matches nothing and keeps them from piling up in one task.
-    """
-    is_open = F.col("_found").isNull() & value.isNotNull()
-    spread = F.spark_partition_id().cast("string")
-    keyed = frame.withColumn("_key", F.when(is_open, F.concat(F.lit("="), value)).otherwise(spread))
-    rare = rare.toDF("_key", "_rare").withColumn("_key", F.concat(F.lit("="), "_key"))
-    joined = keyed.join(rare, "_key", "left")
-    return joined.withColumn("_found", F.coalesce("_found", "_rare")).drop("_key", "_rare")
+def _key_of(name: str) -> Column:
+    text = f"string({quoted(name)})"
+    return F.expr(f"if(octet_length({text}) < {KEY_BYTES}, {text}, sha2({text}, 256))")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
+from fencerow.functions.columns import array_literal, double_literal
 from fencerow.operators.features import FeatureEncoding
 from fencerow.operators.models import ForestModel, LogisticModel
 
@@ -21,26 +22,16 @@ def logistic_effects(encoding: FeatureEncoding, model: LogisticModel) -> DataFra
     Features are not centred, so the intercept describes a row of zeros that may be far from any
     real one. Its ``odds_ratio`` is therefore the odds of a row with the mean of every feature.
     """
-    slots = slot_names(encoding)
     weights, intercept = [], None
     if model.regression is not None:
         weights = model.regression.coefficients.toArray().tolist()
         intercept = model.regression.intercept
-    means = [(name, spread.mean) for name, spread in encoding.spreads.items()]
-    terms = slots.join(
-        small_table(slots.sparkSession, enumerate(weights), "slot int, coefficient double"),
-        "slot",
-        "left",
-    ).join(
-        small_table(slots.sparkSession, means, "column_name string, mean double"),
-        "column_name",
-        "left",
-    )
-    mean = F.expr(f"if(category IS NULL, mean, nonzero_rows / {encoding.row_count})")
-    at_means = F.sum(F.coalesce(F.try_divide(F.col("coefficient") * mean, "stddev"), F.lit(0.0)))
-    constant = F.lit(intercept).cast("double")
-    effects = terms.select("feature", "coefficient", F.exp("coefficient")).union(
-        terms.agg(F.lit("intercept"), constant, F.exp(constant + at_means))
+    weight = F.get(array_literal(weights, "double"), "slot")
+    terms = slot_names(encoding).withColumn("weight", weight)
+    constant = double_literal(intercept)
+    at_means = f"{constant} + sum(coalesce(try_divide(weight * mean, stddev), 0))"
+    effects = terms.selectExpr("feature", "weight", "exp(weight)").union(
+        terms.selectExpr("'intercept'", constant, f"exp({at_means})")
     )
     return effects.toDF("term", "coefficient", "odds_ratio").selectExpr(
         "term", f"{model.train_rows}L AS train_rows", "coefficient", "odds_ratio"

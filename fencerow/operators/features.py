@@ -11,10 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencerow.frames import small_table
-from fencerow.functions.columns import double_literal, quoted
-from fencerow.functions.missing import number_sql
-from fencerow.functions.vectors import sparse_vector
+from fencerow.frames import row_per_number, small_table
+from fencerow.functions.columns import Number, double_literal, quoted
+from fencerow.functions.vectors import constant_vectors, single_entry_vector
 from fencerow.operators.categories import CategoryIndex, CategoryIndexer
 from fencerow.operators.steps import FittedStep, Step, require_choice
 
@@ -26,9 +25,9 @@ FEATURES = "features"
 class Spread(NamedTuple):
     """How a feature's unscaled values are spread. ``stddev`` is 0 unless they vary."""
 
-    mean: float | None
-    stddev: float
-    nonzero_rows: int
+    mean: float | None = None
+    stddev: float = 0.0
+    nonzero_rows: int = 0
 
 
 @dataclass(eq=False)
@@ -62,50 +61,39 @@ class FeatureEncoding(FittedStep):
         return slots
 
     def layout(self) -> DataFrame:
-        """Return each ``slot``'s ``column_name``, ``category``, ``nonzero_rows`` and ``stddev``."""
-        spark, slots = self.index.ranks.sparkSession, self.slots()
-        spreads = [(name, self.spreads[name]) for name in self._number_columns()]
-        numbers = small_table(
-            spark,
-            [(slots[name].start, name, None, s.nonzero_rows, s.stddev) for name, s in spreads],
-            "slot int, column_name string, category string, nonzero_rows bigint, stddev double",
+        """Return each ``slot``'s ``column_name``, ``category`` and the fields of its ``Spread``."""
+        slots = self.slots()
+        layout = small_table(
+            self.index.ranks.sparkSession,
+            [(slots[n].start, n, None, *self.spreads[n]) for n in self._single_slot_columns()],
+            "slot int, column_name string, category string,"
+            " mean double, stddev double, nonzero_rows bigint",
         )
-        blocks = small_table(
-            spark,
-            [(name, slots[name].start, len(slots[name])) for name in self._one_hot_columns()],
-            "column_name string, first_slot int, width int",
-        )
-        indicators = (
-            self.index.ranks.join(blocks, "column_name")
-            .where("category_index < width")
-            .select(
-                F.expr("first_slot + category_index"),
-                "column_name",
-                "category",
-                "row_count",
-                self._indicator_stddev(),
+        for name in self._one_hot_columns():
+            slot, ones = F.col("category_index") + slots[name].start, F.col("row_count")
+            has_slot = (F.col("column_name") == name) & (slot < slots[name].stop)
+            spread = [ones / self.row_count, self._indicator_stddev(ones), ones]
+            layout = layout.union(
+                self.index.ranks.where(has_slot).select(slot, "column_name", "category", *spread)
             )
-        )
-        return numbers.union(indicators)
+        return layout
 
     def assemble(self, frame: DataFrame, output: str, scaled: bool) -> DataFrame:
         """Add the vector column ``output``, with or without scaling."""
-        encoded = self.index.transform(frame) if self.coding == "index" else frame
-        values = _unscaled_sql(self.numeric, self.index, self.coding)
-        numbers = [self._slot_sql(name, value, scaled) for name, value in values.items()]
+        encoded, sources = _with_numbers(frame, self.numeric, self.index, self.coding)
+        numbers = [self._slot_sql(name, source, scaled) for name, source in sources.items()]
         blocks = [name for name in self._one_hot_columns() if self.index.indicator_count(name)]
         if blocks:
-            parts = {f"_number{slot}": F.expr(number) for slot, number in enumerate(numbers)}
-            encoded = encoded.withColumns(parts)
-            inputs = [*parts, *[f"_block{position}" for position in range(len(blocks))]]
-            for name, block in zip(blocks, inputs[len(parts) :]):
-                encoded = self._with_indicators(encoded, name, block, scaled)
+            inputs = [f"_part{position}" for position in range(len(numbers) + len(blocks))]
+            encoded = encoded.withColumns(dict(zip(inputs, map(F.expr, numbers))))
+            for name, part in zip(blocks, inputs[len(numbers) :]):
+                encoded = self._with_indicators(encoded, name, part, scaled)
             assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
             encoded = assembler.transform(encoded)
         else:
             vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
             encoded = encoded.withColumn(output, vector)
-        return encoded.select(*map(quoted, [*frame.columns, output]))
+        return encoded.selectExpr(*map(quoted, [*frame.columns, output]))
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self.assemble(frame, FEATURES, scaled=True)
@@ -113,28 +101,37 @@ class FeatureEncoding(FittedStep):
     def _one_hot_columns(self) -> list[str]:
         return list(self.index.sizes) if self.coding == "one_hot" else []
 
-    def _number_columns(self) -> list[str]:
-        return list(_unscaled_sql(self.numeric, self.index, self.coding))
+    def _single_slot_columns(self) -> list[str]:
+        return [name for name in self.slots() if name not in self._one_hot_columns()]
 
-    def _slot_sql(self, name: str, value: str, scaled: bool) -> str:
+    def _slot_sql(self, name: str, source: str, scaled: bool) -> str:
         divisor = self.spreads[name].stddev if scaled else 1.0
-        return f"coalesce({value} / {double_literal(divisor)}, double('nan'))" if divisor else "0D"
+        if not divisor:
+            return "0D"
+        return f"coalesce(double({quoted(source)}) / {double_literal(divisor)}, double('nan'))"
 
-    def _indicator_stddev(self) -> Column:
+    def _indicator_stddev(self, ones: Number) -> Number:
         """A 0/1 slot's deviation follows from its count of ones, so it needs no scan of its own."""
-        ones, rows = F.col("row_count").cast("double"), float(self.row_count)
-        return F.sqrt(F.try_divide(ones * (rows - ones), F.lit(rows * (rows - 1))))
-
-    def _with_indicators(self, frame: DataFrame, name: str, block: str, scaled: bool) -> DataFrame:
-        """Add a column's indicators as a sparse vector, built once per category and joined on."""
-        width, rank = self.index.indicator_count(name), F.col("category_index")
-        height = F.try_divide(F.lit(1.0), self._indicator_stddev()) if scaled else F.lit(1.0)
-        hot = F.when(rank < width, sparse_vector(width, [rank], [height]))
-        frame = self.index.look_up(frame, name, {"_hot": hot})
-        vector = F.coalesce("_hot", sparse_vector(width, [], []))
+        rows = float(self.row_count)
+        return (ones * (rows - ones) / max(rows * (rows - 1), 1.0)) ** 0.5
+
+    def _with_indicators(self, frame: DataFrame, name: str, output: str, scaled: bool) -> DataFrame:
+        """Add a column's indicators as a sparse vector; those of frequent values are constants."""
+
+        def height(ones: Number) -> Number:
+            return 1 / self._indicator_stddev(ones) if scaled else ones / ones
+
+        width = self.index.indicator_count(name)
+        counts = list(self.index.frequent[name].values())[:width]
+        constants = constant_vectors(width, [{r: height(ones)} for r, ones in enumerate(counts)])
+        rank, ones = F.col("_found.category_index"), F.col("_found.row_count")
+        choices: list[Column] = [F.get(constants, rank)]
+        if len(counts) < width:
+            choices.append(F.when(rank < width, single_entry_vector(width, rank, height(ones))))
+        vector = F.coalesce(*choices, constant_vectors(width, [{}])[0])
         # The assembler needs the size in advance, since it cannot peek at a row of a stream.
-        sized = vector.alias(block, metadata={"ml_attr": {"num_attrs": width}})
-        return frame.select("*", sized).drop("_hot")
+        sized = vector.alias(output, metadata={"ml_attr": {"num_attrs": width}})
+        return self.index.look_up(frame, name, "_found").select("*", sized).drop("_found")
 
 
 @dataclass(eq=False)
@@ -148,26 +145,36 @@ class FeatureEncoder(Step):
     def _fit(self, frame: DataFrame) -> FeatureEncoding:
         require_choice("coding", self.coding, Coding)
         index = CategoryIndexer(self.categorical).fit(frame)
-        values = _unscaled_sql(self.numeric, index, self.coding)
-        indexed = index.transform(frame) if self.coding == "index" else frame
-        [(row_count, *spreads)] = indexed.selectExpr(
-            "count(*)", *map(_spread_sql, values.values())
-        ).collect()
-        return FeatureEncoding(
-            list(self.numeric), index, self.coding, row_count, dict(zip(values, spreads))
-        )
-
-
-def _unscaled_sql(numeric: Sequence[str], index: CategoryIndex, coding: Coding) -> dict[str, str]:
-    """Return SQL for each feature that is a single number, in slot order."""
-    values = {name: number_sql(name) for name in numeric}
+        numbered, sources = _with_numbers(frame, self.numeric, index, self.coding)
+        names = list(sources)
+        measured = _measure_spreads(numbered, list(sources.values())).collect() if names else []
+        spreads = dict.fromkeys(names, Spread())
+        spreads |= {names[position]: spread for position, _, spread in measured}
+        row_count = measured[0].row_count if measured else frame.count()
+        return FeatureEncoding(list(self.numeric), index, self.coding, row_count, spreads)
+
+
+def _with_numbers(
+    frame: DataFrame, numeric: Sequence[str], index: CategoryIndex, coding: Coding
+) -> tuple[DataFrame, dict[str, str]]:
+    """Give each feature that is a single number a column; map the features to these columns."""
+    sources = {name: name for name in numeric}
     if coding == "index":
-        for name, size in index.sizes.items():
-            values[name] = f"double(coalesce({quoted(name + '_index')}, {size}))"
-    return values
+        for position, (name, size) in enumerate(index.sizes.items()):
+            sources[name] = source = f"_rank{position}"
+            rank_or_next = F.expr(f"coalesce({source}.category_index, {size})")
+            frame = index.look_up(frame, name, source).withColumn(source, rank_or_next)
+    return frame, sources
 
 
-def _spread_sql(value: str) -> str:
+def _measure_spreads(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Rounding can leave a constant with a tiny deviation, and dividing by that would explode it.
-    stddev = f"if(min({value}) < max({value}), stddev_samp({value}), 0D)"
-    return f"struct(avg({value}), {stddev}, count_if({value} != 0))"
+    stddev = "if(min(_value) < max(_value), stddev_samp(_value), 0D)"
+    return (
+        row_per_number(frame, columns)
+        .groupBy("_position")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr(f"struct(avg(_value), {stddev}, count_if(_value != 0)) AS spread"),
+        )
+    )

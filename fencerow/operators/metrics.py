@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencerow.frames import small_table
+from fencerow.frames import name_positions, row_per_number
 from fencerow.functions.columns import column, quoted
 from fencerow.functions.missing import number, number_sql
 from fencerow.functions.scores import class_metrics, rmse, weighted_metrics
@@ -61,13 +61,9 @@ def area_under_roc(frame: DataFrame, label: str, score: str, by: Sequence[str] =
 
 def column_aucs(frame: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     """Return the ``area_under_roc`` of each column as a score of its own, in one scan."""
-    scores = frame.selectExpr(
-        f"{quoted(label)} AS label",
-        f"posexplode(array({', '.join(map(number_sql, columns))})) AS (position, score)",
-    )
-    names = small_table(frame.sparkSession, enumerate(columns), "position int, column_name string")
-    areas = names.join(area_under_roc(scores, "label", "score", ["position"]), "position", "left")
-    return areas.drop("position").fillna(0, ["positives", "negatives"])
+    scores = row_per_number(frame, columns, keep=[label])
+    areas = area_under_roc(scores, label, "_value", by=["_position"])
+    return name_positions(areas, columns).fillna(0, ["positives", "negatives"])
 
 
 def binned_auc(frame: DataFrame, label: str, score: str, bins: int = 1000) -> DataFrame:

@@ -58,12 +58,13 @@ class LogisticClassifier(Step):
     """Fits a 0/1 ``label`` by maximum likelihood, with an intercept and no penalty.
 
     The tolerance is tighter than MLlib's default: weights are reported and applied to rows far
-    from the mean, where a small error in a weight is a large one in the probability.
+    from the mean, where a small error in a weight is a large one in the probability. A still
+    tighter one only makes the line search fail on rounding noise.
     """
 
     label: str
     max_iterations: int = 100
-    tolerance: float = 1e-9
+    tolerance: float = 1e-7
 
     def _fit(self, frame: DataFrame) -> LogisticModel:
         examples = _examples(frame, self.label)

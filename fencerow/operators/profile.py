@@ -8,14 +8,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import StringType
 
-from fencerow.frames import row_per_column, small_table
+from fencerow.frames import of_position, row_per_column, row_per_number, small_table, union_all
 from fencerow.functions.columns import column, numeric_columns, quoted, resolve_names
-from fencerow.functions.missing import any_missing, can_hold_nan, missing_names, number, number_sql
-from fencerow.operators.quantiles import QUARTILES, quantiles
+from fencerow.functions.missing import any_missing, can_hold_nan, missing_names, number
+from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, quantiles
 
 
 def missing_counts(frame: DataFrame) -> DataFrame:
@@ -49,16 +49,24 @@ def missing_patterns(
 def describe(
     frame: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Describe each column exactly, within each group of ``by``, in one pass; works on streams.
+    """Describe each column exactly, within each group of ``by``, reading it once.
 
     Every column gets ``missing_count`` and ``value_count``. Numbers also get ``mean``, the sample
     ``stddev``, ``min_value`` and ``max_value``; text gets ``min_text`` and ``max_text`` by code
-    point. Missing values are left out of all statistics.
+    point. Missing values are left out of all statistics. Grouped numbers can come from a stream.
     """
     by = resolve_names(frame, by)
     names = [name for name in resolve_names(frame, columns or frame.columns) if name not in by]
-    statistics = [F.expr(_statistics_sql(name, frame.schema[name].dataType)) for name in names]
-    return row_per_column(frame.groupBy(*map(column, by)).agg(*statistics), by)
+    numeric = [name for name in names if name in numeric_columns(frame)]
+    others = [name for name in names if name not in numeric]
+    parts = [_describe_numbers(frame, numeric, by)] if numeric else []
+    parts += [_describe_others(frame, others, by)] if others else []
+    if by:
+        return union_all(parts)
+    # Without rows there are no groups, but every column is still reported.
+    every_column = small_table(frame.sparkSession, zip(names), "column_name string")
+    described = every_column.join(union_all(parts), "column_name", "left")
+    return described.fillna(0, ["missing_count", "value_count"])
 
 
 def quartile_table(
@@ -86,7 +94,7 @@ def sketch_quartiles(
         .groupBy(*map(column, by))
         .agg(
             F.count(value).alias("value_count"),
-            *[quartiles[at].alias(label) for at, label in enumerate(["q1", "median", "q3"])],
+            *[quartiles[at].alias(label) for at, label in enumerate(QUARTILE_NAMES)],
         )
     )
 
@@ -102,23 +110,44 @@ def summarize(frame: DataFrame, relative_error: float = 0.0001) -> DataFrame:
     )
 
 
-def _statistics_sql(name: str, data_type: DataType) -> str:
-    is_number, is_text = isinstance(data_type, NumericType), isinstance(data_type, StringType)
-    value = number_sql(name) if is_number else quoted(name)
+def _describe_numbers(frame: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    statistics = [
+        "count(*) - count(_value) AS missing_count",
+        "count(_value) AS value_count",
+        "avg(_value) AS mean",
+        "stddev_samp(_value) AS stddev",
+        "min(_value) AS min_value",
+        "max(_value) AS max_value",
+        "string(null) AS min_text",
+        "string(null) AS max_text",
+    ]
+    name = of_position(names, "string").alias("column_name")
+    return (
+        row_per_number(frame, names, keep=by)
+        .groupBy(*map(column, by), "_position")
+        .agg(name, *map(F.expr, statistics))
+        .drop("_position")
+    )
 
-    def of_number(function: str) -> str:
-        return f"{function}({value})" if is_number else "double(null)"
 
-    def of_text(function: str) -> str:
-        return f"{function}({value})" if is_text else "string(null)"
+def _describe_others(frame: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Extremes of text cannot be kept in a hash table, so they get an aggregate of their own."""
+
+    def statistics(name: str) -> Column:
+        is_text = isinstance(frame.schema[name].dataType, StringType)
+        value = quoted(name)
+        low, high = (f"min({value})", f"max({value})") if is_text else ("null", "null")
+        return F.expr(
+            f"""struct(
+                count(*) - count({value}) AS missing_count,
+                count({value}) AS value_count,
+                double(null) AS mean,
+                double(null) AS stddev,
+                double(null) AS min_value,
+                double(null) AS max_value,
+                string({low}) AS min_text,
+                string({high}) AS max_text
+            ) AS {value}"""
+        )
 
-    return f"""struct(
-        count(*) - count({value}) AS missing_count,
-        count({value}) AS value_count,
-        {of_number("avg")} AS mean,
-        {of_number("stddev_samp")} AS stddev,
-        {of_number("min")} AS min_value,
-        {of_number("max")} AS max_value,
-        {of_text("min")} AS min_text,
-        {of_text("max")} AS max_text
-    ) AS {quoted(name)}"""
+    return row_per_column(frame.groupBy(*map(column, by)).agg(*map(statistics, names)), by)

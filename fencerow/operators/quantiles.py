@@ -20,6 +20,7 @@ from fencerow.functions.columns import double_literal
 from fencerow.functions.missing import number_sql
 
 QUARTILES = (0.25, 0.5, 0.75)
+QUARTILE_NAMES = ("q1", "median", "q3")
 
 _BINS = 16_384
 

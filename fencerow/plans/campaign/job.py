@@ -8,11 +8,15 @@ from fencerow.functions.columns import numeric_columns
 from fencerow.operators.boxplot import box_stats
 from fencerow.operators.features import Coding
 from fencerow.operators.missing import drop_missing, missing_rows
+from fencerow.operators.models import LogisticClassifier
 from fencerow.operators.profile import missing_counts, summarize
 from fencerow.operators.split import held_out_rows, random_split, train_rows
+from fencerow.operators.steps import save_step
 from fencerow.plans.campaign.cleaning import BOOKKEEPING, LABEL, remove_outliers, usable_customers
 from fencerow.plans.campaign.features import SPLIT_SEED, customer_encoder
-from fencerow.plans.jobs import FitOn, deliver, fit_and_evaluate, rows_to_learn_from
+from fencerow.plans.campaign.models import ResponseModel
+from fencerow.plans.jobs import FitOn, deliver, evaluate_classifier, rows_to_learn_from
+from fencerow.session import run_together
 from fencerow.sources.delimited import RECORD_KEY, load_records
 from fencerow.sources.store import output_folder
 from fencerow.sources.uploads import read_upload_records
@@ -28,8 +32,9 @@ def run_response_job(
     """Load, profile and model parsed campaign records, and return one row of test metrics.
 
     Stores the tables customers, summary, missing_counts, missing_income, box_stats,
-    without_outliers, predictions and metrics in ``output_dir``.
+    without_outliers, predictions and metrics in ``output_dir``, and a ``ResponseModel`` as model.
     """
+    spark = records.sparkSession
     loaded = load_records(records, f"{output_dir}/customers")
     customers = loaded.drop("id", *BOOKKEEPING)
 
@@ -38,7 +43,13 @@ def run_response_job(
         if not train_on_outliers:
             split = remove_outliers(train_rows(split)).unionByName(held_out_rows(split))
         encoding = customer_encoder(coding).fit(rows_to_learn_from(split, fit_on))
-        metrics = fit_and_evaluate(encoding.transform(split), LABEL, f"{output_dir}/predictions")
+        features = encoding.transform(split)
+        classifier = LogisticClassifier(LABEL).fit(train_rows(features))
+        metrics, _ = run_together(
+            spark,
+            lambda: evaluate_classifier(classifier, features, LABEL, f"{output_dir}/predictions"),
+            lambda: save_step(spark, ResponseModel(encoding, classifier), f"{output_dir}/model"),
+        )
         return metrics.selectExpr(
             f"{loaded.count()}L AS loaded_rows", "train_rows + test_rows AS model_rows", "*"
         ).drop("train_rows")
@@ -51,7 +62,7 @@ def run_response_job(
         "without_outliers": lambda: remove_outliers(drop_missing(customers, ["income"])),
         "metrics": model_metrics,
     }
-    return deliver(records.sparkSession, output_dir, tables)["metrics"]
+    return deliver(spark, output_dir, tables)["metrics"]
 
 
 def campaign_response_job(

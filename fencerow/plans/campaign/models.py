@@ -23,7 +23,7 @@ from fencerow.plans.campaign.cleaning import (
     usable_customers,
 )
 from fencerow.plans.campaign.features import customer_encoder, split_customers
-from fencerow.plans.jobs import fit_and_evaluate
+from fencerow.plans.jobs import evaluate_classifier
 from fencerow.session import run_together
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
@@ -92,7 +92,8 @@ def campaign_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     def evaluate(coding: Coding, outliers_removed: bool) -> DataFrame:
         rows = fenced.unionByName(held_out_rows(split)) if outliers_removed else split
         features = replace(encoding, coding=coding).transform(rows)
-        return fit_and_evaluate(features, LABEL).select(
+        classifier = LogisticClassifier(LABEL).fit(train_rows(features))
+        return evaluate_classifier(classifier, features, LABEL).select(
             F.lit(coding).alias("category_coding"),
             F.lit(outliers_removed).alias("outliers_removed"),
             "train_rows",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
 from fencerow.functions.columns import numeric_columns
-from fencerow.operators.boxplot import box_stats
+from fencerow.operators.boxplot import box_fliers, box_stats
 from fencerow.operators.metrics import column_aucs, roc_curve
 from fencerow.operators.profile import describe, summarize
 from fencerow.operators.split import TEST, TRAIN
@@ -26,6 +26,12 @@ def campaign_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(customers, numeric_columns(customers, exclude=["id", *BOOKKEEPING]))
 
 
+def campaign_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values beyond the whiskers of ``campaign_box_stats``, which complete its plots."""
+    customers = read_customers(spark, data_dir)
+    return box_fliers(customers, numeric_columns(customers, exclude=["id", *BOOKKEEPING]))
+
+
 def campaign_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the response rate and each numeric feature between training and test customers."""
     response = F.col(LABEL)

@@ -18,13 +18,13 @@ from fencerow.plans.campaign.models import ResponseModel, fit_on_all_customers
 from fencerow.sources.store import output_folder, replace_table
 from fencerow.sources.tables import read_table
 
+SCORE_COLUMNS = ["id", "is_scored", "probability", "prediction"]
 TARGET_SHARE = 0.1
 
 
-def score_prospects(prospects: DataFrame, model: ResponseModel, *keep: str) -> DataFrame:
-    """Return one score per id, with the columns in ``keep``; works on streams."""
-    columns = ["id", "is_scored", "probability", "prediction", *keep]
-    return model.transform(prospects).select(*columns).dropDuplicates(["id"])
+def score_prospects(prospects: DataFrame, model: ResponseModel) -> DataFrame:
+    """Return one score per id."""
+    return model.transform(prospects).select(*SCORE_COLUMNS).dropDuplicates(["id"])
 
 
 def prospect_category_index(spark: SparkSession, data_dir: str) -> DataFrame:

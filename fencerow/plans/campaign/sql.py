@@ -3,6 +3,7 @@
 from fencerow.plans.campaign.cleaning import CATEGORIES, FENCED_FEATURES, NUMERIC_FEATURES
 from fencerow.plans.sql import (
     box_figures,
+    box_fliers,
     category_ranks,
     count_if,
     each,
@@ -33,9 +34,11 @@ CUSTOMERS_WITHIN_FENCES = f"""
     FROM kept
 """
 
-BOX_FIGURES = box_figures(
-    long_values("campaign_customers", [*NUMERIC_FEATURES, "response"]), "column_name"
-)
+_PLOTTED_VALUES = long_values("campaign_customers", [*NUMERIC_FEATURES, "response"])
+
+BOX_FIGURES = box_figures(_PLOTTED_VALUES, "column_name")
+
+BOX_FLIERS = box_fliers(_PLOTTED_VALUES)
 
 _SIDE_STATISTICS = f"""
     SELECT side, '@' AS column_name, count({known("@")}) AS value_count,

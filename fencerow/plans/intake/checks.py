@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.frames import union_all
 from fencerow.operators.profile import missing_counts
+from fencerow.sources.delimited import FileLayout
 from fencerow.sources.tables import read_table
-from fencerow.sources.uploads import UPLOAD_LAYOUTS, audit_uploads, infer_upload_schema
+from fencerow.sources.uploads import (
+    UPLOAD_LAYOUTS,
+    audit_uploads,
+    broken_records,
+    infer_upload_schema,
+)
 
 MODELLING_TABLES = ("campaign_customers", "listings", "passengers")
 
 
 def file_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count good, short, long and multi-line records per upload, to vet files before loading."""
-    audits = {
-        table: audit_uploads(read_table(spark, data_dir, table), layout)
-        for table, layout in UPLOAD_LAYOUTS.items()
-    }
-    return _by_table(audits)
+    return _check_uploads(spark, data_dir, audit_uploads)
+
+
+def file_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records with too few or too many fields, so that their senders can mend them."""
+    return _check_uploads(spark, data_dir, broken_records)
 
 
 def file_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column names and types of each kind of upload; one odd value decides a type."""
-    schemas = {
-        table: infer_upload_schema(read_table(spark, data_dir, table), layout)
-        for table, layout in UPLOAD_LAYOUTS.items()
-    }
-    return _by_table(schemas)
+    return _check_uploads(spark, data_dir, infer_upload_schema)
 
 
 def column_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,16 @@ def column_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _check_uploads(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame, FileLayout], DataFrame]
+) -> DataFrame:
+    reports = {
+        table: check(read_table(spark, data_dir, table), layout)
+        for table, layout in UPLOAD_LAYOUTS.items()
+    }
+    return _by_table(reports)
+
+
 def _by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         [report.select(F.lit(table).alias("table_name"), "*") for table, report in reports.items()]

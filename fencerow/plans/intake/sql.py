@@ -56,6 +56,15 @@ def _record_counts(table: str) -> str:
     )"""
 
 
+def _broken_records(table: str) -> str:
+    return f"""(
+        SELECT '{table}' AS table_name, file_id, (line_no - 1)::INT AS record_no,
+               (len(fields) - {len(UPLOAD_LAYOUTS[table].types)})::INT AS surplus_fields,
+               line AS record
+        FROM ({upload_lines(table)}) WHERE record_no > 0 AND surplus_fields != 0
+    )"""
+
+
 def _inferred_schema(table: str) -> str:
     width = len(UPLOAD_LAYOUTS[table].types)
     is_integer = f"regexp_full_match(text, '{INTEGER_PATTERN}')"
@@ -101,6 +110,8 @@ TYPED_PASSENGER_RECORDS = _typed_records("passenger_files")
 
 RECORD_COUNTS_PER_FILE = " UNION ALL ".join(map(_record_counts, UPLOAD_LAYOUTS))
 
+BROKEN_RECORDS = " UNION ALL ".join(map(_broken_records, UPLOAD_LAYOUTS))
+
 INFERRED_SCHEMAS = " UNION ALL ".join(map(_inferred_schema, UPLOAD_LAYOUTS))
 
 MISSING_COUNTS = " UNION ALL ".join(map(_missing_counts, MODELLING_TABLES))

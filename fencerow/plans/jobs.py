@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fencerow.functions.scores import WEIGHTED_METRICS
 from fencerow.operators.features import FEATURES
 from fencerow.operators.metrics import classification_metrics
-from fencerow.operators.models import LogisticClassifier
+from fencerow.operators.models import LogisticModel
 from fencerow.operators.split import held_out_rows, train_rows
 from fencerow.operators.steps import require_choice
 from fencerow.session import run_together
@@ -41,15 +41,14 @@ def deliver(
     return dict(zip(tables, stored))
 
 
-def fit_and_evaluate(
-    features: DataFrame, label: str, predictions_path: str | None = None
+def evaluate_classifier(
+    model: LogisticModel, features: DataFrame, label: str, predictions_path: str | None = None
 ) -> DataFrame:
-    """Fit a logistic model on the training side, and return one row of sizes and test metrics.
+    """Score the test side of split ``features``, and return one row of sizes and test metrics.
 
     The metrics are null if either side lacks a class. With a ``predictions_path`` the test
     predictions are stored there, and the metrics are taken from what was stored.
     """
-    model = LogisticClassifier(label).fit(train_rows(features))
     predictions = model.transform(held_out_rows(features)).drop(FEATURES, "side")
     if predictions_path:
         predictions = replace_table(predictions, predictions_path)

@@ -43,7 +43,8 @@ def listing_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what each position of the feature vector means, and by what it is divided."""
-    return listing_encoder().fit(_prepared_listings(spark, data_dir)).layout()
+    layout = listing_encoder().fit(_prepared_listings(spark, data_dir)).layout()
+    return layout.select("slot", "column_name", "category", "nonzero_rows", "stddev")
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ from fencerow.operators.metrics import regression_errors
 from fencerow.operators.missing import drop_missing
 from fencerow.operators.models import ForestRegressor
 from fencerow.operators.split import held_out_rows, random_split, train_rows
+from fencerow.operators.steps import save_step
 from fencerow.plans.jobs import FitOn, deliver, rows_to_learn_from
 from fencerow.plans.listings.cleaning import LABEL, MODEL_COLUMNS, learn_preparation
 from fencerow.plans.listings.features import SPLIT_SEED, listing_encoder
+from fencerow.plans.listings.models import PriceModel
+from fencerow.session import run_together
 from fencerow.sources.delimited import RECORD_KEY, load_records
 from fencerow.sources.store import output_folder, replace_table
 from fencerow.sources.uploads import read_upload_records
@@ -25,8 +28,9 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
     With ``fit_on='all'`` the price is filled and fenced like any measure, on both sides. With
     'train', listings without a price are left out and no test row is removed as an outlier.
     Stores the tables listings, filled, without_outliers, features, predictions and metrics in
-    ``output_dir``.
+    ``output_dir``, and a ``PriceModel`` as model.
     """
+    spark = records.sparkSession
     loaded = load_records(records, f"{output_dir}/listings")
     split = random_split(loaded.select(*RECORD_KEY, *MODEL_COLUMNS), RECORD_KEY, SPLIT_SEED)
     if fit_on == "train":
@@ -42,8 +46,13 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
         vectors = encoding.transform(kept).select(*RECORD_KEY, "side", LABEL, FEATURES)
         vectors = replace_table(vectors, f"{output_dir}/features")
         forest = ForestRegressor(LABEL).fit(use_all_cores(train_rows(vectors), *RECORD_KEY))
-        predictions = forest.transform(held_out_rows(vectors)).drop(FEATURES, "side")
-        predictions = replace_table(predictions, f"{output_dir}/predictions")
+        model = PriceModel(preparation, encoding, forest)
+        tested = forest.transform(held_out_rows(vectors)).drop(FEATURES, "side")
+        predictions, _ = run_together(
+            spark,
+            lambda: replace_table(tested, f"{output_dir}/predictions"),
+            lambda: save_step(spark, model, f"{output_dir}/model"),
+        )
         return regression_errors(predictions, LABEL).selectExpr(
             f"{loaded.count()}L AS loaded_rows",
             f"{double_literal(preparation.fills.numbers[LABEL])} AS price_fill",
@@ -54,7 +63,7 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
         )
 
     tables = {"filled": lambda: filled, "without_outliers": lambda: kept, "metrics": model_metrics}
-    return deliver(records.sparkSession, output_dir, tables)["metrics"]
+    return deliver(spark, output_dir, tables)["metrics"]
 
 
 def listing_price_job(

@@ -19,9 +19,14 @@ NUMERIC_FEATURES = ["pclass", "age", "sibsp", "parch", "fare"]
 CATEGORIES = ["sex", "embarked"]
 
 
+def passenger_encoder() -> FeatureEncoder:
+    """Return the encoder for the numeric features followed by one-hot sex and port."""
+    return FeatureEncoder(NUMERIC_FEATURES, CATEGORIES, "one_hot")
+
+
 def feature_steps() -> Pipeline:
     """Return the stages from usable passengers to scaled vectors: preparation, then encoding."""
-    return Pipeline(stages=[PassengerPreparer(), FeatureEncoder(NUMERIC_FEATURES, CATEGORIES)])
+    return Pipeline(stages=[PassengerPreparer(), passenger_encoder()])
 
 
 def split_passengers(passengers: DataFrame) -> DataFrame:
@@ -68,4 +73,4 @@ def passenger_features_train_fitted(spark: SparkSession, data_dir: str) -> DataF
 def _row_per_slot(vectors: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     entries = F.posexplode_outer(vector_to_array(FEATURES)).alias("slot", "scaled_value")
     names = slot_names(encoding).select("slot", "feature")
-    return vectors.select("*", entries).join(encoding.index.hint_if_small(names), "slot")
+    return vectors.select("*", entries).join(encoding.index.broadcast_if_small(names), "slot")

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fencerow.functions.columns import double_literal
 from fencerow.operators.boxplot import box_stats
 from fencerow.operators.features import FEATURES
+from fencerow.operators.models import LogisticClassifier
 from fencerow.operators.profile import missing_counts
-from fencerow.operators.split import random_split
-from fencerow.plans.jobs import FitOn, deliver, fit_and_evaluate, rows_to_learn_from
-from fencerow.plans.passengers.cleaning import LABEL, usable_passengers
-from fencerow.plans.passengers.features import SPLIT_SEED, feature_steps
+from fencerow.operators.split import random_split, train_rows
+from fencerow.operators.steps import save_step
+from fencerow.plans.jobs import FitOn, deliver, evaluate_classifier, rows_to_learn_from
+from fencerow.plans.passengers.cleaning import LABEL, PassengerPreparer, usable_passengers
+from fencerow.plans.passengers.features import SPLIT_SEED, passenger_encoder
+from fencerow.plans.passengers.models import SurvivalModel
 from fencerow.plans.passengers.profiling import MEASURES
+from fencerow.session import run_together
 from fencerow.sources.delimited import RECORD_KEY, load_records
 from fencerow.sources.store import output_folder, replace_table
 from fencerow.sources.uploads import read_upload_records
@@ -22,17 +26,25 @@ def run_survival_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all")
     """Load, profile and model parsed passenger records, and return one row of test metrics.
 
     Stores the tables passengers, missing_counts, box_stats, features, predictions and metrics in
-    ``output_dir``. The box statistics show the fares before they are capped.
+    ``output_dir``, and a ``SurvivalModel`` as model. The box statistics show uncapped fares.
     """
+    spark = records.sparkSession
     loaded = load_records(records, f"{output_dir}/passengers")
     split = random_split(usable_passengers(loaded.drop("body")), RECORD_KEY, SPLIT_SEED)
-    fitted = feature_steps().fit(rows_to_learn_from(split, fit_on))
-    preparation, _ = fitted.stages
+    preparation = PassengerPreparer().fit(rows_to_learn_from(split, fit_on))
 
     def model_metrics() -> DataFrame:
-        vectors = fitted.transform(split).select(*RECORD_KEY, "side", LABEL, FEATURES)
-        vectors = replace_table(vectors, f"{output_dir}/features")
-        metrics = fit_and_evaluate(vectors, LABEL, f"{output_dir}/predictions")
+        prepared = preparation.transform(split)
+        encoding = passenger_encoder().fit(rows_to_learn_from(prepared, fit_on))
+        features = encoding.transform(prepared).select(*RECORD_KEY, "side", LABEL, FEATURES)
+        features = replace_table(features, f"{output_dir}/features")
+        classifier = LogisticClassifier(LABEL).fit(train_rows(features))
+        model = SurvivalModel(preparation, encoding, classifier)
+        metrics, _ = run_together(
+            spark,
+            lambda: evaluate_classifier(classifier, features, LABEL, f"{output_dir}/predictions"),
+            lambda: save_step(spark, model, f"{output_dir}/model"),
+        )
         return metrics.selectExpr(
             f"{loaded.count()}L AS loaded_rows",
             "train_rows + test_rows AS model_rows",
@@ -46,7 +58,7 @@ def run_survival_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all")
         "box_stats": lambda: box_stats(preparation.fills.transform(split), MEASURES),
         "metrics": model_metrics,
     }
-    return deliver(records.sparkSession, output_dir, tables)["metrics"]
+    return deliver(spark, output_dir, tables)["metrics"]
 
 
 def passenger_survival_job(

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.operators.baselines import majority_baselines
 from fencerow.operators.explain import logistic_effects
-from fencerow.operators.metrics import class_report
+from fencerow.operators.features import FEATURES, FeatureEncoding
+from fencerow.operators.metrics import class_report, classification_metrics
 from fencerow.operators.missing import drop_missing
-from fencerow.operators.models import LogisticClassifier
+from fencerow.operators.models import LogisticClassifier, LogisticModel
 from fencerow.operators.split import held_out_rows, train_rows
-from fencerow.plans.passengers.cleaning import LABEL, read_passengers, usable_passengers
+from fencerow.operators.steps import FittedStep
+from fencerow.plans.passengers.cleaning import (
+    LABEL,
+    PassengerPreparation,
+    read_passengers,
+    usable_passengers,
+)
 from fencerow.plans.passengers.features import (
     feature_steps,
     split_passengers,
@@ -19,6 +28,19 @@ from fencerow.plans.passengers.features import (
 )
 
 
+@dataclass(eq=False)
+class SurvivalModel(FittedStep):
+    """Fills, caps and scores raw passengers. Those who still lack a number get null scores."""
+
+    preparation: PassengerPreparation
+    encoding: FeatureEncoding
+    classifier: LogisticModel
+
+    def _transform(self, passengers: DataFrame) -> DataFrame:
+        features = self.encoding.transform(self.preparation.transform(passengers))
+        return self.classifier.transform(features).drop(FEATURES)
+
+
 def passenger_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the majority outcome, overall and per sex and class, as rules for a model to beat."""
     group = ["sex", "pclass"]
@@ -44,3 +66,8 @@ def passenger_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the test quality down by outcome: confusion counts, precision, recall and F1."""
     return class_report(passenger_test_predictions(spark, data_dir), LABEL)
+
+
+def passenger_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the classifier's exact test AUC and weighted metrics, to set against the baselines."""
+    return classification_metrics(passenger_test_predictions(spark, data_dir), LABEL)

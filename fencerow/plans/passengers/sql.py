@@ -6,9 +6,9 @@ from fencerow.plans.passengers.cleaning import OPTIONAL_TEXTS, REQUIRED
 from fencerow.plans.passengers.features import CATEGORIES, NUMERIC_FEATURES
 from fencerow.plans.sql import (
     box_figures,
+    box_fliers,
     count_if,
     each,
-    fences,
     known,
     long_values,
     one_hot_slots,
@@ -71,14 +71,7 @@ _AGES_AND_FARES = f"""
 
 BOX_FIGURES = box_figures(_AGES_AND_FARES, "column_name")
 
-BOX_FLIERS = f"""
-    WITH v AS ({_AGES_AND_FARES})
-    SELECT column_name, value AS flier_value, if(value < lower_fence, 'low', 'high') AS direction,
-           count(*) AS row_count
-    FROM v JOIN (SELECT column_name, {fences("value", "quantile_cont")} FROM v GROUP BY ALL)
-        USING (column_name)
-    WHERE value NOT BETWEEN lower_fence AND upper_fence GROUP BY ALL
-"""
+BOX_FLIERS = box_fliers(_AGES_AND_FARES)
 
 SCALED_FEATURES = f"""
     WITH prepared AS ({PREPARED_PASSENGERS}),

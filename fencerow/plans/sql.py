@@ -115,6 +115,18 @@ def box_figures(values: str, key: str) -> str:
     """
 
 
+def box_fliers(values: str) -> str:
+    """The distinct outliers among ``long_values``, with their direction and row count."""
+    return f"""
+        WITH v AS ({values})
+        SELECT column_name, value AS flier_value,
+               if(value < lower_fence, 'low', 'high') AS direction, count(*) AS row_count
+        FROM v JOIN (SELECT column_name, {fences("value", "quantile_cont")} FROM v GROUP BY ALL)
+            USING (column_name)
+        WHERE value NOT BETWEEN lower_fence AND upper_fence GROUP BY ALL
+    """
+
+
 def one_hot_slots(
     learn_from: str, apply_to: str, key: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> str:

@@ -12,13 +12,18 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    # Recording the Python call site of each expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def get_session(app_name: str = "fencerow", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. The master and memory come from the launcher."""
-    # Recording the Python call site of each expression makes wide plans slow to build.
-    defaults = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencerow.frames import small_table
+from fencerow.frames import small_table, use_all_cores
 from fencerow.functions.casts import INFERRED_TYPES, narrowest_type
 from fencerow.functions.delimited import field_count, split_fields, split_records
 from fencerow.sources.delimited import RECORD_KEY, REJECTED_RECORD, FileLayout
@@ -21,7 +21,9 @@ UPLOAD_LAYOUTS = {
     ),
 }
 
-# Records are dealt out to tasks in runs of this length, so a large upload is parsed by many tasks.
+# An upload up to this size is parsed by the task that reads it, without a shuffle. The records of
+# a larger one are dealt out to all tasks, in runs of the given length.
+LARGE_UPLOAD_BYTES = 4 * 2**20
 RECORDS_PER_RUN = 1024
 
 
@@ -30,13 +32,12 @@ def read_upload_records(spark: SparkSession, data_dir: str, table: str) -> DataF
     return parse_uploads(read_table(spark, data_dir, table), UPLOAD_LAYOUTS[table])
 
 
-def parse_uploads(uploads: DataFrame, layout: FileLayout, spread: bool = True) -> DataFrame:
+def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Return the records of all uploads; those with a wrong number of fields are rejected.
 
-    Fields are taken by position and headers are skipped. Where all uploads are known to be small,
-    ``spread=False`` saves the shuffle that shares a large one among tasks.
+    Fields are taken by position, and headers are skipped.
     """
-    lines = _body_lines(uploads, layout, spread).select(
+    lines = _body_lines(uploads, layout).select(
         *RECORD_KEY,
         split_fields(F.col("record"), layout.delimiter, list(layout.types)).alias("fields"),
         F.when(_surplus_fields(layout) != 0, F.col("record")).alias(REJECTED_RECORD),
@@ -58,13 +59,20 @@ def audit_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     )
 
 
+def broken_records(uploads: DataFrame, layout: FileLayout) -> DataFrame:
+    """Return the key, ``surplus_fields`` and raw text of each record that loading would reject."""
+    surplus = _surplus_fields(layout).alias("surplus_fields")
+    lines = _body_lines(uploads, layout).select(*RECORD_KEY, surplus, "record")
+    return lines.where("surplus_fields != 0")
+
+
 def infer_upload_schema(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Return each field's ``column_name``, ``inferred_type`` and non-empty ``value_count``.
 
     The name comes from the header of the first upload, and the type is the narrowest that holds
     every value of every sound record. Of ``layout`` only the delimiter and field count are used.
     """
-    sound = _body_lines(uploads, layout, spread=True).where(_surplus_fields(layout) == 0)
+    sound = _body_lines(uploads, layout).where(_surplus_fields(layout) == 0)
     types = (
         _field_texts(sound, layout)
         .groupBy("position")
@@ -92,11 +100,19 @@ def _lines(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     return uploads.select("*", F.posexplode_outer(records).alias("record_no", "record"))
 
 
-def _body_lines(uploads: DataFrame, layout: FileLayout, spread: bool) -> DataFrame:
-    body = _lines(uploads, layout).where("record_no > 0").select(*RECORD_KEY, "record")
-    if not spread:
-        return body
-    return body.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}"))
+def _body_lines(uploads: DataFrame, layout: FileLayout) -> DataFrame:
+    """Return the records after the headers, spread evenly however uneven the uploads are.
+
+    Picking out the large uploads reads the table again, which costs far less than shuffling it.
+    """
+
+    def body(files: DataFrame) -> DataFrame:
+        return _lines(files, layout).where("record_no > 0").select(*RECORD_KEY, "record")
+
+    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES
+    small = body(use_all_cores(uploads.where(~is_large), "file_id"))
+    run = F.expr(f"record_no DIV {RECORDS_PER_RUN}")
+    return small.union(body(uploads.where(is_large)).repartition("file_id", run))
 
 
 def _surplus_fields(layout: FileLayout) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencerow.frames import cached
+from fencerow.frames import cached, small_table
 from fencerow.functions.missing import nan_to_null
 from fencerow.operators.steps import load_or_fit
 from fencerow.plans.listings.cleaning import (
@@ -20,6 +20,7 @@ from fencerow.sources.delimited import accepted_records, rejected_records
 from fencerow.sources.store import new_run_folder
 from fencerow.sources.tables import LISTING_TYPES, read_table, stream_table
 from fencerow.sources.uploads import UPLOAD_LAYOUTS, parse_uploads
+from fencerow.streaming.copies import drop_copies
 from fencerow.streaming.runner import run_stream
 from fencerow.streaming.sinks import AppendedTable, MergedTable
 
@@ -34,7 +35,7 @@ def stream_listing_file_ingest(
     work_dir = work_dir or new_run_folder(spark, data_dir, "listing_file_ingest")
     layout = UPLOAD_LAYOUTS["listing_files"]
     uploads = stream_table(spark, data_dir, "listing_files")
-    parsed = parse_uploads(uploads, layout)
+    parsed = parse_uploads(small_table(spark, [], uploads.schema.toDDL()), layout)
     loaded = AppendedTable(spark, f"{work_dir}/listings", accepted_records(parsed).schema)
     quarantine = AppendedTable(spark, f"{work_dir}/quarantine", rejected_records(parsed).schema)
     files = AppendedTable(spark, f"{work_dir}/files", uploads.drop("csv_text").schema)
@@ -77,7 +78,7 @@ def stream_feed_prepare(
         lambda: learn_preparation(read_listings(spark, data_dir)),
     )
     messages = convert_measures(stream_table(spark, data_dir, "listing_feed"))
-    messages = messages.select("message_id", "id", *MODEL_COLUMNS).dropDuplicates(["message_id"])
+    messages = drop_copies(messages.select("message_id", "id", *MODEL_COLUMNS), "message_id")
     culprit = preparation.fences.first_breach()["column_name"]
     judged = preparation.fills.transform(messages).withColumn("outlier_column", culprit)
     prepared = AppendedTable(spark, f"{work_dir}/prepared", judged.schema)

@@ -24,6 +24,7 @@ from fencerow.plans.listings.cleaning import (
 from fencerow.plans.listings.models import PriceModel, fit_price_model
 from fencerow.sources.store import new_run_folder
 from fencerow.sources.tables import stream_table
+from fencerow.streaming.copies import drop_copies
 from fencerow.streaming.runner import run_stream
 from fencerow.streaming.sinks import MergedTable
 
@@ -104,7 +105,7 @@ def _dated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _once_each(messages: DataFrame, *columns: str) -> DataFrame:
     """Drop redelivered copies, shuffling only the columns that are still needed."""
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+    return drop_copies(messages.select("message_id", *columns), "message_id")
 
 
 def _keep_current(aggregate: DataFrame, key: Sequence[str], work_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from fencerow.functions.casts import utc_date
 from fencerow.operators.steps import load_or_fit
 from fencerow.plans.campaign.models import ResponseModel, fit_on_all_customers
-from fencerow.plans.campaign.prospects import score_prospects
+from fencerow.plans.campaign.prospects import SCORE_COLUMNS
 from fencerow.sources.store import new_run_folder
 from fencerow.sources.tables import stream_table
+from fencerow.streaming.copies import drop_copies
 from fencerow.streaming.runner import run_stream
 from fencerow.streaming.sinks import AppendedTable
 
@@ -27,7 +28,7 @@ def stream_prospect_scores(
         spark, ResponseModel, f"{work_dir}/model", lambda: fit_on_all_customers(spark, data_dir)
     )
     prospects = stream_table(spark, data_dir, "campaign_prospects")
-    scored = score_prospects(prospects, model, "created_at")
+    scored = drop_copies(model.transform(prospects).select(*SCORE_COLUMNS, "created_at"), "id")
     scores = AppendedTable(spark, f"{work_dir}/scores", scored.schema)
     run_stream(scored, scores.append, work_dir)
     return (
