@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,12 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))
 

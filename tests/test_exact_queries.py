@@ -30,12 +30,14 @@ SQL_BY_QUERY = {
     intake_loads.listing_file_load: intake_sql.TYPED_LISTING_RECORDS,
     intake_loads.passenger_file_load: intake_sql.TYPED_PASSENGER_RECORDS,
     intake_checks.file_record_audit: intake_sql.RECORD_COUNTS_PER_FILE,
+    intake_checks.file_broken_records: intake_sql.BROKEN_RECORDS,
     intake_checks.file_schema_inference: intake_sql.INFERRED_SCHEMAS,
     intake_checks.column_missing_counts: intake_sql.MISSING_COUNTS,
     campaign_cleaning.campaign_missing_income_rows: campaign_sql.CUSTOMERS_WITHOUT_INCOME,
     campaign_cleaning.campaign_drop_missing_income: campaign_sql.CUSTOMERS_WITH_INCOME,
     campaign_cleaning.campaign_iqr_filter: campaign_sql.CUSTOMERS_WITHIN_FENCES,
     campaign_profiling.campaign_box_stats: campaign_sql.BOX_FIGURES,
+    campaign_profiling.campaign_box_fliers: campaign_sql.BOX_FLIERS,
     campaign_profiling.campaign_split_balance: campaign_sql.STATISTICS_PER_SIDE,
     campaign_profiling.campaign_feature_auc: campaign_sql.AUC_PER_FEATURE,
     campaign_profiling.campaign_income_roc_curve: campaign_sql.INCOME_ROC_CURVE,

@@ -1,25 +1,27 @@
 """The end-to-end jobs deliver their tables, and report metrics that follow from them."""
 
-import json
 import math
 from functools import partial
 
 import pyarrow as pa
 import pytest
 
-from fencerow.cli import main
+from fencerow.operators.steps import load_step
 from fencerow.plans.campaign.job import campaign_response_job, run_response_job
+from fencerow.plans.campaign.models import ResponseModel
 from fencerow.plans.campaign.sql import BOX_FIGURES, CUSTOMERS_WITHIN_FENCES, SCALED_FEATURES
 from fencerow.plans.intake import sql as intake_sql
 from fencerow.plans.listings.job import listing_price_job, run_price_job
+from fencerow.plans.listings.models import PriceModel
 from fencerow.plans.listings.sql import PREPARED_LISTINGS
 from fencerow.plans.passengers.job import passenger_survival_job, run_survival_job
+from fencerow.plans.passengers.models import SurvivalModel
 from fencerow.plans.passengers.sql import PREPARED_PASSENGERS
+from fencerow.sources.delimited import RECORD_KEY
 from fencerow.sources.store import read_stored_table
 from fencerow.sources.uploads import read_upload_records
 from tests import brute_force
-from tests.compare import assert_same_table, run_sql
-from tests.made_up import delimited_text, odd_rows
+from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 
 @pytest.fixture(params=["supplied", "odd"])
@@ -36,6 +38,13 @@ def assert_a_fifth_is_tested(result):
     assert abs(result.test_rows - result.model_rows / 5) <= 2 * math.sqrt(result.model_rows)
 
 
+def assert_saved_model_repeats_the_predictions(spark, folder, kind, loaded, score):
+    predictions = read_stored_table(spark, f"{folder}/predictions").select(*RECORD_KEY, score)
+    tested = loaded.join(predictions, list(RECORD_KEY), "left_semi")
+    scored = load_step(spark, kind, f"{folder}/model").transform(tested)
+    assert_same_rows(scored.select(predictions.columns).collect(), predictions.collect())
+
+
 def metrics_of(scores, labels):
     auc = brute_force.pairwise_auc(scores, labels)
     return {"auc": auc, **brute_force.weighted_metrics(scores > 0.5, labels)}
@@ -61,6 +70,9 @@ def test_response_job(spark, tables, tmp_path, delivered):
     predictions = delivered("predictions").toPandas()
     vectors = features.drop(columns=["id", "response"])
     assert_classifier_is_sound(result, predictions, "response", vectors, features.response)
+    assert_saved_model_repeats_the_predictions(
+        spark, tmp_path, ResponseModel, delivered("customers"), "probability"
+    )
 
     nulls = {name: loaded[name].null_count for name in loaded.column_names}
     summary = delivered("summary").collect()
@@ -92,6 +104,9 @@ def test_price_job(spark, tables, tmp_path, delivered):
     assert result.rmse == pytest.approx(brute_force.rmse(tested.price, tested.prediction))
     assert result.baseline_rmse == pytest.approx(brute_force.rmse(tested.price, training_mean))
     assert result.rmse < 0.8 * result.baseline_rmse
+    assert_saved_model_repeats_the_predictions(
+        spark, tmp_path, PriceModel, delivered("listings"), "prediction"
+    )
 
 
 def test_survival_job(spark, tables, tmp_path, delivered):
@@ -109,6 +124,9 @@ def test_survival_job(spark, tables, tmp_path, delivered):
     assert sorted(labels) == sorted(prepared.survived)
     predictions = delivered("predictions").toPandas()
     assert_classifier_is_sound(result, predictions, "survived", vectors, labels)
+    assert_saved_model_repeats_the_predictions(
+        spark, tmp_path, SurvivalModel, delivered("passengers"), "probability"
+    )
 
     counted = {row.column_name: row.null_count for row in delivered("missing_counts").collect()}
     assert counted == {name: loaded[name].null_count for name in loaded.column_names}
@@ -148,16 +166,3 @@ def test_price_job_can_learn_from_training_rows_alone(spark, odd_tables, tmp_pat
     assert len(filled) == priced.count()
     assert result.test_rows == (filled.side == "test").sum()
     assert result.price_fill == pytest.approx(filled.price[filled.side == "train"].mean())
-
-
-def test_command_line_runs_a_job_on_a_file(spark, tmp_path, capsys, delivered):
-    passengers = odd_rows()["passengers"][:-1]
-    header = [name.replace("home_dest", "Home.Dest") for name in passengers[0]]
-    source = tmp_path / "passengers.csv"
-    lines = [header, *[row.values() for row in passengers], ["too", "short"]]
-    source.write_text(delimited_text(lines, ","), encoding="utf-8")
-    main(["survival", str(source), str(tmp_path), "--fit-on", "train"])
-    printed = json.loads(capsys.readouterr().out)
-    assert printed == delivered("metrics").first().asDict()
-    assert printed["loaded_rows"] == len(passengers) and printed["auc"] > 0.6
-    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from fencerow.sources.store import VersionedFolder
 from fencerow.streaming import listings, monitors, prospects
+from fencerow.streaming.copies import drop_copies
 from fencerow.streaming.sinks import AppendedTable, MergedTable
 from tests.compare import assert_same_rows
 from tests.made_up import add_file, odd_rows, write_tables
@@ -80,6 +81,19 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_tables):
     assert spark.conf.getAll == before
 
 
+def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
+    spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS id").write.parquet(
+        f"{tmp_path}/feed"
+    )
+    distinct = drop_copies(spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed"), "id")
+    query = distinct.writeStream.trigger(availableNow=True).start(
+        format="noop", checkpointLocation=f"{tmp_path}/checkpoint"
+    )
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (6001, 2)
+
+
 def test_appended_table_takes_each_batch_once(spark, tmp_path):
     table = AppendedTable(spark, str(tmp_path), spark.range(0).schema)
     assert table.read().collect() == []
