@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import name_positions, of_position, row_per_number
 from fencerow.functions.fences import Fence, fence_bounds
+from fencerow.operators.distribution import (
+    count_values,
+    join_groups,
+    value_at_rank,
+    value_distribution,
+)
 from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, Quantiles, quantiles
-from fencerow.operators.running import value_at_rank, value_distribution
 
 
 def box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -56,21 +61,20 @@ def box_fliers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def grouped_box_stats(frame: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
     """Return the ``box_stats`` of one column per group, for groups of any number and size."""
-    values = value_distribution(frame, name, by)
+    values = value_distribution(count_values(frame, name, by))
     count = F.col("rows_total")
     quartiles = []
     for label, probability in zip(QUARTILE_NAMES, QUARTILES):
         position = 1 + probability * (count - 1)
         lower, upper = value_at_rank(F.floor(position)), value_at_rank(F.ceil(position))
-        quartiles.append((lower + position % 1 * (upper - lower)).alias(label))
-    boxes = values.groupBy("group", "rows_total").agg(*quartiles)
+        quartiles.append((lower + F.first(position) % 1 * (upper - lower)).alias(label))
+    boxes = values.groupBy("group", "values_total").agg(*quartiles)
 
     value, rows = F.col("value"), F.col("rows")
     lower, upper = fence_bounds(F.col("q1"), F.col("q3"))
     inside = F.when(value.between(lower, upper), value)
     figures = (
-        values.select("group", "value", "rows")
-        .join(boxes, "group")
+        join_groups(values, boxes)
         .groupBy("group", count.alias("value_count"), "q1", "median", "q3")
         .agg(
             F.min(inside).alias("whisker_low"),

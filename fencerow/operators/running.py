@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import cut_lineage
 from fencerow.functions.columns import column
-from fencerow.functions.missing import number
 
 
 def running_totals(
@@ -56,26 +55,3 @@ def running_totals(
         for name, amount in amounts.items()
     }
     return ranged.join(carried, ["_group", "_range"]).withColumns(through).drop("_group", "_range")
-
-
-def value_distribution(frame: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
-    """Reduce a numeric column to one row per group and distinct ``value``, missing ones aside.
-
-    ``group`` is a struct of the ``by`` columns, which makes null keys match in a join. ``rows``
-    counts the value's rows, ``rows_through`` those with at most that value and ``rows_total`` all
-    in the group; ``values_total`` is the group's number of distinct values.
-    """
-    keys = [column(key) for key in by]
-    counts = (
-        frame.where(number(name).isNotNull())
-        .groupBy(*keys, number(name).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .select(F.struct(*keys), "_value", "_rows")
-        .toDF("group", "value", "rows")
-    )
-    return running_totals(counts, ["value"], {"rows": "rows", "values": F.lit(1)}, by=["group"])
-
-
-def value_at_rank(rank: Column) -> Column:
-    """Aggregate a group's ``value_distribution`` to its ``rank``-th smallest value, from 1."""
-    return F.min(F.when(F.col("rows_through") >= rank, F.col("value")))

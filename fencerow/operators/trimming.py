@@ -1,118 +1,123 @@
 """Repeating outlier removal within groups until every group is stable.
 
 The work is done on each group's distinct values and their counts, never on rows. What is left of
-a group is always one stretch of its sorted values, so the running counts are computed only once.
+a group is always one stretch of its sorted values, so they are sorted only once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from fencerow.frames import cut_lineage
-from fencerow.functions.fences import fence_bounds
-from fencerow.operators.running import value_at_rank, value_distribution
-
-# A group with at most this many distinct values, about 2 MB, is trimmed as one array.
-MAX_PACKED_VALUES = 50_000
-
-_RESULT = ["rounds", "rows_in", "rows_out", "lower_fence", "upper_fence", "mean"]
+from pyspark.sql.types import DataType, StructType
+
+from fencerow.frames import cut_lineage, union_all
+from fencerow.functions.fences import FENCE_REACH, fence_bounds
+from fencerow.operators.distribution import (
+    VALUES_PER_TASK,
+    count_values,
+    join_groups,
+    value_at_rank,
+    value_distribution,
+)
+
+_RESULT_TYPES = {
+    "rounds": "int",
+    "rows_in": "bigint",
+    "rows_out": "bigint",
+    "lower_fence": "double",
+    "upper_fence": "double",
+    "mean": "double",
+}
 
 
 def trim_until_stable(
-    frame: DataFrame, name: str, by: Sequence[str], max_packed_values: int = MAX_PACKED_VALUES
+    frame: DataFrame, name: str, by: Sequence[str], max_packed_values: int = VALUES_PER_TASK
 ) -> DataFrame:
     """Remove each group's outliers again and again, until a pass removes nothing.
 
     Returns one row per group: ``rounds`` that removed something, ``rows_in`` and ``rows_out``, the
     final ``lower_fence`` and ``upper_fence``, and the ``mean`` of what remains. Missing values are
-    ignored. Groups with few distinct values finish within one job; the others take a job per pass.
+    ignored. Groups of up to ``max_packed_values`` distinct values finish within one job. Larger
+    ones stay spread over many tasks and take a job per pass.
     """
-    values = cut_lineage(value_distribution(frame, name, by))
+    counts = cut_lineage(count_values(frame, name, by))
     is_small = F.col("values_total") <= max_packed_values
-    trimmed, large = _trim_packed(values.where(is_small)), values.where(~is_small)
-    if not large.isEmpty():
-        trimmed = trimmed.unionByName(_trim_distributed(large))
-    return trimmed.select("group.*", *_RESULT)
-
-
-def _trim_packed(values: DataFrame) -> DataFrame:
-    """Trim each group as a sorted array, with the passes as a fold inside one expression."""
-
-    def measure(kept: Column, rounds: Column) -> Column:
-        first, last = F.get(kept, 0), F.try_element_at(kept, F.lit(-1))
-        rows_below = first["rows_through"] - first["rows"]
-        rows_out = last["rows_through"] - rows_below
-
-        def quartile(share: float) -> Column:
-            rank = rows_below + F.ceil(rows_out * share)
-            return F.get(F.filter(kept, lambda cell: cell["rows_through"] >= rank), 0)["value"]
-
-        lower, upper = fence_bounds(quartile(0.25), quartile(0.75))
-        return F.struct(
-            kept.alias("kept"),
-            rounds.alias("rounds"),
-            rows_out.alias("rows_out"),
-            lower.alias("lower_fence"),
-            upper.alias("upper_fence"),
+    sizes = counts.groupBy("group").agg(F.count("*").alias("values_total"))
+    if sizes.where(~is_small).isEmpty():
+        trimmed = [_trim_packed(counts)]
+    else:
+        values = cut_lineage(value_distribution(counts))
+        trimmed = [_trim_packed(values.where(is_small)), *_trim_spread(values.where(~is_small))]
+    return union_all(trimmed).select("group.*", *_RESULT_TYPES)
+
+
+def _trim_packed(counts: DataFrame) -> DataFrame:
+    """Pack each group into one sorted array, and trim a whole batch of groups at a time."""
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, rows = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            sizes = batch["cells"].value_lengths().to_numpy()
+            starts = sizes.cumsum() - sizes
+            rows_in, rounds = np.add.reduceat(rows, starts), np.zeros(len(sizes), np.int32)
+            while True:
+                rows_out = np.add.reduceat(rows, starts)
+                ranks = rows_out.cumsum() - rows_out + (np.outer([1, 3], rows_out) + 3) // 4
+                q1, q3 = values[rows.cumsum().searchsorted(ranks)]
+                lower, upper = q1 - FENCE_REACH * (q3 - q1), q3 + FENCE_REACH * (q3 - q1)
+                is_outside = (values < lower.repeat(sizes)) | (values > upper.repeat(sizes))
+                if not rows[is_outside].any():
+                    break
+                rounds += np.add.reduceat(rows * is_outside, starts) > 0
+                rows = rows * ~is_outside
+            mean = np.add.reduceat(np.where(rows, values, 0) * rows, starts) / rows_out
+            results = [batch["group"], rounds, rows_in, rows_out, lower, upper, mean]
+            yield pa.record_batch(results, names=["group", *_RESULT_TYPES])
+
+    cells = F.sort_array(F.collect_list(F.struct("value", "rows"))).alias("cells")
+    results = DataType.fromDDL(", ".join(map(" ".join, _RESULT_TYPES.items())))
+    schema = StructType([counts.schema["group"], *results])
+    return counts.groupBy("group").agg(cells).mapInArrow(trim, schema)
+
+
+def _trim_spread(values: DataFrame) -> Iterator[DataFrame]:
+    """Trim all groups of a ``value_distribution`` together; yield those that each pass settles."""
+    stretches = values.where("values_through = 1").selectExpr(
+        "group", "values_total", "0 AS rounds", "0L AS rows_below", "rows_total AS rows_left"
+    )
+    while not stretches.isEmpty():
+        trimmed = cut_lineage(_trim_once(values, stretches))
+        yield trimmed.where("rows_out = rows_left").select("group", *_RESULT_TYPES)
+        stretches = trimmed.where("rows_out < rows_left").selectExpr(
+            "group",
+            "values_total",
+            "rounds + 1 AS rounds",
+            "rows_below_kept AS rows_below",
+            "rows_out AS rows_left",
         )
 
-    def trim_once(state: Column, _: Column) -> Column:
-        def is_inside(cell: Column) -> Column:
-            return cell["value"].between(state["lower_fence"], state["upper_fence"])
-
-        cells = state["kept"]
-        is_stable = is_inside(F.get(cells, 0)) & is_inside(F.try_element_at(cells, F.lit(-1)))
-        # Passing the filtered array through transform computes it once for all its uses.
-        filtered = F.array(F.filter(cells, is_inside))
-        measured = F.transform(filtered, lambda kept: measure(kept, state["rounds"] + 1))
-        return F.when(~is_stable, measured[0]).otherwise(state)
 
-    packed = values.groupBy("group", F.col("rows_total").alias("rows_in")).agg(
-        F.sort_array(F.collect_list(F.struct("value", "rows", "rows_through"))).alias("cells")
+def _trim_once(values: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Fence each group's ``rows_left`` rows that follow its ``rows_below`` smallest ones."""
+    below, left = F.col("rows_below"), F.col("rows_left")
+    lower, upper = fence_bounds(*[value_at_rank(below + F.ceil(left * p)) for p in (0.25, 0.75)])
+    fenced = (
+        join_groups(values, stretches)
+        .groupBy(*stretches.columns)
+        .agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
     )
-    # Every pass but the last removes a value, so one step per value is always enough.
-    final = F.aggregate("cells", measure(F.col("cells"), F.lit(0)), trim_once)
-    total = F.aggregate("kept", F.lit(0.0), lambda sum_, cell: sum_ + cell["value"] * cell["rows"])
     return (
-        packed.select("group", "rows_in", F.inline(F.array(final)))
-        .withColumn("mean", total / F.col("rows_out"))
-        .select("group", *_RESULT)
-    )
-
-
-def _trim_distributed(values: DataFrame) -> DataFrame:
-    """Trim groups that are too large for one task, all together, with one job per pass."""
-    is_inside = F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
-    finished, rounds = None, 0
-    while True:
-        measured = _measure_groups(values)
-        judged = values.join(measured, "group")
-        state = cut_lineage(
-            judged.groupBy(*measured.columns).agg(F.every(is_inside).alias("is_stable"))
+        join_groups(values, fenced)
+        .where(F.col("rows_through").between(below + 1, below + left))
+        .where("value BETWEEN lower_fence AND upper_fence")
+        .groupBy(*fenced.columns, F.col("rows_total").alias("rows_in"))
+        .agg(
+            F.expr("min(rows_through - rows) AS rows_below_kept"),
+            F.expr("sum(rows) AS rows_out"),
+            F.expr("sum(value * rows) / sum(rows) AS mean"),
         )
-        stable = state.where("is_stable").withColumn("rounds", F.lit(rounds))
-        finished = stable if finished is None else finished.unionByName(stable)
-        unstable = state.where("NOT is_stable")
-        if unstable.isEmpty():
-            return finished.select("group", *_RESULT)
-        values = cut_lineage(values.join(unstable, "group").where(is_inside).select(values.columns))
-        rounds += 1
-
-
-def _measure_groups(values: DataFrame) -> DataFrame:
-    """Return the row counts, mean and fences of what is left of each group."""
-    spans = values.groupBy("group", F.col("rows_total").alias("rows_in")).agg(
-        F.expr("min(rows_through - rows) AS rows_below"),
-        F.expr("sum(rows) AS rows_out"),
-        F.expr("sum(value * rows) / sum(rows) AS mean"),
-    )
-    ranks = [F.col("rows_below") + F.ceil(F.col("rows_out") * share) for share in (0.25, 0.75)]
-    lower, upper = fence_bounds(*map(value_at_rank, ranks))
-    return (
-        values.join(spans, "group")
-        .groupBy(*spans.columns)
-        .agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
     )

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole job generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Accepted and rejected records can be written side by side, without sorting them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fencerow.frames import small_table
+from fencerow.operators import distribution
 from fencerow.operators.boxplot import box_fliers, box_stats, grouped_box_stats
 from fencerow.operators.outliers import IqrFilter, QuantileCap
 from fencerow.operators.trimming import trim_until_stable
@@ -15,6 +16,11 @@ from tests.brute_force import iqr_fences, present
 from tests.compare import assert_same_rows
 
 
+@pytest.fixture
+def small_tasks(monkeypatch, many_partitions):
+    monkeypatch.setattr(distribution, "VALUES_PER_TASK", 20)
+
+
 def uneven_groups():
     """A group with half of the rows, one without a name, one of one row, one without values."""
     draw = Random(3)
@@ -70,7 +76,7 @@ def test_a_cap_leaves_missing_values_missing(spark):
 
 
 @pytest.mark.parametrize("max_packed_values", [0, 100, 1000])
-def test_trimming_is_the_same_for_small_and_large_groups(spark, many_partitions, max_packed_values):
+def test_trimming_is_the_same_for_small_and_large_groups(spark, small_tasks, max_packed_values):
     def trimmed(values):
         kept, rounds = sorted(values), 0
         while True:
@@ -86,7 +92,7 @@ def test_trimming_is_the_same_for_small_and_large_groups(spark, many_partitions,
     assert max(row.rounds for row in result) > 2
 
 
-def test_box_figures_of_uneven_groups(spark, many_partitions):
+def test_box_figures_of_uneven_groups(spark, small_tasks):
     def figures(values):
         q1, median, q3 = np.quantile(values, [0.25, 0.5, 0.75]).tolist()
         low = sum(value < q1 - 1.5 * (q3 - q1) for value in values)
