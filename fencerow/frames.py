@@ -34,12 +34,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:
-    """Spread an input with fewer partitions than cores by ``key``; leave a larger one in place.
+    """Spread an input of at most one partition per core by ``key``; leave a larger one in place.
 
+    So small an input may lie in a single row group, which leaves all partitions but one empty.
     Rows are put in key order, so that seeded sampling afterwards gives the same result each time.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() >= cores:
+    if frame.rdd.getNumPartitions() > cores:
         return frame
     return frame.repartition(cores, *key).sortWithinPartitions(*key)
 

@@ -56,7 +56,11 @@ def trim_until_stable(
 
 
 def _trim_packed(counts: DataFrame) -> DataFrame:
-    """Pack each group into one sorted array, and trim a whole batch of groups at a time."""
+    """Pack each group into one sorted array, and trim a whole batch of groups at a time.
+
+    The groups of a batch lie end to end, so one running count finds the quartiles of them all.
+    A value is removed by setting its rows to 0.
+    """
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -57,7 +57,7 @@ def run_response_job(
     tables = {
         "summary": lambda: summarize(loaded.drop(*RECORD_KEY)),
         "missing_counts": lambda: missing_counts(customers.drop(*RECORD_KEY)),
-        "missing_income": lambda: missing_rows(customers, ["income"]),
+        "missing_income": lambda: missing_rows(customers, ["income"]).hint("rebalance"),
         "box_stats": lambda: box_stats(customers, numeric_columns(customers, exclude=RECORD_KEY)),
         "without_outliers": lambda: remove_outliers(drop_missing(customers, ["income"])),
         "metrics": model_metrics,

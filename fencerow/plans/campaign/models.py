@@ -90,10 +90,10 @@ def campaign_model_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def evaluate(coding: Coding, outliers_removed: bool) -> DataFrame:
-        rows = fenced.unionByName(held_out_rows(split)) if outliers_removed else split
-        features = replace(encoding, coding=coding).transform(rows)
-        classifier = LogisticClassifier(LABEL).fit(train_rows(features))
-        return evaluate_classifier(classifier, features, LABEL).select(
+        encode = replace(encoding, coding=coding).transform
+        training = fenced if outliers_removed else train_rows(split)
+        classifier = LogisticClassifier(LABEL).fit(encode(training))
+        return evaluate_classifier(classifier, encode(split), LABEL).select(
             F.lit(coding).alias("category_coding"),
             F.lit(outliers_removed).alias("outliers_removed"),
             "train_rows",

@@ -7,12 +7,14 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
+    # Jobs run unattended, so they serve no web page unless asked to.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole job generates more than the 100 classes that Spark keeps compiled by default.
@@ -23,9 +25,15 @@ SESSION_DEFAULTS = {
 
 
 def get_session(app_name: str = "fencerow", settings: dict[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one. The master and memory come from the launcher."""
+    """Return the running session, or start one.
+
+    ``settings`` go before the defaults. Without them, those given to ``spark-submit`` do.
+    """
+    if settings is None:
+        submitted = {key: SparkContext.getSystemProperty(key) for key in SESSION_DEFAULTS}
+        settings = {key: value for key, value in submitted.items() if value is not None}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -49,7 +49,8 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
 
 def audit_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Count each upload's records: all, good, with too few or too many fields, and multi-line."""
-    lines = _lines(uploads, layout).withColumn("surplus", _surplus_fields(layout))
+    lines = _lines(use_all_cores(uploads, "file_id"), layout)
+    lines = lines.withColumn("surplus", _surplus_fields(layout))
     return lines.groupBy("file_id", "file_name").agg(
         F.expr("count_if(record_no > 0) AS record_count"),
         F.expr("count_if(record_no > 0 AND surplus = 0) AS good_records"),
