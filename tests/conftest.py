@@ -16,10 +16,11 @@ from tests.made_up import hollow_rows, odd_rows, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        # A forest draws its samples per partition, so it repeats only with the same cores.
+        "spark.master": "local[8]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
@@ -36,16 +37,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Plan as for a large input: shuffles stay spread, and only checked tables are broadcast."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    before = {key: spark.conf.get(key) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(scope="session")

@@ -53,18 +53,18 @@ def delimited_text(lines: Iterable[Sequence], delimiter: str, line_end: str = "\
     return text.getvalue()
 
 
-def odd_rows() -> dict[str, Rows]:
+def odd_rows(listing_count: int = 500, message_count: int = 300) -> dict[str, Rows]:
     """Nulls, NaNs, outliers, copies, late rows, ties, and one key with a third of the feed."""
     draw = Random(7)
     customers = [{"id": draw.randrange(500), **_customer(draw)} for _ in range(700)]
     prospects = [{**_customer(draw), "id": n, "created_at": _instant(draw)} for n in range(150)]
     prospects += [{**prospects[0], "id": -n} for n in range(1, 4)]
     prospects += [{**prospects[0], "id": -4, "kidhome": None}]
-    feed = [_message(draw, n) for n in range(300)]
+    feed = [_message(draw, n) for n in range(message_count)]
     feed += [feed[0]] * 150 + draw.sample(feed, 20)
     draw.shuffle(feed)
     return {
-        "listings": [{"id": n - 5, **_listing(draw)} for n in range(500)],
+        "listings": [{"id": n - 5, **_listing(draw)} for n in range(listing_count)],
         "listing_feed": feed,
         "campaign_customers": customers + customers[:30],
         "campaign_prospects": prospects + [prospects[1]] * 70 + prospects[:10],

@@ -21,7 +21,14 @@ def prepared_side(data_dir, name):
     return run_sql(data_dir, kept).to_pandas()
 
 
-@pytest.fixture(scope="module", params=["supplied", "odd"])
+@pytest.fixture(scope="module")
+def many_odd_tables(tmp_path_factory):
+    """Enough rows to test on over 300, so that a few zero prices don't decide the error."""
+    rows = odd_rows(listing_count=3000, message_count=3000)
+    return write_tables(tmp_path_factory.mktemp("many_odd"), rows)
+
+
+@pytest.fixture(scope="module", params=["supplied", "many_odd"])
 def tables(request):
     return request.getfixturevalue(f"{request.param}_tables")
 
@@ -118,7 +125,7 @@ def test_holdout_learns_from_training_rows_and_keeps_all_test_rows(spark, tables
         assert (row.train_rows, row.test_rows) == (len(train), len(prices))
         assert row.baseline_rmse == pytest.approx(rmse(prices, train.price.mean()))
     assert everything.rmse < everything.baseline_rmse
-    assert usual.rmse < 0.8 * usual.baseline_rmse
+    assert usual.test_rows >= 300 and usual.rmse < 0.8 * usual.baseline_rmse
 
 
 def test_every_message_gets_one_estimate(messages, estimates, training_prices):
@@ -129,6 +136,7 @@ def test_every_message_gets_one_estimate(messages, estimates, training_prices):
     rows, price_range = estimates.to_pandas(), (training_prices.min(), training_prices.max())
     assert rows.estimate.between(*price_range).all()
     usual = rows[rows.price.between(*price_range)]
+    assert len(usual) >= 300
     assert rmse(usual.price, usual.estimate) < 0.8 * rmse(usual.price, training_prices.mean())
 
 
