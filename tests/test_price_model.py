@@ -6,6 +6,7 @@ import pytest
 from fencerow.operators.steps import load_step
 from fencerow.plans.listings import models
 from fencerow.plans.listings.cleaning import CATEGORIES, MEASURES, read_listings
+from fencerow.plans.listings.features import split_listings
 from fencerow.plans.listings.sql import CONVERTED_MEASURES, FEATURE_LAYOUT, PREPARATION_STEPS
 from fencerow.plans.sql import side
 from fencerow.streaming.monitors import stream_feed_daily_rmse
@@ -114,20 +115,30 @@ def test_walking_the_listed_trees_gives_the_stored_model(spark, odd_tables, tmp_
 
 def test_holdout_learns_from_training_rows_and_keeps_all_test_rows(spark, tables):
     priced = f"FROM listings WHERE price IS NOT NULL AND {SIDE}"
-    test_prices = run_sql(tables, f"{priced} = 'test'").to_pandas().price
     learned = f"WITH {PREPARATION_STEPS} SELECT price, fence_price.* FROM kept, fence_price"
     train = run_sql(tables, learned, listings=run_sql(tables, f"{priced} = 'train'")).to_pandas()
-    usual_prices = test_prices[test_prices.between(train.lower_fence[0], train.upper_fence[0])]
+    listings = split_listings(read_listings(spark, tables))
+    model = models.fit_price_model(listings.where("price IS NOT NULL AND side = 'train'"))
+    predicted = model.transform(listings).select("id", "prediction").toPandas()
+    test = run_sql(tables, f"{priced} = 'test'").to_pandas().merge(predicted)
+    usual_test = test[test.price.between(train.lower_fence[0], train.upper_fence[0])]
 
     everything, usual = sorted(models.listing_price_holdout(spark, tables).collect())
     assert (everything.test_set, usual.test_set) == ("all", "usual_price")
-    for row, prices in [(everything, test_prices), (usual, usual_prices)]:
-        assert (row.train_rows, row.test_rows) == (len(train), len(prices))
-        assert row.baseline_rmse == pytest.approx(rmse(prices, train.price.mean()))
-    assert everything.rmse < everything.baseline_rmse
+    for row, tested in [(everything, test), (usual, usual_test)]:
+        assert (row.train_rows, row.test_rows) == (len(train), len(tested))
+        assert row.rmse == pytest.approx(rmse(tested.price, tested.prediction))
+        assert row.baseline_rmse == pytest.approx(rmse(tested.price, train.price.mean()))
     assert usual.test_rows >= 300 and usual.rmse < 0.8 * usual.baseline_rmse
 
 
+@pytest.mark.parametrize("kind", ["supplied", "odd"])
+def test_forest_beats_the_mean_even_with_outliers_among_the_test_rows(spark, request, kind):
+    holdout = models.listing_price_holdout(spark, request.getfixturevalue(f"{kind}_tables"))
+    [everything] = holdout.where("test_set = 'all'").collect()
+    assert everything.rmse < everything.baseline_rmse
+
+
 def test_every_message_gets_one_estimate(messages, estimates, training_prices):
     columns = ["message_id", "id", "price"]
     assert estimates.select(columns).sort_by("message_id").to_pylist() == (
