@@ -40,9 +40,10 @@ def logistic_effects(encoding: FeatureEncoding, model: LogisticModel) -> DataFra
 
 def forest_importances(encoding: FeatureEncoding, model: ForestModel) -> DataFrame:
     """Return each source column's number of ``slots`` and their share of the error reduction."""
-    shares = [] if model.forest is None else model.forest.featureImportances.toArray().tolist()
+    importances = [] if model.forest is None else model.forest.featureImportances.toArray()
+    shares = {model.slot_of(feature): share for feature, share in enumerate(importances)}
     columns = [
-        (name, len(slots), float(sum(shares[slots.start : slots.stop])))
+        (name, len(slots), float(sum(share for slot, share in shares.items() if slot in slots)))
         for name, slots in encoding.slots().items()
     ]
     spark = encoding.index.ranks.sparkSession
@@ -66,7 +67,8 @@ def forest_nodes(encoding: FeatureEncoding, model: ForestModel, saved_at: str) -
             split = [None] * 5
             if not is_leaf:
                 [cut] = node.split.leftCategoriesOrThreshold
-                split = [node.split.featureIndex, cut, node.leftChild, node.rightChild, node.gain]
+                slot = model.slot_of(node.split.featureIndex)
+                split = [slot, cut, node.leftChild, node.rightChild, node.gain]
             nodes.append((tree, node.id, depth, is_leaf, node.rawCount, node.prediction, *split))
     table = small_table(
         spark,

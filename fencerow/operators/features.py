@@ -60,6 +60,10 @@ class FeatureEncoding(FittedStep):
             start += width
         return slots
 
+    def width(self) -> int:
+        """Return the size of the vector."""
+        return sum(map(len, self.slots().values()))
+
     def layout(self) -> DataFrame:
         """Return each ``slot``'s ``column_name``, ``category`` and the fields of its ``Spread``."""
         slots = self.slots()
@@ -89,7 +93,8 @@ class FeatureEncoding(FittedStep):
             for name, part in zip(blocks, inputs[len(numbers) :]):
                 encoded = self._with_indicators(encoded, name, part, scaled)
             assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
-            encoded = assembler.transform(encoded)
+            # The assembler's name for each slot would travel with every later plan and task.
+            encoded = assembler.transform(encoded).withMetadata(output, _size_hint(self.width()))
         else:
             vector = array_to_vector(F.expr(f"array({', '.join(numbers)})"))
             encoded = encoded.withColumn(output, vector)
@@ -130,7 +135,7 @@ class FeatureEncoding(FittedStep):
             choices.append(F.when(rank < width, single_entry_vector(width, rank, height(ones))))
         vector = F.coalesce(*choices, constant_vectors(width, [{}])[0])
         # The assembler needs the size in advance, since it cannot peek at a row of a stream.
-        sized = vector.alias(output, metadata={"ml_attr": {"num_attrs": width}})
+        sized = vector.alias(output, metadata=_size_hint(width))
         return self.index.look_up(frame, name, "_found").select("*", sized).drop("_found")
 
 
@@ -154,6 +159,10 @@ class FeatureEncoder(Step):
         return FeatureEncoding(list(self.numeric), index, self.coding, row_count, spreads)
 
 
+def _size_hint(width: int) -> dict[str, dict[str, int]]:
+    return {"ml_attr": {"num_attrs": width}}
+
+
 def _with_numbers(
     frame: DataFrame, numeric: Sequence[str], index: CategoryIndex, coding: Coding
 ) -> tuple[DataFrame, dict[str, str]]:

@@ -9,12 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fencerow.functions.missing import number_sql
+from fencerow.functions.vectors import stored_entries
 from fencerow.operators.features import FEATURES
 from fencerow.operators.steps import FittedStep, Step
 
@@ -84,13 +86,21 @@ class LogisticClassifier(Step):
 
 @dataclass(eq=False)
 class ForestModel(FittedStep):
-    """Adds the forest's ``prediction``, and the mean training label as a ``baseline`` to beat."""
+    """Adds the forest's ``prediction``, and the mean training label as a ``baseline`` to beat.
+
+    ``slots`` lists the vector positions that the forest reads, unless it reads them all.
+    """
 
     forest: RandomForestRegressionModel | None
     train_rows: int
     label_mean: float | None
     label_min: float | None
     label_max: float | None
+    slots: list[int] | None = None
+
+    def slot_of(self, feature: int) -> int:
+        """Return the vector position of one of the forest's own feature numbers."""
+        return feature if self.slots is None else self.slots[feature]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         frame = frame.withColumn("baseline", F.lit(self.label_mean).cast("double"))
@@ -98,29 +108,55 @@ class ForestModel(FittedStep):
             return frame.withColumn("prediction", F.col("baseline"))
         # An average of leaves can leave the range of the labels only by rounding.
         in_range = F.least(F.greatest("prediction", F.lit(self.label_min)), F.lit(self.label_max))
-        return self.forest.transform(frame).withColumn("prediction", in_range)
+        predicted = self.forest.transform(_with_inputs(frame, self.slots))
+        return predicted.withColumn("prediction", in_range).drop("_inputs")
 
 
 @dataclass(eq=False)
 class ForestRegressor(Step):
-    """Fits a numeric ``label`` by averaging regression trees grown on bootstrap samples."""
+    """Fits a numeric ``label`` by averaging regression trees grown on bootstrap samples.
+
+    MLlib bins every slot of every row, however sparse the vectors are. With a ``min_leaf_share``,
+    a slot that is set in fewer rows than a leaf needs cannot be split on, and is not passed on.
+    """
 
     label: str
     trees: int = 20
     max_depth: int = 5
     max_bins: int = 32
+    min_leaf_share: float = 0.0
     seed: int = 0
 
     def _fit(self, frame: DataFrame) -> ForestModel:
         examples = _examples(frame, self.label)
         summary = examples.selectExpr("count(*) AS rows", "avg(label)", "min(label)", "max(label)")
         [labels] = summary.collect()
-        if not labels.rows:
+        leaf_rows = self.min_leaf_share * labels.rows
+        slots = _slots_set_in(examples, leaf_rows) if leaf_rows else None
+        if not labels.rows or slots == []:
             return ForestModel(None, *labels)
         forest = RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed
+            featuresCol="_inputs",
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            minWeightFractionPerNode=self.min_leaf_share,
+            seed=self.seed,
         )
-        return ForestModel(forest.fit(examples), *labels)
+        return ForestModel(forest.fit(_with_inputs(examples, slots)), *labels, slots)
+
+
+def _slots_set_in(examples: DataFrame, min_rows: float) -> list[int]:
+    """Return the slots that are not 0 in at least ``min_rows`` of the vectors."""
+    entries = examples.select(F.inline_outer(stored_entries(FEATURES))).where("value != 0")
+    common = entries.groupBy("slot").count().where(F.col("count") >= min_rows)
+    return sorted(row.slot for row in common.collect())
+
+
+def _with_inputs(frame: DataFrame, slots: list[int] | None) -> DataFrame:
+    if slots is None:
+        return frame.withColumn("_inputs", F.col(FEATURES))
+    return VectorSlicer(inputCol=FEATURES, outputCol="_inputs", indices=slots).transform(frame)
 
 
 def _examples(frame: DataFrame, label: str) -> DataFrame:

@@ -9,13 +9,12 @@ from fencerow.functions.columns import double_literal
 from fencerow.operators.features import FEATURES
 from fencerow.operators.metrics import regression_errors
 from fencerow.operators.missing import drop_missing
-from fencerow.operators.models import ForestRegressor
 from fencerow.operators.split import held_out_rows, random_split, train_rows
 from fencerow.operators.steps import save_step
 from fencerow.plans.jobs import FitOn, deliver, rows_to_learn_from
 from fencerow.plans.listings.cleaning import LABEL, MODEL_COLUMNS, learn_preparation
 from fencerow.plans.listings.features import SPLIT_SEED, listing_encoder
-from fencerow.plans.listings.models import PriceModel
+from fencerow.plans.listings.models import PriceModel, price_forest
 from fencerow.session import run_together
 from fencerow.sources.delimited import RECORD_KEY, load_records
 from fencerow.sources.store import output_folder, replace_table
@@ -45,7 +44,7 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
         encoding = listing_encoder().fit(rows_to_learn_from(kept, fit_on))
         vectors = encoding.transform(kept).select(*RECORD_KEY, "side", LABEL, FEATURES)
         vectors = replace_table(vectors, f"{output_dir}/features")
-        forest = ForestRegressor(LABEL).fit(use_all_cores(train_rows(vectors), *RECORD_KEY))
+        forest = price_forest(encoding).fit(use_all_cores(train_rows(vectors), *RECORD_KEY))
         model = PriceModel(preparation, encoding, forest)
         tested = forest.transform(held_out_rows(vectors)).drop(FEATURES, "side")
         predictions, _ = run_together(

@@ -27,6 +27,11 @@ from fencerow.plans.listings.features import listing_encoder, split_listings
 from fencerow.sources.store import output_folder
 from fencerow.sources.tables import read_table
 
+# Up to this many slots a leaf may be a single listing. Wider vectors come from a long tail of rare
+# categories; requiring the given share of rows per leaf then keeps the training cost bounded.
+MAX_SLOTS_FOR_ANY_LEAF = 2000
+WIDE_MIN_LEAF_SHARE = 0.001
+
 
 @dataclass(eq=False)
 class PriceModel(FittedStep):
@@ -41,6 +46,12 @@ class PriceModel(FittedStep):
         return self.regressor.transform(self.encoding.transform(filled)).drop(FEATURES)
 
 
+def price_forest(encoding: FeatureEncoding) -> ForestRegressor:
+    """Return the forest for vectors of this encoding: 20 trees of depth at most 5."""
+    is_wide = encoding.width() > MAX_SLOTS_FOR_ANY_LEAF
+    return ForestRegressor(LABEL, min_leaf_share=WIDE_MIN_LEAF_SHARE if is_wide else 0.0)
+
+
 def fit_price_model(listings: DataFrame, hold_out: bool = False) -> PriceModel:
     """Learn the preparation and encoding from ``listings``, and a forest from the prepared ones.
 
@@ -50,7 +61,7 @@ def fit_price_model(listings: DataFrame, hold_out: bool = False) -> PriceModel:
     prepared = preparation.transform(listings)
     encoding = listing_encoder().fit(prepared)
     training = train_rows(split_listings(prepared)) if hold_out else prepared
-    regressor = ForestRegressor(LABEL).fit(encoding.transform(use_all_cores(training, "id")))
+    regressor = price_forest(encoding).fit(encoding.transform(use_all_cores(training, "id")))
     return PriceModel(preparation, encoding, regressor)
 
 

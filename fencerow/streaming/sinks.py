@@ -6,7 +6,7 @@ read and a replayed one changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from fencerow.sources.store import VersionedFolder, stored_bytes
 
-# Changes are folded into a merged table once they reach this share of its size.
+# Changes are folded into a merged table once they reach this share of its size, or this number.
 FOLD_SHARE = 0.1
+FOLD_BATCHES = 500
 
 
 class AppendedTable:
@@ -40,7 +41,7 @@ class MergedTable:
     It starts as ``initial``, whose keys must be unique. Nulls match in a key and sort first in a
     version. Rewriting a large table for each small batch would cost the table's size every time,
     so batches are stored as changes, which reading applies, and are folded in only once they have
-    reached ``FOLD_SHARE`` of the table.
+    reached ``FOLD_SHARE`` of the table or have become too many to list quickly.
     """
 
     def __init__(
@@ -87,8 +88,8 @@ class MergedTable:
         changes = {n: folder for n, folder in self._changes.versions().items() if n > folded}
         return snapshots.get(folded), changes
 
-    def _is_fold_due(self, snapshot: str | None, changes: Iterable[str]) -> bool:
-        if snapshot is None:
+    def _is_fold_due(self, snapshot: str | None, changes: Collection[str]) -> bool:
+        if snapshot is None or len(changes) >= FOLD_BATCHES:
             return True
         pending = sum(stored_bytes(self._spark, folder) for folder in changes)
         return pending >= FOLD_SHARE * stored_bytes(self._spark, snapshot)

@@ -3,6 +3,7 @@
 import pandas as pd
 import pytest
 
+from fencerow.operators.explain import forest_importances
 from fencerow.operators.steps import load_step
 from fencerow.plans.listings import models
 from fencerow.plans.listings.cleaning import CATEGORIES, MEASURES, read_listings
@@ -82,6 +83,18 @@ def test_importances_are_summed_per_source_column(spark, tables):
     assert importances.importance.idxmax() == "room_type"
 
 
+def test_a_long_tail_of_categories_stays_out_of_the_forest(spark, tmp_path):
+    listings = odd_rows(listing_count=6000)["listings"]
+    for row in listings[1000:]:
+        row["neighbourhood"] = f"Lane {row['id']}"
+    tables = write_tables(tmp_path, {"listings": listings})
+    model = models.fit_price_model(read_listings(spark, tables))
+    assert model.encoding.width() > 2000 and model.regressor.forest.numFeatures < 50
+    importances = forest_importances(model.encoding, model.regressor).collect()
+    assert max(importances, key=lambda row: row.importance).column_name == "room_type"
+    assert model.transform(read_listings(spark, tables)).where("prediction > 0").count() == 6000
+
+
 def test_columns_that_do_not_vary_have_no_importance(spark, hollow_tables):
     importances = models.listing_forest_importances(spark, hollow_tables).collect()
     found = {name: figures for name, *figures in importances}
@@ -89,7 +102,12 @@ def test_columns_that_do_not_vary_have_no_importance(spark, hollow_tables):
     assert found["latitude"] == found["minimum_nights"] == [1, 0]
 
 
-def test_walking_the_listed_trees_gives_the_stored_model(spark, odd_tables, tmp_path):
+@pytest.mark.parametrize("max_slots", [models.MAX_SLOTS_FOR_ANY_LEAF, 10])
+def test_walking_the_listed_trees_gives_the_stored_model(
+    spark, odd_tables, tmp_path, monkeypatch, max_slots
+):
+    monkeypatch.setattr(models, "MAX_SLOTS_FOR_ANY_LEAF", max_slots)
+    monkeypatch.setattr(models, "WIDE_MIN_LEAF_SHARE", 0.02)
     listed = models.listing_forest_model(spark, odd_tables, str(tmp_path)).collect()
     nodes = {(node.tree, node.node): node for node in listed}
     assert len(nodes) == len(listed) and max(node.depth for node in listed) == 5
