@@ -71,7 +71,10 @@ def listing_fill_values(
     """Store the means and the joint mode for later jobs, and list them with the missing counts."""
     output_dir = output_dir or output_folder(spark, data_dir)
     listings = read_listings(spark, data_dir)
-    fills = MeanFill(MEASURES).fit(listings) | ModeFill(CATEGORIES).fit(listings)
+    means, modes = run_together(
+        spark, lambda: MeanFill(MEASURES).fit(listings), lambda: ModeFill(CATEGORIES).fit(listings)
+    )
+    fills = means | modes
     save_step(spark, fills, f"{output_dir}/listing_fill_values")
     values = small_table(
         spark,

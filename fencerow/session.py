@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     # Jobs run unattended, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
+    # Spark drops a checkpoint that it wrote once no DataFrame needs it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A whole job generates more than the 100 classes that Spark keeps compiled by default.

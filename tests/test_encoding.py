@@ -15,6 +15,7 @@ from fencerow.operators import categories
 from fencerow.operators.categories import CategoryIndexer
 from fencerow.operators.features import FeatureEncoder, FeatureEncoding
 from fencerow.operators.steps import load_step, save_step
+from fencerow.streaming.runner import run_stream
 from tests.compare import assert_same_rows, plan_of
 
 SCHEMA = "id int, size double, constant int, area string, kind string"
@@ -57,6 +58,16 @@ def test_vectors_equal_those_of_the_mllib_stages(spark, tmp_path, look_up, codin
     assert vectors(loaded) == pytest.approx(vectors(Pipeline(stages=stages).fit(frame)))
 
 
+def test_a_stream_is_encoded_like_a_batch(spark, tmp_path, look_up):
+    frame = small_table(spark, homes(), SCHEMA)
+    frame.write.parquet(f"{tmp_path}/homes")
+    encoding = FeatureEncoder(["size"], ["area", "kind"]).fit(frame.where("id < 40"))
+    stream = encoding.transform(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/homes"))
+    streamed = []
+    run_stream(stream, lambda batch, _: streamed.extend(batch.collect()), str(tmp_path))
+    assert sorted(streamed) == sorted(encoding.transform(frame).collect())
+
+
 def test_only_a_checked_table_is_broadcast(spark, look_up):
     frame = small_table(spark, homes(), SCHEMA)
     plan = plan_of(CategoryIndexer(["area"]).fit(frame).transform(frame))
