@@ -8,6 +8,7 @@ result is not disturbed. Nothing is deleted here; that is left to the folder's r
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import closing
@@ -20,6 +21,8 @@ from fencerow.session import shared_folder
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, data_dir: str) -> str:
     """Return the folder for results derived from ``data_dir``; it is the same in every run."""
@@ -61,6 +64,7 @@ class VersionedFolder:
         folder = f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}"
         write(folder)
         write_text(self.spark, f"{folder}/{COMPLETE_MARKER}", "")
+        _log.info("stored %s", folder)
         return folder
 
     def _completed(self, number_glob: str) -> dict[int, str]:
