@@ -75,7 +75,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert shared_folder(spark) == folder and stored_bytes(spark, folder) > before
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://made-up-host:7077"])
 def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
