@@ -1,22 +1,20 @@
-"""Expressions over delimited text that is held in a column, one whole file per value."""
+"""Expressions over delimited text that is held in a column, one whole file per value.
+
+A quote inside quotes is doubled, and a backslash is plain text. ``from_csv`` is not used: it drops
+a quoted NUL, and spills what follows a U+FFFF into the next row.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fencerow.functions.columns import quoted
-
-BYTE_ORDER_MARK = "\ufeff"
-
-# A quote inside quotes is doubled; a backslash is plain text.
-QUOTING_OPTIONS = {"quote": '"', "escape": '"'}
+BYTE_ORDER_MARK = "﻿"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
 
 
 def split_records(text: Column, delimiter: str) -> Column:
@@ -26,23 +24,20 @@ def split_records(text: Column, delimiter: str) -> Column:
     a stray one, as in ``5" nail``, does not swallow the records after it.
     """
     field_start = f"(?<![^{re.escape(delimiter)}\\n])"
-    record = f'(?:[^"\\r\\n]++|{field_start}{_QUOTED_FIELD}|"|\\r(?!\\n))++'
+    record = f'(?:[^"\\r\\n]++|{field_start}"{_INSIDE_QUOTES}"|"|\\r(?!\\n))++'
     content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return F.regexp_extract_all(content, F.lit(record), 0)
 
 
-def field_count(record: Column, delimiter: str) -> Column:
-    """Count the fields of a record; a trailing delimiter adds an empty one."""
-    quoted_field = f"(?<![^{re.escape(delimiter)}]){_QUOTED_FIELD}"
-
-    def count_in(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(delimiter))) + 1
+def split_fields(record: Column, delimiter: str) -> Column:
+    """Split a record into an array of untrimmed texts; empty fields, quoted or not, are null.
 
-    unquoted = F.regexp_replace(record, quoted_field, "")
-    return F.when(record.contains('"'), count_in(unquoted)).otherwise(count_in(record))
-
-
-def split_fields(record: Column, delimiter: str, names: Sequence[str]) -> Column:
-    """Split a record into a struct of untrimmed texts; empty fields, quoted or not, are null."""
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    return F.from_csv(record, schema, {"sep": delimiter, **QUOTING_OPTIONS})
+    A trailing delimiter adds an empty field.
+    """
+    end = re.escape(delimiter)
+    field = f'"?((?<="){_INSIDE_QUOTES}(?="{end})|(?<!")[^{end}]*+)"?{end}'
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(field), 1)
+    return F.transform(
+        F.when(record.contains('"'), with_quotes).otherwise(F.split(record, end)),
+        lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"'))),
+    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.frames import small_table, use_all_cores
 from fencerow.functions.casts import INFERRED_TYPES, narrowest_type
-from fencerow.functions.delimited import field_count, split_fields, split_records
+from fencerow.functions.delimited import split_fields, split_records
 from fencerow.sources.delimited import RECORD_KEY, REJECTED_RECORD, FileLayout
 from fencerow.sources.tables import CUSTOMER_TYPES, LISTING_TYPES, PASSENGER_TYPES, read_table
 
@@ -37,34 +37,31 @@ def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
 
     Fields are taken by position, and headers are skipped.
     """
-    lines = _body_lines(uploads, layout).select(
+    lines = _with_fields(_body_lines(uploads, layout), layout)
+    texts = [F.get("fields", position) for position in range(len(layout.types))]
+    return lines.select(
         *RECORD_KEY,
-        split_fields(F.col("record"), layout.delimiter, list(layout.types)).alias("fields"),
-        F.when(_surplus_fields(layout) != 0, F.col("record")).alias(REJECTED_RECORD),
+        *layout.typed_columns(dict(zip(layout.types, texts))),
+        F.expr("if(surplus_fields != 0, record, null)").alias(REJECTED_RECORD),
     )
-    fields = F.col("fields")
-    typed = layout.typed_columns({name: fields[name] for name in layout.types})
-    return lines.select(*RECORD_KEY, *typed, REJECTED_RECORD)
 
 
 def audit_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Count each upload's records: all, good, with too few or too many fields, and multi-line."""
-    lines = _lines(use_all_cores(uploads, "file_id"), layout)
-    lines = lines.withColumn("surplus", _surplus_fields(layout))
+    lines = _with_fields(_lines(use_all_cores(uploads, "file_id"), layout), layout)
     return lines.groupBy("file_id", "file_name").agg(
         F.expr("count_if(record_no > 0) AS record_count"),
-        F.expr("count_if(record_no > 0 AND surplus = 0) AS good_records"),
-        F.expr("count_if(record_no > 0 AND surplus < 0) AS short_records"),
-        F.expr("count_if(record_no > 0 AND surplus > 0) AS long_records"),
+        F.expr("count_if(record_no > 0 AND surplus_fields = 0) AS good_records"),
+        F.expr("count_if(record_no > 0 AND surplus_fields < 0) AS short_records"),
+        F.expr("count_if(record_no > 0 AND surplus_fields > 0) AS long_records"),
         F.expr("count_if(record_no > 0 AND contains(record, char(10))) AS multiline_records"),
     )
 
 
 def broken_records(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Return the key, ``surplus_fields`` and raw text of each record that loading would reject."""
-    surplus = _surplus_fields(layout).alias("surplus_fields")
-    lines = _body_lines(uploads, layout).select(*RECORD_KEY, surplus, "record")
-    return lines.where("surplus_fields != 0")
+    lines = _with_fields(_body_lines(uploads, layout), layout)
+    return lines.where("surplus_fields != 0").select(*RECORD_KEY, "surplus_fields", "record")
 
 
 def infer_upload_schema(uploads: DataFrame, layout: FileLayout) -> DataFrame:
@@ -73,14 +70,14 @@ def infer_upload_schema(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     The name comes from the header of the first upload, and the type is the narrowest that holds
     every value of every sound record. Of ``layout`` only the delimiter and field count are used.
     """
-    sound = _body_lines(uploads, layout).where(_surplus_fields(layout) == 0)
+    lines = _with_fields(_body_lines(uploads, layout), layout)
     types = (
-        _field_texts(sound, layout)
+        _field_texts(lines.selectExpr("if(surplus_fields = 0, fields, null) AS fields"))
         .groupBy("position")
         .agg(F.max(narrowest_type(F.col("text"))).alias("type"), F.count("text").alias("values"))
     )
     first_upload = uploads.where(F.col("file_id") == uploads.agg(F.min("file_id")).scalar())
-    header = _field_texts(_lines(first_upload, layout).where("record_no = 0"), layout)
+    header = _field_texts(_with_fields(_lines(first_upload, layout).where("record_no = 0"), layout))
     positions = small_table(uploads.sparkSession, zip(range(len(layout.types))), "position int")
     type_name = F.get(F.lit(list(INFERRED_TYPES)), "type")
     return (
@@ -116,12 +113,12 @@ def _body_lines(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     return small.union(body(uploads.where(is_large)).repartition("file_id", run))
 
 
-def _surplus_fields(layout: FileLayout) -> Column:
-    return field_count(F.col("record"), layout.delimiter) - len(layout.types)
+def _with_fields(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Add each record's ``fields``, and the ``surplus_fields`` over the number that is due."""
+    split = lines.withColumn("fields", split_fields(F.col("record"), layout.delimiter))
+    return split.withColumn("surplus_fields", F.array_size("fields") - len(layout.types))
 
 
-def _field_texts(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    fields = split_fields(F.col("record"), layout.delimiter, list(layout.types))
-    return lines.select(fields.alias("fields")).selectExpr(
-        "posexplode(array(fields.*)) AS (position, text)"
-    )
+def _field_texts(lines: DataFrame) -> DataFrame:
+    # An inner explode would add a filter for empty arrays, which splits every record again.
+    return lines.select(F.posexplode_outer("fields").alias("position", "text"))

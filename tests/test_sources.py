@@ -25,7 +25,7 @@ from tests.made_up import FREE_TEXTS, delimited_text
 
 LAYOUT = FileLayout(";", {"id": INT, "home.dest": TEXT}, renames={"home.dest": "destination"})
 
-AWKWARD_TEXT = st.text('a ;,"\\\r\n\t#é\U0001f600', max_size=6)
+AWKWARD_TEXT = st.text('a ;,"\\\r\n\t#\0￿é\U0001f600', max_size=6)
 
 
 def upload_table(spark, *texts):
@@ -41,6 +41,14 @@ def test_any_text_survives_a_round_trip(spark, rows):
     assert sorted(parse_uploads(files, layout).collect()) == expected
 
 
+@pytest.mark.parametrize("delimiter", [",", "|", "\t", "^"])
+def test_no_character_disturbs_the_next_record(spark, delimiter):
+    rows = [("a\uffffb", "c"), ("", "d"), (f"\0{delimiter}", "")]
+    files = upload_table(spark, delimited_text([("x", "y"), *rows], delimiter))
+    records = parse_uploads(files, FileLayout(delimiter, {"x": TEXT, "y": TEXT})).fillna("")
+    assert [(record.x, record.y) for record in sorted(records.collect())] == rows
+
+
 def test_a_very_long_field_is_read_whole(spark):
     long = 'line "one";\n' * 100_000
     files = upload_table(spark, delimited_text([LAYOUT.types, (1, long)], ";"))
