@@ -2,7 +2,7 @@
 
 Each write goes to a new numbered subfolder and counts only once it is marked complete. A failed
 job therefore leaves the earlier result in force, and a job that is still reading the earlier
-result is not disturbed. Nothing is deleted here; that is left to the folder's retention rules.
+result is not disturbed. Results are never deleted; that is left to the folder's retention rules.
 """
 
 from __future__ import annotations
@@ -81,6 +81,20 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a new table in the shared folder, and return it from there.
+
+    The table outlives any executor and goes when the application ends. Storing an aggregate before
+    joining it back also lets Spark split the join's hot keys, which it cannot do above a grouping.
+    """
+    spark = frame.sparkSession
+    path = f"{shared_folder(spark)}/fencerow-scratch/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    files, own_folder = _locate(spark, path)
+    files.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current content of a table that ``replace_table`` wrote."""
     return spark.read.parquet(VersionedFolder(spark, path).latest())
