@@ -16,6 +16,10 @@ from fencerow.functions.columns import array_literal, quoted
 from fencerow.functions.missing import number_sql
 from fencerow.session import shared_folder
 
+# A table is broadcast up to this size, with each row counted as its text and so many bytes more.
+BROADCAST_BYTES = 32 * 2**20
+ROW_BYTES = 64
+
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""

@@ -31,7 +31,7 @@ def constant_vectors(size: int, entries: Iterable[Mapping[int, float]]) -> Colum
 
 
 def single_entry_vector(size: int, slot: Column, value: Column) -> Column:
-    """Return a sparse vector with one entry. It is built for each row, so it suits rare ones."""
+    """Return a sparse vector with one entry. It is slow to build, so it suits small tables."""
     stored = f'[{{"type": 0, "size": {size}, "indices": [%s], "values": [%s]}}]'
     return F.from_json(F.format_string(stored, slot, value), ArrayType(VectorUDT()))[0]
 

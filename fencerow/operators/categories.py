@@ -11,24 +11,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fencerow.frames import cut_lineage, small_table
+from fencerow.frames import BROADCAST_BYTES, ROW_BYTES, cut_lineage, small_table
 from fencerow.functions.columns import array_literal, column, quoted
 from fencerow.functions.missing import nan_to_null
 from fencerow.functions.vectors import one_hot_array
 from fencerow.operators.running import running_totals
 from fencerow.operators.steps import FittedStep, Step
+from fencerow.session import shuffle_partitions
 
 # A value is looked up by a key of at most this size: itself if it is shorter, else its SHA-256.
 KEY_BYTES = 64
 
-# This many of a column's most frequent keys are written into the plan, and need no join.
-INLINE_CATEGORIES = 1000
+# A column with so few values has them written into the plan, where a search beats a hash join.
+INLINE_CATEGORIES = 32
 
-# The other keys are broadcast if all ranks together have at most this size, and else shuffled.
-BROADCAST_BYTES = 32 * 2**20
+# So few values in all are ranked by a single job.
+COLLECTED_CATEGORIES = 1000
 
-# What a row of ranks takes in a broadcast beside its text.
-_ROW_BYTES = 64
+# A table too large to broadcast is joined in at least and at most so many copies.
+MIN_SALTS, MAX_SALTS = 8, 256
 
 _RANKS_SCHEMA = "column_name string, category string, row_count bigint, category_index int"
 
@@ -80,19 +81,18 @@ class CategoryIndex(FittedStep):
     """Frequency ranks of the values of some columns.
 
     ``ranks`` has the columns of ``rank_categories``, with ``text_bytes`` of categories. ``sizes``
-    is each column's number of values, and ``frequent`` the row counts of its first keys by rank.
-    Transforming adds ``<column>_index``, which is null for a missing or unseen value.
+    is each column's number of values. For the columns with few, ``inlined`` has the row counts of
+    their keys by rank. Transforming adds ``<column>_index``, null for a missing or unseen value.
     """
 
     ranks: DataFrame
     text_bytes: int
     sizes: dict[str, int]
-    frequent: dict[str, dict[str, int]]
+    inlined: dict[str, dict[str, int]]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         for name in self.sizes:
-            rank = f"_found.category_index AS {quoted(name + '_index')}"
-            frame = self.look_up(frame, name, "_found").selectExpr("* EXCEPT (_found)", rank)
+            frame = self.with_rank(frame, name, f"{name}_index")
         return frame
 
     def index_or_next(self, name: str) -> Column:
@@ -107,43 +107,35 @@ class CategoryIndex(FittedStep):
         """Turn ``<name>_index`` into an array of indicators; the last rank gives all zeros."""
         return one_hot_array(column(f"{name}_index"), self.indicator_count(name))
 
-    def broadcast_if_small(self, per_category: DataFrame) -> DataFrame:
-        """Mark a table with a row per category for broadcast, provided that all of them fit."""
-        size = self.text_bytes + _ROW_BYTES * sum(self.sizes.values())
-        return F.broadcast(per_category) if size <= BROADCAST_BYTES else per_category
-
-    def look_up(self, frame: DataFrame, name: str, output: str) -> DataFrame:
-        """Add a struct of the ``category_index`` and ``row_count`` of each row's value, or null."""
-        frequent, key = self.frequent[name], _key_of(name)
-        entries = array_literal(
-            [{"category_index": r, "row_count": n} for r, n in enumerate(frequent.values())],
-            "struct<category_index: int, row_count: bigint>",
-        )
-        place = F.array_position(array_literal(frequent, "string"), key).cast("int")
-        frame = frame.withColumn(output, F.get(entries, place - 1))
-        if self.sizes[name] == len(frequent):
-            return frame
-        return self._join_rare(frame, name, output)
-
-    def _join_rare(self, frame: DataFrame, name: str, output: str) -> DataFrame:
-        """Complete ``output`` for the rows whose value is not among the frequent ones.
-
-        All other rows join on the number of their partition, which matches nothing. Should the
-        join shuffle, that keeps the rows of a frequent value from piling up in one task.
+    def with_rank(self, frame: DataFrame, name: str, output: str) -> DataFrame:
+        """Add the rank of each row's value in one column, or null."""
+        if name not in self.inlined:
+            return self.look_up(frame, name, F.col("category_index"), output)
+        place = F.array_position(array_literal(self.inlined[name], "string"), _key_of(name))
+        return frame.withColumn(output, F.nullif(place, F.lit(0)).cast("int") - 1)
+
+    def look_up(self, frame: DataFrame, name: str, entry: Column, output: str) -> DataFrame:
+        """Add what ``entry`` computes, once per value, from ``ranks``; null for unknown values."""
+        own = self.ranks.where(F.col("column_name") == name)
+        entries = own.select(_key_of("category").alias("_key"), entry.alias(output))
+        keyed = frame.withColumn("_key", _key_of(name))
+        return self.join_per_category(keyed, entries, "_key").drop("_key")
+
+    def join_per_category(self, frame: DataFrame, per_category: DataFrame, key: str) -> DataFrame:
+        """Left-join a table with a row per category, without piling any key up in one task.
+
+        The table is broadcast if it fits. Otherwise it is repeated until each task has about a
+        broadcast's worth, and each partition of ``frame`` joins one of the copies. That also splits
+        a hot value that was rare or unseen in training, and it works on streams.
         """
-        inlined = len(self.frequent[name])
-        is_rare = (F.col("column_name") == name) & (F.col("category_index") >= inlined)
-        rare = self.ranks.where(is_rare).select(
-            F.concat(F.lit("="), _key_of("category")).alias("_key"),
-            F.struct("category_index", "row_count").alias("_rare"),
-        )
-        open_key = F.when(column(output).isNull(), F.concat(F.lit("="), _key_of(name)))
-        return (
-            frame.withColumn("_key", F.coalesce(open_key, F.spark_partition_id().cast("string")))
-            .join(self.broadcast_if_small(rare), "_key", "left")
-            .withColumn(output, F.coalesce(column(output), "_rare"))
-            .drop("_key", "_rare")
-        )
+        size = self.text_bytes + ROW_BYTES * sum(self.sizes.values())
+        if size <= BROADCAST_BYTES:
+            return frame.join(F.broadcast(per_category), key, "left")
+        affordable = shuffle_partitions(frame.sparkSession) * BROADCAST_BYTES // size
+        salts = min(max(affordable, MIN_SALTS), MAX_SALTS)
+        copies = per_category.withColumn("_salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+        salted = frame.withColumn("_salt", F.spark_partition_id() % salts)
+        return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
 @dataclass(eq=False)
@@ -159,20 +151,21 @@ class CategoryIndexer(Step):
         return self._fit_few(counts) or self._fit_many(counts)
 
     def _fit_few(self, counts: DataFrame) -> CategoryIndex | None:
-        """Rank in a single job if all values are few and short enough to inline; else None."""
+        """Rank in a single job if all values are few and short; else None."""
         keyed = counts.withColumn("category", _key_of("category"))
-        top = keyed.orderBy(*_rank_order()).take(INLINE_CATEGORIES + 1)
-        if len(top) > INLINE_CATEGORIES or any(len(r.category) == KEY_BYTES for r in top):
+        top = keyed.orderBy(*_rank_order()).take(COLLECTED_CATEGORIES + 1)
+        if len(top) > COLLECTED_CATEGORIES or any(len(r.category) == KEY_BYTES for r in top):
             return None
-        frequent = self._by_column(top)
+        found = _by_column(top, self.columns)
         rows = [
             (name, value, row_count, rank)
-            for name, values in frequent.items()
+            for name, values in found.items()
             for rank, (value, row_count) in enumerate(values.items())
         ]
-        sizes = {name: len(values) for name, values in frequent.items()}
+        sizes = {name: len(values) for name, values in found.items()}
+        inlined = {name: found[name] for name in sizes if sizes[name] <= INLINE_CATEGORIES}
         ranks = small_table(counts.sparkSession, rows, _RANKS_SCHEMA)
-        return CategoryIndex(ranks, sum(len(r.category.encode()) for r in top), sizes, frequent)
+        return CategoryIndex(ranks, sum(len(r.category.encode()) for r in top), sizes, inlined)
 
     def _fit_many(self, counts: DataFrame) -> CategoryIndex:
         ranks = cut_lineage(rank_categories(counts))
@@ -181,22 +174,24 @@ class CategoryIndexer(Step):
         for name, size, size_in_bytes in totals.collect():
             sizes[name] = size
             text_bytes += size_in_bytes
-        top = (
-            ranks.where(F.col("category_index") < INLINE_CATEGORIES)
+        narrow = [name for name, size in sizes.items() if size <= INLINE_CATEGORIES]
+        keys = (
+            ranks.where(F.col("column_name").isin(narrow))
             .orderBy("category_index")
             .select("column_name", _key_of("category"), "row_count")
         )
-        return CategoryIndex(ranks, text_bytes, sizes, self._by_column(top.collect()))
+        return CategoryIndex(ranks, text_bytes, sizes, _by_column(keys.collect(), narrow))
+
 
-    def _by_column(self, ranked: Sequence[Row]) -> dict[str, dict[str, int]]:
-        frequent: dict[str, dict[str, int]] = {name: {} for name in self.columns}
-        for name, key, row_count in ranked:
-            frequent[name][key] = row_count
-        return frequent
+def _by_column(ranked: Sequence[Row], columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    row_counts: dict[str, dict[str, int]] = {name: {} for name in columns}
+    for name, key, row_count in ranked:
+        row_counts[name][key] = row_count
+    return row_counts
 
 
 def _rank_order() -> list[Column]:
-    return [F.desc("row_count"), F.asc("category")]
+    return [-F.col("row_count"), F.col("category")]
 
 
 def _key_of(name: str) -> Column:

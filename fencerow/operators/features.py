@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -64,6 +64,17 @@ class FeatureEncoding(FittedStep):
         """Return the size of the vector."""
         return sum(map(len, self.slots().values()))
 
+    def with_rounded_scales(self) -> FeatureEncoding:
+        """Round the deviations to ten digits, below which they vary with the order of summation.
+
+        That is enough to move a value that lies exactly on a tree's threshold to the other side.
+        """
+        spreads = {
+            name: spread._replace(stddev=float(f"{spread.stddev:.9e}"))
+            for name, spread in self.spreads.items()
+        }
+        return replace(self, spreads=spreads)
+
     def layout(self) -> DataFrame:
         """Return each ``slot``'s ``column_name``, ``category`` and the fields of its ``Spread``."""
         slots = self.slots()
@@ -121,22 +132,23 @@ class FeatureEncoding(FittedStep):
         return (ones * (rows - ones) / max(rows * (rows - 1), 1.0)) ** 0.5
 
     def _with_indicators(self, frame: DataFrame, name: str, output: str, scaled: bool) -> DataFrame:
-        """Add a column's indicators as a sparse vector; those of frequent values are constants."""
+        """Add a column's indicators as a sparse vector, which is built once per value."""
 
         def height(ones: Number) -> Number:
             return 1 / self._indicator_stddev(ones) if scaled else ones / ones
 
         width = self.index.indicator_count(name)
-        counts = list(self.index.frequent[name].values())[:width]
-        constants = constant_vectors(width, [{r: height(ones)} for r, ones in enumerate(counts)])
-        rank, ones = F.col("_found.category_index"), F.col("_found.row_count")
-        choices: list[Column] = [F.get(constants, rank)]
-        if len(counts) < width:
-            choices.append(F.when(rank < width, single_entry_vector(width, rank, height(ones))))
-        vector = F.coalesce(*choices, constant_vectors(width, [{}])[0])
+        if name in self.index.inlined:
+            counts = list(self.index.inlined[name].values())[:width]
+            constants = constant_vectors(width, [{r: height(n)} for r, n in enumerate(counts)])
+            frame, found = self.index.with_rank(frame, name, "_found"), F.get(constants, "_found")
+        else:
+            rank, ones = F.col("category_index"), F.col("row_count")
+            entry = F.when(rank < width, single_entry_vector(width, rank, height(ones)))
+            frame, found = self.index.look_up(frame, name, entry, "_found"), F.col("_found")
+        vector = F.coalesce(found, constant_vectors(width, [{}])[0])
         # The assembler needs the size in advance, since it cannot peek at a row of a stream.
-        sized = vector.alias(output, metadata=_size_hint(width))
-        return self.index.look_up(frame, name, "_found").select("*", sized).drop("_found")
+        return frame.select("*", vector.alias(output, metadata=_size_hint(width))).drop("_found")
 
 
 @dataclass(eq=False)
@@ -171,8 +183,8 @@ def _with_numbers(
     if coding == "index":
         for position, (name, size) in enumerate(index.sizes.items()):
             sources[name] = source = f"_rank{position}"
-            rank_or_next = F.expr(f"coalesce({source}.category_index, {size})")
-            frame = index.look_up(frame, name, source).withColumn(source, rank_or_next)
+            rank_or_next = F.coalesce(source, F.lit(size))
+            frame = index.with_rank(frame, name, source).withColumn(source, rank_or_next)
     return frame, sources
 
 

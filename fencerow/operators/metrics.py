@@ -36,7 +36,7 @@ def score_ranking(frame: DataFrame, label: str, score: str, by: Sequence[str] =
         )
     )
     amounts = {"positives": "positives", "negatives": "negatives"}
-    return running_totals(counts, [F.desc("score")], amounts, by)
+    return running_totals(counts, [-F.col("score")], amounts, by)
 
 
 def roc_curve(frame: DataFrame, label: str, score: str) -> DataFrame:
@@ -158,10 +158,13 @@ def classification_metrics(
 
 
 def regression_errors(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Compare the columns ``prediction`` and ``baseline`` with the label; works on streams."""
+    """Compare the columns ``prediction`` and ``baseline`` with the label; works on streams.
+
+    ``test_rows`` counts all rows, and the errors are taken over those that have a label.
+    """
     actual = number(label)
     return frame.groupBy(*map(column, by)).agg(
-        F.count(actual).alias("test_rows"),
+        F.count("*").alias("test_rows"),
         F.avg(actual).alias(f"mean_{label}"),
         F.avg("prediction").alias("mean_prediction"),
         rmse(actual, F.col("prediction")).alias("rmse"),

@@ -1,7 +1,7 @@
 """Running totals over groups of any size.
 
 A window puts a whole group into one task. Here the sort order is cut into ranges instead, each
-range is summed on its own, and only one subtotal per range and group is carried across.
+range is summed by a task of its own, and only one subtotal per range and group is carried across.
 """
 
 from __future__ import annotations
@@ -10,9 +10,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from fencerow.frames import cut_lineage
-from fencerow.functions.columns import column
+from fencerow.frames import BROADCAST_BYTES, ROW_BYTES, cut_lineage
+from fencerow.functions.columns import column, quoted
+from fencerow.session import shuffle_partitions
+
+# Ranges are even to within about the inverse square root of this.
+SAMPLES_PER_RANGE = 100
 
 
 def running_totals(
@@ -23,17 +28,14 @@ def running_totals(
 ) -> DataFrame:
     """Add ``<name>_through`` and ``<name>_total`` for each of the named ``amounts``.
 
-    The first sums the amount over the group's rows in ``order``, up to and including this one; the
-    second sums it over the whole group. ``order`` must tell the rows of a group apart, and amounts
-    must not be null. Null in ``by`` is a group like any other.
+    The first sums the amount over the group's rows in ascending ``order``, up to and including this
+    one; the second sums it over the whole group. ``order`` must tell the rows of a group apart, and
+    amounts must not be null. Null in ``by`` is a group like any other.
     """
-    group = [column(name) for name in by]
-    # Range bounds come from a sample, so the range numbers are stored before they are used twice.
-    ranged = cut_lineage(
-        frame.repartitionByRange(*group, *order).withColumns(
-            {"_group": F.struct(*group), "_range": F.spark_partition_id()}
-        )
-    )
+    group = F.struct(*map(column, by))
+    key = F.struct(group.alias("group"), F.struct(*order).alias("order"))
+    ranged, n_ranges = _with_ranges(cut_lineage(frame).withColumns({"_group": group, "_key": key}))
+
     subtotals = ranged.groupBy("_group", "_range").agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
@@ -42,16 +44,48 @@ def running_totals(
     carried = subtotals.select(
         "_group",
         "_range",
-        *[(F.sum(n).over(ranges_so_far) - F.col(n)).alias(f"{n}_through") for n in amounts],
+        *[(F.sum(n).over(ranges_so_far) - F.col(n)).alias(f"_{n}_before") for n in amounts],
         *[F.sum(n).over(all_ranges).alias(f"{n}_total") for n in amounts],
     )
+    carried_bytes = n_ranges * ROW_BYTES
+    if by:
+        carried = cut_lineage(carried)
+        row_bytes = F.octet_length(F.to_json("_group")) + ROW_BYTES
+        [carried_bytes] = carried.agg(F.sum(row_bytes)).first()
+    if (carried_bytes or 0) <= BROADCAST_BYTES:
+        carried = F.broadcast(carried)
+
     rows_so_far = (
-        Window.partitionBy("_group", "_range")
+        Window.partitionBy("_range", "_group")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    through = {
-        f"{name}_through": F.col(f"{name}_through") + F.sum(amount).over(rows_so_far)
-        for name, amount in amounts.items()
-    }
-    return ranged.join(carried, ["_group", "_range"]).withColumns(through).drop("_group", "_range")
+    within = {f"_{name}_within": F.sum(amounts[name]).over(rows_so_far) for name in amounts}
+    summed = ranged.drop("_key").repartitionById(n_ranges, "_range").withColumns(within)
+    # Every row has a match, but only an outer join keeps Spark from broadcasting the rows instead.
+    return summed.join(carried, ["_group", "_range"], "left").selectExpr(
+        *map(quoted, frame.columns),
+        *[f"_{name}_before + _{name}_within AS {name}_through" for name in amounts],
+        *[f"{name}_total" for name in amounts],
+    )
+
+
+def _with_ranges(keyed: DataFrame) -> tuple[DataFrame, int]:
+    """Number the ``_range`` of each ``_key`` by binary search among bounds taken from a sample."""
+    partitions = shuffle_partitions(keyed.sparkSession)
+    share = min(1.0, SAMPLES_PER_RANGE * partitions / max(keyed.count(), 1))
+    # Each range ends before the first key of the next, and the last has no end.
+    cuts = "transform(sequence(1, n), i -> get(keys, int(bigint(i) * size(keys) DIV n)))"
+    n_ranges, bounds = (
+        keyed.sample(share, seed=0)
+        .agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+        .selectExpr("keys", f"least(int(size(keys) / {SAMPLES_PER_RANGE}) + 1, {partitions}) AS n")
+        .selectExpr("n", f"to_json(array_compact({cuts}))")
+        .first()
+    )
+    bounds = F.from_json(F.lit(bounds), ArrayType(keyed.schema["_key"].dataType))
+    ranged, number = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+    for power in reversed(range(n_ranges.bit_length())):
+        is_beyond = F.get(bounds, number + (2**power - 1)) <= F.col("_key")
+        ranged = ranged.withColumn("_range", number + F.when(is_beyond, 2**power).otherwise(0))
+    return ranged, n_ranges

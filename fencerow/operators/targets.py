@@ -24,7 +24,7 @@ def top_share(frame: DataFrame, score: str, key: str, share: float) -> DataFrame
     count, [floor] = quantiles(frame, [score], [float(1 - wanted)], relative_error=0.01)[score]
     ranked = running_totals(
         frame.where(number(score) >= floor),
-        [column(score).desc(), column(key)],
+        [-number(score), column(key)],
         {"rows": F.lit(1), "score": column(score)},
     )
     return ranked.where(F.col("rows_through") <= math.ceil(wanted * count)).selectExpr(

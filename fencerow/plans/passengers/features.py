@@ -73,4 +73,4 @@ def passenger_features_train_fitted(spark: SparkSession, data_dir: str) -> DataF
 def _row_per_slot(vectors: DataFrame, encoding: FeatureEncoding) -> DataFrame:
     entries = F.posexplode_outer(vector_to_array(FEATURES)).alias("slot", "scaled_value")
     names = slot_names(encoding).select("slot", "feature")
-    return vectors.select("*", entries).join(encoding.index.broadcast_if_small(names), "slot")
+    return encoding.index.join_per_category(vectors.select("*", entries), names, "slot")

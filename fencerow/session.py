@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Jobs that run side by side may each cache their input, so only so many do at a time.
+MAX_PARALLEL_JOBS = 8
+
 SESSION_DEFAULTS = {
     # Jobs run unattended, so they serve no web page unless asked to.
     "spark.ui.enabled": "false",
@@ -55,8 +58,13 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

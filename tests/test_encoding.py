@@ -33,6 +33,7 @@ def look_up(request, monkeypatch, many_partitions):
     if request.param != "inline":
         monkeypatch.setattr(categories, "INLINE_CATEGORIES", 3)
     if request.param == "shuffle":
+        monkeypatch.setattr(categories, "COLLECTED_CATEGORIES", 5)
         monkeypatch.setattr(categories, "BROADCAST_BYTES", 100)
     return request.param
 
@@ -86,13 +87,15 @@ def test_long_texts_are_told_apart_by_their_whole_content(spark, look_up):
 
 
 @pytest.mark.parametrize("look_up", ["shuffle"], indirect=True)
-def test_hot_and_missing_values_do_not_pile_up_in_a_task(spark, look_up):
+@pytest.mark.parametrize("hot_rows_in_training", [2000, 1, 0])
+def test_hot_and_missing_values_do_not_pile_up_in_a_task(spark, look_up, hot_rows_in_training):
     area = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS area"
-    frame = spark.range(0, 6000, 1, 32).selectExpr(area)
-    indexed = CategoryIndexer(["area"]).fit(frame).transform(frame)
+    frame = spark.range(0, 6000, 1, 32).selectExpr("id", area)
+    training = frame.where(f"id % 3 != 0 OR id < {3 * hot_rows_in_training}")
+    indexed = CategoryIndexer(["area"]).fit(training).transform(frame)
     rows = indexed.select(F.spark_partition_id(), "area_index").collect()
     assert max(Counter(task for task, _ in rows).values()) < 6000 / 3
-    assert {rank for _, rank in rows} == {None, *range(2001)}
+    assert {rank for _, rank in rows} == {None, *range(2000 + bool(hot_rows_in_training))}
 
 
 @pytest.mark.parametrize(

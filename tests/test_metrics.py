@@ -1,6 +1,8 @@
 """Metrics equal MLlib's evaluators and brute force, also when their rows span many tasks."""
 
 import math
+import re
+from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -10,13 +12,14 @@ from pyspark.ml.evaluation import (
     MulticlassClassificationEvaluator,
     RegressionEvaluator,
 )
+from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
-from fencerow.operators import metrics
+from fencerow.operators import metrics, running
 from fencerow.operators.running import running_totals
 from fencerow.operators.targets import top_share
 from tests.brute_force import pairwise_auc
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -70,7 +73,9 @@ def test_binning_stays_accurate_for_a_rare_class(spark):
     assert found.bins <= 100 and found.auc_binned == pytest.approx(found.auc_exact, abs=0.02)
 
 
-def test_running_totals_carry_across_ranges(spark):
+@pytest.mark.parametrize("broadcast_bytes", [running.BROADCAST_BYTES, 0])
+def test_running_totals_carry_across_ranges(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(running, "BROADCAST_BYTES", broadcast_bytes)
     groups = {"hot": range(900), None: range(50), "one": range(1)}
     rows = [(name, number) for name, numbers in groups.items() for number in numbers]
     frame = small_table(spark, rows, "area string, number int")
@@ -83,6 +88,16 @@ def test_running_totals_carry_across_ranges(spark):
     assert_same_rows(totals.collect(), expected)
 
 
+def test_one_group_is_shuffled_once_and_spread_evenly_under_default_settings(spark):
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    totals = running_totals(session.range(20_000), ["id"], {"sum": "id"})
+    plan = plan_of(totals)
+    assert len(re.findall(r"\) Exchange\nInput.*\bid#", plan)) == 1 and "BuildLeft" not in plan
+    tasks = Counter(row[0] for row in totals.select(F.spark_partition_id(), "*").collect())
+    assert len(tasks) >= 7 and max(tasks.values()) < 20_000 / 5
+
+
 @pytest.mark.parametrize("share", [0.1, 0.5, 1.0])
 def test_the_top_share_cuts_through_ties_by_key(spark, share):
     rows = [(key, score) for key, (_, score) in enumerate(scored_rows(301))]
