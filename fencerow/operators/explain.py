@@ -40,10 +40,9 @@ def logistic_effects(encoding: FeatureEncoding, model: LogisticModel) -> DataFra
 
 def forest_importances(encoding: FeatureEncoding, model: ForestModel) -> DataFrame:
     """Return each source column's number of ``slots`` and their share of the error reduction."""
-    importances = [] if model.forest is None else model.forest.featureImportances.toArray()
-    shares = {model.slot_of(feature): share for feature, share in enumerate(importances)}
+    shares = [] if model.predictor is None else model.predictor.featureImportances.toArray()
     columns = [
-        (name, len(slots), float(sum(share for slot, share in shares.items() if slot in slots)))
+        (name, len(slots), float(sum(shares[slots.start : slots.stop])))
         for name, slots in encoding.slots().items()
     ]
     spark = encoding.index.ranks.sparkSession
@@ -59,16 +58,15 @@ def forest_nodes(encoding: FeatureEncoding, model: ForestModel, saved_at: str) -
     """
     slots = slot_names(encoding).select("slot", "feature", "stddev")
     spark, nodes, depths = slots.sparkSession, [], {}
-    if model.forest is not None:
+    if model.predictor is not None:
         # The number of nodes is bounded by the trees and their depth. Parents come first.
-        for tree, node in sorted(spark.read.parquet(f"{saved_at}/forest/data").collect()):
+        for tree, node in sorted(spark.read.parquet(f"{saved_at}/predictor/data").collect()):
             depth, is_leaf = depths.get((tree, node.id), 0), node.leftChild < 0
             depths[tree, node.leftChild] = depths[tree, node.rightChild] = depth + 1
             split = [None] * 5
             if not is_leaf:
                 [cut] = node.split.leftCategoriesOrThreshold
-                slot = model.slot_of(node.split.featureIndex)
-                split = [slot, cut, node.leftChild, node.rightChild, node.gain]
+                split = [node.split.featureIndex, cut, node.leftChild, node.rightChild, node.gain]
             nodes.append((tree, node.id, depth, is_leaf, node.rawCount, node.prediction, *split))
     table = small_table(
         spark,

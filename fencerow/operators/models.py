@@ -1,25 +1,39 @@
-"""Training and scoring with MLlib's distributed logistic regression and random forest.
+"""Training and scoring with MLlib's distributed linear models and tree ensembles.
 
-Both read the vector column ``features``. Without training rows there is no model, and scores are
-null rather than an error, so that a job on an empty table still delivers its reports.
+All read the whole vector column ``features``. Without training rows there is no model, and scores
+are null rather than an error, so that a job on an empty table still delivers its reports.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.ml.util import HasTrainingSummary
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fencerow.functions.columns import column, quoted
 from fencerow.functions.missing import number_sql
-from fencerow.functions.vectors import stored_entries
 from fencerow.operators.features import FEATURES
 from fencerow.operators.steps import FittedStep, Step
 
+# Trees sample their rows by partition. These follow from the number of rows alone, so that neither
+# the cluster nor the layout of the files has a say in the model.
+MIN_TREE_PARTITIONS = 8
+ROWS_PER_TREE_PARTITION = 100_000
+
 
 @dataclass(eq=False)
 class LogisticModel(FittedStep):
@@ -57,7 +71,10 @@ class LogisticModel(FittedStep):
 
 @dataclass(eq=False)
 class LogisticClassifier(Step):
-    """Fits a 0/1 ``label`` by maximum likelihood, with an intercept and no penalty.
+    """Fits a 0/1 ``label`` by maximum likelihood, with an intercept.
+
+    A ``penalty`` adds half its value times the squared weights of the standardised features to the
+    mean loss. A fit that has not converged within ``max_iterations`` raises ``RuntimeError``.
 
     The tolerance is tighter than MLlib's default: weights are reported and applied to rows far
     from the mean, where a small error in a weight is a large one in the probability. A still
@@ -65,7 +82,8 @@ class LogisticClassifier(Step):
     """
 
     label: str
-    max_iterations: int = 100
+    penalty: float = 0.0
+    max_iterations: int = 2000
     tolerance: float = 1e-7
 
     def _fit(self, frame: DataFrame) -> LogisticModel:
@@ -75,90 +93,136 @@ class LogisticClassifier(Step):
             return LogisticModel(None, *counts)
         regression = LogisticRegression(
             family="binomial",
+            regParam=self.penalty,
             maxIter=self.max_iterations,
             tol=self.tolerance,
             rawPredictionCol="_margins",
             probabilityCol="",
             predictionCol="",
-        )
-        return LogisticModel(regression.fit(examples), *counts)
+        ).fit(examples)
+        _require_convergence(regression, self.max_iterations)
+        return LogisticModel(regression, *counts)
 
 
 @dataclass(eq=False)
-class ForestModel(FittedStep):
-    """Adds the forest's ``prediction``, and the mean training label as a ``baseline`` to beat.
-
-    ``slots`` lists the vector positions that the forest reads, unless it reads them all.
-    """
+class RegressionModel(FittedStep):
+    """Adds the ``predictor``'s ``prediction``, and the mean training label as a ``baseline``."""
 
-    forest: RandomForestRegressionModel | None
     train_rows: int
     label_mean: float | None
     label_min: float | None
     label_max: float | None
-    slots: list[int] | None = None
-
-    def slot_of(self, feature: int) -> int:
-        """Return the vector position of one of the forest's own feature numbers."""
-        return feature if self.slots is None else self.slots[feature]
+    predictor: LinearRegressionModel | None = None
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         frame = frame.withColumn("baseline", F.lit(self.label_mean).cast("double"))
-        if self.forest is None:
+        if self.predictor is None:
             return frame.withColumn("prediction", F.col("baseline"))
+        return self.predictor.transform(frame).withColumn("prediction", self._final_prediction())
+
+    def _final_prediction(self) -> Column:
+        return F.col("prediction")
+
+
+@dataclass(eq=False)
+class ForestModel(RegressionModel):
+    """A random forest, whose predictions lie within the range of the training labels."""
+
+    predictor: RandomForestRegressionModel | None = None
+
+    def _final_prediction(self) -> Column:
         # An average of leaves can leave the range of the labels only by rounding.
-        in_range = F.least(F.greatest("prediction", F.lit(self.label_min)), F.lit(self.label_max))
-        predicted = self.forest.transform(_with_inputs(frame, self.slots))
-        return predicted.withColumn("prediction", in_range).drop("_inputs")
+        return F.least(F.greatest("prediction", F.lit(self.label_min)), F.lit(self.label_max))
+
+
+@dataclass(eq=False)
+class BoostedModel(RegressionModel):
+    """A sum of gradient-boosted trees."""
+
+    predictor: GBTRegressionModel | None = None
+
+
+@dataclass(eq=False)
+class LinearRegressor(Step):
+    """Fits a numeric ``label`` by least squares, with an intercept.
+
+    The indicators of nested categories are collinear. The vanishing ``ridge`` picks the smallest
+    of the many weights that fit equally well.
+    """
+
+    label: str
+    ridge: float = 1e-6
+    max_iterations: int = 2000
+
+    def _fit(self, frame: DataFrame) -> RegressionModel:
+        examples = _examples(frame, self.label)
+        labels = _describe_labels(examples)
+        if not labels.rows:
+            return RegressionModel(*labels)
+        fitted = LinearRegression(regParam=self.ridge, maxIter=self.max_iterations).fit(examples)
+        _require_convergence(fitted, self.max_iterations)
+        return RegressionModel(*labels, fitted)
 
 
 @dataclass(eq=False)
 class ForestRegressor(Step):
     """Fits a numeric ``label`` by averaging regression trees grown on bootstrap samples.
 
-    MLlib bins every slot of every row, however sparse the vectors are. With a ``min_leaf_share``,
-    a slot that is set in fewer rows than a leaf needs cannot be split on, and is not passed on.
+    The same rows give the same trees, provided that ``row_key`` tells them apart.
     """
 
     label: str
+    row_key: Sequence[str]
     trees: int = 20
     max_depth: int = 5
     max_bins: int = 32
-    min_leaf_share: float = 0.0
     seed: int = 0
 
     def _fit(self, frame: DataFrame) -> ForestModel:
-        examples = _examples(frame, self.label)
-        summary = examples.selectExpr("count(*) AS rows", "avg(label)", "min(label)", "max(label)")
-        [labels] = summary.collect()
-        leaf_rows = self.min_leaf_share * labels.rows
-        slots = _slots_set_in(examples, leaf_rows) if leaf_rows else None
-        if not labels.rows or slots == []:
-            return ForestModel(None, *labels)
+        examples, labels = _tree_examples(frame, self.label, self.row_key)
         forest = RandomForestRegressor(
-            featuresCol="_inputs",
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=self.seed,
+            numTrees=self.trees, maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed
         )
-        return ForestModel(forest.fit(_with_inputs(examples, slots)), *labels, slots)
+        return ForestModel(*labels, forest.fit(examples) if labels.rows else None)
 
 
-def _slots_set_in(examples: DataFrame, min_rows: float) -> list[int]:
-    """Return the slots that are not 0 in at least ``min_rows`` of the vectors."""
-    entries = examples.select(F.inline_outer(stored_entries(FEATURES))).where("value != 0")
-    common = entries.groupBy("slot").count().where(F.col("count") >= min_rows)
-    return sorted(row.slot for row in common.collect())
+@dataclass(eq=False)
+class BoostedRegressor(Step):
+    """Fits a numeric ``label`` by trees that each correct the squared error of those before.
 
+    The same rows give the same trees, provided that ``row_key`` tells them apart.
+    """
 
-def _with_inputs(frame: DataFrame, slots: list[int] | None) -> DataFrame:
-    if slots is None:
-        return frame.withColumn("_inputs", F.col(FEATURES))
-    return VectorSlicer(inputCol=FEATURES, outputCol="_inputs", indices=slots).transform(frame)
+    label: str
+    row_key: Sequence[str]
+    trees: int = 20
+    max_depth: int = 5
+    seed: int = 0
+
+    def _fit(self, frame: DataFrame) -> BoostedModel:
+        examples, labels = _tree_examples(frame, self.label, self.row_key)
+        boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, seed=self.seed)
+        return BoostedModel(*labels, boosting.fit(examples) if labels.rows else None)
 
 
-def _examples(frame: DataFrame, label: str) -> DataFrame:
+def _examples(frame: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """Return label and features under the names that MLlib expects, for rows with a label."""
-    return frame.selectExpr(f"{number_sql(label)} AS label", FEATURES).where("label IS NOT NULL")
+    labelled = frame.selectExpr(*map(quoted, keep), f"{number_sql(label)} AS label", FEATURES)
+    return labelled.where("label IS NOT NULL")
+
+
+def _describe_labels(examples: DataFrame) -> Row:
+    return examples.selectExpr("count(*) AS rows", "avg(label)", "min(label)", "max(label)").first()
+
+
+def _tree_examples(frame: DataFrame, label: str, row_key: Sequence[str]) -> tuple[DataFrame, Row]:
+    """Return the examples, partitioned and ordered by key, and the figures of their labels."""
+    examples, key = _examples(frame, label, row_key), [column(name) for name in row_key]
+    labels = _describe_labels(examples)
+    partitions = max(MIN_TREE_PARTITIONS, math.ceil(labels.rows / ROWS_PER_TREE_PARTITION))
+    return examples.repartition(partitions, *key).sortWithinPartitions(*key), labels
+
+
+def _require_convergence(fitted: HasTrainingSummary, limit: int) -> None:
+    if fitted.summary.totalIterations >= limit:
+        raise RuntimeError(f"the fit has not converged after {limit} iterations; allow more")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fencerow.frames import use_all_cores
 from fencerow.functions.columns import double_literal
 from fencerow.operators.features import FEATURES
 from fencerow.operators.metrics import regression_errors
@@ -13,8 +12,8 @@ from fencerow.operators.split import held_out_rows, random_split, train_rows
 from fencerow.operators.steps import save_step
 from fencerow.plans.jobs import FitOn, deliver, rows_to_learn_from
 from fencerow.plans.listings.cleaning import LABEL, MODEL_COLUMNS, learn_preparation
-from fencerow.plans.listings.features import SPLIT_SEED, listing_encoder
-from fencerow.plans.listings.models import PriceModel, price_forest
+from fencerow.plans.listings.features import SPLIT_SEED
+from fencerow.plans.listings.models import PriceModel, learn_price_encoding, price_forest
 from fencerow.session import run_together
 from fencerow.sources.delimited import RECORD_KEY, load_records
 from fencerow.sources.store import output_folder, replace_table
@@ -22,7 +21,7 @@ from fencerow.sources.uploads import read_upload_records
 
 
 def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") -> DataFrame:
-    """Load, prepare and model parsed listing records, and return one row with the test error.
+    """Load, prepare and model listing records, and return one row with the test error.
 
     With ``fit_on='all'`` the price is filled and fenced like any measure, on both sides. With
     'train', listings without a price are left out and no test row is removed as an outlier.
@@ -41,10 +40,10 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
         kept = train_rows(kept).unionByName(held_out_rows(filled))
 
     def model_metrics() -> DataFrame:
-        encoding = listing_encoder().fit(rows_to_learn_from(kept, fit_on))
+        encoding = learn_price_encoding(rows_to_learn_from(kept, fit_on))
         vectors = encoding.transform(kept).select(*RECORD_KEY, "side", LABEL, FEATURES)
         vectors = replace_table(vectors, f"{output_dir}/features")
-        forest = price_forest(encoding).fit(use_all_cores(train_rows(vectors), *RECORD_KEY))
+        forest = price_forest(RECORD_KEY).fit(train_rows(vectors))
         model = PriceModel(preparation, encoding, forest)
         tested = forest.transform(held_out_rows(vectors)).drop(FEATURES, "side")
         predictions, _ = run_together(
@@ -55,7 +54,7 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
         return regression_errors(predictions, LABEL).selectExpr(
             f"{loaded.count()}L AS loaded_rows",
             f"{double_literal(preparation.fills.numbers[LABEL])} AS price_fill",
-            f"{forest.train_rows}L + test_rows AS model_rows",
+            f"{vectors.count()}L AS model_rows",
             "test_rows",
             "rmse",
             "baseline_rmse",

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fencerow.frames import small_table, use_all_cores
+from fencerow.frames import small_table
 from fencerow.operators.baselines import mean_baselines
 from fencerow.operators.explain import forest_importances, forest_nodes
 from fencerow.operators.features import FEATURES, FeatureEncoding
@@ -27,11 +28,6 @@ from fencerow.plans.listings.features import listing_encoder, split_listings
 from fencerow.sources.store import output_folder
 from fencerow.sources.tables import read_table
 
-# Up to this many slots a leaf may be a single listing. Wider vectors come from a long tail of rare
-# categories; requiring the given share of rows per leaf then keeps the training cost bounded.
-MAX_SLOTS_FOR_ANY_LEAF = 2000
-WIDE_MIN_LEAF_SHARE = 0.001
-
 
 @dataclass(eq=False)
 class PriceModel(FittedStep):
@@ -46,10 +42,14 @@ class PriceModel(FittedStep):
         return self.regressor.transform(self.encoding.transform(filled)).drop(FEATURES)
 
 
-def price_forest(encoding: FeatureEncoding) -> ForestRegressor:
-    """Return the forest for vectors of this encoding: 20 trees of depth at most 5."""
-    is_wide = encoding.width() > MAX_SLOTS_FOR_ANY_LEAF
-    return ForestRegressor(LABEL, min_leaf_share=WIDE_MIN_LEAF_SHARE if is_wide else 0.0)
+def learn_price_encoding(prepared: DataFrame) -> FeatureEncoding:
+    """Learn the encoding of prepared listings, with scales that no partitioning can change."""
+    return listing_encoder().fit(prepared).with_rounded_scales()
+
+
+def price_forest(row_key: Sequence[str]) -> ForestRegressor:
+    """Return the forest for listings with this key: 20 trees of depth at most 5."""
+    return ForestRegressor(LABEL, row_key, trees=20, max_depth=5)
 
 
 def fit_price_model(listings: DataFrame, hold_out: bool = False) -> PriceModel:
@@ -59,9 +59,9 @@ def fit_price_model(listings: DataFrame, hold_out: bool = False) -> PriceModel:
     """
     preparation = learn_preparation(listings)
     prepared = preparation.transform(listings)
-    encoding = listing_encoder().fit(prepared)
+    encoding = learn_price_encoding(prepared)
     training = train_rows(split_listings(prepared)) if hold_out else prepared
-    regressor = price_forest(encoding).fit(encoding.transform(use_all_cores(training, "id")))
+    regressor = price_forest(["id"]).fit(encoding.transform(training))
     return PriceModel(preparation, encoding, regressor)
 
 

@@ -83,18 +83,34 @@ def test_importances_are_summed_per_source_column(spark, tables):
     assert importances.importance.idxmax() == "room_type"
 
 
-def test_a_long_tail_of_categories_stays_out_of_the_forest(spark, tmp_path):
+def test_the_forest_gets_every_slot_of_a_wide_vector(spark, tmp_path):
     listings = odd_rows(listing_count=6000)["listings"]
     for row in listings[1000:]:
         row["neighbourhood"] = f"Lane {row['id']}"
     tables = write_tables(tmp_path, {"listings": listings})
     model = models.fit_price_model(read_listings(spark, tables))
-    assert model.encoding.width() > 2000 and model.regressor.forest.numFeatures < 50
+    assert model.regressor.predictor.numFeatures == model.encoding.width() > 2000
     importances = forest_importances(model.encoding, model.regressor).collect()
     assert max(importances, key=lambda row: row.importance).column_name == "room_type"
     assert model.transform(read_listings(spark, tables)).where("prediction > 0").count() == 6000
 
 
+def test_the_forest_does_not_depend_on_the_partitioning(spark, supplied_tables):
+    listings = read_listings(spark, supplied_tables)
+    one, other = (
+        models.fit_price_model(rows, hold_out=True).transform(listings).select("id", "prediction")
+        for rows in (listings.coalesce(1), listings.repartition(32))
+    )
+    assert_same_rows(one.collect(), other.collect())
+
+
+def test_segments_count_their_rows_without_any_price(spark, tmp_path):
+    unpriced = [row | {"price": None} for row in odd_rows()["listings"]]
+    tables = write_tables(tmp_path, {"listings": unpriced})
+    segments = models.listing_forest_rmse_by_segment(spark, tables).collect()
+    assert sum(row.test_rows for row in segments) == len(prepared_side(tables, "test")) > 0
+
+
 def test_columns_that_do_not_vary_have_no_importance(spark, hollow_tables):
     importances = models.listing_forest_importances(spark, hollow_tables).collect()
     found = {name: figures for name, *figures in importances}
@@ -102,12 +118,7 @@ def test_columns_that_do_not_vary_have_no_importance(spark, hollow_tables):
     assert found["latitude"] == found["minimum_nights"] == [1, 0]
 
 
-@pytest.mark.parametrize("max_slots", [models.MAX_SLOTS_FOR_ANY_LEAF, 10])
-def test_walking_the_listed_trees_gives_the_stored_model(
-    spark, odd_tables, tmp_path, monkeypatch, max_slots
-):
-    monkeypatch.setattr(models, "MAX_SLOTS_FOR_ANY_LEAF", max_slots)
-    monkeypatch.setattr(models, "WIDE_MIN_LEAF_SHARE", 0.02)
+def test_walking_the_listed_trees_gives_the_stored_model(spark, odd_tables, tmp_path):
     listed = models.listing_forest_model(spark, odd_tables, str(tmp_path)).collect()
     nodes = {(node.tree, node.node): node for node in listed}
     assert len(nodes) == len(listed) and max(node.depth for node in listed) == 5
