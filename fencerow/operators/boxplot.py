@@ -22,15 +22,20 @@ from fencerow.operators.distribution import (
 from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, Quantiles, quantiles
 
 
-def box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return each column's value count, quartiles, whiskers and outlier counts."""
-    found = quantiles(frame, columns, interpolate=True)
+def box_stats(
+    frame: DataFrame, columns: Sequence[str], found: Mapping[str, Quantiles] | None = None
+) -> DataFrame:
+    """Return each column's value count, quartiles, whiskers and outlier counts.
+
+    Interpolated quartiles that have been ``found`` already save their scans.
+    """
+    found = found or quantiles(frame, columns, interpolate=True)
     quartiles = [
         of_position([found[name].values[at] for name in columns], "double").alias(label)
         for at, label in enumerate(QUARTILE_NAMES)
     ]
     return (
-        _judged_values(frame, found)
+        _judged_values(frame, {name: found[name] for name in columns})
         .groupBy("_position")
         .agg(
             F.expr("count(_value) AS value_count"),

@@ -19,7 +19,7 @@ from fencerow.operators.steps import FittedStep, Step, require_choice
 FenceMode = Literal["sequential", "simultaneous"]
 
 # How many columns are measured in the same scans while sequential fences are worked out.
-_LOOKAHEAD = 16
+_MIN_LOOKAHEAD, _MAX_LOOKAHEAD = 2, 16
 
 
 @dataclass(eq=False)
@@ -127,17 +127,22 @@ class IqrFilter(Step):
         Quartiles barely move when a few rows go, so the fences of one pass are a good guess for
         the next. Each pass measures every open column behind the guessed fences of the open
         columns before it. The first open column depends on no guess and is settled; each further
-        one is settled for as long as the guesses before it turn out right.
+        one is settled for as long as the guesses before it turn out right. Fewer columns are
+        measured after a pass whose very first guess was wrong, and more after any other.
         """
         settled: list[Fence] = []
         guesses = {name: Fence(name) for name in self.columns}
-        while open_columns := self.columns[len(settled) : len(settled) + _LOOKAHEAD]:
+        lookahead = _MAX_LOOKAHEAD
+        while open_columns := self.columns[len(settled) : len(settled) + lookahead]:
             passes, masked = ["true"], []
             for name in open_columns:
                 masked.append(f"if({' AND '.join(passes)}, {quoted(name)}, null) AS {quoted(name)}")
                 passes.append(_passes_sql(guesses[name], self.keep_missing))
             remaining = Fences(settled, self.keep_missing).transform(frame)
             measured = self._measure(remaining.selectExpr(*masked), open_columns)
+            is_miss = bool(settled) and measured[0] != guesses[open_columns[0]]
+            lookahead = lookahead // 2 if is_miss else lookahead * 2
+            lookahead = min(max(lookahead, _MIN_LOOKAHEAD), _MAX_LOOKAHEAD)
             for fence in measured:
                 settled.append(fence)
                 if fence != guesses[fence.column]:

@@ -6,16 +6,16 @@ Each profile has one typed row per column, and reads all columns in the same sca
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from fencerow.frames import of_position, row_per_column, row_per_number, small_table, union_all
 from fencerow.functions.columns import column, numeric_columns, quoted, resolve_names
 from fencerow.functions.missing import any_missing, can_hold_nan, missing_names, number
-from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, quantiles
+from fencerow.operators.quantiles import QUARTILE_NAMES, QUARTILES, Quantiles, quantiles
 
 
 def missing_counts(frame: DataFrame) -> DataFrame:
@@ -73,12 +73,7 @@ def quartile_table(
     frame: DataFrame, columns: Sequence[str], relative_error: float = 0.0
 ) -> DataFrame:
     """Return each column's ``value_count``, ``q1``, ``median`` and ``q3``, as stored values."""
-    found = quantiles(frame, columns, relative_error=relative_error)
-    return small_table(
-        frame.sparkSession,
-        [(name, count, *values) for name, (count, values) in found.items()],
-        "column_name string, value_count bigint, q1 double, median double, q3 double",
-    )
+    return _as_table(frame.sparkSession, quantiles(frame, columns, relative_error=relative_error))
 
 
 def sketch_quartiles(
@@ -99,9 +94,15 @@ def sketch_quartiles(
     )
 
 
-def summarize(frame: DataFrame, relative_error: float = 0.0001) -> DataFrame:
-    """Describe every column, with the quartiles of numeric ones between their extremes."""
-    quartiles = quartile_table(frame, numeric_columns(frame), relative_error).drop("value_count")
+def summarize(
+    frame: DataFrame, relative_error: float = 0.0001, found: Mapping[str, Quantiles] | None = None
+) -> DataFrame:
+    """Describe every column, with the quartiles of numeric ones between their extremes.
+
+    Quartiles that have been ``found`` already save their scans.
+    """
+    found = found or quantiles(frame, numeric_columns(frame), relative_error=relative_error)
+    quartiles = _as_table(frame.sparkSession, found).drop("value_count")
     numbers = ["mean", "stddev", "min_value", "q1", "median", "q3", "max_value"]
     return (
         describe(frame)
@@ -110,6 +111,14 @@ def summarize(frame: DataFrame, relative_error: float = 0.0001) -> DataFrame:
     )
 
 
+def _as_table(spark: SparkSession, quartiles: Mapping[str, Quantiles]) -> DataFrame:
+    return small_table(
+        spark,
+        [(name, count, *values) for name, (count, values) in quartiles.items()],
+        "column_name string, value_count bigint, q1 double, median double, q3 double",
+    )
+
+
 def _describe_numbers(frame: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     statistics = [
         "count(*) - count(_value) AS missing_count",

@@ -67,16 +67,38 @@ def quantiles(
     """
     if not all(0 <= probability <= 1 for probability in probabilities):
         raise ValueError(f"probabilities must lie between 0 and 1, not {probabilities}")
+    found = _find_ranks(frame, columns, probabilities, relative_error, interpolate)
+    return {name: _read_off(*ranks, probabilities, interpolate) for name, ranks in found.items()}
+
+
+def quartiles_both_ways(frame: DataFrame, columns: Sequence[str]) -> list[dict[str, Quantiles]]:
+    """Return the exact quartiles as stored values and interpolated, from the same scans.
+
+    A stored quartile is always one of the two neighbours of the interpolated one.
+    """
+    found = _find_ranks(frame, columns, QUARTILES, relative_error=0.0, interpolate=True)
+    return [
+        {name: _read_off(*ranks, QUARTILES, interpolate) for name, ranks in found.items()}
+        for interpolate in (False, True)
+    ]
+
+
+def _find_ranks(
+    frame: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    relative_error: float,
+    interpolate: bool,
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """Return each column's number of values, and the values at the ranks that are needed."""
     if not columns:
         return {}
 
     counts: dict[str, int] = {}
-    positions: dict[str, list[Fraction]] = {}
     holders: dict[tuple[str, int], _Bin] = {}
     for name, bins in zip(columns, _first_bins(frame, columns)):
         counts[name] = count = sum(part.rows for part in bins)
-        positions[name] = [_position(p, count, interpolate) for p in probabilities if count]
-        for position in positions[name]:
+        for position in [_position(p, count, interpolate) for p in probabilities if count]:
             for rank in (math.floor(position), math.ceil(position)):
                 holders[name, rank] = _holder(bins, rank)
 
@@ -88,16 +110,21 @@ def quantiles(
         for (name, rank), holder in holders.items():
             holders[name, rank] = _holder(parts.get(holder, [holder]), rank)
 
-    def value_at(name: str, position: Fraction) -> float:
-        lower = holders[name, math.floor(position)].low
-        upper = holders[name, math.ceil(position)].low
+    values: dict[str, dict[int, float]] = {name: {} for name in columns}
+    for (name, rank), holder in holders.items():
+        values[name][rank] = holder.low
+    return {name: (counts[name], values[name]) for name in columns}
+
+
+def _read_off(
+    count: int, by_rank: dict[int, float], probabilities: Sequence[float], interpolate: bool
+) -> Quantiles:
+    def value_at(probability: float) -> float:
+        position = _position(probability, count, interpolate)
+        lower, upper = by_rank[math.floor(position)], by_rank[math.ceil(position)]
         return lower if lower == upper else lower + float(position % 1) * (upper - lower)
 
-    nothing = [None] * len(probabilities)
-    return {
-        name: Quantiles(counts[name], [value_at(name, at) for at in positions[name]] or nothing)
-        for name in columns
-    }
+    return Quantiles(count, [value_at(p) if count else None for p in probabilities])
 
 
 def _position(probability: float, count: int, interpolate: bool) -> Fraction:
