@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fencerow.session import get_session
+from tests.compare import session_settings
 from tests.made_up import hollow_rows, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        # A forest draws its samples per partition, so it repeats only with the same cores.
         "spark.master": "local[8]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -40,16 +40,27 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")
-def supplied_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_folders() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the tables sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def supplied_tables(data_folders: Path) -> str:
+    return str(data_folders / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def supplied_odd_tables(data_folders: Path) -> str:
+    if not (data_folders / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder called odd")
+    return str(data_folders / "odd")
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +78,6 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows(), []))
 
 
-@pytest.fixture(params=["supplied", "odd", "hollow", "empty"])
+@pytest.fixture(params=["supplied", "supplied_odd", "odd", "hollow", "empty"])
 def any_tables(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_tables")
