@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+STATE_PARTITIONS_SETTING = "spark.fencerow.statePartitions"
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 
@@ -35,6 +38,20 @@ def run_stream(
         query.stop()
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions of a new stream's state, which it then keeps for good.
+
+    It is ``spark.fencerow.statePartitions``, or else the shuffle partitions if these were set. A
+    cluster must set one, since its size while a job starts says nothing about the state to come.
+    """
+    for setting in (STATE_PARTITIONS_SETTING, _SHUFFLE_PARTITIONS):
+        if chosen := spark.conf.get(setting, None):
+            return int(chosen)
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {STATE_PARTITIONS_SETTING} for the size that the state will reach")
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in state settings that the session leaves open; a query copies them as it starts.
@@ -47,13 +64,17 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    settings[_SHUFFLE_PARTITIONS] = str(state_partitions(spark))
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

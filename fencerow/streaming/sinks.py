@@ -1,38 +1,40 @@
 """Parquet tables that take each batch of a stream exactly once.
 
 A batch is stored under its number and counts only when complete, so a half-written one is never
-read and a replayed one changes nothing.
+read and a replayed one changes nothing. A table lists its folders once, when it is opened, so the
+work for a batch does not grow with the stream's age. It must be the only writer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fencerow.sources.store import VersionedFolder, stored_bytes
 
-# Changes are folded into a merged table once they reach this share of its size, or this number.
-FOLD_SHARE = 0.1
+# Batches are folded together once they are this many, or this share of a merged table's size.
 FOLD_BATCHES = 500
+FOLD_SHARE = 0.1
 
 
 class AppendedTable:
-    """A table that grows by one folder per batch."""
+    """A table that grows by a folder per batch; every ``FOLD_BATCHES`` are compacted into one."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._batches = VersionedFolder(spark, path)
-        self._schema = schema
+        self._log = _BatchLog(spark, path, schema)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless they have been added before."""
-        _store_once(self._batches, batch, batch_id)
+        self._log.store_once(batch, batch_id)
+        if len(self._log.pending) >= FOLD_BATCHES:
+            self._log.fold(self._log.read(self._log.pending.values()))
 
     def read(self) -> DataFrame:
         """Return the rows of all completed batches."""
-        return _read_folders(self._batches.spark, self._batches.versions().values(), self._schema)
+        return self._log.read([*self._log.folds.values(), *self._log.pending.values()])
 
 
 class MergedTable:
@@ -47,61 +49,76 @@ class MergedTable:
     def __init__(
         self, path: str, initial: DataFrame, key: Sequence[str], version: Sequence[str]
     ) -> None:
-        self._spark, self._initial = initial.sparkSession, initial
-        self._key, self._version = list(key), list(version)
-        self._snapshots = VersionedFolder(self._spark, f"{path}/snapshots")
-        self._changes = VersionedFolder(self._spark, f"{path}/changes")
+        self._initial, self._key, self._version = initial, list(key), list(version)
+        self._log = _BatchLog(initial.sparkSession, path, initial.schema)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table, unless it has been merged before."""
-        _store_once(self._changes, self._newest(batch), batch_id)
-        snapshot, changes = self._current_folders()
-        if changes and self._is_fold_due(snapshot, changes.values()):
-            self._snapshots.add(self.read().write.parquet, max(changes))
+        self._log.store_once(self._newest(batch), batch_id)
+        if self._log.pending and self._is_fold_due():
+            self._log.fold(self.read())
 
     def read(self) -> DataFrame:
-        """Return the table as of the last merged batch."""
-        snapshot, changes = self._current_folders()
-        schema = self._initial.schema
-        stored = _read_folders(self._spark, [snapshot], schema) if snapshot else self._initial
-        if not changes:
+        """Return the table as of the last merged batch, from one scan of what is stored."""
+        snapshot = self._log.last_fold()
+        stored = self._log.read([snapshot]) if snapshot else self._initial
+        if not self._log.pending:
             return stored
-        changed = _read_folders(self._spark, changes.values(), schema)
-        # Only rows whose key has changes need comparing; the rest of the table passes through.
-        changed_keys = changed.select(self._key_of_row().alias("_key")).distinct()
-        is_changed = self._key_of_row() == F.col("_key")
-        contested = stored.join(changed_keys, is_changed, "left_semi").unionByName(changed)
-        untouched = stored.join(changed_keys, is_changed, "left_anti")
-        return untouched.unionByName(self._newest(contested))
+        changes = self._newest(self._log.read(self._log.pending.values()))
+        # Only the changes are held in a hash table, so the stored rows need no sorting.
+        new = self._keyed(changes, "new").hint("shuffle_hash")
+        winner = F.expr("if(new IS NULL OR old_version > new_version, old, new)").alias("winner")
+        return self._keyed(stored, "old").join(new, "key", "full").select(winner).select("winner.*")
 
-    def _key_of_row(self) -> Column:
-        return F.struct(*self._key)
+    def _keyed(self, rows: DataFrame, name: str) -> DataFrame:
+        parts = [F.struct(*names) for names in (self._key, self._initial.columns, self._version)]
+        return rows.select(*parts).toDF("key", name, f"{name}_version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._initial.columns), F.struct(*self._version))
         return rows.groupBy(*self._key).agg(newest.alias("_row")).select("_row.*")
 
-    def _current_folders(self) -> tuple[str | None, dict[int, str]]:
-        """Return the latest snapshot, if there is one, and the changes that came after it."""
-        snapshots = self._snapshots.versions()
-        folded = max(snapshots, default=-1)
-        changes = {n: folder for n, folder in self._changes.versions().items() if n > folded}
-        return snapshots.get(folded), changes
-
-    def _is_fold_due(self, snapshot: str | None, changes: Collection[str]) -> bool:
-        if snapshot is None or len(changes) >= FOLD_BATCHES:
+    def _is_fold_due(self) -> bool:
+        snapshot = self._log.last_fold()
+        if snapshot is None or len(self._log.pending) >= FOLD_BATCHES:
             return True
-        pending = sum(stored_bytes(self._spark, folder) for folder in changes)
-        return pending >= FOLD_SHARE * stored_bytes(self._spark, snapshot)
+        table_bytes = stored_bytes(self._initial.sparkSession, snapshot)
+        return self._log.pending_bytes >= FOLD_SHARE * table_bytes
 
 
-def _store_once(batches: VersionedFolder, batch: DataFrame, batch_id: int) -> None:
-    if batches.has(batch_id):
-        # A stream commits its state as the batch is computed, so even a replay has to be computed.
-        batch.write.format("noop").mode("append").save()
-    else:
-        batches.add(batch.write.parquet, batch_id)
+class _BatchLog:
+    """The ``folds`` of a table and the batches ``pending`` since the last, as folders by number.
 
+    A fold has the number of its last batch. The batches after it have a parent folder of their
+    own, so those before it are never listed again.
+    """
 
-def _read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark, self._path, self._schema = spark, path, schema
+        self._fold_folder = VersionedFolder(spark, f"{path}/folds")
+        self.folds = self._fold_folder.versions()
+        self._folded = max(self.folds, default=-1)
+        self.pending = self._batch_folder().versions()
+        self.pending_bytes = sum(stored_bytes(spark, folder) for folder in self.pending.values())
+
+    def last_fold(self) -> str | None:
+        return self.folds.get(self._folded)
+
+    def store_once(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._folded or batch_id in self.pending:
+            # A stream commits its state as the batch is computed, so a replay is computed too.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.pending[batch_id] = self._batch_folder().add(batch.write.parquet, batch_id)
+            self.pending_bytes += stored_bytes(self._spark, self.pending[batch_id])
+
+    def fold(self, rows: DataFrame) -> None:
+        number = max(self.pending)
+        self.folds[number] = self._fold_folder.add(rows.write.parquet, number)
+        self._folded, self.pending, self.pending_bytes = number, {}, 0
+
+    def read(self, folders: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _batch_folder(self) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{self._path}/batches/from-{self._folded + 1}")

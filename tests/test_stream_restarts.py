@@ -1,15 +1,17 @@
 """Arrival order, batch boundaries, stops and crashes don't change what a stream ends up with."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fencerow.sources.store import VersionedFolder
-from fencerow.streaming import listings, monitors, prospects
+from fencerow.streaming import listings, monitors, prospects, sinks
 from fencerow.streaming.copies import drop_copies
+from fencerow.streaming.runner import STATE_PARTITIONS_SETTING, state_partitions
 from fencerow.streaming.sinks import AppendedTable, MergedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of, session_settings
 from tests.made_up import add_file, odd_rows, write_tables
 
 SOURCE_BY_JOB = {
@@ -81,6 +83,14 @@ def test_a_stream_leaves_the_session_settings_as_they_were(spark, odd_tables):
     assert spark.conf.getAll == before
 
 
+def test_the_state_gets_the_partitions_that_are_set_for_it(spark, odd_tables, tmp_path):
+    with session_settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
+        monitors.stream_feed_price_quartiles(spark, odd_tables, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    with pytest.raises(RuntimeError, match=STATE_PARTITIONS_SETTING):
+        state_partitions(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}))
+
+
 def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
     spark.range(0, 9000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS id").write.parquet(
         f"{tmp_path}/feed"
@@ -102,11 +112,23 @@ def test_appended_table_takes_each_batch_once(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0,), (1,), (1,), (2,)]
 
 
+def test_appended_batches_are_compacted_and_never_listed_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_BATCHES", 3)
+    for batch_ids in ([0, 1, 2], [2, 3, 4, 5, 6]):
+        table = AppendedTable(spark, str(tmp_path), spark.range(0).schema)
+        with monkeypatch.context() as while_running:
+            while_running.setattr(VersionedFolder, "versions", pytest.fail)
+            for batch_id in batch_ids:
+                table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(table.read().collect()) == list(zip(range(7)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_merged_table_is_current_before_and_after_changes_are_folded_in(spark, tmp_path):
     columns = ["id", "md5(string(id)) AS text", "int(null) AS version"]
     initial = spark.range(20_000).selectExpr(*columns)
     table = MergedTable(str(tmp_path), initial, ["id"], ["version"])
-    snapshots = VersionedFolder(spark, f"{tmp_path}/snapshots")
+    snapshots = VersionedFolder(spark, f"{tmp_path}/folds")
     expected = {row.id: tuple(row) for row in initial.collect()}
 
     def merge(batch_id, rows):
@@ -123,6 +145,7 @@ def test_merged_table_is_current_before_and_after_changes_are_folded_in(spark, t
     merge(2, [(2, "late", 1), (-1, "changed", 2)])
     assert set(tmp_path.rglob("*")) == files
     assert list(snapshots.versions()) == [0]
+    assert plan_of(table.read()).count("ReadSchema") == 2
 
     merge(3, [(key, expected[key + 1][1], 1) for key in range(10, 5000)])
     assert list(snapshots.versions()) == [0, 3]
