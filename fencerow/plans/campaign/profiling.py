@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from fencerow.frames import small_table
 from fencerow.functions.columns import numeric_columns
 from fencerow.operators.boxplot import box_fliers, box_stats
+from fencerow.operators.correlation import correlations
 from fencerow.operators.metrics import column_aucs, roc_curve
 from fencerow.operators.profile import describe, summarize
 from fencerow.operators.split import TEST, TRAIN
-from fencerow.plans.campaign.cleaning import BOOKKEEPING, LABEL, NUMERIC_FEATURES, read_customers
+from fencerow.plans.campaign.cleaning import (
+    BOOKKEEPING,
+    LABEL,
+    NUMERIC_FEATURES,
+    read_customers,
+    usable_customers,
+)
 from fencerow.plans.campaign.features import split_customers
 
 
@@ -52,3 +59,9 @@ def campaign_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_income_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the exact ROC curve of targeting by income alone, as a baseline for the model."""
     return roc_curve(read_customers(spark, data_dir), LABEL, "income")
+
+
+def campaign_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the usable customers' numeric columns by value and rank, to find redundant ones."""
+    customers = usable_customers(read_customers(spark, data_dir))
+    return correlations(customers, [*NUMERIC_FEATURES, LABEL])

@@ -116,3 +116,25 @@ _SCALED = "if(min(@) OVER () < max(@) OVER (), @ / stddev_samp(@) OVER (), 0) AS
 SCALED_FEATURES = f"""
     SELECT id, response, {each(_SCALED, NUMERIC_FEATURES + CATEGORIES)} FROM ({UNSCALED_FEATURES})
 """
+
+_CORRELATED = [*NUMERIC_FEATURES, "response"]
+
+PAIRWISE_CORRELATIONS = f"""
+    WITH usable AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * {USABLE_CUSTOMERS}),
+    names AS (SELECT unnest({_CORRELATED}) AS name, list_position({_CORRELATED}, name) AS place),
+    cells AS MATERIALIZED (
+        SELECT *, (rank() OVER ascending + count(*) OVER ascending) / 2 AS mid_rank
+        FROM ({union("SELECT row_no, '@' AS name, @::DOUBLE AS value FROM usable", _CORRELATED)})
+        WINDOW ascending AS (PARTITION BY name ORDER BY value)
+    ),
+    varying AS (
+        SELECT a.name AS column_a, b.name AS column_b,
+               corr(a.value, b.value) AS pearson, corr(a.mid_rank, b.mid_rank) AS spearman
+        FROM cells a JOIN cells b USING (row_no) GROUP BY ALL
+        HAVING min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+    )
+    SELECT a.name AS column_a, b.name AS column_b, (SELECT count(*) FROM usable) AS row_count,
+           pearson, spearman
+    FROM names a JOIN names b ON a.place < b.place
+    LEFT JOIN varying v ON v.column_a = a.name AND v.column_b = b.name
+"""

@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from fencerow.operators.boxplot import grouped_box_stats
 from fencerow.operators.casting import cast_losses
 from fencerow.operators.categories import mark_top_combination
+from fencerow.operators.drift import stability_indexes
 from fencerow.operators.profile import describe, quartile_table
-from fencerow.plans.listings.cleaning import CATEGORIES, LABEL, MEASURES, read_listings
+from fencerow.plans.listings.cleaning import (
+    CATEGORIES,
+    LABEL,
+    MEASURES,
+    listing_feed_cast,
+    read_listings,
+)
 from fencerow.sources.tables import LISTING_MEASURE_TYPES, read_table
 
 
@@ -35,3 +42,12 @@ def listing_price_box_by_neighbourhood(spark: SparkSession, data_dir: str) -> Da
 def listing_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many scraped values each conversion turns into null, and the commonest offender."""
     return cast_losses(read_table(spark, data_dir, "listing_feed"), LISTING_MEASURE_TYPES)
+
+
+def listing_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each model column has moved in the feed, to tell when to retrain."""
+    # Copies of a message are equal rows, and count once.
+    messages = listing_feed_cast(spark, data_dir).distinct()
+    drift = stability_indexes(read_listings(spark, data_dir), messages, MEASURES, CATEGORIES)
+    names = {"stored_missing": "listing_missing", "arrived_missing": "feed_missing"}
+    return drift.withColumnsRenamed(names)

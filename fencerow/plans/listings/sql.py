@@ -183,3 +183,44 @@ MEAN_PRICE_ERRORS = f"""
            sqrt(avg((price - coalesce(by_category, overall)) ** 2))
     FROM predicted WHERE side = 'test'
 """
+
+_MEASURE_BINS = f"""
+    WITH sorted AS (
+        SELECT list({known("@")} ORDER BY @) AS numbers FROM listings WHERE {known("@")} IS NOT NULL
+    ),
+    deciles AS (
+        SELECT [numbers[(k * len(numbers) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM sorted
+    )
+    SELECT '@' AS column_name, is_listing,
+           if({known("@")} IS NULL, NULL, len([e FOR e IN edges IF e < @::DOUBLE])::VARCHAR) AS bin
+    FROM compared, deciles
+"""
+
+_CATEGORY_BINS = """
+    SELECT '@' AS column_name, is_listing,
+           if(@ IS NULL OR @ IN (SELECT @ FROM listings), '=' || @, 'unseen') AS bin
+    FROM compared
+"""
+
+STABILITY_INDEXES = f"""
+    WITH messages AS (SELECT DISTINCT * FROM ({TYPED_FEED})),
+    compared AS (
+        SELECT true AS is_listing, {each("@", CATEGORIES + MEASURES)} FROM listings
+        UNION ALL SELECT false, {each("@", CATEGORIES + MEASURES)} FROM messages
+    ),
+    shares AS (
+        SELECT column_name, bin, {count_if("is_listing")} AS listed,
+               {count_if("NOT is_listing")} AS fed,
+               greatest(listed / (SELECT count(*) FROM listings), 0.0001) AS a,
+               greatest(fed / (SELECT count(*) FROM messages), 0.0001) AS b
+        FROM ({union(_MEASURE_BINS, MEASURES)} UNION ALL {union(_CATEGORY_BINS, CATEGORIES)})
+        GROUP BY column_name, bin
+    )
+    SELECT column_name, count(listed)::INT AS bins,
+           coalesce(max(listed) FILTER (WHERE bin IS NULL), 0) AS listing_missing,
+           coalesce(max(fed) FILTER (WHERE bin IS NULL), 0) AS feed_missing,
+           if(sum(listed) > 0 AND sum(fed) > 0, sum((b - a) * ln(b / a)), NULL) AS stability_index
+    FROM (SELECT unnest({MEASURES + CATEGORIES}) AS column_name)
+    LEFT JOIN shares USING (column_name)
+    GROUP BY column_name
+"""

@@ -43,6 +43,7 @@ SQL_BY_QUERY = {
     campaign_profiling.campaign_income_roc_curve: campaign_sql.INCOME_ROC_CURVE,
     campaign_features.campaign_one_hot: campaign_sql.ONE_HOT_CATEGORIES,
     campaign_features.campaign_features: campaign_sql.SCALED_FEATURES,
+    campaign_profiling.campaign_correlations: campaign_sql.PAIRWISE_CORRELATIONS,
     campaign_prospects.prospect_category_index: campaign_sql.PROSPECT_RANKS,
     listing_cleaning.listing_feed_cast: listing_sql.TYPED_FEED,
     listing_profiling.listing_cast_losses: listing_sql.CONVERSION_LOSSES,
@@ -62,6 +63,7 @@ SQL_BY_QUERY = {
     listing_features.listing_feature_layout: listing_sql.FEATURE_LAYOUT,
     listing_features.listing_features: listing_sql.SPARSE_FEATURES,
     listing_models.listing_baseline_rmse: listing_sql.MEAN_PRICE_ERRORS,
+    listing_profiling.listing_feed_drift: listing_sql.STABILITY_INDEXES,
     passenger_cleaning.passenger_drop_incomplete: passenger_sql.COMPLETE_PASSENGERS,
     passenger_cleaning.passenger_prepare: passenger_sql.PREPARED_PASSENGERS,
     passenger_cleaning.passenger_fare_cap: passenger_sql.CAPPED_FARES,
