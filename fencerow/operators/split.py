@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencerow.functions.columns import column
+from fencerow.functions.columns import array_literal, column
 
-TRAIN, TEST = "train", "test"
+TRAIN, VALIDATION, TEST = "train", "validation", "test"
 
 _DRAW_RANGE = 2**53
 
@@ -27,9 +27,16 @@ def key_bucket(key: str, seed: int) -> Column:
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
 
 
-def key_split(frame: DataFrame, key: str, seed: int, train_percent: int = 80) -> DataFrame:
-    """Add the ``side`` that ``key_bucket`` gives; all rows of one key share it."""
-    return _with_side(frame, key_bucket(key, seed) < train_percent)
+def key_split(
+    frame: DataFrame, key: str, seed: int, train_percent: int = 80, validation_percent: int = 0
+) -> DataFrame:
+    """Add the ``side`` that ``key_bucket`` gives; all rows of one key share it.
+
+    The lowest buckets train, the next ones validate, and the rest test.
+    """
+    sides = [TRAIN] * train_percent + [VALIDATION] * validation_percent
+    side = F.get(array_literal(sides, "string"), key_bucket(key, seed))
+    return frame.withColumn("side", F.coalesce(side, F.lit(TEST)))
 
 
 def random_split(
@@ -37,7 +44,8 @@ def random_split(
 ) -> DataFrame:
     """Add a pseudo-random ``side``, drawn independently for each distinct ``row_key``."""
     draw = F.pmod(F.xxhash64(F.lit(seed), *map(column, row_key)), F.lit(_DRAW_RANGE))
-    return _with_side(frame, draw < round(train_share * _DRAW_RANGE))
+    is_train = draw < round(train_share * _DRAW_RANGE)
+    return frame.withColumn("side", F.when(is_train, TRAIN).otherwise(TEST))
 
 
 def train_rows(frame: DataFrame) -> DataFrame:
@@ -50,5 +58,6 @@ def held_out_rows(frame: DataFrame) -> DataFrame:
     return frame.where(F.col("side") == TEST)
 
 
-def _with_side(frame: DataFrame, is_train: Column) -> DataFrame:
-    return frame.withColumn("side", F.when(is_train, TRAIN).otherwise(TEST))
+def side_sizes(frame: DataFrame, sides: Sequence[str] = (TRAIN, TEST)) -> list[int]:
+    """Count the rows on each of the ``sides`` of a split frame."""
+    return list(frame.agg(*[F.count_if(F.col("side") == side) for side in sides]).first())

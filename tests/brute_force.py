@@ -27,16 +27,19 @@ def iqr_fences(values: Sequence[float]) -> tuple[float, float]:
     return q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
 
 
-def fit_logistic(features: ArrayLike, labels: ArrayLike) -> tuple[np.ndarray, float]:
-    """Return the maximum-likelihood weights and intercept, by Newton's method."""
+def fit_logistic(
+    features: ArrayLike, labels: ArrayLike, penalty: float = 0.0
+) -> tuple[np.ndarray, float]:
+    """Return the weights and intercept of least mean loss plus penalty, by Newton's method."""
     features, labels = np.asarray(features, float), np.asarray(labels, float)
     centre = features.mean(axis=0)
     design = np.column_stack([features - centre, np.ones(len(labels))])
     weights = np.zeros(design.shape[1])
+    ridge = np.diag([penalty * len(labels)] * len(centre) + [0])
     for _ in range(20):
         chance = 1 / (1 + np.exp(-design @ weights))
-        curvature = design.T @ (design * (chance * (1 - chance))[:, None])
-        weights += np.linalg.lstsq(curvature, design.T @ (labels - chance))[0]
+        curvature = design.T @ (design * (chance * (1 - chance))[:, None]) + ridge
+        weights += np.linalg.lstsq(curvature, design.T @ (labels - chance) - ridge @ weights)[0]
     return weights[:-1], weights[-1] - centre @ weights[:-1]
 
 
