@@ -1,4 +1,4 @@
-"""Train a model from delimited files, or run one of the queries on Parquet tables."""
+"""Load or train from delimited files, or run one of the queries on Parquet tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,8 @@ from fencerow.plans.jobs import FitOn
 from fencerow.plans.listings.job import run_price_job
 from fencerow.plans.passengers.job import run_survival_job
 from fencerow.session import get_session
-from fencerow.sources.delimited import parse_files
+from fencerow.sources.delimited import accepted_records
+from fencerow.sources.files import inferred_records, records_by_name
 from fencerow.sources.store import replace_table
 from fencerow.sources.uploads import UPLOAD_LAYOUTS
 
@@ -54,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
         help="no field holds a line break, so a large file can be read by many tasks",
     )
 
+    load = commands.add_parser("load", help=_load.__doc__)
+    load.set_defaults(run=_load)
+    load.add_argument("input", help="a delimited file with a header, or a folder of them")
+    load.add_argument("output", help="the folder of the table")
+    load.add_argument("--delimiter", default=",", help="default: %(default)s")
+
     query = commands.add_parser("query", help=_query.__doc__)
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
@@ -71,11 +78,17 @@ def _train(options: argparse.Namespace) -> None:
     """Run a whole job, store its tables and model, and print its test metrics as JSON."""
     run_job, layout = JOBS[options.job]
     spark = get_session(f"fencerow-{options.job}")
-    records = parse_files(spark, options.input, layout, multiline=not options.single_line)
+    records = records_by_name(spark, options.input, layout, multiline=not options.single_line)
     metrics = run_job(records, options.output, fit_on=options.fit_on)
     print(json.dumps(metrics.first().asDict()))
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Store files as a table with inferred names and types, and print these as JSON."""
+    records = inferred_records(get_session("fencerow-load"), options.input, options.delimiter)
+    print(json.dumps(dict(accepted_records(records.load(options.output)).dtypes)))
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a query, and show or store its result."""
     query = all_queries()[options.name]

@@ -37,16 +37,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:
-    """Spread an input of at most one partition per core by ``key``; leave a larger one in place.
-
-    So small an input may lie in a single row group, which leaves all partitions but one empty.
-    Rows are put in key order, so that seeded sampling afterwards gives the same result each time.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() > cores:
+def spread_single_partition(frame: DataFrame, *key: str) -> DataFrame:
+    """Let all cores work on an input that one task would read; leave a larger one in place."""
+    if frame.rdd.getNumPartitions() > 1:
         return frame
-    return frame.repartition(cores, *key).sortWithinPartitions(*key)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 def row_per_number(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

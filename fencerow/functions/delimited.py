@@ -23,10 +23,13 @@ def split_records(text: Column, delimiter: str) -> Column:
     Lines end in LF or CRLF, except inside quotes. A quote only opens at the start of a field, so
     a stray one, as in ``5" nail``, does not swallow the records after it.
     """
-    field_start = f"(?<![^{re.escape(delimiter)}\\n])"
-    record = f'(?:[^"\\r\\n]++|{field_start}"{_INSIDE_QUOTES}"|"|\\r(?!\\n))++'
-    content = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.regexp_extract_all(content, F.lit(record), 0)
+    return F.regexp_extract_all(_without_mark(text), _record_pattern(delimiter), 0)
+
+
+def header_fields(text: Column, delimiter: str) -> Column:
+    """Return the lower-cased fields of a file's first record; null if it has none."""
+    header = F.regexp_substr(_without_mark(text), _record_pattern(delimiter))
+    return F.transform(split_fields(header, delimiter), lambda name: F.lower(name))
 
 
 def split_fields(record: Column, delimiter: str) -> Column:
@@ -41,3 +44,12 @@ def split_fields(record: Column, delimiter: str) -> Column:
         F.when(record.contains('"'), with_quotes).otherwise(F.split(record, end)),
         lambda text: F.when(text != "", F.replace(text, F.lit('""'), F.lit('"'))),
     )
+
+
+def _record_pattern(delimiter: str) -> Column:
+    field_start = f"(?<![^{re.escape(delimiter)}\\n])"
+    return F.lit(f'(?:[^"\\r\\n]++|{field_start}"{_INSIDE_QUOTES}"|"|\\r(?!\\n))++')
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

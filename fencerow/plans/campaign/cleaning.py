@@ -5,9 +5,10 @@ Exports overlap, so rows and ids repeat. No step here removes a repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencerow.functions.missing import any_missing
 from fencerow.operators.missing import drop_missing, missing_rows
 from fencerow.operators.outliers import IqrFilter
 from fencerow.sources.tables import CUSTOMER_TRAIT_TYPES, read_table
@@ -31,9 +32,14 @@ def remove_outliers(customers: DataFrame) -> DataFrame:
     return IqrFilter(FENCED_FEATURES).fit(customers).transform(customers)
 
 
+def is_usable(customers: DataFrame) -> Column:
+    """Tell whether a model can learn from a customer: all features, and a response of 0 or 1."""
+    return ~any_missing(customers, NUMERIC_FEATURES + CATEGORIES) & F.col(LABEL).isin(0, 1)
+
+
 def usable_customers(customers: DataFrame) -> DataFrame:
-    """Keep the customers a model can learn from: all features present, and a response of 0 or 1."""
-    return drop_missing(customers, NUMERIC_FEATURES + CATEGORIES).where(F.col(LABEL).isin(0, 1))
+    """Keep the customers that a model can learn from."""
+    return customers.where(is_usable(customers))
 
 
 def campaign_missing_income_rows(spark: SparkSession, data_dir: str) -> DataFrame:

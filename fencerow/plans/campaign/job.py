@@ -10,6 +10,7 @@ from fencerow.operators.features import Coding
 from fencerow.operators.missing import drop_missing, missing_rows
 from fencerow.operators.models import LogisticClassifier
 from fencerow.operators.profile import missing_counts, summarize
+from fencerow.operators.quantiles import quartiles_both_ways
 from fencerow.operators.split import held_out_rows, random_split, train_rows
 from fencerow.operators.steps import save_step
 from fencerow.plans.campaign.cleaning import BOOKKEEPING, LABEL, remove_outliers, usable_customers
@@ -17,25 +18,25 @@ from fencerow.plans.campaign.features import SPLIT_SEED, customer_encoder
 from fencerow.plans.campaign.models import ResponseModel
 from fencerow.plans.jobs import FitOn, deliver, evaluate_classifier, rows_to_learn_from
 from fencerow.session import run_together
-from fencerow.sources.delimited import RECORD_KEY, load_records
+from fencerow.sources.delimited import RECORD_KEY, RawRecords, accepted_records
 from fencerow.sources.store import output_folder
 from fencerow.sources.uploads import read_upload_records
 
 
 def run_response_job(
-    records: DataFrame,
+    records: RawRecords,
     output_dir: str,
     fit_on: FitOn = "all",
     coding: Coding = "index",
     train_on_outliers: bool = True,
 ) -> DataFrame:
-    """Load, profile and model parsed campaign records, and return one row of test metrics.
+    """Load, profile and model campaign records, and return one row of test metrics.
 
     Stores the tables customers, summary, missing_counts, missing_income, box_stats,
     without_outliers, predictions and metrics in ``output_dir``, and a ``ResponseModel`` as model.
     """
-    spark = records.sparkSession
-    loaded = load_records(records, f"{output_dir}/customers")
+    spark = records.lines.sparkSession
+    loaded = accepted_records(records.load(f"{output_dir}/customers"))
     customers = loaded.drop("id", *BOOKKEEPING)
 
     def model_metrics() -> DataFrame:
@@ -54,15 +55,24 @@ def run_response_job(
             f"{loaded.count()}L AS loaded_rows", "train_rows + test_rows AS model_rows", "*"
         ).drop("train_rows")
 
+    def deliver_profiles() -> None:
+        fields = loaded.drop(*RECORD_KEY)
+        stored, interpolated = quartiles_both_ways(fields, numeric_columns(fields))
+        plotted = numeric_columns(customers, exclude=RECORD_KEY)
+        profiles = {
+            "summary": lambda: summarize(fields, found=stored),
+            "box_stats": lambda: box_stats(customers, plotted, found=interpolated),
+        }
+        deliver(spark, output_dir, profiles)
+
     tables = {
-        "summary": lambda: summarize(loaded.drop(*RECORD_KEY)),
         "missing_counts": lambda: missing_counts(customers.drop(*RECORD_KEY)),
         "missing_income": lambda: missing_rows(customers, ["income"]).hint("rebalance"),
-        "box_stats": lambda: box_stats(customers, numeric_columns(customers, exclude=RECORD_KEY)),
         "without_outliers": lambda: remove_outliers(drop_missing(customers, ["income"])),
         "metrics": model_metrics,
     }
-    return deliver(spark, output_dir, tables)["metrics"]
+    delivered, _ = run_together(spark, lambda: deliver(spark, output_dir, tables), deliver_profiles)
+    return delivered["metrics"]
 
 
 def campaign_response_job(

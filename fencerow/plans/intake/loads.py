@@ -6,11 +6,20 @@ of fields is set aside, and a field that is no plain number where one is due bec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from fencerow.sources.delimited import load_records
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+from fencerow.frames import union_all
+from fencerow.functions.columns import column
+from fencerow.session import run_together
+from fencerow.sources.delimited import FileLayout, accepted_records
+from fencerow.sources.files import export_uploads, inferred_records
 from fencerow.sources.store import output_folder
-from fencerow.sources.uploads import read_upload_records
+from fencerow.sources.tables import BIGINT, DOUBLE, INT, TEXT, read_table
+from fencerow.sources.uploads import UPLOAD_LAYOUTS, read_upload_records
 
 
 def campaign_file_load(
@@ -34,7 +43,41 @@ def passenger_file_load(
     return _load(spark, data_dir, "passenger_files", output_dir)
 
 
+def file_inferred_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write each kind of upload to disk, and load the folder with inferred names and types.
+
+    The tables differ in their columns, so a record's values are returned in one array per type.
+    """
+    output_dir = output_dir or output_folder(spark, data_dir)
+
+    def load(table: str) -> DataFrame:
+        uploads = read_table(spark, data_dir, table)
+        folder = export_uploads(uploads, f"{output_dir}/exported_{table}")
+        records = inferred_records(spark, folder, UPLOAD_LAYOUTS[table].delimiter)
+        layout = records.layout
+        types = ",".join(f"{name}:{kind.simpleString()}" for name, kind in layout.types.items())
+        return accepted_records(records.load(f"{output_dir}/inferred_{table}")).select(
+            F.lit(table).alias("table_name"),
+            "file_id",
+            F.col("record_no").cast("bigint"),
+            F.lit(types).alias("column_types"),
+            _values_of(layout, BIGINT, INT).alias("integer_values"),
+            _values_of(layout, DOUBLE).alias("double_values"),
+            _values_of(layout, TEXT).alias("text_values"),
+        )
+
+    return union_all(run_together(spark, *[partial(load, table) for table in UPLOAD_LAYOUTS]))
+
+
 def _load(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> DataFrame:
     output_dir = output_dir or output_folder(spark, data_dir)
-    records = read_upload_records(spark, data_dir, table)
-    return load_records(records, f"{output_dir}/loaded_{table}").drop("record_no")
+    stored = read_upload_records(spark, data_dir, table).load(f"{output_dir}/loaded_{table}")
+    return accepted_records(stored).drop("record_no")
+
+
+def _values_of(layout: FileLayout, *kinds: DataType) -> Column:
+    """Gather the loaded columns of some types in an array of the first."""
+    names = [layout.renames.get(name, name) for name, kind in layout.types.items() if kind in kinds]
+    return F.array(*map(column, names)).cast(ArrayType(kinds[0]))

@@ -15,12 +15,12 @@ from fencerow.plans.listings.cleaning import LABEL, MODEL_COLUMNS, learn_prepara
 from fencerow.plans.listings.features import SPLIT_SEED
 from fencerow.plans.listings.models import PriceModel, learn_price_encoding, price_forest
 from fencerow.session import run_together
-from fencerow.sources.delimited import RECORD_KEY, load_records
+from fencerow.sources.delimited import RECORD_KEY, RawRecords, accepted_records
 from fencerow.sources.store import output_folder, replace_table
 from fencerow.sources.uploads import read_upload_records
 
 
-def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") -> DataFrame:
+def run_price_job(records: RawRecords, output_dir: str, fit_on: FitOn = "all") -> DataFrame:
     """Load, prepare and model listing records, and return one row with the test error.
 
     With ``fit_on='all'`` the price is filled and fenced like any measure, on both sides. With
@@ -28,8 +28,8 @@ def run_price_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") ->
     Stores the tables listings, filled, without_outliers, features, predictions and metrics in
     ``output_dir``, and a ``PriceModel`` as model.
     """
-    spark = records.sparkSession
-    loaded = load_records(records, f"{output_dir}/listings")
+    spark = records.lines.sparkSession
+    loaded = accepted_records(records.load(f"{output_dir}/listings"))
     split = random_split(loaded.select(*RECORD_KEY, *MODEL_COLUMNS), RECORD_KEY, SPLIT_SEED)
     if fit_on == "train":
         split = drop_missing(split, [LABEL])

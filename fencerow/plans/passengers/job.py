@@ -17,19 +17,19 @@ from fencerow.plans.passengers.features import SPLIT_SEED, passenger_encoder
 from fencerow.plans.passengers.models import SurvivalModel
 from fencerow.plans.passengers.profiling import MEASURES
 from fencerow.session import run_together
-from fencerow.sources.delimited import RECORD_KEY, load_records
+from fencerow.sources.delimited import RECORD_KEY, RawRecords, accepted_records
 from fencerow.sources.store import output_folder, replace_table
 from fencerow.sources.uploads import read_upload_records
 
 
-def run_survival_job(records: DataFrame, output_dir: str, fit_on: FitOn = "all") -> DataFrame:
-    """Load, profile and model parsed passenger records, and return one row of test metrics.
+def run_survival_job(records: RawRecords, output_dir: str, fit_on: FitOn = "all") -> DataFrame:
+    """Load, profile and model passenger records, and return one row of test metrics.
 
     Stores the tables passengers, missing_counts, box_stats, features, predictions and metrics in
     ``output_dir``, and a ``SurvivalModel`` as model. The box statistics show uncapped fares.
     """
-    spark = records.sparkSession
-    loaded = load_records(records, f"{output_dir}/passengers")
+    spark = records.lines.sparkSession
+    loaded = accepted_records(records.load(f"{output_dir}/passengers"))
     split = random_split(usable_passengers(loaded.drop("body")), RECORD_KEY, SPLIT_SEED)
     preparation = PassengerPreparer().fit(rows_to_learn_from(split, fit_on))
 

@@ -1,24 +1,30 @@
-"""Reading delimited files, and storing their records as a typed table.
+"""Splitting the records of delimited files into typed fields, and storing them as a table.
 
-Files on disk and uploads held in a table both become *records*: ``file_id`` and ``record_no``,
-the typed columns, and ``rejected_record``, which is the raw text of a broken record and else null.
+Files on disk and uploads held in a table both become ``RawRecords``. Parsing these gives
+``file_id`` and ``record_no``, the typed columns, and ``rejected_record``, which is the raw text of
+a record with the wrong number of fields and else null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from fencerow.functions.casts import parse_number
-from fencerow.functions.columns import column, resolve_names
-from fencerow.sources.store import replace_table
+from fencerow.functions.casts import INFERRED_TYPES, narrowest_type, parse_number
+from fencerow.functions.delimited import split_fields
+from fencerow.sources.store import DEFERRED, replace_table_in_two_steps
 
 RECORD_KEY = ("file_id", "record_no")
+FILE_PATH = "file_path"
 REJECTED_RECORD = "rejected_record"
+OUTCOME = "outcome"
+
+# The records of a large file are dealt out to all tasks in runs of this length.
+RECORDS_PER_RUN = 1024
 
 # A quote inside quotes is doubled; a backslash is plain text.
 QUOTING_OPTIONS = {"quote": '"', "escape": '"'}
@@ -26,24 +32,139 @@ QUOTING_OPTIONS = {"quote": '"', "escape": '"'}
 
 @dataclass(frozen=True)
 class FileLayout:
-    """A kind of file: its delimiter, its header names with their types, and names to change."""
+    """A kind of file: its delimiter, the fields to load with their types, and names to change.
+
+    ``header`` names all fields in the order of the file, unless ``types`` already does.
+    """
 
     delimiter: str
     types: Mapping[str, DataType]
     renames: Mapping[str, str] = field(default_factory=dict)
+    header: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if len(self.delimiter.encode()) != 1 or self.delimiter in '"\r\n':
             raise ValueError(f"{self.delimiter!r} cannot be a delimiter")
+        if unknown := [name for name in self.types if name not in self.field_names]:
+            raise ValueError(f"no column {', '.join(unknown)} among {', '.join(self.header)}")
 
-    def typed_columns(self, texts: Mapping[str, Column]) -> list[Column]:
-        """Convert the fields, given as text by header name, to their types and final names."""
+    @property
+    def field_names(self) -> list[str]:
+        return list(self.header or self.types)
+
+    def typed_columns(self, fields: str) -> list[Column]:
+        """Convert the array column of a record's ``fields`` to their types and final names."""
+        texts = [F.get(fields, self.field_names.index(name)) for name in self.types]
         return [
-            _convert(texts[name], data_type).alias(self.renames.get(name, name))
-            for name, data_type in self.types.items()
+            _convert(text, data_type).alias(self.renames.get(name, name))
+            for text, (name, data_type) in zip(texts, self.types.items())
         ]
 
 
+@dataclass(frozen=True)
+class RawRecords:
+    """Records that have been found in their files, but not yet split into fields.
+
+    ``lines`` has ``file_id``, ``record_no``, the text of the ``record`` and whether its file
+    ``is_large``, and for files on disk their ``file_path``. Splitting is the costly part. Each
+    method reads the files once, splits the records of small ones where they are read, and shuffles
+    only those of large ones, so that no task has to split a whole large file.
+    """
+
+    lines: DataFrame
+    layout: FileLayout
+
+    def load(self, path: str) -> DataFrame:
+        """Store all records as the table at ``path``, and return them as stored.
+
+        Typed rows go under ``outcome=accepted``, and broken ones under ``outcome=rejected``.
+        """
+        started = self.parse_small_files()
+        return replace_table_in_two_steps(started, path, OUTCOME, self.parse_deferred)
+
+    def parse_small_files(self) -> DataFrame:
+        """Parse records, but leave those of large files as raw text, with a deferred outcome."""
+        return self._parse(self.lines)
+
+    def parse_deferred(self, started: DataFrame) -> DataFrame:
+        """Spread and parse the records that ``parse_small_files`` deferred."""
+        lines = started.where(F.col(OUTCOME) == DEFERRED).selectExpr(
+            *self._origin(), f"{REJECTED_RECORD} AS record", "false AS is_large"
+        )
+        return self._parse(lines.repartition("file_id", F.expr(f"record_no DIV {RECORDS_PER_RUN}")))
+
+    def count_findings(
+        self, finding: Callable[[Column], Column], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Count ``records`` per ``by`` and ``finding``, in rows that remain to be summed.
+
+        ``finding`` is given a record's fields, and may also read ``record`` and ``record_no``. The
+        records of large files pass through the count's own shuffle, and are examined after it.
+        """
+
+        def examined(lines: DataFrame, is_due: Column, otherwise: Column) -> DataFrame:
+            split = lines.withColumn("fields", F.when(is_due, self._fields()))
+            found = F.when(is_due, finding(F.col("fields"))).otherwise(otherwise)
+            return split.withColumn("finding", found)
+
+        is_large = F.col("is_large")
+        kept_raw = [F.when(is_large, F.col(name)).alias(name) for name in ("record_no", "record")]
+        counted = (
+            examined(self.lines, ~is_large, F.lit(None))
+            .groupBy(*by, "finding", is_large, *kept_raw)
+            .agg(F.count("*").alias("records"))
+        )
+        return examined(counted, is_large, F.col("finding")).select(*by, "finding", "records")
+
+    def field_types(self) -> DataFrame:
+        """Return each ``position``'s ``inferred_type`` and its ``value_count`` of filled fields.
+
+        The type is the narrowest that holds the values of all sound records, or null without any.
+        """
+
+        def types(fields: Column) -> Column:
+            return F.when(self.surplus(fields) == 0, F.transform(fields, narrowest_type))
+
+        return (
+            self.count_findings(types)
+            .select("records", F.posexplode_outer("finding").alias("position", "type"))
+            .groupBy("position")
+            .agg(
+                F.get(F.lit(list(INFERRED_TYPES)), F.max("type")).alias("inferred_type"),
+                F.expr("sum(if(type IS NULL, 0, records)) AS value_count"),
+            )
+        )
+
+    def with_inferred_types(self) -> RawRecords:
+        """Give the layout the ``field_types``; fields without values are text."""
+        found = {row.position: row.inferred_type for row in self.field_types().collect()}
+        types = {
+            name: DataType.fromDDL(found.get(position) or "string")
+            for position, name in enumerate(self.layout.field_names)
+        }
+        return replace(self, layout=replace(self.layout, types=types))
+
+    def surplus(self, fields: Column) -> Column:
+        """Tell by how many fields a record exceeds the number that is due."""
+        return F.array_size(fields) - len(self.layout.field_names)
+
+    def _origin(self) -> list[str]:
+        return [name for name in (*RECORD_KEY, FILE_PATH) if name in self.lines.columns]
+
+    def _fields(self) -> Column:
+        return split_fields(F.col("record"), self.layout.delimiter)
+
+    def _parse(self, lines: DataFrame) -> DataFrame:
+        is_large, is_sound = F.col("is_large"), self.surplus(F.col("fields")) == 0
+        outcome = F.when(is_large, DEFERRED).when(is_sound, "accepted").otherwise("rejected")
+        return lines.withColumn("fields", F.when(~is_large, self._fields())).select(
+            *self._origin(),
+            *self.layout.typed_columns("fields"),
+            F.when(is_large | ~is_sound, F.col("record")).alias(REJECTED_RECORD),
+            outcome.alias(OUTCOME),
+        )
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -65,55 +186,15 @@ def read_delimited(
     return reader.options(**options).csv(path, schema)
 
 
-def parse_files(
-    spark: SparkSession, path: str, layout: FileLayout, multiline: bool = True
-) -> DataFrame:
-    """Return the records of files that share a header.
-
-    Columns are found by name, in any order and letter case, and those not in ``layout`` are left
-    out. A record with another number of fields than the header is rejected.
-    """
-    header = read_delimited(spark, path, layout.delimiter, multiline=multiline)
-    names = resolve_names(header, layout.types)
-    schema = StructType(list(header.schema)).add(REJECTED_RECORD, StringType())
-    texts = read_delimited(
-        spark,
-        path,
-        layout.delimiter,
-        schema,
-        multiline=multiline,
-        columnNameOfCorruptRecord=REJECTED_RECORD,
-        # Check every file's header, and count all fields, also those that are not used.
-        enforceSchema=False,
-        columnPruning=False,
-    )
-    return texts.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.monotonically_increasing_id().alias("record_no"),
-        *layout.typed_columns(dict(zip(layout.types, map(column, names)))),
-        REJECTED_RECORD,
-    )
-
-
 def accepted_records(records: DataFrame) -> DataFrame:
     """Return the key and typed columns of the sound records."""
-    return records.where(F.isnull(REJECTED_RECORD)).drop(REJECTED_RECORD)
+    return records.where(F.col(OUTCOME) == "accepted").drop(FILE_PATH, REJECTED_RECORD, OUTCOME)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """Return the key and raw text of the broken records."""
-    return records.where(F.isnotnull(REJECTED_RECORD)).select(*RECORD_KEY, REJECTED_RECORD)
-
-
-def load_records(records: DataFrame, path: str) -> DataFrame:
-    """Store records as the table at ``path``, and return the accepted ones as stored.
-
-    The input is parsed once: the same write puts the typed rows under ``outcome=accepted`` and
-    sets the broken ones aside under ``outcome=rejected``.
-    """
-    outcome = F.when(F.isnull(REJECTED_RECORD), "accepted").otherwise("rejected")
-    stored = replace_table(records.withColumn("outcome", outcome), path, ["outcome"])
-    return stored.where("outcome = 'accepted'").drop("outcome", REJECTED_RECORD)
+    """Return the key and raw text of the broken records, and the path of a file on disk."""
+    known = [name for name in (*RECORD_KEY, FILE_PATH) if name in records.columns]
+    return records.where(F.col(OUTCOME) == "rejected").select(*known, REJECTED_RECORD)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

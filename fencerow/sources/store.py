@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fencerow.session import shared_folder
 
 COMPLETE_MARKER = "_COMPLETE"
+DEFERRED = "deferred"
 
 _log = logging.getLogger(__name__)
 
@@ -44,11 +45,10 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """Map the number of each completed write to its subfolder, in ascending order."""
-        return self._completed("*")
-
-    def has(self, number: int) -> bool:
-        """Tell whether the write with this number was completed."""
-        return bool(self._completed(f"{number:010d}"))
+        files, markers = _locate(self.spark, f"{self.path}/*-*/{COMPLETE_MARKER}")
+        found = files.globStatus(markers) or []
+        names = sorted(marker.getPath().getParent().getName() for marker in found)
+        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
 
     def latest(self) -> str:
         """Return the subfolder of the completed write with the highest number."""
@@ -67,12 +67,6 @@ class VersionedFolder:
         _log.info("stored %s", folder)
         return folder
 
-    def _completed(self, number_glob: str) -> dict[int, str]:
-        files, markers = _locate(self.spark, f"{self.path}/{number_glob}-*/{COMPLETE_MARKER}")
-        found = files.globStatus(markers) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in found)
-        return {int(name.split("-")[0]): f"{self.path}/{name}" for name in names}
-
 
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``frame`` the content of the table at ``path``, and return the rows as written."""
@@ -95,6 +89,27 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def replace_table_in_two_steps(
+    started: DataFrame, path: str, status: str, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Do as ``replace_table``, but let ``finish`` redo the rows whose ``status`` is ``DEFERRED``.
+
+    This branches one scan into two plans. The table is partitioned by ``status``, and the deferred
+    partition that the first write has just made is dropped before the new version is complete.
+    """
+    spark = started.sparkSession
+    read = spark.read.schema(started.schema).parquet
+
+    def write(new_folder: str) -> None:
+        started.write.partitionBy(status).parquet(new_folder)
+        files, own_partition = _locate(spark, f"{new_folder}/{status}={DEFERRED}")
+        if files.exists(own_partition):
+            finish(read(new_folder)).write.partitionBy(status).parquet(new_folder, "append")
+            files.delete(own_partition, True)
+
+    return read(VersionedFolder(spark, path).add(write))
+
+
 def read_stored_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current content of a table that ``replace_table`` wrote."""
     return spark.read.parquet(VersionedFolder(spark, path).latest())
@@ -114,6 +129,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder, and return its full URI, which means the same on every machine."""
+    files, folder = _locate(spark, path)
+    files.mkdirs(folder)
+    return files.makeQualified(folder).toUri().toASCIIString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Return the total size of the files under ``path``."""
     files, folder = _locate(spark, path)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fencerow.frames import small_table, use_all_cores
-from fencerow.functions.casts import INFERRED_TYPES, narrowest_type
-from fencerow.functions.delimited import split_fields, split_records
-from fencerow.sources.delimited import RECORD_KEY, REJECTED_RECORD, FileLayout
+from fencerow.frames import small_table, spread_single_partition
+from fencerow.functions.delimited import header_fields, split_records
+from fencerow.sources.delimited import FileLayout, RawRecords
 from fencerow.sources.tables import CUSTOMER_TYPES, LISTING_TYPES, PASSENGER_TYPES, read_table
 
 UPLOAD_LAYOUTS = {
@@ -21,47 +20,64 @@ UPLOAD_LAYOUTS = {
     ),
 }
 
-# An upload up to this size is parsed by the task that reads it, without a shuffle. The records of
-# a larger one are dealt out to all tasks, in runs of the given length.
+# An upload up to this size is parsed by the task that reads it, without a shuffle.
 LARGE_UPLOAD_BYTES = 4 * 2**20
-RECORDS_PER_RUN = 1024
 
 
-def read_upload_records(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_upload_records(spark: SparkSession, data_dir: str, table: str) -> RawRecords:
     """Return the records of one of the upload tables."""
-    return parse_uploads(read_table(spark, data_dir, table), UPLOAD_LAYOUTS[table])
+    return upload_records(read_table(spark, data_dir, table), UPLOAD_LAYOUTS[table])
 
 
-def parse_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
-    """Return the records of all uploads; those with a wrong number of fields are rejected.
+def upload_records(uploads: DataFrame, layout: FileLayout) -> RawRecords:
+    """Return the records after the headers of all uploads; fields will be taken by position."""
+    return RawRecords(upload_lines(uploads, layout.delimiter).where("record_no > 0"), layout)
 
-    Fields are taken by position, and headers are skipped.
-    """
-    lines = _with_fields(_body_lines(uploads, layout), layout)
-    texts = [F.get("fields", position) for position in range(len(layout.types))]
-    return lines.select(
-        *RECORD_KEY,
-        *layout.typed_columns(dict(zip(layout.types, texts))),
-        F.expr("if(surplus_fields != 0, record, null)").alias(REJECTED_RECORD),
+
+def upload_lines(uploads: DataFrame, delimiter: str) -> DataFrame:
+    """Return a row per ``record``; the header is ``record_no`` 0, and an empty file has nulls."""
+    records = F.posexplode_outer(split_records(F.col("csv_text"), delimiter))
+    return (
+        spread_single_partition(uploads, "file_id")
+        .withColumn("is_large", F.octet_length("csv_text") > LARGE_UPLOAD_BYTES)
+        .select("*", records.alias("record_no", "record"))
+        .drop("csv_text")
     )
 
 
 def audit_uploads(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Count each upload's records: all, good, with too few or too many fields, and multi-line."""
-    lines = _with_fields(_lines(use_all_cores(uploads, "file_id"), layout), layout)
-    return lines.groupBy("file_id", "file_name").agg(
-        F.expr("count_if(record_no > 0) AS record_count"),
-        F.expr("count_if(record_no > 0 AND surplus_fields = 0) AS good_records"),
-        F.expr("count_if(record_no > 0 AND surplus_fields < 0) AS short_records"),
-        F.expr("count_if(record_no > 0 AND surplus_fields > 0) AS long_records"),
-        F.expr("count_if(record_no > 0 AND contains(record, char(10))) AS multiline_records"),
-    )
+    # Headers and empty files stay among the lines, so that every upload gets a row.
+    lines = RawRecords(upload_lines(uploads, layout.delimiter), layout)
+
+    def shape(fields: Column) -> Column:
+        is_multiline = F.col("record").contains("\n").alias("is_multiline")
+        found = F.struct(lines.surplus(fields).alias("surplus"), is_multiline)
+        return F.when(F.col("record_no") > 0, found)
+
+    conditions = {
+        "record_count": "finding IS NOT NULL",
+        "good_records": "finding.surplus = 0",
+        "short_records": "finding.surplus < 0",
+        "long_records": "finding.surplus > 0",
+        "multiline_records": "finding.is_multiline",
+    }
+    sums = [F.expr(f"sum(if({holds}, records, 0)) AS {name}") for name, holds in conditions.items()]
+    upload = ["file_id", "file_name"]
+    return lines.count_findings(shape, upload).groupBy(*upload).agg(*sums)
 
 
 def broken_records(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     """Return the key, ``surplus_fields`` and raw text of each record that loading would reject."""
-    lines = _with_fields(_body_lines(uploads, layout), layout)
-    return lines.where("surplus_fields != 0").select(*RECORD_KEY, "surplus_fields", "record")
+    records = upload_records(uploads, layout)
+
+    def fault(fields: Column) -> Column:
+        surplus = records.surplus(fields)
+        details = F.struct("record_no", surplus.alias("surplus_fields"), "record")
+        return F.when(surplus != 0, details)
+
+    faults = records.count_findings(fault, ["file_id"])
+    return faults.where("finding IS NOT NULL").select("file_id", "finding.*")
 
 
 def infer_upload_schema(uploads: DataFrame, layout: FileLayout) -> DataFrame:
@@ -70,55 +86,16 @@ def infer_upload_schema(uploads: DataFrame, layout: FileLayout) -> DataFrame:
     The name comes from the header of the first upload, and the type is the narrowest that holds
     every value of every sound record. Of ``layout`` only the delimiter and field count are used.
     """
-    lines = _with_fields(_body_lines(uploads, layout), layout)
-    types = (
-        _field_texts(lines.selectExpr("if(surplus_fields = 0, fields, null) AS fields"))
-        .groupBy("position")
-        .agg(F.max(narrowest_type(F.col("text"))).alias("type"), F.count("text").alias("values"))
-    )
-    first_upload = uploads.where(F.col("file_id") == uploads.agg(F.min("file_id")).scalar())
-    header = _field_texts(_with_fields(_lines(first_upload, layout).where("record_no = 0"), layout))
+    first_upload = uploads.where(F.col("file_id") == uploads.agg(F.min("file_id")).first()[0])
+    names = F.posexplode(header_fields(F.col("csv_text"), layout.delimiter))
     positions = small_table(uploads.sparkSession, zip(range(len(layout.types))), "position int")
-    type_name = F.get(F.lit(list(INFERRED_TYPES)), "type")
     return (
-        positions.join(header, "position", "left")
-        .join(types, "position", "left")
-        .select(
-            F.expr("position + 1 AS field_no"),
-            F.lower("text").alias("column_name"),
-            F.coalesce(type_name, F.lit("string")).alias("inferred_type"),
-            F.coalesce("values", F.lit(0)).alias("value_count"),
+        positions.join(first_upload.select(names.alias("position", "name")), "position", "left")
+        .join(upload_records(uploads, layout).field_types(), "position", "left")
+        .selectExpr(
+            "position + 1 AS field_no",
+            "name AS column_name",
+            "coalesce(inferred_type, 'string') AS inferred_type",
+            "coalesce(value_count, 0) AS value_count",
         )
     )
-
-
-def _lines(uploads: DataFrame, layout: FileLayout) -> DataFrame:
-    """Return a row per ``record``; the header is ``record_no`` 0, and an empty file has nulls."""
-    records = split_records(F.col("csv_text"), layout.delimiter)
-    return uploads.select("*", F.posexplode_outer(records).alias("record_no", "record"))
-
-
-def _body_lines(uploads: DataFrame, layout: FileLayout) -> DataFrame:
-    """Return the records after the headers, spread evenly however uneven the uploads are.
-
-    Picking out the large uploads reads the table again, which costs far less than shuffling it.
-    """
-
-    def body(files: DataFrame) -> DataFrame:
-        return _lines(files, layout).where("record_no > 0").select(*RECORD_KEY, "record")
-
-    is_large = F.octet_length("csv_text") > LARGE_UPLOAD_BYTES
-    small = body(use_all_cores(uploads.where(~is_large), "file_id"))
-    run = F.expr(f"record_no DIV {RECORDS_PER_RUN}")
-    return small.union(body(uploads.where(is_large)).repartition("file_id", run))
-
-
-def _with_fields(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Add each record's ``fields``, and the ``surplus_fields`` over the number that is due."""
-    split = lines.withColumn("fields", split_fields(F.col("record"), layout.delimiter))
-    return split.withColumn("surplus_fields", F.array_size("fields") - len(layout.types))
-
-
-def _field_texts(lines: DataFrame) -> DataFrame:
-    # An inner explode would add a filter for empty arrays, which splits every record again.
-    return lines.select(F.posexplode_outer("fields").alias("position", "text"))

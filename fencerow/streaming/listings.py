@@ -19,7 +19,7 @@ from fencerow.plans.listings.cleaning import (
 from fencerow.sources.delimited import accepted_records, rejected_records
 from fencerow.sources.store import new_run_folder
 from fencerow.sources.tables import LISTING_TYPES, read_table, stream_table
-from fencerow.sources.uploads import UPLOAD_LAYOUTS, parse_uploads
+from fencerow.sources.uploads import UPLOAD_LAYOUTS, upload_records
 from fencerow.streaming.copies import drop_copies
 from fencerow.streaming.runner import run_stream
 from fencerow.streaming.sinks import AppendedTable, MergedTable
@@ -35,13 +35,16 @@ def stream_listing_file_ingest(
     work_dir = work_dir or new_run_folder(spark, data_dir, "listing_file_ingest")
     layout = UPLOAD_LAYOUTS["listing_files"]
     uploads = stream_table(spark, data_dir, "listing_files")
-    parsed = parse_uploads(small_table(spark, [], uploads.schema.toDDL()), layout)
+    no_uploads = small_table(spark, [], uploads.schema.toDDL())
+    parsed = upload_records(no_uploads, layout).parse_small_files()
     loaded = AppendedTable(spark, f"{work_dir}/listings", accepted_records(parsed).schema)
     quarantine = AppendedTable(spark, f"{work_dir}/quarantine", rejected_records(parsed).schema)
     files = AppendedTable(spark, f"{work_dir}/files", uploads.drop("csv_text").schema)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_uploads(batch, layout)) as records:
+        raw = upload_records(batch, layout)
+        with cached(raw.parse_small_files()) as small, cached(raw.parse_deferred(small)) as large:
+            records = small.unionByName(large)
             loaded.append(accepted_records(records), batch_id)
             quarantine.append(rejected_records(records), batch_id)
         files.append(batch.drop("csv_text"), batch_id)

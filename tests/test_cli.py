@@ -23,6 +23,13 @@ def test_training_on_a_file(spark, tmp_path, capsys):
     assert printed["loaded_rows"] == len(passengers) and printed["auc"] > 0.6
 
 
+def test_loading_a_file_with_inferred_types(spark, tmp_path, capsys):
+    (tmp_path / "fares.csv").write_text("Class;Fare\n1;7.25\n")
+    main(["load", f"{tmp_path}/fares.csv", f"{tmp_path}/fares", "--delimiter", ";"])
+    assert json.loads(capsys.readouterr().out).items() >= {("class", "int"), ("fare", "double")}
+    assert read_stored_table(spark, f"{tmp_path}/fares").first().fare == 7.25
+
+
 def test_a_query_stores_its_result_and_its_tables(spark, odd_tables, tmp_path):
     folders = ["--output", f"{tmp_path}/result", "--work-dir", str(tmp_path)]
     main(["query", "passenger_prepare", odd_tables, *folders])

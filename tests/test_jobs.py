@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow as pa
 import pytest
 
+from fencerow.frames import small_table
 from fencerow.operators.steps import load_step
 from fencerow.plans.campaign.job import campaign_response_job, run_response_job
 from fencerow.plans.campaign.models import ResponseModel
@@ -19,9 +20,10 @@ from fencerow.plans.passengers.models import SurvivalModel
 from fencerow.plans.passengers.sql import PREPARED_PASSENGERS
 from fencerow.sources.delimited import RECORD_KEY
 from fencerow.sources.store import read_stored_table
-from fencerow.sources.uploads import read_upload_records
+from fencerow.sources.uploads import UPLOAD_LAYOUTS, read_upload_records, upload_records
 from tests import brute_force
 from tests.compare import assert_same_rows, assert_same_table, run_sql
+from tests.made_up import delimited_text, odd_rows
 
 
 @pytest.fixture(params=["supplied", "odd"])
@@ -34,6 +36,12 @@ def delivered(spark, tmp_path):
     return lambda name: read_stored_table(spark, f"{tmp_path}/{name}")
 
 
+def uploaded(spark, table, rows):
+    layout = UPLOAD_LAYOUTS[table]
+    text = delimited_text([layout.types, *[map(row.get, layout.types) for row in rows]], ",")
+    return upload_records(small_table(spark, [(0, text)], "file_id long, csv_text string"), layout)
+
+
 def assert_a_fifth_is_tested(result):
     assert abs(result.test_rows - result.model_rows / 5) <= 2 * math.sqrt(result.model_rows)
 
@@ -142,12 +150,21 @@ def test_jobs_without_usable_records_report_no_metrics(spark, request, kind, job
     assert {value for name, value in result.asDict().items() if "rows" not in name} == {None}
 
 
-def test_metrics_are_null_if_everyone_has_the_same_outcome(spark, odd_tables, tmp_path):
-    records = read_upload_records(spark, odd_tables, "passenger_files").where("survived = 1")
+def test_metrics_are_null_if_everyone_has_the_same_outcome(spark, tmp_path):
+    passengers = [row | {"survived": 1} for row in odd_rows()["passengers"]]
+    records = uploaded(spark, "passenger_files", passengers)
     [result] = run_survival_job(records, str(tmp_path)).collect()
     assert result.test_rows > 0 and result[-5:] == (None,) * 5
 
 
+def test_price_job_counts_its_rows_when_no_price_parses(spark, tmp_path, delivered):
+    listings = [row | {"price": "$120"} for row in odd_rows()["listings"]]
+    [result] = run_price_job(uploaded(spark, "listing_files", listings), str(tmp_path)).collect()
+    assert result.model_rows == delivered("without_outliers").count() > 0
+    assert result.test_rows == delivered("predictions").count() and result.rmse is None
+    assert_a_fifth_is_tested(result)
+
+
 def test_response_job_can_train_without_outliers(spark, odd_tables, tmp_path):
     records = read_upload_records(spark, odd_tables, "campaign_files")
     [plain] = run_response_job(records, str(tmp_path)).collect()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fencerow.catalog import all_queries
+from fencerow.sources.uploads import UPLOAD_LAYOUTS, read_upload_records
 from tests.compare import plan_of
 
 QUERIES = all_queries()
@@ -40,3 +41,21 @@ def test_fences_reach_the_scan(spark, odd_tables):
 def test_unused_columns_are_not_read(spark, odd_tables):
     plan = plan_of(QUERIES["passenger_fare_cap"](spark, odd_tables))
     assert "ReadSchema: struct<passenger_id:bigint,fare:double>" in plan
+
+
+@pytest.mark.parametrize("name", ["listing_features", "listing_forest_predictions"])
+def test_many_categories_take_a_broadcast_and_no_shuffle(spark, supplied_tables, name):
+    plan = plan_of(QUERIES[name](spark, supplied_tables))
+    found = re.findall(r"\) (\w*(?:Exchange|Join|Python|Arrow|Sort))", plan)
+    assert sorted(found) == ["BroadcastExchange", "BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("table", UPLOAD_LAYOUTS)
+def test_a_load_scans_the_uploads_once_and_shuffles_none(spark, odd_tables, table):
+    plan = plan_of(read_upload_records(spark, odd_tables, table).parse_small_files())
+    assert len(re.findall(r"ReadSchema: .*csv_text", plan)) == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["file_record_audit", "file_broken_records"])
+def test_a_check_scans_each_table_of_uploads_once(spark, odd_tables, name):
+    assert plan_of(QUERIES[name](spark, odd_tables)).count("ReadSchema") == len(UPLOAD_LAYOUTS)

@@ -8,20 +8,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
-from fencerow.sources import uploads
+from fencerow.sources import delimited, uploads
 from fencerow.sources.delimited import (
     FileLayout,
     accepted_records,
-    load_records,
-    parse_files,
     read_delimited,
     rejected_records,
 )
 from fencerow.sources.store import read_stored_table
 from fencerow.sources.tables import INT, TEXT
-from fencerow.sources.uploads import parse_uploads
-from tests.compare import assert_same_rows
-from tests.made_up import FREE_TEXTS, delimited_text
+from fencerow.sources.uploads import upload_records
+from tests.compare import assert_matches_sql
+from tests.made_up import delimited_text
+from tests.test_exact_queries import SQL_BY_QUERY
 
 LAYOUT = FileLayout(";", {"id": INT, "home.dest": TEXT}, renames={"home.dest": "destination"})
 
@@ -32,6 +31,16 @@ def upload_table(spark, *texts):
     return small_table(spark, enumerate(texts), "file_id bigint, csv_text string")
 
 
+def parse_uploads(files, layout):
+    return upload_records(files, layout).parse_small_files().drop("outcome")
+
+
+@pytest.fixture
+def small_limits(monkeypatch, many_partitions):
+    monkeypatch.setattr(uploads, "LARGE_UPLOAD_BYTES", 4000)
+    monkeypatch.setattr(delimited, "RECORDS_PER_RUN", 10)
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT), min_size=60, max_size=80))
 def test_any_text_survives_a_round_trip(spark, rows):
@@ -63,32 +72,27 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
 
 def test_broken_records_are_stored_apart(spark, tmp_path):
     files = upload_table(spark, "id;home.dest\n1;a\nshort\n\nx;\n2;b;\n")
-    loaded = load_records(parse_uploads(files, LAYOUT), str(tmp_path))
+    loaded = accepted_records(upload_records(files, LAYOUT).load(str(tmp_path)))
     assert sorted(loaded.collect()) == [(0, 1, 1, "a"), (0, 3, None, None)]
     rejected = rejected_records(read_stored_table(spark, str(tmp_path)))
     assert sorted(rejected.collect()) == [(0, 2, "short"), (0, 4, "2;b;")]
 
 
-def test_a_large_upload_is_parsed_by_many_tasks(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(uploads, "LARGE_UPLOAD_BYTES", 1000)
-    monkeypatch.setattr(uploads, "RECORDS_PER_RUN", 10)
+def test_a_large_upload_is_loaded_and_audited_by_many_tasks(spark, small_limits, tmp_path):
     rows = [(number, "two\nlines") for number in range(2000)]
     texts = [delimited_text([LAYOUT.types, *part], ";") for part in (rows[:5], rows[5:])]
-    records = parse_uploads(upload_table(spark, *texts), LAYOUT)
-    parsed = records.select("id", "destination", F.spark_partition_id().alias("task")).collect()
-    assert sorted(row[:2] for row in parsed) == rows
-    assert max(Counter(row.task for row in parsed).values()) < len(rows) / 4
-
-
-def test_files_on_disk_are_read_by_header_name(spark, tmp_path):
-    header = ["unused", "Home.Dest", "ID"]
-    rows = [("x", text, number) for number, text in enumerate(FREE_TEXTS)]
-    for name, lines in [("a.csv", rows[:3]), ("b.csv", [*rows[3:], "ab", "abcd"])]:
-        (tmp_path / name).write_bytes(delimited_text([header, *lines], ";").encode())
-    records = parse_files(spark, str(tmp_path), LAYOUT).cache()
-    accepted = accepted_records(records).select("destination", "id")
-    assert_same_rows(accepted.collect(), [row[1:] for row in rows])
-    assert rejected_records(records).count() == 2
+    records = upload_records(upload_table(spark, *texts), LAYOUT)
+    stored = records.load(str(tmp_path)).select("id", "destination", F.input_file_name()).collect()
+    assert sorted(row[:2] for row in stored) == rows
+    assert max(Counter(row[2] for row in stored).values()) < len(rows) / 4
+    examined = records.count_findings(lambda _: F.spark_partition_id())
+    per_task = dict(examined.groupBy("finding").sum("records").collect())
+    assert sum(per_task.values()) == len(rows) and max(per_task.values()) < len(rows) / 4
+
+
+@pytest.mark.parametrize("query", [query for query in SQL_BY_QUERY if "file" in query.__name__])
+def test_spreading_large_uploads_changes_no_result(spark, small_limits, odd_tables, query):
+    assert_matches_sql(query(spark, odd_tables), odd_tables, SQL_BY_QUERY[query])
 
 
 def test_types_are_inferred_only_on_request(spark, tmp_path):
