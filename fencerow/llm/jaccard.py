@@ -115,8 +115,8 @@ class JaccardJoin:
         if rest.isEmpty():
             return within
         shifts = scratch_table(rest.groupBy("cell").agg(self._parts().alias("shifts")))
-        own_shift = F.pmod(F.xxhash64("doc_id", "cell"), "shifts")
-        every_shift = F.expr("explode(sequence(0, shifts - 1))")
+        own_shift = F.pmod(F.xxhash64("doc_id", "cell"), "shifts") + 1
+        every_shift = F.expr("explode(sequence(1, shifts))")
         guests = _as_guests(rest.join(shifts, "cell")).withColumn("shift", own_shift)
         seats = hosts.join(shifts, "cell").withColumn("shift", every_shift).unionByName(guests)
         return within.union(self._search(texts, seats))
@@ -141,7 +141,7 @@ def _as_guests(placed: DataFrame) -> DataFrame:
 
 
 def _search_block(rows: pa.Table, width: int, threshold: Fraction, count_links: bool) -> pa.Table:
-    """Index a block's own documents, and query them with each other and with its guests."""
+    """Index a block's own documents, and query them with its guests and in shift 0 each other."""
     rows = rows.sort_by([("is_guest", "ascending"), ("doc_id", "ascending")])
     ids, copies = rows["doc_id"].to_numpy(), rows["copies"].to_numpy()
     n_hosts = rows["is_guest"].to_pylist().count(False)
@@ -150,12 +150,12 @@ def _search_block(rows: pa.Table, width: int, threshold: Fraction, count_links:
         sets = shingle_sets(rows["text"].combine_chunks(), width)
         earlier = [set(cells) for cells in rows["earlier_cells"].to_pylist()]
         index = InvertedIndex(sets[:n_hosts])
-        for row, query in enumerate(sets):
+        for row in range(n_hosts if rows["shift"][0].as_py() else 0, len(sets)):
             wanted = np.arange(n_hosts) < row
             if count_links:
                 # A pair that meets in several cells counts in the first of them.
                 wanted &= [earlier[row].isdisjoint(cells) for cells in earlier[:n_hosts]]
-            for partner in index.search(query, threshold, wanted):
+            for partner in index.search(sets[row], threshold, wanted):
                 low, high = sorted([roots[row], roots[partner]])
                 roots[roots == high] = low
                 if count_links:
