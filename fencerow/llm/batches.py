@@ -28,19 +28,35 @@ class Words(NamedTuple):
 
 
 class WordCache:
-    """Remembers a costly result per word, and starts afresh once it holds ``limit`` words."""
+    """Remembers a costly result per word, in about ``max_bytes``.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 600_000) -> None:
-        self._compute, self._limit, self._known = compute, limit, {}
+    When it is full the later half goes, since frequent words are the first to be seen.
+    """
 
-    def results(self, vocabulary: pa.Array) -> list:
+    def __init__(
+        self,
+        compute: Callable[[list[str]], Iterable],
+        result_type: pa.DataType,
+        max_bytes: int = 64 * 2**20,
+    ) -> None:
+        self._compute, self._type, self._max_bytes = compute, result_type, max_bytes
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+
+    def results(self, vocabulary: pa.Array) -> pa.Array:
         """Return the result for each of some distinct words, computing the new ones together."""
-        known, words = self._known, vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(known) > self._limit:
-            known.clear()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute(new), strict=True))
-        return [known[word] for word in words]
+        while self._words.nbytes + self._results.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+        vocabulary = vocabulary.cast(pa.string())
+        asked = pc.index_in(self._words, vocabulary)
+        places = np.full(len(vocabulary), -1)
+        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        computed = list(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
+        self._results = pa.concat_arrays([self._results, pa.array(computed, self._type)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(places)
 
 
 def small_batches(batches: Batches, limit: int = BATCH_BYTES) -> Batches:

@@ -10,7 +10,7 @@ import math
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -31,7 +31,7 @@ from fencerow.llm.batches import (
     split_words,
 )
 from fencerow.llm.tables import text_rows
-from fencerow.llm.vocabularies import share_tokenizer
+from fencerow.llm.vocabularies import once_per_worker, read_tokenizer
 from fencerow.sources.store import scratch_table
 
 _TOKEN = np.dtype("<i4")
@@ -57,18 +57,18 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    build = partial(_text_encoder, by_word=by_word)
+    encoder = once_per_worker(docs.sparkSession, read_tokenizer(tokenizer_path), build)
 
     def cut(batches: Batches) -> Batches:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = WordCache(partial(_encode_words, tokenizer))
+        encode = encoder()
         for batch in small_batches(batches):
-            texts = batch["text"]
-            encoded = _ids_by_word(cache, texts) if by_word else _ids_by_text(tokenizer, texts)
-            whole = [np.append(ids, _TOKEN.type(end_id)) for ids in encoded]
-            spans = [(n, at) for n, ids in enumerate(whole) for at in range(0, len(ids), max_tokens)]
+            whole = [np.append(ids, _TOKEN.type(end_id)) for ids in encode(batch["text"])]
+            spans = [
+                (row, start)
+                for row, ids in enumerate(whole)
+                for start in range(0, len(ids), max_tokens)
+            ]
             pieces = [whole[row][start : start + max_tokens] for row, start in spans]
             rows, starts = np.array(spans).T
             columns = {
@@ -111,7 +111,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 4096
 
     # A pool goes by the id of its first sequence.
     pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*_PIECE_KEY), pools))
-    schema = StructType(list(pieces.schema)).add("sequence_id", LongType()).add("offset", LongType())
+    schema = StructType(list(pooled.schema)).add("offset", LongType())
     return pooled.groupBy("sequence_id").applyInArrow(pack_pool, schema)
 
 
@@ -182,6 +182,15 @@ class _Unpacked:
         return best
 
 
+def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not by_word:
+        return partial(_ids_by_text, tokenizer)
+    return partial(_ids_by_word, WordCache(partial(_encode_words, tokenizer), pa.large_binary()))
+
+
 def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
     for text in texts.to_pylist():
         yield np.array(tokenizer.encode(text, add_special_tokens=False).ids, _TOKEN)
@@ -189,7 +198,7 @@ def _ids_by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _ids_by_word(cache: WordCache, texts: pa.Array) -> Iterator[np.ndarray]:
     words = split_words(texts)
-    per_word = pa.array(cache.results(words.vocabulary), pa.large_binary()).take(words.codes)
+    per_word = cache.results(words.vocabulary).take(words.codes)
     bounds, data = flat_bytes(per_word)
     for start, stop in pairwise(bounds[words.bounds].tolist()):
         yield data[start:stop].view(_TOKEN)

@@ -42,10 +42,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     _require_plain_byte_level(json.loads(definition.value))
 
     def count(batches: Batches) -> Batches:
-        cache = WordCache(partial(map, _TextCounter(json.loads(definition.value))))
+        cache = WordCache(partial(map, _TextCounter(json.loads(definition.value))), pa.int64())
         for batch in small_batches(batches):
             chunks = _split_before_spaces(batch["text"])
-            counts = np.array(cache.results(chunks.vocabulary), np.int64)
+            counts = cache.results(chunks.vocabulary).to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+Built = TypeVar("Built")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a tokenizer in ``folder``, by default the one in ``TOKENIZER_DIR``."""
@@ -19,6 +23,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder, name))
 
 
+def read_tokenizer(path: str) -> str:
+    """Return the content of a tokenizer's JSON file."""
+    return Path(path).read_text(encoding="utf-8")
+
+
+def once_per_worker(
+    spark: SparkSession, definition: str, build: Callable[[str], Built]
+) -> Callable[[], Built]:
+    """Broadcast a tokenizer's ``definition``, and return how a task gets what is built from it.
+
+    A Python worker unpacks a broadcast only once, so its tasks share one build and its caches.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def get() -> Built:
+        own_copy = shared.value
+        if "built" not in own_copy:
+            own_copy["built"] = build(own_copy["definition"])
+        return own_copy["built"]
+
+    return get
+
+
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """Broadcast a tokenizer's JSON file, whose size does not depend on the corpus."""
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
