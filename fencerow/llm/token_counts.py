@@ -26,7 +26,7 @@ from fencerow.llm.batches import (
     small_batches,
 )
 from fencerow.llm.tables import text_rows
-from fencerow.llm.vocabularies import share_tokenizer
+from fencerow.llm.vocabularies import once_per_worker, read_tokenizer
 
 _CACHED_WORDS = 2**17
 
@@ -38,14 +38,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     tokens are added, and a special string within a text is one token. A null or empty text has
     none. Repeated rows and rows with a null id are counted like any other.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    _require_plain_byte_level(json.loads(definition.value))
+    definition = read_tokenizer(tokenizer_path)
+    _require_plain_byte_level(json.loads(definition))
+    counter = once_per_worker(docs.sparkSession, definition, _cached_counter)
 
     def count(batches: Batches) -> Batches:
-        cache = WordCache(partial(map, _TextCounter(json.loads(definition.value))), pa.int64())
         for batch in small_batches(batches):
             chunks = _split_before_spaces(batch["text"])
-            counts = cache.results(chunks.vocabulary).to_numpy()
+            counts = counter().results(chunks.vocabulary).to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -111,6 +111,10 @@ class _TextCounter:
         return count
 
 
+def _cached_counter(definition: str) -> WordCache:
+    return WordCache(partial(map, _TextCounter(json.loads(definition))), pa.int64())
+
+
 def _split_before_spaces(texts: pa.Array) -> Words:
     """Cut texts between a visible ASCII character and a space, which no token ever spans."""
     bounds, data = flat_bytes(texts)

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -44,8 +43,3 @@ def once_per_worker(
         return own_copy["built"]
 
     return get
-
-
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
-    """Broadcast a tokenizer's JSON file, whose size does not depend on the corpus."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
