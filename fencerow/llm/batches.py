@@ -100,9 +100,19 @@ def pack(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
 
 def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """Return all the numbers of a column that ``pack`` made."""
+    if not len(column):
+        return np.empty(0, dtype)
     return flat_bytes(column.combine_chunks())[1].view(dtype)
 
 
+def sort_into_shards(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the order that groups values by their ``shard``, and each group's bounds and number."""
+    # NumPy sorts small integer types by radix.
+    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
+    bounds = run_bounds(shard[order])
+    return order, bounds, shard[order[bounds[:-1]]].astype(np.int32)
+
+
 def lists_of(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """Make an array column of flat values."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

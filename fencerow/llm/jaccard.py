@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fencerow.llm.components import with_classes
 from fencerow.llm.divide_skip import InvertedIndex, shingle_sets
-from fencerow.llm.shingle_lists import take_census, tally_lists
+from fencerow.llm.shingle_lists import shortest_lists, take_census
 from fencerow.llm.tables import broadcast_if_small, one_row_per_id, text_rows
 from fencerow.sources.store import scratch_table
 
@@ -61,8 +61,13 @@ class JaccardJoin:
             .groupBy("digest", "n_shingles")
             .agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies"))
         )
-        tallies = tally_lists(texts, self.width, hot, sets.agg(F.sum("n_shingles")).first()[0] or 0)
-        findings = self._search_cells(texts, self._place(tallies, leaders))
+        # A partner shares at least the threshold's part of a document's shingles.
+        top, bottom = self._ratio.as_integer_ratio()
+        overlap = f"(n_shingles * {top} + {bottom - 1}) DIV {bottom} AS overlap"
+        searchers = leaders.selectExpr("leader AS doc_id", "n_shingles", "copies", overlap)
+        n_postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        listed = shortest_lists(texts, self.width, hot, n_postings, searchers)
+        findings = self._search_cells(texts, self._place(listed))
         members = sets.join(leaders.drop("n_shingles"), "digest", "left").selectExpr(
             "doc_id", "n_shingles", "nvl(leader, doc_id) AS leader", "nvl(copies, 1) AS copies"
         )
@@ -73,27 +78,18 @@ class JaccardJoin:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _place(self, tallies: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Put each distinct set into one ``block`` of every ``cell`` where it may find a partner."""
-        top, bottom = self._ratio.as_integer_ratio()
-        per_doc = Window.partitionBy("doc_id")
-        longer_lists = F.sum("n_lists").over(per_doc.orderBy(F.desc("length"), F.desc("first_id")))
-        # A partner shares at least the threshold's part of the set. So it is on one of the lists
-        # from that rank on, counted from the longest, and the same holds from its side.
-        members = (
-            tallies.join(leaders.selectExpr("leader AS doc_id", "n_shingles", "copies"), "doc_id")
-            .withColumn("is_short", longer_lists * bottom >= F.col("n_shingles") * top)
-            .where("is_short")
-            .selectExpr("doc_id", "n_shingles", "copies", "first_id AS cell")
-            .distinct()
-        )
+    def _place(self, listed: DataFrame) -> DataFrame:
+        """Put each distinct set into one ``block`` of every ``cell`` where it may meet others."""
         earlier = F.array().cast("array<long>")
         if self.count_links:
-            before = per_doc.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-            earlier = F.collect_list("cell").over(before)
+            own_cells = Window.partitionBy("doc_id").orderBy("cell")
+            earlier = F.array_remove(F.collect_list("cell").over(own_cells), F.col("cell"))
+        members = listed.selectExpr("doc_id", "n_shingles", "copies", "first_id AS cell")
         members = scratch_table(members.withColumn("earlier_cells", earlier))
         cells = members.groupBy("cell").agg(
-            F.count("*").alias("size"), F.min("doc_id").alias("pivot"), self._parts().alias("blocks")
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("pivot"),
+            self._parts().alias("blocks"),
         )
         placed = members.join(scratch_table(cells.where("size > 1")), "cell")
         return scratch_table(placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
@@ -132,7 +128,8 @@ class JaccardJoin:
         seats = broadcast_if_small(seats.select(*_SEAT), 8 * F.size("earlier_cells") + 8)
         blocks = texts.join(seats, "doc_id").groupBy("cell", "block", "shift")
         schema = ", ".join(f"{name} long" for name in _FINDINGS)
-        return scratch_table(blocks.applyInArrow(lambda rows: _search_block(rows, *settings), schema))
+        found = blocks.applyInArrow(lambda rows: _search_block(rows, *settings), schema)
+        return scratch_table(found)
 
 
 def _as_guests(placed: DataFrame) -> DataFrame:

@@ -1,15 +1,27 @@
-"""Measuring the inverted list of every shingle of a corpus: its length and its first document."""
+"""Measuring the inverted list of every shingle of a corpus, to find each document's shortest."""
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from fencerow.llm.batches import Batches, lists_of, pack, run_bounds, small_batches, unpack
+from pyspark.sql.types import LongType, StructType
+
+from fencerow.llm.batches import (
+    Batches,
+    bounds_of,
+    lists_of,
+    pack,
+    run_bounds,
+    small_batches,
+    sort_into_shards,
+    unpack,
+)
 from fencerow.llm.divide_skip import shingle_sets
 from fencerow.llm.tables import shard_count
 from fencerow.sources.store import scratch_table
@@ -24,7 +36,14 @@ _CENSUS = (
     "sets array<struct<doc_id long, n_shingles long, digest binary>>, "
     "hot array<struct<shingle long, length long, first_id long>>"
 )
-_TALLY_COLUMNS = ["doc_id", "length", "first_id", "n_lists"]
+
+# A tally is a row of four numbers: a document, the length and the first id of some lists that it
+# is on, and how many these are.
+_TALLY_WIDTH = 4
+
+_PRIME, _MULTIPLIER = 2**31 - 1, 1_103_515_245
+
+Ids = TypeVar("Ids", np.ndarray, Column)
 
 
 def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -48,7 +67,8 @@ def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
             hot = pa.record_batch(lists).filter(lists["length"] >= HOT_IN_BATCH)
             yield pa.record_batch({"sets": _nest(pa.record_batch(described)), "hot": _nest(hot)})
 
-    census = scratch_table(texts.mapInArrow(count, _CENSUS).selectExpr("inline(arrays_zip(sets, hot))"))
+    per_batch = texts.mapInArrow(count, _CENSUS)
+    census = scratch_table(per_batch.selectExpr("inline(arrays_zip(sets, hot))"))
     hot = (
         census.where("hot IS NOT NULL")
         .groupBy("hot.shingle")
@@ -57,26 +77,38 @@ def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     return census.where("sets IS NOT NULL").select("sets.*"), _hottest(scratch_table(hot))
 
 
-def tally_lists(texts: DataFrame, width: int, hot: DataFrame, n_postings: int) -> DataFrame:
-    """Tell how many lists (``n_lists``) of each ``length`` and ``first_id`` a ``doc_id`` is on.
+def shortest_lists(
+    texts: DataFrame, width: int, hot: DataFrame, n_postings: int, searchers: DataFrame
+) -> DataFrame:
+    """Repeat each row of ``searchers`` with every ``first_id`` of its document's shortest lists.
+
+    Those are all but the ``overlap`` - 1 longest, leaving out lists of one entry. Two documents that
+    share as many shingles as either one's ``overlap`` thus get a ``first_id`` in common.
 
-    Lists of one entry are left out. The two figures are estimates, since hot lists are counted
-    only where they are hot and shuffled shingles are shortened to 32 bits within their shard. But
-    all holders of a shingle get the same figures, and a shared shingle is never taken for unique.
+    Length and first id are estimates, since hot lists are counted only where they are hot, and
+    shuffled shingles are cut to 32 bits within their shard. That loses no pair: all holders of a
+    shingle get the same figures, and a shared shingle is never taken for a unique one.
     """
-    spark = texts.sparkSession
-    shards = shard_count(spark, n_postings, POSTINGS_PER_SHARD)
-    hot_lists = spark.sparkContext.broadcast([part.to_numpy() for part in hot.toArrow().columns])
+    shards = shard_count(texts.sparkSession, n_postings, POSTINGS_PER_SHARD)
+    postings = _deal_postings(texts, width, hot, shards).groupBy("shard")
+    tallies = postings.applyInArrow(lambda rows: _tally_shard(rows, shards), "home int, rows binary")
+    homes = searchers.withColumn("home", _home(F.col("doc_id"), shards).cast("int"))
+    schema = StructType(list(searchers.schema)).add("first_id", LongType())
+    return tallies.groupBy("home").cogroup(homes.groupBy("home")).applyInArrow(_pick_lists, schema)
+
+
+def _deal_postings(texts: DataFrame, width: int, hot: DataFrame, shards: int) -> DataFrame:
+    """Pack the shingles of each batch, and the ids of their holders, into one row per shard."""
+    figures = [column.to_numpy() for column in hot.toArrow().columns]
+    hot_lists = texts.sparkSession.sparkContext.broadcast(figures)
 
     def deal(batches: Batches) -> Batches:
         hot_shingles, hot_lengths, hot_first_ids = hot_lists.value
         hot_index = pd.Index(hot_shingles)
         for batch in small_batches(batches):
             shingles, holders = _postings(batch, shingle_sets(batch["text"], width))
-            shard = (shingles >> 32) % shards
-            order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-            shingles, holders, shard = shingles[order], holders[order], shard[order]
-            bounds = run_bounds(shard)
+            order, bounds, numbers = sort_into_shards((shingles >> 32) % shards)
+            shingles, holders = shingles[order], holders[order]
             place = hot_index.get_indexer(shingles)
             cold, hot_places = np.flatnonzero(place < 0), place[place >= 0]
             cold_bounds = np.searchsorted(cold, bounds)
@@ -84,26 +116,44 @@ def tally_lists(texts: DataFrame, width: int, hot: DataFrame, n_postings: int) -
             ready = _tally(holders[place >= 0], hot_lengths[hot_places], hot_first_ids[hot_places])
             yield pa.record_batch(
                 {
-                    "shard": shard[bounds[:-1]],
+                    "shard": numbers,
                     "shingles": pack(cold_bounds, shingles[cold].astype(np.uint32)),
                     "holders": pack(cold_bounds, holders[cold]),
                     "ready": pack(np.linspace(0, len(ready), len(bounds), dtype=np.int64), ready),
                 }
             )
 
-    def tally_shard(shard: pa.Table) -> pa.Table:
-        holders = unpack(shard["holders"], np.int64)
-        order, bounds, first_ids = _inverted_lists(unpack(shard["shingles"], np.uint32), holders)
-        lengths = np.diff(bounds)
-        is_shared = lengths > 1
-        sharers, lengths = holders[order[np.repeat(is_shared, lengths)]], lengths[is_shared]
-        found = _tally(sharers, np.repeat(lengths, lengths), np.repeat(first_ids[is_shared], lengths))
-        ready = unpack(shard["ready"], np.int64).reshape(-1, len(_TALLY_COLUMNS))
-        return pa.table(list(np.concatenate([found, ready]).T), names=_TALLY_COLUMNS)
-
-    dealt = texts.mapInArrow(deal, "shard long, shingles binary, holders binary, ready binary")
-    schema = ", ".join(f"{name} long" for name in _TALLY_COLUMNS)
-    return dealt.groupBy("shard").applyInArrow(tally_shard, schema)
+    return texts.mapInArrow(deal, "shard int, shingles binary, holders binary, ready binary")
+
+
+def _tally_shard(shard: pa.Table, shards: int) -> pa.Table:
+    """Assemble a shard's lists, and send each document's tallies to its home shard."""
+    holders = unpack(shard["holders"], np.int64)
+    order, bounds, first_ids = _inverted_lists(unpack(shard["shingles"], np.uint32), holders)
+    lengths = np.diff(bounds)
+    is_shared = lengths > 1
+    lists = np.repeat(np.flatnonzero(is_shared), lengths[is_shared])
+    found = _tally(holders[order[np.repeat(is_shared, lengths)]], lengths[lists], first_ids[lists])
+    tallies = np.concatenate([found, unpack(shard["ready"], np.int64).reshape(-1, _TALLY_WIDTH)])
+    order, bounds, homes = sort_into_shards(_home(tallies[:, 0], shards))
+    return pa.table({"home": homes, "rows": pack(bounds, tallies[order])})
+
+
+def _pick_lists(packed: pa.Table, searchers: pa.Table) -> pa.Table:
+    """Count down each document's lists from the longest, and keep those from its overlap on."""
+    ids, lengths, first_ids, n_lists = unpack(packed["rows"], np.int64).reshape(-1, _TALLY_WIDTH).T
+    rows = pd.Index(searchers["doc_id"].to_numpy()).get_indexer(ids)
+    order = np.lexsort((first_ids, -lengths, rows))[np.count_nonzero(rows < 0) :]
+    rows, first_ids, counted = rows[order], first_ids[order], bounds_of(n_lists[order])
+    rank = counted[1:] - counted[np.searchsorted(rows, rows)]
+    is_short = rank >= searchers["overlap"].to_numpy()[rows]
+    rows, first_ids, _ = _tally(rows[is_short], first_ids[is_short]).T
+    return searchers.drop_columns("home").take(rows).append_column("first_id", pa.array(first_ids))
+
+
+def _home(ids: Ids, shards: int) -> Ids:
+    """Scatter ids over shards by arithmetic that gives the same in NumPy and in Spark."""
+    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % shards
 
 
 def _hottest(hot: DataFrame) -> DataFrame:
