@@ -79,12 +79,20 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def _place(self, listed: DataFrame) -> DataFrame:
-        """Put each distinct set into one ``block`` of every ``cell`` where it may meet others."""
+        """Put each distinct set into one ``block`` of every ``cell`` where it may find a partner.
+
+        A partner's rarer shingles only add to the union. A set that falls short even with the
+        fewest in the cell stays away, which thins out the crowd that a common passage draws.
+        """
+        top, bottom = self._ratio.as_integer_ratio()
+        listed = scratch_table(listed.withColumnRenamed("first_id", "cell"))
+        fewest = listed.groupBy("cell").agg(F.expr("min(n_shingles - reach) AS rarer"))
+        members = listed.join(scratch_table(fewest), "cell")
+        members = members.where(f"reach * {bottom} >= (n_shingles + rarer) * {top}")
         earlier = F.array().cast("array<long>")
         if self.count_links:
             own_cells = Window.partitionBy("doc_id").orderBy("cell")
             earlier = F.array_remove(F.collect_list("cell").over(own_cells), F.col("cell"))
-        members = listed.selectExpr("doc_id", "n_shingles", "copies", "first_id AS cell")
         members = scratch_table(members.withColumn("earlier_cells", earlier))
         cells = members.groupBy("cell").agg(
             F.count("*").alias("size"),

@@ -10,7 +10,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from fencerow.llm.batches import (
     Batches,
@@ -40,6 +39,7 @@ _CENSUS = (
 # A tally is a row of four numbers: a document, the length and the first id of some lists that it
 # is on, and how many these are.
 _TALLY_WIDTH = 4
+_PACKED_TALLIES = "home int, rows binary"
 
 _PRIME, _MULTIPLIER = 2**31 - 1, 1_103_515_245
 
@@ -82,8 +82,9 @@ def shortest_lists(
 ) -> DataFrame:
     """Repeat each row of ``searchers`` with every ``first_id`` of its document's shortest lists.
 
-    Those are all but the ``overlap`` - 1 longest, leaving out lists of one entry. Two documents that
-    share as many shingles as either one's ``overlap`` thus get a ``first_id`` in common.
+    Those are all but the ``overlap`` - 1 longest, without lists of one entry. Two documents whose
+    common shingles reach both their overlaps thus both get the first id of the rarest of these.
+    ``reach`` is the most that a document can share with one whose rarest common shingle it is.
 
     Length and first id are estimates, since hot lists are counted only where they are hot, and
     shuffled shingles are cut to 32 bits within their shard. That loses no pair: all holders of a
@@ -91,9 +92,9 @@ def shortest_lists(
     """
     shards = shard_count(texts.sparkSession, n_postings, POSTINGS_PER_SHARD)
     postings = _deal_postings(texts, width, hot, shards).groupBy("shard")
-    tallies = postings.applyInArrow(lambda rows: _tally_shard(rows, shards), "home int, rows binary")
+    tallies = postings.applyInArrow(lambda rows: _tally_shard(rows, shards), _PACKED_TALLIES)
     homes = searchers.withColumn("home", _home(F.col("doc_id"), shards).cast("int"))
-    schema = StructType(list(searchers.schema)).add("first_id", LongType())
+    schema = f"{searchers.schema.toDDL()}, first_id long, reach long"
     return tallies.groupBy("home").cogroup(homes.groupBy("home")).applyInArrow(_pick_lists, schema)
 
 
@@ -146,9 +147,12 @@ def _pick_lists(packed: pa.Table, searchers: pa.Table) -> pa.Table:
     order = np.lexsort((first_ids, -lengths, rows))[np.count_nonzero(rows < 0) :]
     rows, first_ids, counted = rows[order], first_ids[order], bounds_of(n_lists[order])
     rank = counted[1:] - counted[np.searchsorted(rows, rows)]
-    is_short = rank >= searchers["overlap"].to_numpy()[rows]
-    rows, first_ids, _ = _tally(rows[is_short], first_ids[is_short]).T
-    return searchers.drop_columns("home").take(rows).append_column("first_id", pa.array(first_ids))
+    ranked = pa.table({"row": rows, "first_id": first_ids, "rank": rank})
+    short = ranked.filter(rank >= searchers["overlap"].to_numpy()[rows])
+    picked = short.group_by(["row", "first_id"], use_threads=False).aggregate([("rank", "max")])
+    repeated = searchers.drop_columns("home").take(picked["row"])
+    named = repeated.append_column("first_id", picked["first_id"])
+    return named.append_column("reach", picked["rank_max"])
 
 
 def _home(ids: Ids, shards: int) -> Ids:

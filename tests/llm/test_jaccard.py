@@ -79,6 +79,25 @@ def test_other_settings_with_nothing_small_enough_to_broadcast(spark, many_parti
     assert sorted(join.classes(documents(spark, rows)).collect()) == by_all_pairs(rows, 3, 60)
 
 
+@pytest.mark.parametrize("kind", ["near copies", "common passage"])
+def test_a_hot_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
+    draw, seat_counts = Random(2), []
+    shared, search = prose(draw, 200), JaccardJoin._search
+    if kind == "near copies":
+        texts, n_classes = [edited(draw, shared, 1) for _ in range(1000)], 1
+    else:
+        texts, n_classes = [f"{shared} {prose(draw, 40)}" for _ in range(1000)], 1000
+
+    def counted_search(join, docs, seats):
+        seat_counts.append(seats.count())
+        return search(join, docs, seats)
+
+    monkeypatch.setattr(JaccardJoin, "_search", counted_search)
+    classes = JaccardJoin(block_docs=10).classes(documents(spark, enumerate(texts)))
+    assert classes.select("component_id").distinct().count() == n_classes
+    assert sum(seat_counts) < 5 * len(texts)
+
+
 def test_odd_rows_long_texts_and_the_exact_threshold(spark):
     draw = Random(1)
     long, words = prose(draw, 30_000), prose(draw, 104).split()
