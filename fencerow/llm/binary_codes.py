@@ -14,6 +14,7 @@ import numpy as np
 BITS_PER_ROTATION = 64
 ROTATION_STEPS = 20
 MAX_TABLES = 256
+TURNED_TRIALS, NEIGHBOUR_TRIALS = 4096, 512
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,10 @@ def fit_coder(
 ) -> BinaryCoder:
     """Learn codes with enough tables to find ``recall`` of the pairs at cosine ``threshold``.
 
-    Each sampled vector is turned by exactly that angle, the hardest case that counts, and tables
-    are added until enough of these pairs share a key. Longer codes than one rotation gives come
-    from further rotations, learned from other starts. If ``MAX_TABLES`` do not suffice, keys get
-    shorter, which makes buckets larger but never lowers recall.
+    Tables are added until that share of two sets of trial pairs has a key in common: sampled vectors
+    with copies turned by exactly that angle, the hardest case that counts, and with their true
+    neighbours. Longer codes than one rotation gives come from further rotations, learned from other
+    starts. If ``MAX_TABLES`` do not suffice, keys get shorter, which costs time but no recall.
     """
     random = np.random.default_rng(seed)
     sample = unit_rows(sample)
@@ -52,21 +53,23 @@ def fit_coder(
     centred = sample - mean
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -BITS_PER_ROTATION:]
     reduced = centred @ axes
-    trials = sample[random.integers(len(sample), size=4096)]
-    partners = _turned(trials, centred[random.integers(len(sample), size=4096)], threshold, random)
+    drawn, directions = random.integers(len(sample), size=(2, TURNED_TRIALS))
+    turned = _turned(sample[drawn], centred[directions], threshold, random)
+    linked, neighbours = _farthest_neighbours(sample, threshold)
+    ones = centred[np.append(drawn, linked)]
+    others = np.vstack([turned - mean, centred[neighbours]])
 
-    projection = np.empty((len(mean), 0))
-    differs = np.empty((len(trials), 0), bool)
+    projection, differs = np.empty((len(mean), 0)), np.empty((len(ones), 0), bool)
     for bits in range(key_bits, 0, -1):
-        is_found = np.zeros(len(trials), bool)
+        is_found = np.zeros(len(ones), bool)
         for n_tables in range(1, MAX_TABLES + 1):
             length = n_tables * bits
             while projection.shape[1] < length:
                 more = axes @ learn_rotation(reduced, random)
-                flips = ((trials - mean) @ more > 0) != ((partners - mean) @ more > 0)
+                flips = (ones @ more > 0) != (others @ more > 0)
                 projection, differs = np.hstack([projection, more]), np.hstack([differs, flips])
             is_found |= ~differs[:, length - bits : length].any(axis=1)
-            if is_found.mean() >= recall:
+            if all(part.sum() >= recall * len(part) for part in np.split(is_found, [len(turned)])):
                 distances = differs[:, :length].sum(axis=1)
                 radius = math.ceil(distances.max() + distances.std())
                 return BinaryCoder(mean, projection[:, :length], bits, n_tables, radius)
@@ -94,6 +97,15 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 0.5)
 
 
+def _farthest_neighbours(units: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return those of the first rows that link with others, and the least similar of these."""
+    cosines = units[:NEIGHBOUR_TRIALS] @ units.T
+    np.fill_diagonal(cosines, np.inf)
+    cosines[cosines < threshold] = np.inf
+    linked = np.flatnonzero(np.isfinite(cosines).any(axis=1))
+    return linked, cosines.argmin(axis=1)[linked]
+
+
 def _turned(
     vectors: np.ndarray, towards: np.ndarray, cosine: float, random: np.random.Generator
 ) -> np.ndarray:
