@@ -82,6 +82,10 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog; its files and earlier results stay."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         aligned = digests.repartition(self.buckets, "digest")
         return aligned.join(self.entries().hint("merge"), "digest", how)

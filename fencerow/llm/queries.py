@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,11 +87,12 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree learned from six sevenths of them."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = _in_fold(2, of=7)
-    model = SuffixTreeLearner().fit(docs.where(~held_out))
+    is_held_out = _in_fold(2, of=7)
+    model = SuffixTreeLearner().fit(docs.where(~is_held_out))
+    held_out = is_held_out.alias("held_out")
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
@@ -123,7 +125,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def index_documents(docs: DataFrame, index_dir: str) -> DataFrame:
     """Add documents to the digest index in ``index_dir``, which is sized for them if it is new."""
-    return DigestIndex(docs.sparkSession, index_dir, expected_texts=docs.count()).add(docs)
+    with closing(DigestIndex(docs.sparkSession, index_dir, expected_texts=docs.count())) as index:
+        return index.add(docs)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from contextlib import closing
 
 from fencerow.llm.digest_index import DigestIndex
 from fencerow.llm.queries import exact_duplicates
@@ -47,9 +48,8 @@ def test_one_of_repeated_or_nameless_rows_stays(spark, tmp_path):
 
 def test_a_later_session_deduplicates_against_what_was_added(spark, tmp_path):
     folder = str(tmp_path / "it's an index")
-    decisions(spark, DigestIndex(spark, folder), [(5, "old text"), (6, "other")])
-    for table in spark.catalog.listTables():
-        spark.sql(f"DROP TABLE {table.name}")
+    with closing(DigestIndex(spark, folder)) as first:
+        decisions(spark, first, [(5, "old text"), (6, "other")])
 
     index = DigestIndex(spark, folder, expected_texts=10**9)
     later = [(1, "old   text"), (2, "new"), (3, "new")]
