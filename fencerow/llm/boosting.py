@@ -54,7 +54,8 @@ class Boosting:
         )
         if not len(rows):
             return model
-        edges = np.quantile(rows.astype(float), np.arange(1, self.n_bins + 1) / self.n_bins, axis=0).T
+        shares = np.arange(1, self.n_bins + 1) / self.n_bins
+        edges = np.quantile(rows.astype(float), shares, axis=0).T
         edges[:, -1] = np.inf
         bins = np.array([np.searchsorted(upper, values) for upper, values in zip(edges, rows.T)])
         margin, every_row = np.full(len(rows), model.prior), np.arange(len(rows))

@@ -58,7 +58,8 @@ class InvertedIndex:
         self._shingles = shingles[order[self._bounds[:-1]]]
         self._holders = memoryview(holders)
         # All lists as one ascending sequence, so that one call searches many of them.
-        self._entries = np.repeat(np.arange(len(self._lengths)) * len(sets), self._lengths) + holders
+        list_numbers = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        self._entries = list_numbers * len(sets) + holders
 
     def search(self, query: np.ndarray, threshold: Fraction, wanted: np.ndarray) -> Iterator[int]:
         """Yield the wanted sets whose Jaccard similarity with ``query`` reaches ``threshold``.

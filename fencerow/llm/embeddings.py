@@ -62,7 +62,8 @@ class EmbeddingDedup:
             .agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
         )
         findings = [small_table(vectors.sparkSession, [], _FINDINGS)]
-        for width, count in leaders.groupBy(F.size("embedding")).count().where("count > 1").collect():
+        widths = leaders.groupBy(F.size("embedding")).count()
+        for width, count in widths.where("count > 1").collect():
             findings.append(self._search(leaders.where(F.size("embedding") == width), width, count))
         members = rows.join(leaders, "embedding", "left").selectExpr(
             "vec_id", "nvl(leader, vec_id) AS leader", "nvl(copies, 1) AS copies"

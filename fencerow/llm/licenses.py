@@ -30,7 +30,8 @@ from fencerow.llm.tables import text_rows
 
 # Lower-cases A to Z, and turns every other ASCII character but the digits into a space.
 _WORD_BYTES = np.frombuffer(
-    bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower(), np.uint8
+    bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)).lower(),
+    np.uint8,
 )
 _SPANS = (
     "array<struct<start long, stop long, label string, is_base boolean, coverage double, "
@@ -94,7 +95,11 @@ class _Scanner:
     """The automaton of all wordings; the first ``len(phrases)`` of them are the base phrases."""
 
     def __init__(
-        self, phrases: Mapping[str, str], templates: Sequence[Template], min_match: int, max_gap: int
+        self,
+        phrases: Mapping[str, str],
+        templates: Sequence[Template],
+        min_match: int,
+        max_gap: int,
     ) -> None:
         self._templates = [*(Template(label, text) for text, label in phrases.items()), *templates]
         words = _license_words(pa.array([each.text for each in self._templates], pa.string()))
@@ -120,7 +125,8 @@ class _Scanner:
     def _matches(self, words: Words) -> dict[int, dict[tuple[int, int, int], int]]:
         """Map each text to its maximal matches, as (template, start, template start): length."""
         least = min(self._min_match)
-        tokens = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()[words.codes]
+        known = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1)
+        tokens = known.to_numpy()[words.codes]
         rows = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
         # A word of no template resets the automaton, so only the stretches between need streaming.
         bounds = run_bounds(tokens >= 0, rows)
@@ -133,7 +139,8 @@ class _Scanner:
                     continue
                 row = int(rows[begin])
                 stop = after - int(words.bounds[row])
-                for (number, place), length in self._automaton.places(state, longest, least).items():
+                places = self._automaton.places(state, longest, least)
+                for (number, place), length in places.items():
                     if length >= self._min_match[number]:
                         matches[row][number, stop - length, place - length] = length
         return matches

@@ -116,7 +116,7 @@ def _draw(planned: DataFrame, seed: int) -> DataFrame:
 
 
 def _draw_lot(lot: pa.Table) -> pa.Table:
-    """Fill the lot's need from the front, or shed its surplus from the back if that comes closer."""
+    """Fill the lot's need from the front, or shed its surplus from the back if that is closer."""
     lot = lot.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     sizes, need = lot["size"].to_numpy(), lot["need"][0].as_py()
     choices = _first_fit(sizes, need), ~_first_fit(sizes[::-1], sizes.sum() - need)[::-1]
