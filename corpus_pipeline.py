@@ -7,6 +7,8 @@ rows that share an id count once and rows without one go. No documents give no r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from fencerow.llm.queries import (
     read_corpus_table,
 )
 from fencerow.llm.tables import broadcast_if_small, one_row_per_id
+from fencerow.session import get_session
 from fencerow.sources.store import new_run_folder, replace_table, scratch_table
 
 
@@ -46,12 +49,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, under its own id; wordless ones go."""
     docs = one_row_per_id(docs)
-    taken = scratch_table(mix_documents(docs).documents.where("copies > 0").select("doc_id", "copies"))
-    is_taken = F.col("doc.doc_id") == F.col("taken.doc_id")
-    joined = docs.select(F.struct("*").alias("doc")).join(
-        broadcast_if_small(taken).alias("taken"), is_taken
-    )
-    return joined.select("doc", F.expr("explode(sequence(1, copies))")).select("doc.*")
+    taken = mix_documents(docs).documents.where("copies > 0").select("doc_id", "copies")
+    # Each row travels as one value, so none of its columns can clash with the count.
+    wrapped = docs.select("doc_id", F.struct("*").alias("doc"))
+    counted = wrapped.join(broadcast_if_small(scratch_table(taken)), "doc_id")
+    return counted.select("doc", F.expr("explode(sequence(1, copies))")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +79,20 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the tables documents and labels")
+    parser.add_argument("work_dir", help="the folder in which each stage stores its table")
+    options = parser.parse_args()
+    run(get_session("fencerow-corpus"), options.data_dir, options.work_dir)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Remove documents by id; texts are shuffled only if the ids are too many to broadcast."""
     ids = broadcast_if_small(scratch_table(dropped.select("doc_id")))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+if __name__ == "__main__":
+    main()
