@@ -24,11 +24,12 @@ from fencerow.llm.batches import (
     pack,
     run_bounds,
     small_batches,
+    sort_into_shards,
     split_words,
     unpack,
 )
 from fencerow.llm.suffix_tree import GramFinder, Level, grow_tree, token_lifts
-from fencerow.llm.tables import shard_count, text_rows
+from fencerow.llm.tables import by_shard, shard_count, text_rows
 from fencerow.sources.store import scratch_table
 
 # No word is empty, so this cannot be mistaken for one.
@@ -39,6 +40,8 @@ GRAMS_PER_SHARD = 4_000_000
 
 # Counting in larger batches leaves fewer counts to shuffle.
 _COUNTING_BYTES = 2 * BATCH_BYTES
+# An odd multiplier that spreads the n-grams of a frequent word over all shards.
+_SCATTER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,7 @@ class SuffixTreeModel:
             for batch in small_batches(batches):
                 bounds, codes, vocabulary = tokens = _tokens(batch["text"])
                 symbols = _symbols(tokens, alphabet)
+                lifts = token_lifts(levels, finder, symbols, bounds[:-1])
                 rare = np.flatnonzero(symbols < 0)
                 rare_bounds = np.searchsorted(rare, bounds)
                 yield pa.record_batch(
@@ -98,7 +102,7 @@ class SuffixTreeModel:
                         "n_tokens": np.diff(bounds),
                         "known": np.diff(bounds - rare_bounds),
                         "weight": list_sums(bounds, weights[symbols]),
-                        "lift": list_sums(bounds, token_lifts(levels, finder, symbols, bounds[:-1])),
+                        "lift": list_sums(bounds, lifts),
                         "rare_words": lists_of(rare_bounds, vocabulary.take(codes[rare])),
                     }
                 )
@@ -126,7 +130,7 @@ class SuffixTreeLearner:
 
     def __post_init__(self) -> None:
         if not (self.min_share > 0 and self.prior > 0 and 0 < self.discount <= self.min_count):
-            raise ValueError("min_share, prior and discount must be positive, the last <= min_count")
+            raise ValueError("min_share and prior must be positive, and discount in (0, min_count]")
 
     def fit(self, docs: DataFrame) -> SuffixTreeModel:
         """Count the words in one scan, and the n-grams in one more per depth; every row counts."""
@@ -154,7 +158,7 @@ class SuffixTreeLearner:
 def _frequent_grams(
     texts: DataFrame, alphabet: pa.Table, shorter: list[np.ndarray], least: int, shards: int
 ) -> pa.Table:
-    """Return the ``key`` and ``count`` of the n-grams of the next length that occur often enough."""
+    """Return the ``key`` and ``count`` of the frequent n-grams of the next length."""
     shared = texts.sparkSession.sparkContext.broadcast((alphabet, shorter))
 
     def count_batches(batches: Batches) -> Batches:
@@ -164,12 +168,10 @@ def _frequent_grams(
             tokens = _tokens(batch["text"])
             candidates = finder.candidates(_symbols(tokens, words), tokens.bounds[:-1])
             keys, counts = np.unique(candidates, return_counts=True)
-            shard = (keys * 0x2545F4914F6CDD1D >> 32) % shards
-            order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-            bounds = run_bounds(shard[order])
+            order, bounds, numbers = sort_into_shards((keys * _SCATTER >> 32) % shards)
             yield pa.record_batch(
                 {
-                    "shard": shard[order[bounds[:-1]]],
+                    "shard": numbers,
                     "keys": pack(bounds, keys[order]),
                     "counts": pack(bounds, counts[order].astype(np.uint32)),
                 }
@@ -183,8 +185,8 @@ def _frequent_grams(
         frequent = np.flatnonzero(counts >= least)
         return pa.table({"key": keys[order[bounds[frequent]]], "count": counts[frequent]})
 
-    partial = texts.mapInArrow(count_batches, "shard long, keys binary, counts binary")
-    summed = partial.groupBy("shard").applyInArrow(sum_shard, "key long, count long")
+    partial = texts.mapInArrow(count_batches, "shard int, keys binary, counts binary")
+    summed = by_shard(partial).applyInArrow(sum_shard, "key long, count long")
     return summed.toArrow().sort_by("key")
 
 

@@ -22,7 +22,7 @@ from fencerow.llm.batches import (
     unpack,
 )
 from fencerow.llm.divide_skip import shingle_sets
-from fencerow.llm.tables import shard_count
+from fencerow.llm.tables import by_shard, shard_count
 from fencerow.sources.store import scratch_table
 
 # A shingle that so many documents of one batch hold may be hot. The lists of the hottest are never
@@ -91,7 +91,7 @@ def shortest_lists(
     shingle get the same figures, and a shared shingle is never taken for a unique one.
     """
     shards = shard_count(texts.sparkSession, n_postings, POSTINGS_PER_SHARD)
-    postings = _deal_postings(texts, width, hot, shards).groupBy("shard")
+    postings = by_shard(_deal_postings(texts, width, hot, shards))
     tallies = postings.applyInArrow(lambda rows: _tally_shard(rows, shards), _PACKED_TALLIES)
     homes = searchers.withColumn("home", _home(F.col("doc_id"), shards).cast("int"))
     schema = f"{searchers.schema.toDDL()}, first_id long, reach long"

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fencerow.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 2**20
 
 
@@ -49,6 +51,11 @@ def bounded_sample(frame: DataFrame, rows: int, seed: int = 0) -> pa.Table:
 
 
 def shard_count(spark: SparkSession, items: int, per_shard: int) -> int:
-    """Return enough shards to bound their size and to give every shuffle partition work."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, math.ceil(items / per_shard))
+    """Return enough shards to bound their size, and equally many for every shuffle partition."""
+    partitions = shuffle_partitions(spark)
+    return partitions * max(1, math.ceil(items / per_shard / partitions))
+
+
+def by_shard(frame: DataFrame) -> GroupedData:
+    """Group rows by ``shard``, dealing shards to tasks in turn; hashing would pile some up."""
+    return frame.repartitionById(shuffle_partitions(frame.sparkSession), "shard").groupBy("shard")
