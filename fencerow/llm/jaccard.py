@@ -23,8 +23,8 @@ from fencerow.llm.shingle_lists import shortest_lists, take_census
 from fencerow.llm.tables import broadcast_if_small, one_row_per_id, text_rows
 from fencerow.sources.store import scratch_table
 
-_SEAT = ["doc_id", "cell", "block", "shift", "is_guest", "copies", "earlier_cells"]
-_FINDINGS = ["cell", "leader", "root", "n_links"]
+_SEAT = ["doc_id", "cell", "block", "shift", "is_guest", "pivot", "copies", "earlier_cells"]
+_FINDINGS = "cell long, leader long, root long, n_links long, meets_pivot boolean"
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class JaccardJoin:
         members = scratch_table(members.withColumn("earlier_cells", earlier))
         cells = members.groupBy("cell").agg(
             F.count("*").alias("size"),
-            F.min("doc_id").alias("pivot"),
+            F.expr("max_by(doc_id, struct(reach - (n_shingles - reach), doc_id)) AS pivot"),
             self._parts().alias("blocks"),
         )
         placed = members.join(scratch_table(cells.where("size > 1")), "cell")
@@ -105,8 +105,9 @@ class JaccardJoin:
     def _search_cells(self, texts: DataFrame, placed: DataFrame) -> DataFrame:
         """Search within all blocks, then across the blocks of a cell as far as that is needed.
 
-        A cell's least document, its pivot, visits all blocks at once. Documents that turn out to
-        be connected with it are in one class already, so only the rest must visit other blocks.
+        A cell's pivot, the document with the most shared and fewest rarer shingles, is a guest in
+        all its blocks. Documents that turn out to be connected with it are in one class already.
+        Only the rest must visit the other blocks, in shifts of bounded size.
         """
         hosts = placed.withColumn("is_guest", F.lit(False))
         pivots = _as_guests(placed.where("doc_id = pivot"))
@@ -114,7 +115,7 @@ class JaccardJoin:
 
         rest = placed.where("blocks > 1 AND doc_id != pivot")
         if not self.count_links:
-            reached = within.selectExpr("cell", "leader AS doc_id", "root AS pivot")
+            reached = within.where("meets_pivot").selectExpr("cell", "leader AS doc_id")
             rest = scratch_table(rest.join(reached, reached.columns, "left_anti"))
         if rest.isEmpty():
             return within
@@ -135,8 +136,7 @@ class JaccardJoin:
         settings = self.width, self._ratio, self.count_links
         seats = broadcast_if_small(seats.select(*_SEAT), 8 * F.size("earlier_cells") + 8)
         blocks = texts.join(seats, "doc_id").groupBy("cell", "block", "shift")
-        schema = ", ".join(f"{name} long" for name in _FINDINGS)
-        found = blocks.applyInArrow(lambda rows: _search_block(rows, *settings), schema)
+        found = blocks.applyInArrow(lambda rows: _search_block(rows, *settings), _FINDINGS)
         return scratch_table(found)
 
 
@@ -168,5 +168,6 @@ def _search_block(rows: pa.Table, width: int, threshold: Fraction, count_links:
                     n_links[partner] += copies[row] * (row < n_hosts)
                 else:
                     wanted &= roots[:n_hosts] != low
-    found = pa.table([rows["cell"], ids, roots, n_links], names=_FINDINGS)
-    return found.filter((roots != ids) | (n_links > 0))
+    meets_pivot = np.isin(roots, roots[ids == rows["pivot"][0].as_py()])
+    found = {"cell": rows["cell"], "leader": ids, "root": roots, "n_links": n_links}
+    return pa.table(found | {"meets_pivot": meets_pivot})

@@ -84,7 +84,8 @@ def test_a_hot_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
     draw, seat_counts = Random(2), []
     shared, search = prose(draw, 200), JaccardJoin._search
     if kind == "near copies":
-        texts, n_classes = [edited(draw, shared, 1) for _ in range(1000)], 1
+        fragment = " ".join(shared.split()[:130])
+        texts, n_classes = [fragment, *(edited(draw, shared, 1) for _ in range(1000))], 2
     else:
         texts, n_classes = [f"{shared} {prose(draw, 40)}" for _ in range(1000)], 1000
 
