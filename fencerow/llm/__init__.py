@@ -1,8 +1,8 @@
 """Preparing a text corpus for training language models.
 
-Operators take documents with a ``doc_id`` and a ``text`` and read no other column unless they say
-so, so further columns may have any name. ``queries`` applies them to the tables of a data folder.
-Nothing else in the library imports this package.
+Operators take documents with an integer ``doc_id`` and a ``text``. They read no other column unless
+they say so, and further columns may have any name. ``queries`` applies them to the tables of a data
+folder. Nothing else in the library imports this package.
 """
 
 import sys

@@ -86,7 +86,7 @@ def token_pieces(
     return text_rows(docs).mapInArrow(cut, schema + ", ids array<int>" * keep_ids)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 4096) -> DataFrame:
+def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 16_384) -> DataFrame:
     """Give each row of ``token_pieces`` a ``sequence_id`` and its gapless ``offset`` there.
 
     Pieces are dealt by hash into pools of about ``pool_size``, each packed on its own, which costs
