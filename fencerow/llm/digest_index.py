@@ -57,7 +57,8 @@ class DigestIndex:
         ``text_sha256``. Whole texts are compared without ASCII white space, and null is empty. A
         row added earlier stays in force; among new ones the text with the most code points wins,
         then the least id, with a null id last. Exactly one of repeated rows is kept. Adding the
-        same rows again, as after a failure, changes nothing and gives the same answer.
+        same rows again, as after a failure, changes nothing and gives the same answer. Other
+        columns are ignored, and no rows give no rows.
         """
         rows = scratch_table(
             text_rows(docs).select(

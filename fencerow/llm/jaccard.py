@@ -52,7 +52,7 @@ class JaccardJoin:
         The component is named by the least id that links reach. A text of fewer words than
         ``width`` is one shingle; a null or blank one has none and links with nothing. Texts are
         used whole, and shingles are compared by 64-bit hash. Rows that share an id count once,
-        rows without one are left out, and no rows give no rows.
+        rows without one are left out, other columns are ignored, and no rows give no rows.
         """
         texts = one_row_per_id(text_rows(docs))
         sets, hot = take_census(texts, self.width)

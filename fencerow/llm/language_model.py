@@ -60,6 +60,7 @@ class SuffixTreeModel:
         The scores are log10 probabilities of the whole text: by the root alone, and by the longest
         state before each token. A null or empty text is the end token alone. Repeated rows and
         rows with a null id are scored like any other. After learning from nothing, scores are 0.
+        Other columns are ignored, and no rows give no rows.
         """
         frequent = scratch_table(
             self._score_frequent(docs).withColumn("row_no", F.monotonically_increasing_id())

@@ -65,7 +65,8 @@ def scan_licenses(
     Returns ``doc_id``, ``n_words``, the phrases' count ``n_base`` with their ``first_word``,
     ``last_word`` and ``base_labels``, all ``labels``, the best coverage as ``score``, and the
     ``spans`` found. Every row is scanned whole, also a repeated one or one with a null id. A null
-    or empty text has no words, empty labels, null positions and a score of 0.
+    or empty text has no words, empty labels, null positions and a score of 0. Other columns are
+    ignored, and no rows give no rows.
     """
     scanner = _Scanner(phrases, templates, min_match, max_gap)
     spans_type = to_arrow_type(DataType.fromDDL(_SPANS))

@@ -55,8 +55,9 @@ def mix_sources(
     the overlaps allow. The same ``seed`` takes the same documents under any partitioning.
 
     Every row gets a result, also a repeated one or one with a null id. A null or blank text has
-    size 0 and is not taken, nor is a document with no source of positive weight. Raises
-    ``ValueError`` if there are more than ``MAX_PATTERNS`` distinct sets of sources.
+    size 0 and is not taken, nor is a document with no source of positive weight. Other columns are
+    ignored, and no rows give an empty mix. Raises ``ValueError`` if there are more than
+    ``MAX_PATTERNS`` distinct sets of sources.
     """
     sources = (F.array("source") if sources is None else sources).cast("array<string>")
     sized = scratch_table(

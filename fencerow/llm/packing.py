@@ -52,8 +52,10 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, with ``keep_ids``, the
     ``ids``. Every row gives pieces, also a repeated one or one with a null id; a null or empty
-    text gives the end token alone. ``by_word`` tokenizes each distinct word only once. That is
-    several times faster, but right only for a tokenizer that drops white space.
+    text gives the end token alone. Other columns are ignored, and no rows give no rows.
+
+    ``by_word`` tokenizes each distinct word only once. That is several times faster, but right only
+    for a tokenizer that drops white space.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")

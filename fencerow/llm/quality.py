@@ -23,7 +23,8 @@ def classify_quality(
 
     Returns ``doc_id``, ``score`` and ``predicted`` for every row, also a repeated one or one with
     a null id. A score depends on the whole text alone, and a null text is an empty one. Without
-    any usable label every score is 0.5, so nothing is rejected.
+    any usable label every score is 0.5, so nothing is rejected. Other columns are ignored, and no
+    rows give no rows.
     """
     statistics = scratch_table(text_statistics(docs))
     return score_quality(statistics, fit_quality(statistics, labels, max_training_rows))

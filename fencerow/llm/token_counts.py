@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
 
     Whole texts are counted as the byte-level BPE tokenizer in the JSON file would encode them: no
     tokens are added, and a special string within a text is one token. A null or empty text has
-    none. Repeated rows and rows with a null id are counted like any other.
+    none. Repeated rows and rows with a null id are counted like any other. Other columns are
+    ignored, and no rows give no rows.
     """
     definition = read_tokenizer(tokenizer_path)
     _require_plain_byte_level(json.loads(definition))

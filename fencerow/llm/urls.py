@@ -43,12 +43,13 @@ def canonical_url(url: Column) -> Column:
 
 
 def apply_rules(pages: DataFrame, rules: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Return ``page_id``, ``url``, ``host``, ``path``, and the ``rule`` that fits with its ``verdict``.
+    """Return ``page_id``, ``url``, ``host``, ``path``, the fitting ``rule`` and its ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains where
     the page's path starts with its own. The longest wins, then the one with the longer host, and
     then blocking. Rules with a null or no host are ignored. Where none fits, rule and verdict are
-    null, as for a null URL or one without ``://``. Every row is judged, whatever its id.
+    null, as for a null URL or one without ``://``. Every row is judged by its whole URL, also a
+    repeated one or one with a null id. Other columns are ignored, and no rows give no rows.
     """
     rules = rules.select("host", "path", "verdict").dropna().where("host != ''")
     rules = rules.withColumn("host", F.translate("host", _UPPER_CASE, _UPPER_CASE.lower()))
