@@ -1,6 +1,7 @@
 """Category ranks and feature vectors equal MLlib's, however the ranks are looked up."""
 
 import math
+import re
 from collections import Counter
 from random import Random
 
@@ -15,8 +16,10 @@ from fencerow.operators import categories
 from fencerow.operators.categories import CategoryIndexer
 from fencerow.operators.features import FeatureEncoder, FeatureEncoding
 from fencerow.operators.steps import load_step, save_step
+from fencerow.plans.passengers.features import passenger_features
+from fencerow.plans.passengers.sql import SCALED_FEATURES
 from fencerow.streaming.runner import run_stream
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 
 SCHEMA = "id int, size double, constant int, area string, kind string"
 
@@ -75,6 +78,14 @@ def test_only_a_checked_table_is_broadcast(spark, look_up):
     assert ("Join" in plan, "Broadcast" in plan) == (look_up != "inline", look_up == "broadcast")
 
 
+@pytest.mark.parametrize("look_up", ["shuffle"], indirect=True)
+def test_listing_the_slots_never_shuffles_on_the_slot_alone(spark, look_up, odd_tables):
+    slots = passenger_features(spark, odd_tables)
+    keys = re.findall(r"hashpartitioning\((slot.*?)\)", plan_of(slots))
+    assert keys and all("_salt" in key for key in keys)
+    assert_matches_sql(slots, odd_tables, SCALED_FEATURES)
+
+
 def test_long_texts_are_told_apart_by_their_whole_content(spark, look_up):
     long = "x" * 5000
     values = [long + "b"] * 3 + [long + "a"] * 3 + ["x" * 63, "x" * 64, long, 'q"\\\n', "", None]
