@@ -42,10 +42,10 @@ def fit_coder(
 ) -> BinaryCoder:
     """Learn codes with enough tables to find ``recall`` of the pairs at cosine ``threshold``.
 
-    Tables are added until that share of two sets of trial pairs has a key in common: sampled vectors
-    with copies turned by exactly that angle, the hardest case that counts, and with their true
-    neighbours. Longer codes than one rotation gives come from further rotations, learned from other
-    starts. If ``MAX_TABLES`` do not suffice, keys get shorter, which costs time but no recall.
+    Tables are added until that share of two sets of trial pairs has a key in common: sampled
+    vectors with copies turned by exactly that angle, the hardest case that counts, and with their
+    true neighbours. Longer codes than one rotation gives come from further rotations, learned from
+    other starts. If ``MAX_TABLES`` do not suffice, keys get shorter, which costs only time.
     """
     random = np.random.default_rng(seed)
     sample = unit_rows(sample)

@@ -19,7 +19,10 @@ from fencerow.sources.store import scratch_table
 
 MIN_KEY_BITS, MAX_KEY_BITS = 8, 30
 
+_CODES = "leader long, code array<int>"
+_TILE = ("table", "key", "low", "high")
 _FINDINGS = "leader long, root long, n_links long"
+_DIGEST = "struct(xxhash64(embedding), xxhash64(1, embedding))"
 _IS_USABLE = (
     "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')) "
     "AND exists(embedding, x -> x != 0)"
@@ -53,26 +56,27 @@ class EmbeddingDedup:
         The component is named by the least id that links reach, and that row is kept. A vector
         that is null, empty or zero, or has a null or non-finite component, links with nothing, and
         neither do vectors of different lengths. Rows that share an id count once, rows without
-        one are left out, and no rows give no rows.
+        one are left out, other columns are ignored, and no rows give no rows.
         """
         rows = one_row_per_id(vectors.select(F.col("vec_id").cast("long"), "embedding"), "vec_id")
+        rows = rows.withColumn("digest", F.expr(f"if({_IS_USABLE}, {_DIGEST}, null)"))
         leaders = scratch_table(
-            rows.where(_IS_USABLE)
-            .groupBy("embedding")
+            rows.where("digest IS NOT NULL")
+            .groupBy("digest", "embedding")
             .agg(F.min("vec_id").alias("leader"), F.count("*").alias("copies"))
         )
         findings = [small_table(vectors.sparkSession, [], _FINDINGS)]
         widths = leaders.groupBy(F.size("embedding")).count()
         for width, count in widths.where("count > 1").collect():
             findings.append(self._search(leaders.where(F.size("embedding") == width), width, count))
-        members = rows.join(leaders, "embedding", "left").selectExpr(
+        members = rows.join(leaders.drop("embedding"), "digest", "left").selectExpr(
             "vec_id", "nvl(leader, vec_id) AS leader", "nvl(copies, 1) AS copies"
         )
         classes = with_classes(members, union_all(findings))
         return classes.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
     def _search(self, leaders: DataFrame, width: int, count: int) -> DataFrame:
-        """Index distinct vectors of one width, and search every bucket of every table."""
+        """Search distinct vectors of one width; only those with a close code are ever fetched."""
         sample = bounded_sample(leaders.select("embedding"), self.sample_rows, self.seed)
         bits = min(max(math.ceil(math.log2(count / self.bucket_rows)), MIN_KEY_BITS), MAX_KEY_BITS)
         threshold = self.threshold
@@ -81,52 +85,66 @@ class EmbeddingDedup:
         def encode(batches: Batches) -> Batches:
             for batch in batches:
                 keys = coder.keys(matrix_of(batch["embedding"], width))
-                yield batch.append_column("code", rows_of(keys))
+                yield pa.record_batch({"leader": batch["leader"], "code": rows_of(keys)})
 
-        schema = leaders.withColumn("code", F.lit(None).cast("array<int>")).schema
-        coded = scratch_table(leaders.mapInArrow(encode, schema))
-        entries = coded.select("*", F.posexplode("code").alias("table", "key"))
+        def retrieve(tile: pa.Table) -> pa.Table:
+            left, right, _ = _close_codes(tile, coder)
+            return tile.take(np.union1d(left, right))
+
+        def rerank(tile: pa.Table) -> pa.Table:
+            return _link_tile(tile, coder, threshold)
+
+        vectors = leaders.drop("digest")
+        tiles = self._tiles(scratch_table(vectors.mapInArrow(encode, _CODES)))
+        retrieved = scratch_table(tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles.schema))
+        fetched = vectors.join(broadcast_if_small(retrieved, 4 * coder.n_tables + 16), "leader")
+        return scratch_table(fetched.groupBy(*_TILE).applyInArrow(rerank, _FINDINGS))
+
+    def _tiles(self, codes: DataFrame) -> DataFrame:
+        """Enter codes in all tables. A tile is a bucket, or two blocks of a crowded one."""
+        entries = codes.select("*", F.posexplode("code").alias("table", "key"))
         crowded = scratch_table(
             entries.groupBy("table", "key")
             .agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
             .where("blocks > 1")
         )
-        tiles = (
+        return (
             entries.join(broadcast_if_small(crowded), ["table", "key"], "left")
             .fillna({"blocks": 1})
             .withColumn("block", F.pmod(F.xxhash64("leader"), "blocks"))
             .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .drop("blocks", "other")
-            .groupBy("table", "key", "low", "high")
         )
-        found = tiles.applyInArrow(lambda rows: _search_tile(rows, coder, threshold), _FINDINGS)
-        return scratch_table(found)
 
 
-def _search_tile(rows: pa.Table, coder: BinaryCoder, threshold: float) -> pa.Table:
-    """Compare one block of a bucket with itself or another, and sum the links up per vector."""
-    rows = rows.sort_by("leader")
-    table, low, high = (rows[name][0].as_py() for name in ("table", "low", "high"))
-    ids, copies, block = (rows[name].to_numpy() for name in ("leader", "copies", "block"))
+def _close_codes(tile: pa.Table, coder: BinaryCoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the rows of a tile's two blocks that have close codes, and which pairs these are."""
+    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
+    block = tile["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-
     distance = np.zeros((len(left), len(right)), np.uint16)
-    is_open = (left[:, None] < right) | (low != high)
-    for number, keys in enumerate(matrix_of(rows["code"], coder.n_tables).T):
+    is_close = (left[:, None] < right) | (low != high)
+    for number, keys in enumerate(matrix_of(tile["code"], coder.n_tables).T):
         flipped = np.bitwise_count(keys[left, None] ^ keys[right])
         distance += flipped
         if number < table:
             # A pair belongs to the first table in which it shares a key.
-            is_open &= flipped > 0
-    is_open &= distance <= coder.radius
-
-    is_left, is_right = is_open.any(axis=1), is_open.any(axis=0)
-    left, right, is_open = left[is_left], right[is_right], is_open[is_left][:, is_right]
-    vectors = scaled_rows(matrix_of(rows["embedding"], len(coder.mean)))
+            is_close &= flipped > 0
+    is_close &= distance <= coder.radius
+    is_left, is_right = is_close.any(axis=1), is_close.any(axis=0)
+    return left[is_left], right[is_right], is_close[is_left][:, is_right]
+
+
+def _link_tile(tile: pa.Table, coder: BinaryCoder, threshold: float) -> pa.Table:
+    """Link the pairs with close codes whose cosine is high enough, and sum up per vector."""
+    tile = tile.sort_by("leader")
+    ids, copies = tile["leader"].to_numpy(), tile["copies"].to_numpy()
+    left, right, is_close = _close_codes(tile, coder)
+    vectors = scaled_rows(matrix_of(tile["embedding"], len(coder.mean)))
     norms = np.linalg.norm(vectors, axis=1)
     cosine = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-    one, other = np.nonzero(is_open & (cosine >= threshold))
+    one, other = np.nonzero(is_close & (cosine >= threshold))
     one, other = np.append(left[one], right[other]), np.append(right[other], left[one])
 
     n_links = np.bincount(one, copies[other], len(ids)).astype(np.int64)
