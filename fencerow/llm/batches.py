@@ -106,7 +106,7 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def sort_into_shards(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the order that groups values by their ``shard``, and each group's bounds and number."""
+    """Return the order that groups values by ``shard``, and each group's bounds and number."""
     # NumPy sorts small integer types by radix.
     order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
     bounds = run_bounds(shard[order])
