@@ -6,14 +6,14 @@ range is summed by a task of its own, and only one subtotal per range and group
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from fencerow.frames import BROADCAST_BYTES, ROW_BYTES, cut_lineage
-from fencerow.functions.columns import column, quoted
+from fencerow.functions.columns import array_literal, column, quoted
 from fencerow.session import shuffle_partitions
 
 # Ranges are even to within about the inverse square root of this.
@@ -83,9 +83,11 @@ def _with_ranges(keyed: DataFrame) -> tuple[DataFrame, int]:
         .selectExpr("n", f"to_json(array_compact({cuts}))")
         .first()
     )
-    bounds = F.from_json(F.lit(bounds), ArrayType(keyed.schema["_key"].dataType))
-    ranged, number = keyed.withColumn("_range", F.lit(0)), F.col("_range")
-    for power in reversed(range(n_ranges.bit_length())):
-        is_beyond = F.get(bounds, number + (2**power - 1)) <= F.col("_key")
-        ranged = ranged.withColumn("_range", number + F.when(is_beyond, 2**power).otherwise(0))
+    bounds, key_type = json.loads(bounds), keyed.schema["_key"].dataType
+    ranged, node = keyed.withColumn("_range", F.lit(0)), F.col("_range")
+    # Each step holds one level of the search tree, so every bound is in the plan only once.
+    for power in reversed(range(len(bounds).bit_length())):
+        level = array_literal(bounds[2**power - 1 :: 2 ** (power + 1)], key_type)
+        goes_right = F.when(F.get(level, node) <= F.col("_key"), 1).otherwise(0)
+        ranged = ranged.withColumn("_range", 2 * node + goes_right)
     return ranged, n_ranges
