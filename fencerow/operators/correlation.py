@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import BROADCAST_BYTES, ROW_BYTES, row_per_number, small_table
 from fencerow.functions.missing import number
+from fencerow.operators.missing import drop_missing
 from fencerow.operators.running import running_totals
 from fencerow.sources.store import scratch_table
 
@@ -30,7 +31,7 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     the distinct values of all columns, and a second sums all products.
     """
     values = [number(name).alias(f"value{at}") for at, name in enumerate(columns)]
-    rows = frame.select(*values).dropna()
+    rows = drop_missing(frame, columns).select(*values)
     ranks = _centred_ranks(rows)
     spreads = ranks.groupBy("_position").agg(*map(F.expr, _SPREAD)).collect()
     row_count = spreads[0].row_count if spreads else 0
@@ -58,14 +59,16 @@ def _centred_ranks(rows: DataFrame) -> DataFrame:
 
 def _centred(rows: DataFrame, ranks: DataFrame, spreads: Sequence[Row]) -> DataFrame:
     """Add every value's rank, and bring the values around 0, where their products cancel least."""
+    centred = {}
     for at, distinct_values, _, mean, span in spreads:
         value = f"value{at}"
-        own = ranks.where(f"_position = {at}").select("_value", "rank").toDF(value, f"rank{at}")
+        own = ranks.where(f"_position = {at}")
+        own = own.selectExpr(f"_value AS key{at}", f"rank AS rank{at}")
         # Where the join shuffles, Spark splits the rows of a hot value, as the ranks are stored.
         fits = distinct_values * ROW_BYTES * len(spreads) <= BROADCAST_BYTES
-        rows = rows.join(F.broadcast(own) if fits else own, value, "left")
-        rows = rows.withColumn(value, (F.col(value) - mean) / span if span else F.lit(0.0))
-    return rows
+        rows = rows.join(F.broadcast(own) if fits else own, F.expr(f"{value} = key{at}"), "left")
+        centred[value] = (F.col(value) - mean) / span if span else F.lit(0.0)
+    return rows.withColumns(centred)
 
 
 def _sum_products(rows: DataFrame, width: int) -> dict[int, Row]:
