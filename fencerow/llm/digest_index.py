@@ -22,24 +22,16 @@ class DigestIndex:
     """The ``digest`` of every text seen so far, with the ``keep_id`` of the row that stands for it.
 
     The table in ``folder`` is bucketed and sorted by digest, so it is never shuffled however large
-    it grows. The first use fixes the number of buckets from ``expected_texts``; any later session
-    can open the folder and go on. One writer may add to it at a time.
+    it grows. The first use sets the number of buckets from ``expected_texts``; any later session
+    can open the folder and go on. One writer may add to it or compact it at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, expected_texts: int = 0) -> None:
-        layout = VersionedFolder(spark, folder)
-        if not layout.versions():
-            wanted = shard_count(spark, expected_texts, DIGESTS_PER_BUCKET)
-            layout.add(lambda path: write_text(spark, f"{path}/_BUCKETS", str(wanted)))
-        location = layout.latest()
-        self.buckets = int(read_text(spark, f"{location}/_BUCKETS"))
-        self._spark = spark
-        self._name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name} (digest binary, keep_id long) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION :path",
-            {"path": location},
-        )
+        self._spark, self._versions = spark, VersionedFolder(spark, folder)
+        self._registered: set[str] = set()
+        if not self._versions.versions():
+            self._versions.add(lambda location: self._lay_out(location, expected_texts))
+        self._open_latest()
 
     def entries(self) -> DataFrame:
         """Return the index as it is now."""
@@ -60,6 +52,7 @@ class DigestIndex:
         same rows again, as after a failure, changes nothing and gives the same answer. Other
         columns are ignored, and no rows give no rows.
         """
+        self._open_latest()
         rows = scratch_table(
             text_rows(docs).select(
                 "doc_id",
@@ -83,9 +76,46 @@ class DigestIndex:
             "lower(hex(digest)) AS text_sha256",
         )
 
+    def compact(self, expected_texts: int = 0) -> None:
+        """Rewrite the index as one sorted file per bucket, where each addition has left its own.
+
+        The buckets are sized anew for the entries, or for ``expected_texts`` if that is more. The
+        copy is a new version that counts only once it is complete, so a failure loses nothing.
+        """
+        self._open_latest()
+        entries = self.entries()
+
+        def rewrite(location: str) -> None:
+            self._lay_out(location, max(entries.count(), expected_texts))
+            name, buckets = self._register(location)
+            entries.repartition(buckets, "digest").write.insertInto(name)
+
+        self._versions.add(rewrite)
+        self._open_latest()
+
     def close(self) -> None:
         """Take the index out of the session's catalog; its files and earlier results stay."""
-        self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+        while self._registered:
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._registered.pop()}")
+
+    def _lay_out(self, location: str, n_texts: int) -> None:
+        buckets = shard_count(self._spark, n_texts, DIGESTS_PER_BUCKET)
+        write_text(self._spark, f"{location}/_BUCKETS", str(buckets))
+
+    def _open_latest(self) -> None:
+        self._name, self.buckets = self._register(self._versions.latest())
+
+    def _register(self, location: str) -> tuple[str, int]:
+        """Enter a version in the session's catalog, and return its name and number of buckets."""
+        name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        buckets = int(read_text(self._spark, f"{location}/_BUCKETS"))
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (digest binary, keep_id long) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :path",
+            {"path": location},
+        )
+        self._registered.add(name)
+        return name, buckets
 
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         aligned = digests.repartition(self.buckets, "digest")

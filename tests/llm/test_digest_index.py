@@ -4,9 +4,14 @@ import hashlib
 import re
 from contextlib import closing
 
+import pyarrow.parquet as pq
+import pytest
+
+from fencerow.llm import digest_index
 from fencerow.llm.digest_index import DigestIndex
 from fencerow.llm.queries import exact_duplicates
 from fencerow.llm.sql import EXACT_DUPLICATE_GROUPS
+from fencerow.sources import store
 from tests.compare import assert_same_rows, assert_same_table, plan_of, run_sql
 from tests.llm.corpus import ODD_TEXTS, documents, supplied
 
@@ -72,5 +77,45 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, tmp_path):
     assert len(index.entries().inputFiles()) == index.buckets
 
 
+def test_compaction_leaves_one_sorted_file_in_each_of_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(digest_index, "DIGESTS_PER_BUCKET", 25)
+    index = DigestIndex(spark, str(tmp_path))
+    for first in (0, 200):
+        index.add(documents(spark, [(n, str(n)) for n in range(first, first + 200)]))
+    before = sorted(index.entries().collect())
+
+    index.compact()
+    files = [pq.read_table(uri)["digest"].to_pylist() for uri in index.entries().inputFiles()]
+    assert len(files) == index.buckets == 16
+    assert all(digests == sorted(digests) for digests in files)
+    assert sorted(index.entries().collect()) == before
+    again = [(1000 + n, str(n)) for n in range(401)]
+    assert [row[0] for row in decisions(spark, index, again) if row[-1]] == [1400]
+
+
+def test_a_writer_that_was_open_during_a_compaction_adds_to_the_new_version(spark, tmp_path):
+    writer = DigestIndex(spark, str(tmp_path))
+    with closing(DigestIndex(spark, str(tmp_path))) as other:
+        other.compact()
+    writer.add(documents(spark, [(1, "late")]))
+    assert [row.keep_id for row in DigestIndex(spark, str(tmp_path)).entries().collect()] == [1]
+
+
+def test_an_unfinished_compaction_changes_nothing(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("lost before the version was marked complete")
+
+    tables = spark.catalog.listTables()
+    with closing(DigestIndex(spark, str(tmp_path))) as index:
+        index.add(documents(spark, [(1, "old")]))
+        files = index.entries().inputFiles()
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="lost before"):
+            patched.setattr(store, "write_text", fail)
+            index.compact()
+        assert decisions(spark, index, [(2, "old")]) == [(2, 1, 1, False)]
+        assert index.entries().inputFiles() == files
+    assert spark.catalog.listTables() == tables
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert decisions(spark, DigestIndex(spark, str(tmp_path)), []) == []
