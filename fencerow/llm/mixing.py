@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
 from fencerow.llm.quotas import Source, capped_targets, route_words
+from fencerow.llm.tables import deal_into_parts
 from fencerow.operators.running import running_totals
 from fencerow.sources.store import scratch_table
 
@@ -106,8 +107,8 @@ def _draw(planned: DataFrame, seed: int) -> DataFrame:
     A pattern's documents are dealt into small lots, so none is ever in one task. Lots are taken
     whole, in order, and only the one that would overshoot is picked from.
     """
-    dealt = planned.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
-    dealt = dealt.withColumn("lot", F.pmod("draw", "lots"))
+    drawn = planned.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    dealt = deal_into_parts(drawn, "lot", F.col("draw"), F.col("lots"), within=["pattern"])
     lots = dealt.groupBy("pattern", "remainder", "lot").agg(F.sum("size").alias("words"))
     needs = running_totals(lots, ["lot"], {"words": "words"}, ["pattern"]).selectExpr(
         "pattern", "lot", "greatest(0, least(words, remainder - words_through + words)) AS need"

@@ -30,7 +30,7 @@ from fencerow.llm.batches import (
     small_batches,
     split_words,
 )
-from fencerow.llm.tables import text_rows
+from fencerow.llm.tables import deal_into_parts, text_rows
 from fencerow.llm.vocabularies import once_per_worker, read_tokenizer
 from fencerow.sources.store import scratch_table
 
@@ -93,7 +93,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 16_3
 
     Pieces are dealt by hash into pools of about ``pool_size``, each packed on its own, which costs
     about one sequence per pool. Ties go by id, so the result does not depend on the partitioning.
-    Other columns are carried along, and no rows give no rows.
+    Many repeats of one piece are spread over the pools. Other columns are carried along, and no
+    rows give no rows.
     """
     pieces = scratch_table(pieces.drop("sequence_id", "offset"))
     pools = max(1, math.ceil(pieces.count() / pool_size))
@@ -112,7 +113,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 16_3
         return numbered.append_column("offset", pa.array(offsets))
 
     # A pool goes by the id of its first sequence.
-    pooled = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(*_PIECE_KEY), pools))
+    pooled = deal_into_parts(pieces, "sequence_id", F.xxhash64(*_PIECE_KEY), pools)
     schema = StructType(list(pooled.schema)).add("offset", LongType())
     return pooled.groupBy("sequence_id").applyInArrow(pack_pool, schema)
 

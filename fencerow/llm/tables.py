@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fencerow.operators.running import running_totals
 from fencerow.session import shuffle_partitions
+from fencerow.sources.store import scratch_table
 
 BROADCAST_BYTES = 64 * 2**20
+# Up to so many repeats of a row are dealt into the same part.
+REPEATS_PER_PART = 64
 
 
 def text_rows(docs: DataFrame) -> DataFrame:
@@ -50,6 +55,30 @@ def bounded_sample(frame: DataFrame, rows: int, seed: int = 0) -> pa.Table:
     return frame.where(draw < share).orderBy(draw).limit(rows).toArrow()
 
 
+def deal_into_parts(
+    rows: DataFrame, name: str, draw: Column, parts: Column | int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the column ``name``, which puts each row into one of ``parts`` by its hash ``draw``.
+
+    Rows that agree in ``draw`` and the columns ``within`` count as repeats of each other. No hash
+    can part those, so a crowd of them is dealt out in turn, alike under any partitioning.
+    """
+    keyed = rows.select(
+        F.struct("*").alias("row"),
+        F.xxhash64(draw, *within).alias("key"),
+        F.pmod(draw, parts).alias("part"),
+        F.lit(parts).alias("parts"),
+    )
+    crowds = keyed.groupBy("key").count().where(F.col("count") > REPEATS_PER_PART).select("key")
+    if not crowds.isEmpty():
+        crowds = broadcast_if_small(scratch_table(crowds))
+        crowded = keyed.join(crowds, "key").withColumn("row_no", F.monotonically_increasing_id())
+        counted = running_totals(crowded, ["row_no"], {"turn": F.lit(1)}, ["key"])
+        in_turn = counted.withColumn("part", F.expr("(part + turn_through) % parts"))
+        keyed = keyed.join(crowds, "key", "left_anti").unionByName(in_turn.select(*keyed.columns))
+    return keyed.select("row.*", F.col("part").alias(name))
+
+
 def shard_count(spark: SparkSession, items: int, per_shard: int) -> int:
     """Return enough shards to bound their size, and equally many for every shuffle partition."""
     partitions = shuffle_partitions(spark)

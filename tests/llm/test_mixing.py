@@ -72,6 +72,23 @@ def test_the_seed_alone_decides_and_a_hot_source_is_spread(spark, many_partition
     assert sorted(mixed(7, 0).collect()) == sorted(first.collect()) != sorted(mixed(1, 1).collect())
 
 
+def test_a_crowd_of_one_repeated_row_is_spread_and_meets_its_target(spark, many_partitions):
+    columns = ["if(id < 900, id, null) AS doc_id", "'a b' AS text", "string(id DIV 9000) AS source"]
+
+    def mixed(partitions):
+        docs = spark.range(0, 10_000, 1, partitions).selectExpr(*columns)
+        return mix_sources(docs, {"0": 3, "1": 1}).documents
+
+    def outcomes(mix):
+        return Counter((row.doc_id, *row.sources, row.taken) for row in mix.collect())
+
+    first = mixed(1)
+    assert largest_task_share(first) < 1 / 3
+    assert outcomes(first) == outcomes(mixed(7))
+    totals = first.groupBy("sources").agg(F.count("*"), F.sum("taken"))
+    assert sorted(totals.collect()) == [(["0"], 9000, 15_000), (["1"], 1000, 5000)]
+
+
 def test_shared_documents_serve_the_source_that_would_have_to_repeat(spark):
     memberships = [["web"]] * 40 + [["web", "books"], ["books", "web", "web"]] * 10
     memberships += [["books"]] * 20 + [None, [], ["unweighted"], ["unweighted"]] * 20

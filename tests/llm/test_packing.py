@@ -20,7 +20,7 @@ from fencerow.llm.queries import (
     packed_sequences,
 )
 from fencerow.llm.vocabularies import tokenizer_file
-from tests.llm.corpus import documents, odd_documents, prose, supplied_texts
+from tests.llm.corpus import documents, largest_task_share, odd_documents, prose, supplied_texts
 
 
 def encoded(rows, name):
@@ -89,6 +89,17 @@ def test_tied_pieces_get_the_same_places_under_any_partitioning(spark):
     assert sorted(one.collect()) == sorted(other.collect())
 
 
+def test_a_crowd_of_one_repeated_row_is_spread_over_the_pools(spark, many_partitions):
+    draw = Random(5)
+    rows = [(n, prose(draw, draw.randrange(9), 10)) for n in range(1000)] + [(None, "a b")] * 2000
+    tokenizer = tokenizer_file(PACKING_TOKENIZER)
+    pieces = token_pieces(documents(spark, rows), tokenizer, 32, keep_ids=False)
+    one, other = (pack_pieces(pieces.repartition(n), 32, pool_size=50) for n in (1, 7))
+    assert largest_task_share(one) < 1 / 3
+    assert Counter(one.collect()) == Counter(other.collect())
+    assert_packs(one.collect(), rows, 32)
+
+
 def test_two_items_replace_the_smallest_where_they_fit_better():
     lengths = [5, 4, 4, 3, 2, 2]
     bins = [[lengths[item] for item in members] for members in best_two_fit(lengths, 10)]
