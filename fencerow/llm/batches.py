@@ -30,7 +30,8 @@ class Words(NamedTuple):
 class WordCache:
     """Remembers a costly result per word, in about ``max_bytes``.
 
-    When it is full the later half goes, since frequent words are the first to be seen.
+    It grows by chunks and is never copied, as the allocator would keep each outgrown copy. When it
+    is full the later half goes, since frequent words are the first to be seen.
     """
 
     def __init__(
@@ -40,23 +41,25 @@ class WordCache:
         max_bytes: int = 64 * 2**20,
     ) -> None:
         self._compute, self._type, self._max_bytes = compute, result_type, max_bytes
-        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+        self._known = pa.schema({"word": pa.string(), "result": result_type}).empty_table()
 
     def results(self, vocabulary: pa.Array) -> pa.Array:
         """Return the result for each of some distinct words, computing the new ones together."""
-        while self._words.nbytes + self._results.nbytes > self._max_bytes:
-            half = len(self._words) // 2
-            self._words, self._results = self._words[:half], self._results[:half]
+        while self._known.nbytes > self._max_bytes:
+            self._known = self._known[: len(self._known) // 2]
         vocabulary = vocabulary.cast(pa.string())
-        asked = pc.index_in(self._words, vocabulary)
+        asked = pc.index_in(self._known["word"], vocabulary)
+        found = self._known["result"].filter(asked.is_valid())
         places = np.full(len(vocabulary), -1)
-        places[asked.drop_null().to_numpy()] = np.flatnonzero(asked.is_valid())
+        places[asked.drop_null().to_numpy()] = np.arange(len(found))
         new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        computed = list(self._compute(new.to_numpy(zero_copy_only=False).tolist()))
-        self._results = pa.concat_arrays([self._results, pa.array(computed, self._type)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._results.take(places)
+        places[places < 0] = len(found) + np.arange(len(new))
+        words = new.to_numpy(zero_copy_only=False).tolist()
+        computed = pa.array(list(self._compute(words)), self._type)
+        if words:
+            added = pa.table({"word": new, "result": computed})
+            self._known = pa.concat_tables([self._known, added])
+        return pa.concat_arrays([*found.chunks, computed]).take(places)
 
 
 def small_batches(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
