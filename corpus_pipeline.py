@@ -20,7 +20,7 @@ from fencerow.llm.queries import (
     pack_documents,
     read_corpus_table,
 )
-from fencerow.llm.tables import broadcast_if_small, one_row_per_id
+from fencerow.llm.tables import broadcast_if_small, one_row_per_id, small_transfers
 from fencerow.session import get_session
 from fencerow.sources.store import new_run_folder, replace_table, scratch_table
 
@@ -28,7 +28,8 @@ from fencerow.sources.store import new_run_folder, replace_table, scratch_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects; a null text is judged as an empty one."""
     docs = one_row_per_id(docs)
-    judged = judge_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
+    with small_transfers(spark):
+        judged = judge_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
     return _without(docs, judged.where("predicted = 0"))
 
 
@@ -42,7 +43,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies; texts without words all stay."""
     docs = one_row_per_id(docs)
-    classes = JaccardJoin(width=5, threshold=0.8).classes(docs)
+    with small_transfers(spark):
+        classes = JaccardJoin(width=5, threshold=0.8).classes(docs)
     return _without(docs, classes.where("doc_id != component_id"))
 
 
@@ -58,7 +60,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in sequences; a null text is empty."""
-    return pack_documents(docs)
+    with small_transfers(spark):
+        return pack_documents(docs)
 
 
 STAGES = [

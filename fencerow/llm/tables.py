@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from fencerow.llm.batches import BATCH_BYTES
 from fencerow.operators.running import running_totals
 from fencerow.session import shuffle_partitions
 from fencerow.sources.store import scratch_table
@@ -17,6 +19,8 @@ BROADCAST_BYTES = 64 * 2**20
 # Up to so many repeats of a row are dealt into the same part.
 REPEATS_PER_PART = 64
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_rows(docs: DataFrame) -> DataFrame:
     """Select ``doc_id`` and ``text``; a null text is empty and a broken byte becomes U+FFFD."""
@@ -24,6 +28,23 @@ def text_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, send Python only as much text at once as it works on.
+
+    A worker keeps the memory of the largest batch it has had. A limit set in the session stays.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is not None:
+        yield
+        return
+    # Spark ends a batch only after the row that passes the limit.
+    spark.conf.set(TRANSFER_SETTING, BATCH_BYTES * 15 // 16)
+    try:
+        yield
+    finally:
+        spark.conf.unset(TRANSFER_SETTING)
+
+
 def broadcast_if_small(frame: DataFrame, variable_bytes: Column | int = 0) -> DataFrame:
     """Measure a join side, and mark it for broadcast if it is small; a larger one is shuffled.
 

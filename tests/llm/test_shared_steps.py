@@ -9,9 +9,16 @@ import pyarrow as pa
 from pyspark import cloudpickle
 
 from fencerow.frames import small_table
-from fencerow.llm.batches import WordCache, small_batches, split_words
+from fencerow.llm.batches import BATCH_BYTES, WordCache, small_batches, split_words
 from fencerow.llm.components import connected_components
-from fencerow.llm.tables import bounded_sample, one_row_per_id, text_rows
+from fencerow.llm.tables import (
+    TRANSFER_SETTING,
+    bounded_sample,
+    one_row_per_id,
+    small_transfers,
+    text_rows,
+)
+from tests.compare import session_settings
 from tests.llm.corpus import ODD_TEXTS, documents, least_reachable, lowered, words_of
 
 
@@ -55,6 +62,22 @@ def test_small_batches_hold_the_same_words():
     assert len(batches) > 3 and found == [words_of(text) for text in texts]
 
 
+def test_transfers_are_small_only_within_the_block_and_an_own_limit_stays(spark):
+    texts = spark.range(0, 200, 1, 1).selectExpr("repeat('x', 100000) AS text")
+
+    def measure(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest():
+        return max(row.size for row in texts.mapInArrow(measure, "size long").collect())
+
+    with small_transfers(spark):
+        assert largest() <= BATCH_BYTES
+    assert largest() > 4 * BATCH_BYTES
+    with session_settings(spark, {TRANSFER_SETTING: "8m"}), small_transfers(spark):
+        assert BATCH_BYTES < largest() < 3 * BATCH_BYTES
+
+
 def test_a_full_cache_forgets_its_latest_words():
     asked = []
     cache = WordCache(lambda words: asked.extend(words) or map(len, words), pa.int64(), 40)
