@@ -30,6 +30,11 @@ class BinaryCoder:
     n_tables: int
     radius: int
 
+    @property
+    def code_bytes(self) -> int:
+        """The size of one code as a Spark array."""
+        return 4 * self.n_tables + 16
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """Return a row of keys for each vector."""
         signs = (unit_rows(vectors) - self.mean) @ self.projection > 0

@@ -14,13 +14,13 @@ from fencerow.frames import small_table, union_all
 from fencerow.llm.batches import Batches, matrix_of, rows_of
 from fencerow.llm.binary_codes import BinaryCoder, fit_coder, scaled_rows
 from fencerow.llm.components import with_classes
+from fencerow.llm.hamming_tables import TILE, cut_into_tiles, find_cliques
 from fencerow.llm.tables import bounded_sample, broadcast_if_small, one_row_per_id
 from fencerow.sources.store import scratch_table
 
 MIN_KEY_BITS, MAX_KEY_BITS = 8, 30
 
 _CODES = "leader long, code array<int>"
-_TILE = ("table", "key", "low", "high")
 _FINDINGS = "leader long, root long, n_links long"
 _DIGEST = "struct(xxhash64(embedding), xxhash64(1, embedding))"
 _IS_USABLE = (
@@ -36,7 +36,8 @@ class EmbeddingDedup:
     The codes are learned from at most ``sample_rows`` vectors, and every vector is indexed. Keys
     grow with the table so that a bucket holds about ``bucket_rows``, and there are enough tables to
     find ``recall`` of the pairs at the threshold itself; closer pairs are found more surely. A
-    bucket of over ``block_rows`` is searched in full, block against block, by many tasks.
+    bucket of over ``block_rows`` is searched in full, block against block, by many tasks. Near
+    copies that crowd it are linked through one pivot, in time linear in their number.
     """
 
     threshold: float = 0.9
@@ -95,36 +96,25 @@ class EmbeddingDedup:
             return _link_tile(tile, coder, threshold)
 
         vectors = leaders.drop("digest")
-        tiles = self._tiles(scratch_table(vectors.mapInArrow(encode, _CODES)))
-        retrieved = scratch_table(tiles.groupBy(*_TILE).applyInArrow(retrieve, tiles.schema))
-        fetched = vectors.join(broadcast_if_small(retrieved, 4 * coder.n_tables + 16), "leader")
-        return scratch_table(fetched.groupBy(*_TILE).applyInArrow(rerank, _FINDINGS))
-
-    def _tiles(self, codes: DataFrame) -> DataFrame:
-        """Enter codes in all tables. A tile is a bucket, or two blocks of a crowded one."""
-        entries = codes.select("*", F.posexplode("code").alias("table", "key"))
-        crowded = scratch_table(
-            entries.groupBy("table", "key")
-            .agg(F.ceil(F.count("*") / self.block_rows).alias("blocks"))
-            .where("blocks > 1")
-        )
-        return (
-            entries.join(broadcast_if_small(crowded), ["table", "key"], "left")
-            .fillna({"blocks": 1})
-            .withColumn("block", F.pmod(F.xxhash64("leader"), "blocks"))
-            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("blocks", "other")
-        )
+        codes = scratch_table(vectors.mapInArrow(encode, _CODES))
+        cliques = find_cliques(vectors, codes, coder, threshold, self.block_rows)
+        tiles = cut_into_tiles(codes, cliques, self.block_rows)
+        retrieved = scratch_table(tiles.groupBy(*TILE).applyInArrow(retrieve, tiles.schema))
+        fetched = vectors.join(broadcast_if_small(retrieved, coder.code_bytes), "leader")
+        return scratch_table(fetched.groupBy(*TILE).applyInArrow(rerank, _FINDINGS).union(cliques))
 
 
 def _close_codes(tile: pa.Table, coder: BinaryCoder) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the rows of a tile's two blocks that have close codes, and which pairs these are."""
+    """Return the rows of a tile's two blocks that have close codes, and which pairs these are.
+
+    Pairs within a clique are left out, since their links have been counted.
+    """
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    block = tile["block"].to_numpy()
+    block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     distance = np.zeros((len(left), len(right)), np.uint16)
     is_close = (left[:, None] < right) | (low != high)
+    is_close &= clique[left, None] != clique[right]
     for number, keys in enumerate(matrix_of(tile["code"], coder.n_tables).T):
         flipped = np.bitwise_count(keys[left, None] ^ keys[right])
         distance += flipped

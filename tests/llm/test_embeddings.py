@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from fencerow.frames import small_table
+from fencerow.llm import embeddings, tables
 from fencerow.llm.binary_codes import fit_coder, learn_rotation, unit_rows
 from fencerow.llm.embeddings import EmbeddingDedup
+from fencerow.llm.hamming_tables import cut_into_tiles
 from fencerow.llm.queries import embedding_duplicates
 from tests.llm.corpus import least_reachable, supplied, with_clashes
 
@@ -61,6 +63,32 @@ def test_a_hot_group_and_a_chain_are_searched_in_full(spark, many_partitions):
     assert found == by_all_pairs(ids, vectors)
 
 
+def test_crowds_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    random, rows_per_entry = np.random.default_rng(6), []
+    others = unit_rows(random.normal(size=(300, 32)))
+    crowds = at_cosine(np.repeat(others[:2], [1500, 600], axis=0), 0.997, random)
+    vectors = np.vstack([others, crowds, crowds[:30]])
+
+    def counted_tiles(codes, cliques, block_rows):
+        tiles = cut_into_tiles(codes, cliques, block_rows)
+        rows_per_entry.append(tiles.count() / codes.selectExpr("sum(size(code))").first()[0])
+        return tiles
+
+    monkeypatch.setattr(embeddings, "cut_into_tiles", counted_tiles)
+    found = classes(spark, enumerate(vectors.tolist()), block_rows=32)
+    assert found == by_all_pairs(range(len(vectors)), vectors)
+    assert max(rows_per_entry) < 1.5
+
+
+def test_the_fringe_of_a_crowd_gets_exactly_its_links(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", 0)
+    # On an arc, two vectors on either side of a pivot are as far apart as the bound allows.
+    angles = np.random.default_rng(7).normal(scale=0.3, size=400)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((len(angles), 6))])
+    found = classes(spark, enumerate(vectors.tolist()), block_rows=32, recall=1.0)
+    assert found == by_all_pairs(range(len(vectors)), vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [-1.0, -1.0], [2.0], [3.0], [1.0] * 3]
