@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.llm.batches import Batches, matrix_of
 from fencerow.llm.boosting import BoostedTrees, Boosting
 from fencerow.llm.tables import bounded_sample
 from fencerow.llm.text_statistics import STATISTICS, text_statistics
-from fencerow.sources.store import scratch_table
+from fencerow.sources.store import VersionedFolder, read_text, scratch_table, write_text
 
 MAX_TRAINING_ROWS = 200_000
 
@@ -56,3 +58,19 @@ def score_quality(statistics: DataFrame, model: BoostedTrees) -> DataFrame:
 
     scored = statistics.mapInArrow(score, "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def save_quality_model(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Make ``model`` the one stored at ``path``, so that later texts are judged without labels."""
+    trees = {name: np.asarray(values).tolist() for name, values in vars(model).items()}
+    text = json.dumps({"statistics": list(STATISTICS), "trees": trees})
+    VersionedFolder(spark, path).add(lambda folder: write_text(spark, f"{folder}/model", text))
+
+
+def load_quality_model(spark: SparkSession, path: str) -> BoostedTrees:
+    """Load the model last stored at ``path``; raises ``ValueError`` if it read other statistics."""
+    stored = json.loads(read_text(spark, f"{VersionedFolder(spark, path).latest()}/model"))
+    if stored["statistics"] != list(STATISTICS):
+        raise ValueError(f"the model in {path} was fitted on other statistics; fit it again")
+    prior = stored["trees"].pop("prior")
+    return BoostedTrees(prior, **{name: np.array(rows) for name, rows in stored["trees"].items()})

@@ -7,8 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
+from fencerow.llm import quality
 from fencerow.llm.boosting import Boosting
-from fencerow.llm.quality import classify_quality
+from fencerow.llm.quality import (
+    classify_quality,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from fencerow.llm.queries import judge_documents, quality_scores, read_corpus_table
 from fencerow.llm.text_statistics import STATISTICS, text_statistics
 from tests.brute_force import pairwise_auc
@@ -58,6 +64,21 @@ def test_no_documents_give_no_scores(spark):
     assert classify_quality(documents(spark, []), labels).collect() == []
 
 
+def test_a_stored_model_scores_alike_and_only_on_its_own_statistics(spark, tmp_path, monkeypatch):
+    rows = np.random.default_rng(1).uniform(size=(500, len(STATISTICS)))
+    model = Boosting().fit(rows, (rows[:, :5].sum(axis=1) > 2.5).astype(float))
+    save_quality_model(spark, model, str(tmp_path))
+    statistics = text_statistics(documents(spark, odd_documents()))
+    expected = score_quality(statistics, model).collect()
+    assert len({row.score for row in expected}) > 1
+    loaded = load_quality_model(spark, str(tmp_path))
+    assert_same_rows(score_quality(statistics, loaded).collect(), expected)
+
+    monkeypatch.setattr(quality, "STATISTICS", list(STATISTICS)[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        load_quality_model(spark, str(tmp_path))
+
+
 def test_statistics_describe_the_whole_text(spark):
     rows = [(0, None), (1, "Go go go go.\n42 NOW!\n\n42 NOW!"), (2, "a " * 50_000 + "#")]
     empty, short, long = (
