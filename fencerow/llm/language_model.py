@@ -6,13 +6,14 @@ The root holds every token of the corpus, smoothed by adding one, and stays a di
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.llm.batches import (
@@ -30,7 +31,7 @@ from fencerow.llm.batches import (
 )
 from fencerow.llm.suffix_tree import GramFinder, Level, grow_tree, token_lifts
 from fencerow.llm.tables import by_shard, shard_count, text_rows
-from fencerow.sources.store import scratch_table
+from fencerow.sources.store import VersionedFolder, read_text, scratch_table, write_text
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
@@ -65,7 +66,8 @@ class SuffixTreeModel:
         frequent = scratch_table(
             self._score_frequent(docs).withColumn("row_no", F.monotonically_increasing_id())
         )
-        # Only rare words are joined, so no key is hot.
+        # The alphabet's words stay out of this join. Both sides are stored, so Spark can split any
+        # other word that is hot, such as a very long one.
         rare = (
             frequent.select("row_no", F.explode("rare_words").alias("word"))
             .join(self.vocabulary.hint("shuffle_hash"), "word")
@@ -82,6 +84,33 @@ class SuffixTreeModel:
             (base + F.col("lift")).alias("score"),
         )
 
+    def save(self, path: str) -> None:
+        """Make this the model stored at ``path``; one that is not saved ends with its session."""
+        spark = self.vocabulary.sparkSession
+        sizes = {"n_tokens": self.n_tokens, "n_words": self.n_words, "depth": len(self.levels)}
+
+        def write(folder: str) -> None:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+            spark.createDataFrame(self.alphabet).write.parquet(f"{folder}/alphabet")
+            for depth, level in enumerate(self.levels):
+                _write_level(spark, level, f"{folder}/level_{depth}")
+            write_text(spark, f"{folder}/sizes", json.dumps(sizes))
+
+        VersionedFolder(spark, path).add(write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SuffixTreeModel:
+        """Load the model that was last stored at ``path``."""
+        folder = VersionedFolder(spark, path).latest()
+        sizes = json.loads(read_text(spark, f"{folder}/sizes"))
+        return cls(
+            spark.read.parquet(f"{folder}/vocabulary"),
+            sizes["n_tokens"],
+            sizes["n_words"],
+            _fetch_alphabet(spark.read.parquet(f"{folder}/alphabet")),
+            [_read_level(spark, f"{folder}/level_{depth}") for depth in range(sizes["depth"])],
+        )
+
     def _score_frequent(self, docs: DataFrame) -> DataFrame:
         """Sum up what the tree knows of each text, and list the words outside its alphabet."""
         arrays = self.alphabet, [tuple(level) for level in self.levels]
@@ -141,7 +170,7 @@ class SuffixTreeLearner:
         n_tokens, n_words = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
         least = max(self.min_count, math.ceil(self.min_share * n_tokens))
         is_symbol = (F.col("count") >= least) & (F.octet_length("word") <= MAX_SYMBOL_BYTES)
-        alphabet = vocabulary.where(is_symbol).toArrow().sort_by("word").combine_chunks()
+        alphabet = _fetch_alphabet(vocabulary.where(is_symbol))
 
         grams: list[tuple[np.ndarray, np.ndarray]] = []
         shards = shard_count(docs.sparkSession, n_tokens, GRAMS_PER_SHARD)
@@ -156,6 +185,26 @@ class SuffixTreeLearner:
         return SuffixTreeModel(vocabulary, n_tokens, n_words, alphabet, levels)
 
 
+def _fetch_alphabet(words: DataFrame) -> pa.Table:
+    """Sort the frequent words; a word's place among them is its symbol."""
+    return words.toArrow().sort_by("word").combine_chunks()
+
+
+def _write_level(spark: SparkSession, level: Level, folder: str) -> None:
+    numbers = np.arange(len(level.is_state))
+    contexts = pa.table({"number": numbers, "is_state": level.is_state, "back_off": level.back_off})
+    followers = pa.table({"key": level.keys, "lift": level.lift})
+    spark.createDataFrame(contexts).write.parquet(f"{folder}/contexts")
+    spark.createDataFrame(followers).write.parquet(f"{folder}/followers")
+
+
+def _read_level(spark: SparkSession, folder: str) -> Level:
+    contexts = spark.read.parquet(f"{folder}/contexts").toArrow().sort_by("number")
+    followers = spark.read.parquet(f"{folder}/followers").toArrow().sort_by("key")
+    columns = contexts["is_state"], contexts["back_off"], followers["key"], followers["lift"]
+    return Level(*(column.to_numpy() for column in columns))
+
+
 def _frequent_grams(
     texts: DataFrame, alphabet: pa.Table, shorter: list[np.ndarray], least: int, shards: int
 ) -> pa.Table:

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from fencerow.llm.language_model import END, SuffixTreeLearner
+from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel
 from fencerow.llm.queries import language_model_scores
 from fencerow.llm.suffix_tree import GramFinder, token_lifts
 from tests.compare import assert_same_rows
@@ -103,6 +103,14 @@ def test_scores_equal_those_of_the_plain_version(spark, model):
     assert_same_rows(scored, [(doc_id, score(text)) for doc_id, text in rows])
 
 
+def test_the_model_stored_last_scores_as_the_fitted_one(spark, model, tmp_path):
+    docs = documents(spark, enumerate([*patterned_texts(5, seed=2), None, "unseen"]))
+    for fitted in (SuffixTreeLearner().fit(documents(spark, [])), model):
+        fitted.save(str(tmp_path))
+        loaded = SuffixTreeModel.load(spark, str(tmp_path))
+        assert_same_rows(loaded.score(docs).collect(), fitted.score(docs).collect())
+
+
 def test_a_longer_context_decides_where_it_matters(spark, model):
     right, wrong = sorted(model.score(documents(spark, enumerate(["a b c", "a b e"]))).collect())
     assert right.score > wrong.score + 1
