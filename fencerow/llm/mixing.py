@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fencerow.frames import small_table
@@ -22,6 +22,7 @@ Weights = Mapping[Source, float]
 
 # The flow network has a node per membership pattern, and is solved in one process.
 MAX_PATTERNS = 200_000
+MAX_PATTERN_BYTES = 32 * 2**20
 DOCS_PER_LOT = 256
 
 _PLAN = "sources array<string>, pattern int, passes int, remainder long, lots long"
@@ -58,7 +59,7 @@ def mix_sources(
     Every row gets a result, also a repeated one or one with a null id. A null or blank text has
     size 0 and is not taken, nor is a document with no source of positive weight. Other columns are
     ignored, and no rows give an empty mix. Raises ``ValueError`` if there are more than
-    ``MAX_PATTERNS`` distinct sets of sources.
+    ``MAX_PATTERNS`` distinct sets of sources, or their names take over ``MAX_PATTERN_BYTES``.
     """
     sources = (F.array("source") if sources is None else sources).cast("array<string>")
     sized = scratch_table(
@@ -68,11 +69,7 @@ def mix_sources(
             word_count(F.col("text")).alias("size"),
         )
     )
-    totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
-    patterns = totals.orderBy("sources").limit(MAX_PATTERNS + 1).collect()
-    if len(patterns) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} sets of sources; group the sources first")
-
+    patterns = _fetch_patterns(sized)
     pattern_sizes = {tuple(row.sources): row.words for row in patterns}
     source_sizes: Counter[Source] = Counter()
     for pattern, size in pattern_sizes.items():
@@ -101,6 +98,19 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
+def _fetch_patterns(sized: DataFrame) -> list[Row]:
+    """Fetch the ``words`` and ``docs`` of each set of ``sources``, once these are known to be few.
+
+    The bounds hold for all that is later broadcast about patterns and sources, too.
+    """
+    totals = sized.groupBy("sources").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+    name_bytes = F.octet_length(F.concat_ws("", "sources")) + 8 * F.size("sources")
+    count, size = totals.agg(F.count("*"), F.sum(name_bytes)).first()
+    if count > MAX_PATTERNS or (size or 0) > MAX_PATTERN_BYTES:
+        raise ValueError(f"{count} sets of sources take {size} bytes; group the sources first")
+    return totals.orderBy("sources").collect()
+
+
 def _draw(planned: DataFrame, seed: int) -> DataFrame:
     """Take each document ``passes`` times, and some once more to make up the ``remainder``.
 

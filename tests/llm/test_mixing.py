@@ -105,8 +105,9 @@ def test_no_documents_give_an_empty_mix(spark):
     assert mix.documents.collect() == mix.sources.collect() == []
 
 
-def test_too_many_patterns_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_PATTERNS", 2)
+@pytest.mark.parametrize("bound", ["MAX_PATTERNS", "MAX_PATTERN_BYTES"])
+def test_too_many_patterns_are_refused(spark, monkeypatch, bound):
+    monkeypatch.setattr(mixing, bound, 2)
     with pytest.raises(ValueError, match="group the sources"):
         mix_sources(small_table(spark, [(n, "a", str(n)) for n in range(3)], SCHEMA), {})
 
