@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.llm.jaccard import JaccardJoin
+from fencerow.llm.packing import assemble_sequences
 from fencerow.llm.queries import (
     index_documents,
     judge_documents,
@@ -22,7 +23,7 @@ from fencerow.llm.queries import (
 )
 from fencerow.llm.tables import broadcast_if_small, one_row_per_id, small_transfers
 from fencerow.session import get_session
-from fencerow.sources.store import new_run_folder, replace_table, scratch_table
+from fencerow.sources.store import new_run_folder, read_stored_table, replace_table, scratch_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,13 +83,27 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return docs
 
 
+def store_training_sequences(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Fill the sequences that ``run`` laid out in ``work_dir`` with their token ids.
+
+    The layout depends on the mixed documents alone, so packing them again with their ids gives the
+    same one. The result is stored there as ``training_sequences``, with a row per sequence.
+    """
+    packed = pack_documents(read_stored_table(spark, f"{work_dir}/source_mixing"), keep_ids=True)
+    return replace_table(assemble_sequences(packed), f"{work_dir}/training_sequences")
+
+
 def main() -> None:
     """Run the pipeline on the folders that the command line names."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the tables documents and labels")
     parser.add_argument("work_dir", help="the folder in which each stage stores its table")
+    parser.add_argument("--token-ids", action="store_true", help="also store the sequences' ids")
     options = parser.parse_args()
-    run(get_session("fencerow-corpus"), options.data_dir, options.work_dir)
+    spark = get_session("fencerow-corpus")
+    run(spark, options.data_dir, options.work_dir)
+    if options.token_ids:
+        store_training_sequences(spark, options.work_dir)
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

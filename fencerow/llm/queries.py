@@ -116,10 +116,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Lay out sequences of ``SEQUENCE_TOKENS``, with a checksum in place of each piece's tokens."""
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, *, keep_ids: bool = False
+) -> DataFrame:
+    """Lay out sequences of ``SEQUENCE_TOKENS``; pieces carry their tokens only if ``keep_ids``."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, by_word=True, keep_ids=False)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, by_word=True, keep_ids=keep_ids)
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 

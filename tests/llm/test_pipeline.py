@@ -1,13 +1,16 @@
 """Every stage of the corpus pipeline acts on all that the one before it kept."""
 
+import struct
+import zlib
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from fencerow.frames import small_table
-from fencerow.sources.store import read_stored_table
+from fencerow.sources.store import read_stored_table, replace_table
 from tests.llm.corpus import edited, odd_documents, prose, supplied, with_clashes, words_of
 from tests.llm.test_jaccard import by_all_pairs
 from tests.llm.test_packing import assert_packs
@@ -59,6 +62,19 @@ def test_copies_go_and_texts_that_only_share_a_passage_stay(spark, tmp_path):
     assert sorted(row.doc_id for row in apart.collect()) == [1, 3, 5, 6]
 
 
+def test_training_sequences_hold_the_ids_of_the_last_stages_layout(spark, tmp_path):
+    rows = [(*row, None) for row in odd_documents()]
+    mixed = replace_table(small_table(spark, rows, SCHEMA), f"{tmp_path}/source_mixing")
+    layout = corpus_pipeline.pack_sequences(spark, mixed, str(tmp_path))
+    pieces = Counter()
+    for row in corpus_pipeline.store_training_sequences(spark, str(tmp_path)).collect():
+        for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, len(row.ids)])):
+            checksum = zlib.crc32(struct.pack(f"<{stop - start}I", *row.ids[start:stop]))
+            pieces[row.sequence_id, start, doc_id, checksum] += 1
+    expected = layout.select("sequence_id", "offset", "doc_id", "ids_crc32").collect()
+    assert pieces == Counter(map(tuple, expected))
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     small_table(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
