@@ -1,25 +1,31 @@
 """Learning a probabilistic suffix tree from a whole corpus, and scoring texts with it.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token.
-The root holds every token of the corpus, smoothed by adding one, and stays a distributed table.
+The root holds every token of the corpus, smoothed by adding one. Both it and the tree above it are
+distributed tables that grow with the corpus.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencerow.llm.batches import (
     BATCH_BYTES,
     Batches,
     Words,
+    bounds_of,
     list_sums,
     lists_of,
     pack,
@@ -29,20 +35,27 @@ from fencerow.llm.batches import (
     split_words,
     unpack,
 )
-from fencerow.llm.suffix_tree import GramFinder, Level, grow_tree, token_lifts
+from fencerow.llm.suffix_tree import Grams, gram_keys, grow_tree, key_filter, may_hold, word_keys
 from fencerow.llm.tables import by_shard, shard_count, text_rows
-from fencerow.sources.store import VersionedFolder, read_text, scratch_table, write_text
+from fencerow.sources.store import (
+    VersionedFolder,
+    interim_tables,
+    read_text,
+    scratch_table,
+    write_text,
+)
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
-# A longer word is predicted by the root alone, which bounds the bytes of the tree's alphabet.
-MAX_SYMBOL_BYTES = 64
+# So many of the most frequent words and n-grams are broadcast for scoring; the others are joined.
+HOT_WORDS = 250_000
+HOT_GRAMS = 1_000_000
+MAX_HOT_WORD_BYTES = 64
 GRAMS_PER_SHARD = 4_000_000
 
 # Counting in larger batches leaves fewer counts to shuffle.
 _COUNTING_BYTES = 2 * BATCH_BYTES
-# An odd multiplier that spreads the n-grams of a frequent word over all shards.
-_SCATTER = 0x2545F4914F6CDD1D
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -52,48 +65,56 @@ class SuffixTreeModel:
     vocabulary: DataFrame
     n_tokens: int
     n_words: int
-    alphabet: pa.Table
-    levels: list[Level]
+    tree: DataFrame
+    depth: int
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(
+        self, docs: DataFrame, hot_words: int = HOT_WORDS, hot_grams: int = HOT_GRAMS
+    ) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
         The scores are log10 probabilities of the whole text: by the root alone, and by the longest
         state before each token. A null or empty text is the end token alone. Repeated rows and
         rows with a null id are scored like any other. After learning from nothing, scores are 0.
         Other columns are ignored, and no rows give no rows.
+
+        ``hot_words`` and ``hot_grams`` bound what is broadcast, and do not change the scores.
         """
-        frequent = scratch_table(
-            self._score_frequent(docs).withColumn("row_no", F.monotonically_increasing_id())
-        )
-        # The alphabet's words stay out of this join. Both sides are stored, so Spark can split any
-        # other word that is hot, such as a very long one.
+        summed = self._score_frequent(docs, hot_words, hot_grams)
+        frequent = scratch_table(summed.withColumn("row_no", F.monotonically_increasing_id()))
+        # What was broadcast stays out of these joins. Both sides are stored, so Spark can split any
+        # other key that is hot, such as a very long word.
         rare = (
             frequent.select("row_no", F.explode("rare_words").alias("word"))
             .join(self.vocabulary.hint("shuffle_hash"), "word")
             .groupBy("row_no")
             .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_weight"))
         )
+        rare_lifts = (
+            frequent.select("row_no", F.explode("rare_grams").alias("key"))
+            .join(self.tree.where("back_off + lift != 0").hint("shuffle_hash"), "key")
+            .groupBy("row_no")
+            .agg(F.expr("sum(back_off + lift) AS rare_lift"))
+        )
         whole = math.log10(self.n_tokens + self.n_words + 1)
         base = F.expr("weight + nvl(rare_weight, 0)") - F.col("n_tokens") * whole
-        return frequent.join(rare, "row_no", "left").select(
+        joined = frequent.join(rare, "row_no", "left").join(rare_lifts, "row_no", "left")
+        return joined.select(
             "doc_id",
             "n_tokens",
             F.expr("known + nvl(rare_known, 0) AS n_known"),
             base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
+            (base + F.expr("lift + nvl(rare_lift, 0)")).alias("score"),
         )
 
     def save(self, path: str) -> None:
         """Make this the model stored at ``path``; one that is not saved ends with its session."""
         spark = self.vocabulary.sparkSession
-        sizes = {"n_tokens": self.n_tokens, "n_words": self.n_words, "depth": len(self.levels)}
+        sizes = {"n_tokens": self.n_tokens, "n_words": self.n_words, "depth": self.depth}
 
         def write(folder: str) -> None:
             self.vocabulary.write.parquet(f"{folder}/vocabulary")
-            spark.createDataFrame(self.alphabet).write.parquet(f"{folder}/alphabet")
-            for depth, level in enumerate(self.levels):
-                _write_level(spark, level, f"{folder}/level_{depth}")
+            self.tree.write.parquet(f"{folder}/tree")
             write_text(spark, f"{folder}/sizes", json.dumps(sizes))
 
         VersionedFolder(spark, path).add(write)
@@ -107,137 +128,185 @@ class SuffixTreeModel:
             spark.read.parquet(f"{folder}/vocabulary"),
             sizes["n_tokens"],
             sizes["n_words"],
-            _fetch_alphabet(spark.read.parquet(f"{folder}/alphabet")),
-            [_read_level(spark, f"{folder}/level_{depth}") for depth in range(sizes["depth"])],
+            spark.read.parquet(f"{folder}/tree"),
+            sizes["depth"],
         )
 
-    def _score_frequent(self, docs: DataFrame) -> DataFrame:
-        """Sum up what the tree knows of each text, and list the words outside its alphabet."""
-        arrays = self.alphabet, [tuple(level) for level in self.levels]
-        shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    def _score_frequent(self, docs: DataFrame, hot_words: int, hot_grams: int) -> DataFrame:
+        """Sum up each text's broadcast words and n-grams, and list those that are to be joined."""
+        short = self.vocabulary.where(F.octet_length("word") <= MAX_HOT_WORD_BYTES)
+        is_hot = _is_among_most_frequent(self.tree, hot_grams)
+        arrays = (
+            short.where(_is_among_most_frequent(short, hot_words)).toArrow().combine_chunks(),
+            self.tree.where(is_hot).selectExpr("key", "back_off + lift AS gain").toArrow(),
+            key_filter(self.tree.where(~is_hot)),
+        )
+        shared, depth = docs.sparkSession.sparkContext.broadcast(arrays), self.depth
 
         def walk(batches: Batches) -> Batches:
-            alphabet, levels = shared.value[0], [Level(*level) for level in shared.value[1]]
-            finder = GramFinder(len(alphabet), [level.keys for level in levels])
-            weights = np.append(np.log10(alphabet["count"].to_numpy() + 1), 0)
+            words, hot, others = shared.value
+            index, gains = pd.Index(hot["key"].to_numpy()), np.append(hot["gain"].to_numpy(), 0)
+            weights = np.append(np.log10(words["count"].to_numpy() + 1), 0)
             for batch in small_batches(batches):
                 bounds, codes, vocabulary = tokens = _tokens(batch["text"])
-                symbols = _symbols(tokens, alphabet)
-                lifts = token_lifts(levels, finder, symbols, bounds[:-1])
-                rare = np.flatnonzero(symbols < 0)
+                numbers = pc.index_in(vocabulary, words["word"]).fill_null(-1).to_numpy()[codes]
+                lifts, rare_grams = _walk_tree(tokens, depth, index, gains, others)
+                rare = np.flatnonzero(numbers < 0)
                 rare_bounds = np.searchsorted(rare, bounds)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"],
                         "n_tokens": np.diff(bounds),
                         "known": np.diff(bounds - rare_bounds),
-                        "weight": list_sums(bounds, weights[symbols]),
-                        "lift": list_sums(bounds, lifts),
+                        "weight": list_sums(bounds, weights[numbers]),
+                        "lift": lifts,
                         "rare_words": lists_of(rare_bounds, vocabulary.take(codes[rare])),
+                        "rare_grams": rare_grams,
                     }
                 )
 
         sums = "n_tokens long, known long, weight double, lift double"
-        return text_rows(docs).mapInArrow(walk, f"doc_id long, {sums}, rare_words array<string>")
+        lists = "rare_words array<string>, rare_grams array<long>"
+        return text_rows(docs).mapInArrow(walk, f"doc_id long, {sums}, {lists}")
 
 
 @dataclass(frozen=True)
 class SuffixTreeLearner:
-    """Learns contexts of up to ``depth`` words from exact counts over all texts.
+    """Learns contexts of up to ``depth`` words from counts over all texts.
 
-    A context and follower are candidates if they make up ``min_share`` of all tokens and occur
-    ``min_count`` times. So a level has at most ``1 / min_share`` entries, and the tree can be
-    broadcast. A follower's count is lessened by ``discount`` and drawn towards the suffix's
+    A context and follower are candidates if they occur ``min_count`` times, however large the
+    corpus is. A follower's count is lessened by ``discount`` and drawn towards the suffix's
     estimate with the weight of ``prior`` observations. See ``grow_tree`` for ``min_divergence``.
     """
 
     depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 4
     discount: float = 0.9
     prior: float = 20.0
     min_divergence: float = 2.0
 
     def __post_init__(self) -> None:
-        if not (self.min_share > 0 and self.prior > 0 and 0 < self.discount <= self.min_count):
-            raise ValueError("min_share and prior must be positive, and discount in (0, min_count]")
+        if not (self.prior > 0 and 0 < self.discount <= self.min_count):
+            raise ValueError("prior must be positive, and discount in (0, min_count]")
 
     def fit(self, docs: DataFrame) -> SuffixTreeModel:
         """Count the words in one scan, and the n-grams in one more per depth; every row counts."""
-        texts = text_rows(docs)
+        spark = docs.sparkSession
+        with _short_lived_shuffles(spark), interim_tables(spark) as store:
+            return self._fit(text_rows(docs), store)
+
+    def _fit(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> SuffixTreeModel:
+        spark = texts.sparkSession
         counted = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
         n_tokens, n_words = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
-        least = max(self.min_count, math.ceil(self.min_share * n_tokens))
-        is_symbol = (F.col("count") >= least) & (F.octet_length("word") <= MAX_SYMBOL_BYTES)
-        alphabet = _fetch_alphabet(vocabulary.where(is_symbol))
+        root = (F.col("count") + 1) / (n_tokens + n_words + 1)
+        words = vocabulary.where(F.col("count") >= self.min_count).select(
+            F.xxhash64("word").alias("key"), "count", root.alias("chance")
+        )
 
-        grams: list[tuple[np.ndarray, np.ndarray]] = []
-        shards = shard_count(docs.sparkSession, n_tokens, GRAMS_PER_SHARD)
+        found, grams, filters = words, [], []
+        shards = shard_count(spark, n_tokens, GRAMS_PER_SHARD)
         for _ in range(self.depth):
-            found = _frequent_grams(texts, alphabet, [keys for keys, _ in grams], least, shards)
-            if not len(found):
+            filters.append(spark.sparkContext.broadcast(key_filter(found)))
+            found = store(_frequent_grams(texts, filters, self.min_count, shards))
+            if found.isEmpty():
                 break
-            grams.append((found["key"].to_numpy(), found["count"].to_numpy()))
-        counts = alphabet["count"].to_numpy()
-        root = (counts + 1) / (n_tokens + n_words + 1)
-        levels = grow_tree(root, counts, grams, self.discount, self.prior, self.min_divergence)
-        return SuffixTreeModel(vocabulary, n_tokens, n_words, alphabet, levels)
-
-
-def _fetch_alphabet(words: DataFrame) -> pa.Table:
-    """Sort the frequent words; a word's place among them is its symbol."""
-    return words.toArrow().sort_by("word").combine_chunks()
-
-
-def _write_level(spark: SparkSession, level: Level, folder: str) -> None:
-    numbers = np.arange(len(level.is_state))
-    contexts = pa.table({"number": numbers, "is_state": level.is_state, "back_off": level.back_off})
-    followers = pa.table({"key": level.keys, "lift": level.lift})
-    spark.createDataFrame(contexts).write.parquet(f"{folder}/contexts")
-    spark.createDataFrame(followers).write.parquet(f"{folder}/followers")
-
-
-def _read_level(spark: SparkSession, folder: str) -> Level:
-    contexts = spark.read.parquet(f"{folder}/contexts").toArrow().sort_by("number")
-    followers = spark.read.parquet(f"{folder}/followers").toArrow().sort_by("key")
-    columns = contexts["is_state"], contexts["back_off"], followers["key"], followers["lift"]
-    return Level(*(column.to_numpy() for column in columns))
+            grams.append(found)
+        tree = grow_tree(words, grams, self.discount, self.prior, self.min_divergence, store)
+        return SuffixTreeModel(vocabulary, n_tokens, n_words, scratch_table(tree), len(grams))
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, let Spark free a query's shuffle files as soon as it has ended."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+def _is_among_most_frequent(counted: DataFrame, rows: int) -> Column:
+    """Return the widest condition on ``count`` that no more than ``rows`` rows meet."""
+    sizes = counted.groupBy("count").agg(F.expr("count(*) AS size")).collect()
+    for count, size in sorted(sizes, reverse=True):
+        rows -= size
+        if rows < 0:
+            return F.col("count") > count
+    return F.lit(True)
+
+
+def _walk_tree(
+    tokens: Words, depth: int, hot: pd.Index, gains: np.ndarray, others: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """Sum the ``gains`` of each text's ``hot`` n-grams, and list those that ``others`` may hold."""
+    rows, n_rows = _rows(tokens), len(tokens.bounds) - 1
+    grams = Grams(np.arange(len(rows)), word_keys(tokens.vocabulary)[tokens.codes])
+    lifts, rare = np.zeros(n_rows), []
+    for _ in range(depth + 1):
+        numbers = hot.get_indexer(grams.keys)
+        lifts += np.bincount(rows[grams.places], gains[numbers], n_rows)
+        is_rare = numbers < 0
+        is_rare[numbers < 0] = may_hold(others, grams.keys[is_rare])
+        rare.append(grams.where(is_rare))
+        grams = grams.where((numbers >= 0) | is_rare).longer(rows)
+    places, keys = map(np.concatenate, zip(*rare))
+    bounds = bounds_of(np.bincount(rows[places], minlength=n_rows))
+    return lifts, lists_of(bounds, keys[np.argsort(places, kind="stable")])
 
 
 def _frequent_grams(
-    texts: DataFrame, alphabet: pa.Table, shorter: list[np.ndarray], least: int, shards: int
-) -> pa.Table:
-    """Return the ``key`` and ``count`` of the frequent n-grams of the next length."""
-    shared = texts.sparkSession.sparkContext.broadcast((alphabet, shorter))
+    texts: DataFrame, shorter: list[Broadcast], least: int, shards: int
+) -> DataFrame:
+    """Count the n-grams of the next length, given a filter of the frequent ones of each before."""
+    word_filter, *gram_filters = shorter
 
     def count_batches(batches: Batches) -> Batches:
-        words, known_keys = shared.value
-        finder = GramFinder(len(words), known_keys)
         for batch in small_batches(batches, _COUNTING_BYTES):
             tokens = _tokens(batch["text"])
-            candidates = finder.candidates(_symbols(tokens, words), tokens.bounds[:-1])
-            keys, counts = np.unique(candidates, return_counts=True)
-            order, bounds, numbers = sort_into_shards((keys * _SCATTER >> 32) % shards)
+            rows, words = _rows(tokens), word_keys(tokens.vocabulary)
+            # An n-gram is no more frequent than the two shorter ones within it.
+            places = np.flatnonzero(may_hold(word_filter.value, words)[tokens.codes])
+            grams = Grams(places, words[tokens.codes[places]])
+            for cells in gram_filters:
+                grams = grams.longer(rows)
+                grams = grams.where(may_hold(cells.value, grams.keys))
+            _, contexts, suffixes = grams.neighbours(rows)
+            keys, first, counts = _sum_grams(contexts, suffixes, np.ones(len(contexts), np.uint32))
+            # Equal contexts side by side compress well.
+            by_context = np.argsort(contexts[first])
+            order, bounds, numbers = sort_into_shards((keys[by_context] >> 32) % shards)
+            order = by_context[order]
             yield pa.record_batch(
                 {
                     "shard": numbers,
-                    "keys": pack(bounds, keys[order]),
+                    "contexts": pack(bounds, contexts[first[order]]),
+                    "suffixes": pack(bounds, suffixes[first[order]]),
                     "counts": pack(bounds, counts[order].astype(np.uint32)),
                 }
             )
 
     def sum_shard(shard: pa.Table) -> pa.Table:
-        keys = unpack(shard["keys"], np.int64)
-        order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        counts = list_sums(bounds, unpack(shard["counts"], np.uint32)[order])
-        frequent = np.flatnonzero(counts >= least)
-        return pa.table({"key": keys[order[bounds[frequent]]], "count": counts[frequent]})
+        contexts, suffixes = (unpack(shard[name], np.int64) for name in ("contexts", "suffixes"))
+        keys, first, counts = _sum_grams(contexts, suffixes, unpack(shard["counts"], np.uint32))
+        kept = np.flatnonzero(counts >= least)
+        parts = {"context": contexts[first[kept]], "suffix": suffixes[first[kept]]}
+        return pa.table({"key": keys[kept], **parts, "count": counts[kept]})
+
+    packed = "shard int, contexts binary, suffixes binary, counts binary"
+    partial = by_shard(texts.mapInArrow(count_batches, packed))
+    return partial.applyInArrow(sum_shard, "key long, context long, suffix long, count long")
+
 
-    partial = texts.mapInArrow(count_batches, "shard int, keys binary, counts binary")
-    summed = by_shard(partial).applyInArrow(sum_shard, "key long, count long")
-    return summed.toArrow().sort_by("key")
+def _sum_grams(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
+    """Return the key of each distinct n-gram, one of its positions, and its total count."""
+    keys = gram_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order])
+    first = order[bounds[:-1]]
+    return keys[first], first, list_sums(bounds, counts[order])
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -255,6 +324,5 @@ def _tokens(texts: pa.Array) -> Words:
     )
 
 
-def _symbols(tokens: Words, alphabet: pa.Table) -> np.ndarray:
-    numbers = pc.index_in(tokens.vocabulary, alphabet["word"]).fill_null(-1)
-    return numbers.to_numpy().astype(np.int64)[tokens.codes]
+def _rows(tokens: Words) -> np.ndarray:
+    return np.repeat(np.arange(len(tokens.bounds) - 1, dtype=np.int32), np.diff(tokens.bounds))

@@ -1,110 +1,145 @@
-"""A probabilistic suffix tree over words, held as one set of arrays per depth.
+"""A probabilistic suffix tree over words, held as a distributed table of its n-grams.
 
 See Ron, Singer and Tishby, "The power of amnesia", Machine Learning, 1996.
 
-The frequent n-grams of each length are numbered. A word's number is its *symbol*, and a longer
-n-gram has the key ``number of its context * alphabet size + symbol of its last word``. Along a
-text, -1 stands for an n-gram that is not frequent.
+An n-gram goes by a 64-bit hash, its *key*. Above single words, that is made of the keys of its
+*context*, which is all but the last word, and of its *suffix*, which is all but the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# A fuller filter lets more keys through to the shuffle behind it, and never loses one.
+MAX_FILTER_CELLS = 2**22
 
-class Level(NamedTuple):
-    """The contexts of one length, and their frequent followers.
+_FILTER_SHIFTS = (0, 6, 12, 18)
+_SPARK_HASH_SEED = 42
+_SCATTER = np.uint64(0x2545F4914F6CDD1D)
 
-    ``is_state`` and ``back_off`` have a value per context, ``keys`` and ``lift`` one per follower.
-    A follower's probability is its lift times the root's. That of any other word is the back-off
-    factor times what the context's suffix gives it. Both are held as logarithms to base 10.
-    """
 
-    is_state: np.ndarray
-    back_off: np.ndarray
+class Grams(NamedTuple):
+    """Some n-grams of one length along texts, with the ascending ``places`` where they end."""
+
+    places: np.ndarray
     keys: np.ndarray
-    lift: np.ndarray
 
+    def where(self, is_kept: np.ndarray) -> Grams:
+        """Return the marked n-grams."""
+        kept = np.flatnonzero(is_kept)
+        return Grams(self.places[kept], self.keys[kept])
+
+    def neighbours(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return place, context and suffix of the longer n-grams that two of these make up.
+
+        ``rows`` tells the text of every token.
+        """
+        is_next = (np.diff(self.places) == 1) & (np.diff(rows[self.places]) == 0)
+        first = np.flatnonzero(is_next)
+        return self.places[first + 1], self.keys[first], self.keys[first + 1]
+
+    def longer(self, rows: np.ndarray) -> Grams:
+        """Return the n-grams of the next length whose context and suffix are both among these."""
+        places, contexts, suffixes = self.neighbours(rows)
+        return Grams(places, gram_keys(contexts, suffixes))
 
-class GramFinder:
-    """Numbers the frequent n-grams along texts, given their keys by length, from pairs on."""
 
-    def __init__(self, alphabet_size: int, keys: Sequence[np.ndarray]) -> None:
-        self._alphabet_size, self._indexes = alphabet_size, [pd.Index(level) for level in keys]
+def word_keys(words: pa.Array) -> np.ndarray:
+    """Return the keys of single words, which equal Spark's ``xxhash64`` of them."""
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = (xxhash.xxh64_intdigest(word, _SPARK_HASH_SEED) for word in encoded)
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
-    def walk(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield, for each length, every token's context and the n-gram that it ends."""
-        grams = symbols
-        for index in self._indexes:
-            contexts, places, keys = self._extend(grams, symbols, starts)
-            grams = np.full(len(symbols), -1)
-            grams[places] = index.get_indexer(keys)
-            yield contexts, grams
 
-    def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Return the key of every n-gram of the next length that can be frequent."""
-        longest = symbols
-        for _, grams in self.walk(symbols, starts):
-            longest = grams
-        return self._extend(longest, symbols, starts)[2]
+def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Return the keys of the n-grams with these contexts and suffixes."""
+    mixed = contexts.view(np.uint64) * _SCATTER
+    mixed = ((mixed ^ mixed >> 32) + suffixes.view(np.uint64)) * _SCATTER
+    return (mixed ^ mixed >> 29).view(np.int64)
 
-    def _extend(self, grams: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> tuple:
-        contexts = np.roll(grams, 1)
-        contexts[starts] = -1
-        # An n-gram is no more frequent than the two shorter ones within it.
-        places = np.flatnonzero((contexts >= 0) & (grams >= 0))
-        return contexts, places, contexts[places] * self._alphabet_size + symbols[places]
+
+def key_filter(grams: DataFrame) -> np.ndarray:
+    """Build a Bloom filter of the column ``key``, with all bits of a key in one 64-bit cell."""
+    cells = np.zeros(min(1 << (grams.count() // 3).bit_length(), MAX_FILTER_CELLS), np.int64)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
+    cell = F.expr(f"int(shiftright(key, 32) & {len(cells) - 1})").alias("cell")
+    filled = grams.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return cells
+
+
+def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Mark all the keys that a ``key_filter`` was built of, and a few others."""
+    bits = reduce(np.bitwise_or, (1 << (keys >> n & 63) for n in _FILTER_SHIFTS))
+    return cells[keys >> 32 & len(cells) - 1] & bits == bits
 
 
 def grow_tree(
-    root: np.ndarray,
-    word_counts: np.ndarray,
-    grams: Sequence[tuple[np.ndarray, np.ndarray]],
+    words: DataFrame,
+    grams: Sequence[DataFrame],
     discount: float,
     prior: float,
     min_divergence: float,
-) -> list[Level]:
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Smooth the followers of all frequent contexts, and make states of those that matter.
 
-    ``root`` and ``word_counts`` have a value per symbol, and ``grams`` the sorted keys and counts
-    by length. A context passes if its count times the Kullback-Leibler divergence of its
-    distribution from its suffix's is ``min_divergence`` per follower. Its suffixes stay with it.
+    ``words`` has ``key``, ``count`` and the root's ``chance``; ``grams`` have ``key``, ``context``,
+    ``suffix`` and ``count``, by length. A context passes if its count times the Kullback-Leibler
+    divergence of its distribution from its suffix's is ``min_divergence`` per follower. Its
+    suffixes stay with it. Tables that are read more than once go through ``store``.
+
+    Returns ``key``, ``length``, ``count``, ``is_state``, ``back_off`` and ``lift`` of them all. A
+    state gives a word what its suffix gives it, times the state's back-off factor, times the lift
+    of the n-gram that the two form. Both are logarithms to base 10 and 0 where they do not apply,
+    so what a text gains over the root is their sum over its n-grams, in any order.
     """
-    levels, context_suffixes = [], []
-    shorter_keys, shorter_counts, shorter_chance, shorter_suffix = None, word_counts, root, None
-    for keys, counts in grams:
-        context, symbol = np.divmod(keys, len(root))
-        suffix = symbol
-        if levels:
-            suffix = np.searchsorted(shorter_keys, shorter_suffix[context] * len(root) + symbol)
-        inherited = shorter_chance[suffix]
-        chance = (counts - discount + prior * inherited) / (shorter_counts[context] + prior)
-        own, passed_down, gain, followers = (
-            np.bincount(context, values, len(shorter_counts))
-            for values in (chance, inherited, chance * np.log(chance / inherited), None)
-        )
-        back_off = (1 - own) / (1 - passed_down)
-        divergence = shorter_counts * (gain + (1 - own) * np.log(back_off))
-        is_state = (followers > 0) & (divergence >= min_divergence * followers)
-        levels.append(Level(is_state, np.log10(back_off), keys, np.log10(chance / root[symbol])))
-        context_suffixes.append(shorter_suffix)
-        shorter_keys, shorter_counts, shorter_chance, shorter_suffix = keys, counts, chance, suffix
-    for depth in range(len(levels) - 1, 0, -1):
-        levels[depth - 1].is_state[context_suffixes[depth][levels[depth].is_state]] = True
-    return levels
-
-
-def token_lifts(
-    levels: Sequence[Level], finder: GramFinder, symbols: np.ndarray, starts: np.ndarray
-) -> np.ndarray:
-    """Return log10 of each token's probability in its longest state over that at the root."""
-    lifts = np.zeros(len(symbols))
-    for level, (contexts, grams) in zip(levels, finder.walk(symbols, starts)):
-        places = np.flatnonzero((contexts >= 0) & level.is_state[contexts])
-        backed_off = lifts[places] + level.back_off[contexts[places]]
-        lifts[places] = np.where(grams[places] >= 0, level.lift[grams[places]], backed_off)
-    return lifts
+    levels = [words.withColumn("suffix", F.lit(None).cast("long"))]
+    for counted in grams:
+        levels.append(store(_smooth(counted, levels[-1], discount, prior)))
+    states = longer = levels[0].selectExpr("key AS context", "suffix", "0D AS back_off").limit(0)
+    for level in reversed(levels[1:]):
+        longer = store(_states(level, longer, min_divergence))
+        states = states.unionByName(longer)
+
+    tree = words.selectExpr("key", "1 AS length", "count", "0D AS lift")
+    lift = "nvl(log10(chance / inherited) - back_off, 0) AS lift"
+    for length, level in enumerate(levels[1:], 2):
+        followers = level.join(states.drop("suffix"), "context", "left")
+        tree = tree.unionByName(followers.selectExpr("key", f"{length} AS length", "count", lift))
+    own = "back_off IS NOT NULL AS is_state", "nvl(back_off, 0) AS back_off"
+    tree = tree.join(states.selectExpr("context AS key", "back_off"), "key", "left")
+    return tree.selectExpr("key", "length", "count", *own, "lift")
+
+
+def _smooth(grams: DataFrame, shorter: DataFrame, discount: float, prior: float) -> DataFrame:
+    """Add each follower's ``chance``, and the one ``inherited`` from the context's suffix."""
+    contexts = shorter.selectExpr("key AS context", "count AS total", "suffix AS context_suffix")
+    suffixes = shorter.selectExpr("key AS suffix", "chance AS inherited")
+    chance = (F.col("count") - discount + prior * F.col("inherited")) / (F.col("total") + prior)
+    return grams.join(contexts, "context").join(suffixes, "suffix").withColumn("chance", chance)
+
+
+def _states(followers: DataFrame, longer: DataFrame, min_divergence: float) -> DataFrame:
+    """Return the contexts that pass the test, or are the suffix of one of the ``longer`` states."""
+    contexts = followers.groupBy("context", "context_suffix", "total").agg(
+        F.expr("count(*) AS followers"),
+        F.expr("1 - sum(chance) AS left_over"),
+        F.expr("(1 - sum(chance)) / (1 - sum(inherited)) AS factor"),
+        F.expr("sum(chance * ln(chance / inherited)) AS gain"),
+    )
+    divergence = F.expr("total * (gain + left_over * ln(factor))")
+    needed = longer.selectExpr("suffix AS context", "true AS is_needed").distinct()
+    return (
+        contexts.join(needed, "context", "left")
+        .where((divergence >= min_divergence * F.col("followers")) | F.col("is_needed"))
+        .selectExpr("context", "context_suffix AS suffix", "log10(factor) AS back_off")
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -89,6 +89,24 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like ``scratch_table`` whose tables go when the ``with`` block ends."""
+    folder = f"{shared_folder(spark)}/fencerow-scratch/{uuid.uuid4().hex}"
+    files, own_folder = _locate(spark, folder)
+    files.mkdirs(own_folder)
+
+    def store(frame: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        files.delete(own_folder, True)
+
+
 def replace_table_in_two_steps(
     started: DataFrame, path: str, status: str, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -5,12 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 from random import Random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel
 from fencerow.llm.queries import language_model_scores
-from fencerow.llm.suffix_tree import GramFinder, token_lifts
+from fencerow.llm.suffix_tree import gram_keys, word_keys
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, supplied_texts, words_of
 
@@ -103,6 +103,25 @@ def test_scores_equal_those_of_the_plain_version(spark, model):
     assert_same_rows(scored, [(doc_id, score(text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize("hot", [0, 5, 60])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, many_partitions, hot):
+    score = plain_scorer(patterned_texts(60, seed=0), SuffixTreeLearner())
+    rows = [*odd_documents(), *enumerate(patterned_texts(5, seed=1), 100)]
+    scored = model.score(documents(spark, rows), hot_words=hot, hot_grams=hot)
+    expected = [(doc_id, score(text)) for doc_id, text in rows]
+    assert_same_rows(scored.select("doc_id", "score").collect(), expected)
+
+
+def test_rare_phrases_and_long_words_are_learned_from_millions_of_tokens(spark):
+    phrases = ["one rare phrase here", f"{'é' * 70} follows"]
+    filler = spark.range(4200).selectExpr("id AS doc_id", "repeat('x y ', 500) AS text")
+    rare = documents(spark, enumerate(phrases * 4)).select("doc_id", "text")
+    learned = SuffixTreeLearner().fit(filler.unionByName(rare))
+    score = plain_scorer(["x y " * 500] * 4200 + phrases * 4, SuffixTreeLearner())
+    scored = learned.score(documents(spark, enumerate(phrases))).select("doc_id", "score")
+    assert_same_rows(scored.collect(), [(n, score(text)) for n, text in enumerate(phrases)])
+
+
 def test_the_model_stored_last_scores_as_the_fitted_one(spark, model, tmp_path):
     docs = documents(spark, enumerate([*patterned_texts(5, seed=2), None, "unseen"]))
     for fitted in (SuffixTreeLearner().fit(documents(spark, [])), model):
@@ -114,17 +133,19 @@ def test_the_model_stored_last_scores_as_the_fitted_one(spark, model, tmp_path):
 def test_a_longer_context_decides_where_it_matters(spark, model):
     right, wrong = sorted(model.score(documents(spark, enumerate(["a b c", "a b e"]))).collect())
     assert right.score > wrong.score + 1
-    assert 0 < model.levels[1].is_state.sum() < len(model.levels[1].is_state) / 2
+    is_state = model.tree.where("length = 2").toPandas().is_state
+    assert 0 < is_state.sum() < len(is_state) / 2
 
 
 @pytest.mark.parametrize("context", ["x a b", "c d b", "b b b", "e x y"])
 def test_the_next_token_has_a_distribution(model, context):
-    alphabet = model.alphabet["word"].to_pylist()
-    finder = GramFinder(len(alphabet), [level.keys for level in model.levels])
+    tree = model.tree.toPandas().set_index("key")
     total = 0
     for word, count in [*model.vocabulary.collect(), ("unseen", 0)]:
-        symbols = [alphabet.index(w) if w in alphabet else -1 for w in [*context.split(), word]]
-        lift = token_lifts(model.levels, finder, np.array(symbols), np.array([0]))[-1]
+        keys, lift = word_keys(pa.array([*context.split(), word])), 0
+        while len(keys) > 1:
+            state, keys = keys[-2], gram_keys(keys[:-1], keys[1:])
+            lift += tree.back_off.get(state, 0) + tree.lift.get(keys[-1], 0)
         total += 10**lift * (count + 1) / (model.n_tokens + model.n_words + 1)
     assert total == pytest.approx(1)
 
