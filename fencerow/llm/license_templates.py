@@ -6,7 +6,11 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A licence's wording, and the part of its words that a text must cover to get the label."""
+    """A licence's wording, and the part of its words that a text must cover to get the label.
+
+    Unless the wording counts only in full, blank lines divide it into passages, and it is enough
+    to cover that part of one of them.
+    """
 
     label: str
     text: str
@@ -30,46 +34,111 @@ NAMES = (
     Template("mit", "SPDX-License-Identifier: MIT"),
 )
 
-_GNU_GRANT = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "Public License as published by the Free Software Foundation, either version {} of the "
-    "License, or (at your option) any later version."
+_GNU_NOTICE = (
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+    "Public License as published by the Free Software Foundation, either version {1} of the "
+    "License, or (at your option) any later version.\n\n"
+    "This {2} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+    "{0} Public License for more details.\n\n"
+    "You should have received a copy of the GNU {0} Public License along with this {2}. If not, {3}"
+)
+_GNU_SITE = "see <https://www.gnu.org/licenses/>."
+_GNU_ADDRESS = (
+    "write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA "
+    "02110-1301 USA."
+)
+_BSD_NOTICE = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer.\n\n"
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution.\n\n"
+    '{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_BSD_THIRD_CLAUSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission.\n\n"
+)
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
 )
 
-# The opening words of the licences' standard notices, which are often quoted with changes.
-_GRANTS = {
-    "agpl": _GNU_GRANT.format("Affero General", "3"),
-    "apache-2": (
+# The licences' standard notices, which are often quoted in part or with changes.
+_WORDINGS = (
+    ("agpl", _GNU_NOTICE.format("Affero General", "3", "program", _GNU_SITE)),
+    (
+        "apache-2",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at"
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met: Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following "
-        "disclaimer."
+        "except in compliance with the License. You may obtain a copy of the License at\n\n"
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to "
+        'in writing, software distributed under the License is distributed on an "AS IS" BASIS, '
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License "
+        "for the specific language governing permissions and limitations under the License.",
     ),
-    "gpl-2": _GNU_GRANT.format("General", "2"),
-    "gpl-3": _GNU_GRANT.format("General", "3"),
-    "isc": (
+    ("bsd", _BSD_NOTICE.format("")),
+    ("bsd", _BSD_NOTICE.format(_BSD_THIRD_CLAUSE)),
+    ("gpl-2", _GNU_NOTICE.format("General", "2", "program", _GNU_ADDRESS)),
+    ("gpl-3", _GNU_NOTICE.format("General", "3", "program", _GNU_SITE)),
+    (
+        "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies."
+        "permission notice appear in all copies.\n\n"
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ),
-    "lgpl": _GNU_GRANT.format("Lesser General", "2.1"),
-    "mit": (
+    ("lgpl", _GNU_NOTICE.format("Lesser General", "2.1", "library", _GNU_ADDRESS)),
+    (
+        "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software"
+        "publish, distribute, sublicense, and/or sell copies of the Software,\n\n"
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:\n\n"
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.\n\n"
+        + _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS"),
     ),
-    "mpl-2": (
+    (
+        "mpl-2",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
-        "copy of the MPL was not distributed with this file, You can obtain one at"
+        "copy of the MPL was not distributed with this file, You can obtain one at\n\n"
+        "https://mozilla.org/MPL/2.0/.",
     ),
-    "unlicense": (
+    (
+        "unlicense",
         "This is free and unencumbered software released into the public domain. Anyone is free to "
-        "copy, modify, publish, use, compile, sell, or distribute this software"
+        "copy, modify, publish, use, compile, sell, or distribute this software,\n\n"
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.\n\n"
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law.\n\n"
+        + _NO_WARRANTY.format("AUTHORS")
+        + " For more information, please refer to <https://unlicense.org/>",
     ),
-}
-NOTICES = tuple(Template(label, text, min_coverage=0.6) for label, text in _GRANTS.items())
+)
+NOTICES = tuple(Template(label, text, min_coverage=0.6) for label, text in _WORDINGS)

@@ -60,7 +60,9 @@ def scan_licenses(
 
     Words are runs of ASCII letters and digits and of other scripts, with A to Z lower-cased. A
     phrase counts wherever its words follow each other, overlaps included. For a template, matches
-    of ``min_match`` words or more are chained across gaps of up to ``max_gap`` words.
+    of ``min_match`` words or more are chained across gaps of up to ``max_gap`` words. One passage
+    of it is enough for the label, but coverage is measured against the whole template. A passage
+    that fits several licences equally well gets the label of each.
 
     Returns ``doc_id``, ``n_words``, the phrases' count ``n_base`` with their ``first_word``,
     ``last_word`` and ``base_labels``, all ``labels``, the best coverage as ``score``, and the
@@ -109,6 +111,7 @@ class _Scanner:
             raise ValueError("there must be wordings, all with words, and a positive min_match")
         self._vocabulary, self._automaton = words.vocabulary, SuffixAutomaton(tokens)
         self._sizes = [len(wording) for wording in tokens]
+        self._passages = [_passage_bounds(each.text) for each in self._templates]
         self._n_base, self._max_gap = len(phrases), max_gap
         # A wording that counts only in full must also stand in one piece.
         self._min_match = [
@@ -147,7 +150,7 @@ class _Scanner:
         return matches
 
     def _choose(self, matches: dict[tuple[int, int, int], int]) -> Iterator[tuple[int, _Chain]]:
-        """Yield every whole phrase, and of overlapping chains the one that covers most words."""
+        """Yield every whole phrase, and of overlapping chains those that cover most words."""
         pieces = defaultdict(list)
         for (number, start, place), length in sorted(matches.items()):
             piece = _Chain(length, start, start + length, place, place + length)
@@ -155,17 +158,36 @@ class _Scanner:
                 yield number, piece
             else:
                 pieces[number].append(piece)
-        candidates = [
-            (-chain.covered, self._sizes[number], number, chain)
-            for number, found in pieces.items()
-            for chain in _best_chains(found, self._max_gap)
-            if chain.covered >= self._templates[number].min_coverage * self._sizes[number]
-        ]
+        tied = defaultdict(dict)
+        for number in sorted(pieces, key=self._sizes.__getitem__):
+            for chain in self._quotes(number, pieces[number]):
+                rank = -chain.covered, self._reach(number, chain), chain.start, chain.stop
+                tied[rank].setdefault(self._templates[number].label, (number, chain))
         taken: set[int] = set()
-        for *_, number, chain in sorted(candidates):
-            if taken.isdisjoint(range(chain.start, chain.stop)):
-                taken.update(range(chain.start, chain.stop))
-                yield number, chain
+        for (*_, start, stop), by_label in sorted(tied.items()):
+            if taken.isdisjoint(range(start, stop)):
+                taken.update(range(start, stop))
+                yield from by_label.values()
+
+    def _quotes(self, number: int, pieces: Sequence[_Chain]) -> Iterator[_Chain]:
+        """Yield the chains that cover enough of one passage, and the longer ones that hold such."""
+        stops: dict[int, int] = {}
+        for first, last in self._passages[number]:
+            for chain in _best_chains(_within(pieces, first, last), self._max_gap):
+                if chain.covered >= self._templates[number].min_coverage * (last - first):
+                    stops.setdefault(chain.start, chain.stop)
+                    yield chain
+        for chain in _best_chains(pieces if stops else [], self._max_gap):
+            if any(stops[at] <= chain.stop for at in range(chain.start, chain.stop) if at in stops):
+                yield chain
+
+    def _reach(self, number: int, chain: _Chain) -> int:
+        """Return the number of words in the passages that a chain touches."""
+        return sum(
+            last - first
+            for first, last in self._passages[number]
+            if first < chain.template_stop and chain.template_start < last
+        )
 
     def _span(self, number: int, chain: _Chain) -> tuple:
         label, coverage = self._templates[number].label, chain.covered / self._sizes[number]
@@ -189,6 +211,21 @@ def _best_chains(pieces: Sequence[_Chain], max_gap: int) -> Iterator[_Chain]:
         yield best
 
 
+def _within(pieces: Sequence[_Chain], first: int, last: int) -> list[_Chain]:
+    """Return what lies between two places of the template of each match, in the text's order."""
+    clipped = []
+    for piece in pieces:
+        start, stop = max(piece.template_start, first), min(piece.template_stop, last)
+        if start < stop:
+            shift = piece.start - piece.template_start
+            clipped.append(_Chain(stop - start, start + shift, stop + shift, start, stop))
+    return sorted(clipped, key=lambda piece: piece.start)
+
+
+def _passage_bounds(wording: str) -> list[tuple[int, int]]:
+    return list(pairwise(_license_words(pa.array(wording.split("\n\n"))).bounds.tolist()))
+
+
 def _license_words(texts: pa.Array) -> Words:
     bounds, data = flat_bytes(texts)
     return split_words(pack(bounds, _WORD_BYTES[data]).view(pa.string()))

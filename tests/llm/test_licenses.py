@@ -69,6 +69,30 @@ def test_each_notice_gets_its_own_label_alone(spark):
     assert [(row.labels, row.score) for row in scanned] == [(each.label, 1) for each in NOTICES]
 
 
+def test_a_later_paragraph_alone_is_labelled(spark):
+    texts = [
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        "3. Neither the name of the University nor the names of its contributors may be used to "
+        "endorse or promote products derived from this software without specific prior written "
+        "permission.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+        "See the GNU General Public License for more details.",
+        "For more information, please refer to the above copyright notice.",
+    ]
+    scanned = sorted(scan_licenses(documents(spark, enumerate(texts)), LICENSE_PHRASES).collect())
+    assert [row.labels for row in scanned] == ["mit", "bsd", "gpl-2,gpl-3", ""]
+
+
+def test_every_passage_gets_the_label_but_scores_below_a_full_copy(spark):
+    passages = [(each.label, text) for each in NOTICES for text in each.text.split("\n\n")]
+    docs = documents(spark, enumerate(text for _, text in passages))
+    scanned = sorted(scan_licenses(docs, {}, NOTICES).collect())
+    for (label, _), row in zip(passages, scanned, strict=True):
+        assert label in row.labels.split(",") and 0 < row.score < 1
+
+
 def test_an_edited_notice_is_found_and_a_shuffled_one_is_not(spark):
     draw = Random(1)
     [notice] = [each.text for each in NOTICES if each.label == "mit"]
