@@ -60,9 +60,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in sequences; a null text is empty."""
+    """Place the token ids of every row, repeats included, in sequences; a null text is empty."""
     with small_transfers(spark):
-        return pack_documents(docs)
+        return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
@@ -84,12 +84,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 
 def store_training_sequences(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Fill the sequences that ``run`` laid out in ``work_dir`` with their token ids.
+    """Join the pieces that ``run`` packed in ``work_dir`` into whole sequences of token ids.
 
-    The layout depends on the mixed documents alone, so packing them again with their ids gives the
-    same one. The result is stored there as ``training_sequences``, with a row per sequence.
+    The result is stored there as ``training_sequences``, with a row per sequence.
     """
-    packed = pack_documents(read_stored_table(spark, f"{work_dir}/source_mixing"), keep_ids=True)
+    packed = read_stored_table(spark, f"{work_dir}/best_fit_packing")
     return replace_table(assemble_sequences(packed), f"{work_dir}/training_sequences")
 
 
@@ -98,7 +97,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the tables documents and labels")
     parser.add_argument("work_dir", help="the folder in which each stage stores its table")
-    parser.add_argument("--token-ids", action="store_true", help="also store the sequences' ids")
+    parser.add_argument("--token-ids", action="store_true", help="also store a row per sequence")
     options = parser.parse_args()
     spark = get_session("fencerow-corpus")
     run(spark, options.data_dir, options.work_dir)

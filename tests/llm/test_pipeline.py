@@ -10,10 +10,11 @@ import pytest
 
 import corpus_pipeline
 from fencerow.frames import small_table
+from fencerow.llm.queries import PACKING_TOKENIZER
 from fencerow.sources.store import read_stored_table, replace_table
 from tests.llm.corpus import edited, odd_documents, prose, supplied, with_clashes, words_of
 from tests.llm.test_jaccard import by_all_pairs
-from tests.llm.test_packing import assert_packs
+from tests.llm.test_packing import assert_packs, encoded
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -62,10 +63,19 @@ def test_copies_go_and_texts_that_only_share_a_passage_stay(spark, tmp_path):
     assert sorted(row.doc_id for row in apart.collect()) == [1, 3, 5, 6]
 
 
+def test_the_last_stage_keeps_every_token_id(spark, tmp_path):
+    rows = [(1, prose(Random(5), 3000)), (2, "a short text"), (3, None)]
+    docs = small_table(spark, [(*row, None) for row in rows], SCHEMA)
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).orderBy("doc_id", "piece")
+    found = [(row.doc_id, token) for row in packed.collect() for token in row.ids]
+    assert found == [(n, token) for n, ids in encoded(rows, PACKING_TOKENIZER) for token in ids]
+
+
 def test_training_sequences_hold_the_ids_of_the_last_stages_layout(spark, tmp_path):
     rows = [(*row, None) for row in odd_documents()]
     mixed = replace_table(small_table(spark, rows, SCHEMA), f"{tmp_path}/source_mixing")
     layout = corpus_pipeline.pack_sequences(spark, mixed, str(tmp_path))
+    replace_table(layout, f"{tmp_path}/best_fit_packing")
     pieces = Counter()
     for row in corpus_pipeline.store_training_sequences(spark, str(tmp_path)).collect():
         for doc_id, (start, stop) in zip(row.doc_ids, pairwise([*row.offsets, len(row.ids)])):
