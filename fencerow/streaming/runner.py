@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 STATE_PARTITIONS_SETTING = "spark.fencerow.statePartitions"
+MIN_CLUSTER_STATE_PARTITIONS = 32
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -41,15 +42,16 @@ def run_stream(
 def state_partitions(spark: SparkSession) -> int:
     """Return the number of partitions of a new stream's state, which it then keeps for good.
 
-    It is ``spark.fencerow.statePartitions``, or else the shuffle partitions if these were set. A
-    cluster must set one, since its size while a job starts says nothing about the state to come.
+    It is ``spark.fencerow.statePartitions``, or else the shuffle partitions if these were set.
+    Without either it is one per core. A cluster gets at least ``MIN_CLUSTER_STATE_PARTITIONS``,
+    since its executors may still be joining while a job starts.
     """
     for setting in (STATE_PARTITIONS_SETTING, _SHUFFLE_PARTITIONS):
         if chosen := spark.conf.get(setting, None):
             return int(chosen)
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {STATE_PARTITIONS_SETTING} for the size that the state will reach")
-    return spark.sparkContext.defaultParallelism
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else MIN_CLUSTER_STATE_PARTITIONS
+    return max(least, context.defaultParallelism)
 
 
 @contextmanager

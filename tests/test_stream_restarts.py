@@ -87,8 +87,23 @@ def test_the_state_gets_the_partitions_that_are_set_for_it(spark, odd_tables, tm
     with session_settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
         monitors.stream_feed_price_quartiles(spark, odd_tables, str(tmp_path))
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
-    with pytest.raises(RuntimeError, match=STATE_PARTITIONS_SETTING):
-        state_partitions(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={}))
+    for cores, expected in [(2, 32), (400, 400)]:
+        cluster = SimpleNamespace(master="yarn", defaultParallelism=cores)
+        assert state_partitions(SimpleNamespace(sparkContext=cluster, conf={})) == expected
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitors.stream_feed_category_counts,
+    ],
+)
+def test_a_stream_runs_on_a_cluster_that_sets_no_partitions(spark, odd_tables, monkeypatch, job):
+    expected = job(spark, odd_tables).collect()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        spark.conf.unset("spark.sql.shuffle.partitions")
+        assert_same_rows(job(spark, odd_tables).collect(), expected)
 
 
 def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
