@@ -102,6 +102,7 @@ def test_the_state_gets_the_partitions_that_are_set_for_it(spark, odd_tables, tm
         monitors.stream_feed_price_quartiles,
         listings.stream_listing_file_ingest,
         listings.stream_listing_upsert,
+        prospects.stream_prospect_scores,
     ],
 )
 def test_a_stream_runs_on_a_cluster_that_sets_no_partitions(spark, odd_tables, monkeypatch, job):
