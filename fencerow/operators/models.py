@@ -27,12 +27,15 @@ from pyspark.sql import functions as F
 from fencerow.functions.columns import column, quoted
 from fencerow.functions.missing import number_sql
 from fencerow.operators.features import FEATURES
+from fencerow.operators.sparse_trees import Cells, Tree, boost, find_thresholds, sum_of_trees
 from fencerow.operators.steps import FittedStep, Step
 
 # Trees sample their rows by partition. These follow from the number of rows alone, so that neither
 # the cluster nor the layout of the files has a say in the model.
 MIN_TREE_PARTITIONS = 8
 ROWS_PER_TREE_PARTITION = 100_000
+# MLlib's boosting keeps a bin per row and slot, and reads them all for each level of each tree.
+MAX_DENSE_BINS = 2**27
 
 
 @dataclass(eq=False)
@@ -142,6 +145,18 @@ class BoostedModel(RegressionModel):
     predictor: GBTRegressionModel | None = None
 
 
+@dataclass(eq=False)
+class SparseBoostedModel(RegressionModel):
+    """A sum of gradient-boosted ``trees`` over the bins between each slot's ``thresholds``."""
+
+    thresholds: Sequence[Sequence[float]] = ()
+    trees: Sequence[Tree] = ()
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        prediction = sum_of_trees(Cells(self.thresholds), self.trees)
+        return super()._transform(frame).withColumn("prediction", prediction)
+
+
 @dataclass(eq=False)
 class LinearRegressor(Step):
     """Fits a numeric ``label`` by least squares, with an intercept.
@@ -190,7 +205,9 @@ class ForestRegressor(Step):
 class BoostedRegressor(Step):
     """Fits a numeric ``label`` by trees that each correct the squared error of those before.
 
-    The same rows give the same trees, provided that ``row_key`` tells them apart.
+    The same rows give the same trees, provided that ``row_key`` tells them apart. Beyond
+    ``max_dense_bins`` rows times slots, they are grown from the vectors' stored entries. That gives
+    MLlib's trees, but for the choice among equally good splits.
     """
 
     label: str
@@ -198,9 +215,16 @@ class BoostedRegressor(Step):
     trees: int = 20
     max_depth: int = 5
     seed: int = 0
+    max_dense_bins: int = MAX_DENSE_BINS
 
-    def _fit(self, frame: DataFrame) -> BoostedModel:
+    def _fit(self, frame: DataFrame) -> BoostedModel | SparseBoostedModel:
         examples, labels = _tree_examples(frame, self.label, self.row_key)
+        unordered = _examples(frame, self.label)
+        width = len(unordered.first()[FEATURES]) if labels.rows else 0
+        if labels.rows * width > self.max_dense_bins and self.max_depth > 0:
+            thresholds = find_thresholds(examples, labels.rows, width, self.seed)
+            trees = boost(unordered, labels.rows, Cells(thresholds), self.trees, self.max_depth)
+            return SparseBoostedModel(*labels, thresholds=thresholds, trees=trees)
         boosting = GBTRegressor(maxIter=self.trees, maxDepth=self.max_depth, seed=self.seed)
         return BoostedModel(*labels, boosting.fit(examples) if labels.rows else None)
 

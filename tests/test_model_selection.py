@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from fencerow.operators.features import FeatureEncoder
-from fencerow.operators.models import LogisticClassifier
+from fencerow.operators.models import BoostedRegressor, LogisticClassifier, SparseBoostedModel
 from fencerow.plans.campaign.sql import SCALED_FEATURES
 from fencerow.plans.campaign.tuning import PENALTIES, campaign_tuning_job
 from fencerow.plans.listings.cleaning import CATEGORIES
@@ -82,6 +82,28 @@ def test_no_model_is_best_without_prices(spark, tmp_path, listings):
     assert all((row.test_rows > 0) == bool(listings) for row in report)
 
 
+def test_boosting_on_stored_entries_predicts_as_dense_boosting_does(spark, tmp_path):
+    rows = spark.range(15_000).selectExpr(
+        "id",
+        "sin(id) AS wave",
+        "id % 7 AS day",
+        "string(int(sqrt(pmod(hash(id), 900)))) AS street",
+        "40 * wave * day + pmod(hash(street), 200) + pmod(hash(id, 1), 997) / 50 AS price",
+    )
+    features = FeatureEncoder(["wave", "day"], ["street"]).fit(rows).transform(rows)
+    dense, sparse = (
+        BoostedRegressor("price", ["id"], trees=3, max_dense_bins=bins).fit(features)
+        for bins in (2**30, 0)
+    )
+    assert isinstance(sparse, SparseBoostedModel) and dense.predictor is not None
+    sparse.save(f"{tmp_path}/model")
+    expected, found = (
+        dict(model.transform(features).select("id", "prediction").collect())
+        for model in (dense, SparseBoostedModel.load(f"{tmp_path}/model"))
+    )
+    assert found == pytest.approx(expected, rel=1e-9, abs=1e-9)
+
+
 def test_a_fit_that_has_not_converged_is_an_error(spark):
     rows = spark.range(200).selectExpr("id", "id % 7 AS day", "int(id % 9 < id / 20) AS bought")
     features = FeatureEncoder(["id", "day"], []).fit(rows).transform(rows)
