@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from fencerow.llm.batches import (
@@ -93,11 +92,13 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 16_3
 
     Pieces are dealt by hash into pools of about ``pool_size``, each packed on its own, which costs
     about one sequence per pool. Ties go by id, so the result does not depend on the partitioning.
-    Many repeats of one piece are spread over the pools. Other columns are carried along, and no
-    rows give no rows.
+    Many repeats of one piece are spread over the pools. A pool holds only keys and lengths; the
+    token ids and all other columns are joined to the places afterwards. No rows give no rows.
     """
-    pieces = scratch_table(pieces.drop("sequence_id", "offset"))
-    pools = max(1, math.ceil(pieces.count() / pool_size))
+    row = F.struct("*").alias("row")
+    wrapped = pieces.drop("sequence_id", "offset").select(*_PIECE_KEY, "length", row)
+    stored = scratch_table(wrapped.withColumn("row_no", F.monotonically_increasing_id()))
+    pools = max(1, math.ceil(stored.count() / pool_size))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in _PIECE_KEY])
@@ -109,13 +110,15 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048, pool_size: int = 16_3
                 numbers[member], offsets[member] = number, filled
                 filled += lengths[member]
         ids = pool["sequence_id"].to_numpy() + numbers * pools
-        numbered = pool.drop_columns("sequence_id").append_column("sequence_id", pa.array(ids))
-        return numbered.append_column("offset", pa.array(offsets))
+        return pa.table({"row_no": pool["row_no"], "sequence_id": ids, "offset": offsets})
 
     # A pool goes by the id of its first sequence.
-    pooled = deal_into_parts(pieces, "sequence_id", F.xxhash64(*_PIECE_KEY), pools)
-    schema = StructType(list(pooled.schema)).add("offset", LongType())
-    return pooled.groupBy("sequence_id").applyInArrow(pack_pool, schema)
+    pooled = deal_into_parts(stored.drop("row"), "sequence_id", F.xxhash64(*_PIECE_KEY), pools)
+    schema = "row_no long, sequence_id long, offset long"
+    places = scratch_table(pooled.groupBy("sequence_id").applyInArrow(pack_pool, schema))
+    # The join spreads the rows evenly. Only the places are hashed, so the ids need no sorting.
+    placed = stored.join(places.hint("shuffle_hash"), "row_no")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from random import Random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import GroupedData
 from tokenizers import Tokenizer
 
 from fencerow.llm.packing import assemble_sequences, best_two_fit, pack_pieces, token_pieces
@@ -100,6 +101,24 @@ def test_a_crowd_of_one_repeated_row_is_spread_over_the_pools(spark, many_partit
     assert_packs(one.collect(), rows, 32)
 
 
+def test_a_pool_takes_memory_by_its_pieces_and_not_by_their_tokens(spark, monkeypatch):
+    apply = GroupedData.applyInArrow
+
+    def apply_to_light_groups(groups, work, schema):
+        def checked(group):
+            assert group.nbytes < 100 * len(group)
+            return work(group)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_light_groups)
+    rows = [(n % 3, prose(Random(n % 4), 1500)) for n in range(16)]
+    pieces = pack_documents(documents(spark, rows), keep_ids=True).collect()
+    assert_packs(pieces, rows)
+    for row in pieces:
+        assert zlib.crc32(struct.pack(f"<{row.length}I", *row.ids)) == row.ids_crc32
+
+
 def test_two_items_replace_the_smallest_where_they_fit_better():
     lengths = [5, 4, 4, 3, 2, 2]
     bins = [[lengths[item] for item in members] for members in best_two_fit(lengths, 10)]
