@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencerow.frames import union_all
 from fencerow.llm.batches import (
     BATCH_BYTES,
     Batches,
@@ -35,15 +36,10 @@ from fencerow.llm.batches import (
     split_words,
     unpack,
 )
+from fencerow.llm.gains import sum_gains
 from fencerow.llm.suffix_tree import Grams, gram_keys, grow_tree, key_filter, may_hold, word_keys
 from fencerow.llm.tables import by_shard, shard_count, text_rows
-from fencerow.sources.store import (
-    VersionedFolder,
-    interim_tables,
-    read_text,
-    scratch_table,
-    write_text,
-)
+from fencerow.sources.store import VersionedFolder, read_text, scratch_table, write_text
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
@@ -55,6 +51,8 @@ GRAMS_PER_SHARD = 4_000_000
 
 # Counting in larger batches leaves fewer counts to shuffle.
 _COUNTING_BYTES = 2 * BATCH_BYTES
+# The followers of a context are counted in one shard, unless they could fill this share of it.
+_CROWDED_SHARE = 1 / 8
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -82,20 +80,17 @@ class SuffixTreeModel:
         """
         summed = self._score_frequent(docs, hot_words, hot_grams)
         frequent = scratch_table(summed.withColumn("row_no", F.monotonically_increasing_id()))
-        # What was broadcast stays out of these joins. Both sides are stored, so Spark can split any
-        # other key that is hot, such as a very long word.
+        # What was broadcast stays out of this join. Both sides are stored, so Spark can split any
+        # other word that is hot, such as a very long one.
         rare = (
             frequent.select("row_no", F.explode("rare_words").alias("word"))
             .join(self.vocabulary.hint("shuffle_hash"), "word")
             .groupBy("row_no")
             .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_weight"))
         )
-        rare_lifts = (
-            frequent.select("row_no", F.explode("rare_grams").alias("key"))
-            .join(self.tree.where("back_off + lift != 0").hint("shuffle_hash"), "key")
-            .groupBy("row_no")
-            .agg(F.expr("sum(back_off + lift) AS rare_lift"))
-        )
+        gains = self.tree.selectExpr("key", "back_off + lift AS gain").where("gain != 0")
+        with _short_lived_shuffles(docs.sparkSession):
+            rare_lifts = sum_gains(frequent.selectExpr("row_no", "rare_grams AS keys"), gains)
         whole = math.log10(self.n_tokens + self.n_words + 1)
         base = F.expr("weight + nvl(rare_weight, 0)") - F.col("n_tokens") * whole
         joined = frequent.join(rare, "row_no", "left").join(rare_lifts, "row_no", "left")
@@ -104,7 +99,7 @@ class SuffixTreeModel:
             "n_tokens",
             F.expr("known + nvl(rare_known, 0) AS n_known"),
             base.alias("base_score"),
-            (base + F.expr("lift + nvl(rare_lift, 0)")).alias("score"),
+            (base + F.expr("lift + nvl(gain, 0)")).alias("score"),
         )
 
     def save(self, path: str) -> None:
@@ -166,7 +161,7 @@ class SuffixTreeModel:
                 )
 
         sums = "n_tokens long, known long, weight double, lift double"
-        lists = "rare_words array<string>, rare_grams array<long>"
+        lists = "rare_words array<string>, rare_grams binary"
         return text_rows(docs).mapInArrow(walk, f"doc_id long, {sums}, {lists}")
 
 
@@ -191,11 +186,10 @@ class SuffixTreeLearner:
 
     def fit(self, docs: DataFrame) -> SuffixTreeModel:
         """Count the words in one scan, and the n-grams in one more per depth; every row counts."""
-        spark = docs.sparkSession
-        with _short_lived_shuffles(spark), interim_tables(spark) as store:
-            return self._fit(text_rows(docs), store)
+        with _short_lived_shuffles(docs.sparkSession):
+            return self._fit(text_rows(docs))
 
-    def _fit(self, texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> SuffixTreeModel:
+    def _fit(self, texts: DataFrame) -> SuffixTreeModel:
         spark = texts.sparkSession
         counted = texts.mapInArrow(_count_words, "word string, count long")
         vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
@@ -205,16 +199,17 @@ class SuffixTreeLearner:
             F.xxhash64("word").alias("key"), "count", root.alias("chance")
         )
 
-        found, grams, filters = words, [], []
-        shards = shard_count(spark, n_tokens, GRAMS_PER_SHARD)
-        for _ in range(self.depth):
-            filters.append(spark.sparkContext.broadcast(key_filter(found)))
-            found = store(_frequent_grams(texts, filters, self.min_count, shards))
-            if found.isEmpty():
-                break
-            grams.append(found)
-        tree = grow_tree(words, grams, self.discount, self.prior, self.min_divergence, store)
-        return SuffixTreeModel(vocabulary, n_tokens, n_words, scratch_table(tree), len(grams))
+        shards, filters = shard_count(spark, n_tokens, GRAMS_PER_SHARD), []
+
+        def count_longer(shorter: DataFrame) -> DataFrame:
+            filters.append(spark.sparkContext.broadcast(key_filter(shorter)))
+            is_crowded = F.col("count") > _CROWDED_SHARE * n_tokens / shards
+            crowded = shorter.where(is_crowded).select("key").toArrow()["key"].to_numpy()
+            return _frequent_grams(texts, filters, self.min_count, shards, crowded)
+
+        smoothing = self.discount, self.prior, self.min_divergence
+        levels = grow_tree(words, count_longer, self.depth, *smoothing)
+        return SuffixTreeModel(vocabulary, n_tokens, n_words, union_all(levels), len(levels) - 1)
 
 
 @contextmanager
@@ -254,13 +249,17 @@ def _walk_tree(
         grams = grams.where((numbers >= 0) | is_rare).longer(rows)
     places, keys = map(np.concatenate, zip(*rare))
     bounds = bounds_of(np.bincount(rows[places], minlength=n_rows))
-    return lifts, lists_of(bounds, keys[np.argsort(places, kind="stable")])
+    return lifts, pack(bounds, keys[np.argsort(places, kind="stable")])
 
 
 def _frequent_grams(
-    texts: DataFrame, shorter: list[Broadcast], least: int, shards: int
+    texts: DataFrame, shorter: list[Broadcast], least: int, shards: int, crowded: np.ndarray
 ) -> DataFrame:
-    """Count the n-grams of the next length, given a filter of the frequent ones of each before."""
+    """Count the n-grams of the next length, given a filter of the frequent ones of each before.
+
+    They are sharded by context, so that a batch sends each context in one run. Only those after a
+    ``crowded`` context are spread over all shards.
+    """
     word_filter, *gram_filters = shorter
 
     def count_batches(batches: Batches) -> Batches:
@@ -277,7 +276,9 @@ def _frequent_grams(
             keys, first, counts = _sum_grams(contexts, suffixes, np.ones(len(contexts), np.uint32))
             # Equal contexts side by side compress well.
             by_context = np.argsort(contexts[first])
-            order, bounds, numbers = sort_into_shards((keys[by_context] >> 32) % shards)
+            runs = contexts[first[by_context]]
+            hashes = np.where(pd.Index(runs).isin(crowded), keys[by_context], runs)
+            order, bounds, numbers = sort_into_shards((hashes >> 32) % shards)
             order = by_context[order]
             yield pa.record_batch(
                 {

@@ -8,7 +8,7 @@ An n-gram goes by a 64-bit hash, its *key*. Above single words, that is made of
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fencerow.sources.store import interim_tables, scratch_table
+
 # A fuller filter lets more keys through to the shuffle behind it, and never loses one.
 MAX_FILTER_CELLS = 2**22
 
@@ -84,40 +86,55 @@ def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def grow_tree(
     words: DataFrame,
-    grams: Sequence[DataFrame],
+    count_longer: Callable[[DataFrame], DataFrame],
+    depth: int,
     discount: float,
     prior: float,
     min_divergence: float,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+) -> list[DataFrame]:
     """Smooth the followers of all frequent contexts, and make states of those that matter.
 
-    ``words`` has ``key``, ``count`` and the root's ``chance``; ``grams`` have ``key``, ``context``,
-    ``suffix`` and ``count``, by length. A context passes if its count times the Kullback-Leibler
-    divergence of its distribution from its suffix's is ``min_divergence`` per follower. Its
-    suffixes stay with it. Tables that are read more than once go through ``store``.
+    ``words`` has ``key``, ``count`` and the root's ``chance``. ``count_longer`` is given each
+    length in turn, up to ``depth``, and returns ``key``, ``context``, ``suffix`` and ``count`` of
+    the next. A context passes if its count times the Kullback-Leibler divergence of its
+    distribution from its suffix's is ``min_divergence`` per follower. Its suffixes stay with it.
+    Lengths are joined one at a time, and what one needed on disk is freed when it is finished.
 
-    Returns ``key``, ``length``, ``count``, ``is_state``, ``back_off`` and ``lift`` of them all. A
-    state gives a word what its suffix gives it, times the state's back-off factor, times the lift
+    Returns by length a table: ``key``, ``length``, ``count``, ``is_state``, ``back_off``, ``lift``.
+    A state gives a word what its suffix gives it, times the state's back-off factor, times the lift
     of the n-gram that the two form. Both are logarithms to base 10 and 0 where they do not apply,
     so what a text gains over the root is their sum over its n-grams, in any order.
     """
-    levels = [words.withColumn("suffix", F.lit(None).cast("long"))]
-    for counted in grams:
-        levels.append(store(_smooth(counted, levels[-1], discount, prior)))
-    states = longer = levels[0].selectExpr("key AS context", "suffix", "0D AS back_off").limit(0)
-    for level in reversed(levels[1:]):
-        longer = store(_states(level, longer, min_divergence))
-        states = states.unionByName(longer)
-
-    tree = words.selectExpr("key", "1 AS length", "count", "0D AS lift")
-    lift = "nvl(log10(chance / inherited) - back_off, 0) AS lift"
-    for length, level in enumerate(levels[1:], 2):
-        followers = level.join(states.drop("suffix"), "context", "left")
-        tree = tree.unionByName(followers.selectExpr("key", f"{length} AS length", "count", lift))
+    spark = words.sparkSession
+    root = words.withColumn("suffix", F.lit(None).cast("long"))
+    no_states = root.selectExpr("key AS context", "suffix", "0D AS back_off").limit(0)
+
+    def grow(shorter: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
+        """Return the states among ``shorter``, and the finished tables from ``length`` on."""
+        if length > depth + 1:
+            return no_states, []
+        with interim_tables(spark) as store:
+            with interim_tables(spark) as store_counts:
+                counted = store_counts(count_longer(shorter))
+                if counted.isEmpty():
+                    return no_states, []
+                level = store(_smooth(counted, shorter, discount, prior))
+            own_states, longer = grow(level, length + 1)
+            states = store_states(_states(level, own_states, min_divergence))
+            lift = F.expr("nvl(log10(chance / inherited) - back_off, 0) AS lift")
+            lifted = level.join(states, "context", "left").select("key", "count", lift)
+            return states, [_finish(lifted, length, own_states), *longer]
+
+    with interim_tables(spark) as store_states:
+        states, longer = grow(root, 2)
+        return [_finish(words.selectExpr("key", "count", "0D AS lift"), 1, states), *longer]
+
+
+def _finish(lifted: DataFrame, length: int, states: DataFrame) -> DataFrame:
+    """Store the n-grams of one length, with the back-off of those that are ``states``."""
     own = "back_off IS NOT NULL AS is_state", "nvl(back_off, 0) AS back_off"
-    tree = tree.join(states.selectExpr("context AS key", "back_off"), "key", "left")
-    return tree.selectExpr("key", "length", "count", *own, "lift")
+    joined = lifted.join(states.selectExpr("context AS key", "back_off"), "key", "left")
+    return scratch_table(joined.selectExpr("key", f"{length} AS length", "count", *own, "lift"))
 
 
 def _smooth(grams: DataFrame, shorter: DataFrame, discount: float, prior: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Suffix tree scores equal a plain version's, sum to one, and beat single words on unseen texts."""
 
 import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -8,10 +9,12 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from fencerow.frames import small_table
+from fencerow.llm.gains import sum_gains
 from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel
 from fencerow.llm.queries import language_model_scores
 from fencerow.llm.suffix_tree import gram_keys, word_keys
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import documents, odd_documents, supplied_texts, words_of
 
 
@@ -112,6 +115,26 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model, many_partit
     assert_same_rows(scored.select("doc_id", "score").collect(), expected)
 
 
+def test_scoring_makes_no_row_per_n_gram(spark, model):
+    plan = plan_of(model.score(documents(spark, [(1, "a b c")]), hot_words=0, hot_grams=0))
+    assert "explode(rare_words" in plan and "explode(rare_grams" not in plan
+
+
+def test_gains_are_summed_over_all_slices_and_shards(spark, many_partitions):
+    draw = Random(7)
+    keys = [draw.getrandbits(64) - 2**63 for _ in range(300)]
+    gains = {key: draw.uniform(-1, 1) for key in keys[:200]}
+    listed = [[], keys[200:], keys[:1] * 500, *(draw.choices(keys, k=60) for _ in range(40))]
+    rows = [(n << 33, struct.pack(f"={len(some)}q", *some)) for n, some in enumerate(listed)]
+    summed = sum_gains(
+        small_table(spark, rows, "row_no long, keys binary"),
+        small_table(spark, gains.items(), "key long, gain double"),
+        per_shard=50,
+    )
+    expected = [(n << 33, sum(gains.get(key, 0) for key in some)) for n, some in enumerate(listed)]
+    assert_same_rows(summed.collect(), expected[2:])
+
+
 def test_rare_phrases_and_long_words_are_learned_from_millions_of_tokens(spark):
     phrases = ["one rare phrase here", f"{'é' * 70} follows"]
     filler = spark.range(4200).selectExpr("id AS doc_id", "repeat('x y ', 500) AS text")
