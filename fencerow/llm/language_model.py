@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,8 +39,14 @@ from fencerow.llm.batches import (
 )
 from fencerow.llm.gains import sum_gains
 from fencerow.llm.suffix_tree import Grams, gram_keys, grow_tree, key_filter, may_hold, word_keys
-from fencerow.llm.tables import by_shard, shard_count, text_rows
-from fencerow.sources.store import VersionedFolder, read_text, scratch_table, write_text
+from fencerow.llm.tables import by_shard, shard_count, small_transfers, text_rows
+from fencerow.sources.store import (
+    VersionedFolder,
+    interim_tables,
+    read_text,
+    scratch_table,
+    write_text,
+)
 
 # No word is empty, so this cannot be mistaken for one.
 END = ""
@@ -51,6 +58,8 @@ GRAMS_PER_SHARD = 4_000_000
 
 # Counting in larger batches leaves fewer counts to shuffle.
 _COUNTING_BYTES = 2 * BATCH_BYTES
+# Finding n-grams takes many numbers per token, so a batch is searched so many tokens at a time.
+_PIECE_TOKENS = 2**15
 # The followers of a context are counted in one shard, unless they could fill this share of it.
 _CROWDED_SHARE = 1 / 8
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -78,8 +87,15 @@ class SuffixTreeModel:
 
         ``hot_words`` and ``hot_grams`` bound what is broadcast, and do not change the scores.
         """
-        summed = self._score_frequent(docs, hot_words, hot_grams)
-        frequent = scratch_table(summed.withColumn("row_no", F.monotonically_increasing_id()))
+        spark = docs.sparkSession
+        gains = self.tree.selectExpr("key", "back_off + lift AS gain").where("gain != 0")
+        with _short_lived_shuffles(spark), interim_tables(spark) as store:
+            summed = self._score_frequent(docs, hot_words, hot_grams)
+            with small_transfers(spark):
+                listed = store(summed.withColumn("row_no", F.monotonically_increasing_id()))
+            rare_lifts = sum_gains(listed.selectExpr("row_no", "rare_grams AS keys"), gains)
+            # The n-grams take most of the disk, so they are freed before the words are shuffled.
+            frequent = scratch_table(listed.drop("rare_grams"))
         # What was broadcast stays out of this join. Both sides are stored, so Spark can split any
         # other word that is hot, such as a very long one.
         rare = (
@@ -88,9 +104,6 @@ class SuffixTreeModel:
             .groupBy("row_no")
             .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_weight"))
         )
-        gains = self.tree.selectExpr("key", "back_off + lift AS gain").where("gain != 0")
-        with _short_lived_shuffles(docs.sparkSession):
-            rare_lifts = sum_gains(frequent.selectExpr("row_no", "rare_grams AS keys"), gains)
         whole = math.log10(self.n_tokens + self.n_words + 1)
         base = F.expr("weight + nvl(rare_weight, 0)") - F.col("n_tokens") * whole
         joined = frequent.join(rare, "row_no", "left").join(rare_lifts, "row_no", "left")
@@ -186,7 +199,8 @@ class SuffixTreeLearner:
 
     def fit(self, docs: DataFrame) -> SuffixTreeModel:
         """Count the words in one scan, and the n-grams in one more per depth; every row counts."""
-        with _short_lived_shuffles(docs.sparkSession):
+        spark = docs.sparkSession
+        with _short_lived_shuffles(spark), small_transfers(spark, _COUNTING_BYTES):
             return self._fit(text_rows(docs))
 
     def _fit(self, texts: DataFrame) -> SuffixTreeModel:
@@ -260,34 +274,24 @@ def _frequent_grams(
     They are sharded by context, so that a batch sends each context in one run. Only those after a
     ``crowded`` context are spread over all shards.
     """
-    word_filter, *gram_filters = shorter
+
+    def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        contexts, suffixes, counts = _count_grams(batch["text"], [cells.value for cells in shorter])
+        hashes = contexts.copy()
+        spread = np.flatnonzero(pd.Index(contexts).isin(crowded))
+        hashes[spread] = gram_keys(contexts[spread], suffixes[spread])
+        order, bounds, numbers = sort_into_shards((hashes >> 32).astype(np.int32) % shards)
+        return pa.record_batch(
+            {
+                "shard": numbers,
+                "contexts": pack(bounds, contexts[order]),
+                "suffixes": pack(bounds, suffixes[order]),
+                "counts": pack(bounds, counts[order]),
+            }
+        )
 
     def count_batches(batches: Batches) -> Batches:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            tokens = _tokens(batch["text"])
-            rows, words = _rows(tokens), word_keys(tokens.vocabulary)
-            # An n-gram is no more frequent than the two shorter ones within it.
-            places = np.flatnonzero(may_hold(word_filter.value, words)[tokens.codes])
-            grams = Grams(places, words[tokens.codes[places]])
-            for cells in gram_filters:
-                grams = grams.longer(rows)
-                grams = grams.where(may_hold(cells.value, grams.keys))
-            _, contexts, suffixes = grams.neighbours(rows)
-            keys, first, counts = _sum_grams(contexts, suffixes, np.ones(len(contexts), np.uint32))
-            # Equal contexts side by side compress well.
-            by_context = np.argsort(contexts[first])
-            runs = contexts[first[by_context]]
-            hashes = np.where(pd.Index(runs).isin(crowded), keys[by_context], runs)
-            order, bounds, numbers = sort_into_shards((hashes >> 32) % shards)
-            order = by_context[order]
-            yield pa.record_batch(
-                {
-                    "shard": numbers,
-                    "contexts": pack(bounds, contexts[first[order]]),
-                    "suffixes": pack(bounds, suffixes[first[order]]),
-                    "counts": pack(bounds, counts[order].astype(np.uint32)),
-                }
-            )
+        return map(count_batch, small_batches(batches, _COUNTING_BYTES))
 
     def sum_shard(shard: pa.Table) -> pa.Table:
         contexts, suffixes = (unpack(shard[name], np.int64) for name in ("contexts", "suffixes"))
@@ -301,6 +305,45 @@ def _frequent_grams(
     return partial.applyInArrow(sum_shard, "key long, context long, suffix long, count long")
 
 
+def _count_grams(texts: pa.Array, filters: list[np.ndarray]) -> tuple:
+    """Return context, suffix and count of the distinct n-grams whose parts pass the ``filters``.
+
+    Equal contexts come side by side, where they compress well.
+    """
+    keys, pairs = _numbered_pairs(_tokens(texts), filters)
+    pairs.sort()
+    bounds = run_bounds(pairs)
+    pairs, counts = pairs[bounds[:-1]], np.diff(bounds).astype(np.uint32)
+    return keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], counts
+
+
+def _numbered_pairs(tokens: Words, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return distinct keys, and per n-gram one integer: its context's and its suffix's number."""
+    word_filter, *gram_filters = filters
+    keys, parts = word_keys(tokens.vocabulary), []
+    # An n-gram is no more frequent than the two shorter ones within it.
+    is_frequent = may_hold(word_filter, keys)
+    for piece in _pieces(tokens):
+        rows, places = _rows(piece), np.flatnonzero(is_frequent[piece.codes])
+        # Single words are numbered already.
+        grams = Grams(places, keys[piece.codes[places]] if gram_filters else piece.codes[places])
+        for cells in gram_filters:
+            grams = grams.longer(rows)
+            grams = grams.where(may_hold(cells, grams.keys))
+        parts.append(np.column_stack(grams.neighbours(rows)[1:]))
+    parts = np.concatenate(parts, axis=None)
+    if gram_filters:
+        parts, keys = pd.factorize(parts, size_hint=len(keys))
+    return keys, parts[0::2].astype(np.int64) << 32 | parts[1::2]
+
+
+def _pieces(tokens: Words) -> Iterator[Words]:
+    """Cut tokens between texts, so that each piece holds about ``_PIECE_TOKENS``."""
+    for start, stop in pairwise(run_bounds(tokens.bounds[1:] // _PIECE_TOKENS)):
+        bounds = tokens.bounds[start : stop + 1]
+        yield Words(bounds - bounds[0], tokens.codes[bounds[0] : bounds[-1]], tokens.vocabulary)
+
+
 def _sum_grams(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
     """Return the key of each distinct n-gram, one of its positions, and its total count."""
     keys = gram_keys(contexts, suffixes)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -57,7 +58,7 @@ class Grams(NamedTuple):
 def word_keys(words: pa.Array) -> np.ndarray:
     """Return the keys of single words, which equal Spark's ``xxhash64`` of them."""
     encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = (xxhash.xxh64_intdigest(word, _SPARK_HASH_SEED) for word in encoded)
+    hashes = map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_HASH_SEED))
     return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
 
 
@@ -142,12 +143,15 @@ def _smooth(grams: DataFrame, shorter: DataFrame, discount: float, prior: float)
     contexts = shorter.selectExpr("key AS context", "count AS total", "suffix AS context_suffix")
     suffixes = shorter.selectExpr("key AS suffix", "chance AS inherited")
     chance = (F.col("count") - discount + prior * F.col("inherited")) / (F.col("total") + prior)
-    return grams.join(contexts, "context").join(suffixes, "suffix").withColumn("chance", chance)
+    # Joining by context last leaves its followers together, so they are summed before a shuffle.
+    return grams.join(suffixes, "suffix").join(contexts, "context").withColumn("chance", chance)
 
 
 def _states(followers: DataFrame, longer: DataFrame, min_divergence: float) -> DataFrame:
     """Return the contexts that pass the test, or are the suffix of one of the ``longer`` states."""
-    contexts = followers.groupBy("context", "context_suffix", "total").agg(
+    contexts = followers.groupBy("context").agg(
+        F.expr("first(context_suffix) AS context_suffix"),
+        F.expr("first(total) AS total"),
         F.expr("count(*) AS followers"),
         F.expr("1 - sum(chance) AS left_over"),
         F.expr("(1 - sum(chance)) / (1 - sum(inherited)) AS factor"),

@@ -29,8 +29,8 @@ def text_rows(docs: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def small_transfers(spark: SparkSession) -> Iterator[None]:
-    """Within a ``with`` block, send Python only as much text at once as it works on.
+def small_transfers(spark: SparkSession, limit: int = BATCH_BYTES) -> Iterator[None]:
+    """Within a ``with`` block, send Python only the ``limit`` bytes at once that it works on.
 
     A worker keeps the memory of the largest batch it has had. A limit set in the session stays.
     """
@@ -38,7 +38,7 @@ def small_transfers(spark: SparkSession) -> Iterator[None]:
         yield
         return
     # Spark ends a batch only after the row that passes the limit.
-    spark.conf.set(TRANSFER_SETTING, BATCH_BYTES * 15 // 16)
+    spark.conf.set(TRANSFER_SETTING, limit * 15 // 16)
     try:
         yield
     finally:

@@ -2,18 +2,23 @@
 
 import math
 import struct
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fencerow.frames import small_table
 from fencerow.llm.gains import sum_gains
-from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel
+from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel, _count_grams
 from fencerow.llm.queries import language_model_scores
 from fencerow.llm.suffix_tree import gram_keys, word_keys
+from fencerow.session import shared_folder
 from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import documents, odd_documents, supplied_texts, words_of
 
@@ -120,6 +125,15 @@ def test_scoring_makes_no_row_per_n_gram(spark, model):
     assert "explode(rare_words" in plan and "explode(rare_grams" not in plan
 
 
+def test_the_listed_n_grams_are_off_the_disk_before_the_words_are_joined(spark, model):
+    folder = Path(shared_folder(spark), "fencerow-scratch")
+    before = set(folder.rglob("*.parquet"))
+    model.score(documents(spark, [(1, "a b c")]), hot_words=0, hot_grams=0)
+    added = set(folder.rglob("*.parquet")) - before
+    columns = {name for file in added for name in pq.read_schema(file).names}
+    assert "rare_words" in columns and "rare_grams" not in columns
+
+
 def test_gains_are_summed_over_all_slices_and_shards(spark, many_partitions):
     draw = Random(7)
     keys = [draw.getrandbits(64) - 2**63 for _ in range(300)]
@@ -145,6 +159,45 @@ def test_rare_phrases_and_long_words_are_learned_from_millions_of_tokens(spark):
     assert_same_rows(scored.collect(), [(n, score(text)) for n, text in enumerate(phrases)])
 
 
+def test_python_is_sent_a_few_megabytes_of_text_at_a_time(spark):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 8 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('x', 4000) AS text")
+    docs = docs.mapInArrow(refuse_large, docs.schema)
+    scored = SuffixTreeLearner(depth=1).fit(docs).score(docs)
+    assert scored.groupBy("n_tokens", "n_known").count().collect() == [(2, 2, 3000)]
+
+
+@pytest.mark.parametrize("length", [2, 3, 4])
+def test_a_large_batch_is_counted_exactly_in_little_memory(length):
+    texts = ["", *patterned_texts(6000, seed=3), "x y " * 20_000, "z"]
+    grams = Counter(
+        gram
+        for tokens in map(tokens_of, texts)
+        for gram in zip(*(tokens[start:] for start in range(length)))
+    )
+    expected = []
+    for gram, count in grams.items():
+        keys = word_keys(pa.array(gram))
+        while len(keys) > 2:
+            keys = gram_keys(keys[:-1], keys[1:])
+        expected.append((*keys, count))
+
+    batch, full_filters = pa.array(texts), [np.array([-1])] * (length - 1)
+    tracemalloc.start()
+    try:
+        counted = _count_grams(batch, full_filters)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sorted(zip(*counted)) == sorted(expected)
+    assert peak < 56 * grams.total()
+
+
 def test_the_model_stored_last_scores_as_the_fitted_one(spark, model, tmp_path):
     docs = documents(spark, enumerate([*patterned_texts(5, seed=2), None, "unseen"]))
     for fitted in (SuffixTreeLearner().fit(documents(spark, [])), model):
