@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from fencerow.frames import union_all
 from fencerow.llm.batches import Batches, flat_bytes, pack, sort_into_shards, unpack
-from fencerow.llm.tables import by_shard, shard_count
+from fencerow.llm.tables import by_shard, few_shards
 from fencerow.sources.store import scratch_table
 
 KEYS_PER_SHARD = 2_000_000
 # Keys are looked up in up to so many slices, so that only one slice's shuffle need be on disk.
 MAX_SLICES = 4
+# A slice costs a scan and two shuffles, so one is added only for so many full shards.
+SHARDS_PER_SLICE = 16
 
 
 def sum_gains(rows: DataFrame, gains: DataFrame, per_shard: int = KEYS_PER_SHARD) -> DataFrame:
@@ -27,8 +29,8 @@ def sum_gains(rows: DataFrame, gains: DataFrame, per_shard: int = KEYS_PER_SHARD
     """
     asked = rows.selectExpr("nvl(sum(length(keys)), 0) div 8").first()[0]
     size = asked + gains.count()
-    slices = min(MAX_SLICES, 1 + size // per_shard)
-    shards = shard_count(rows.sparkSession, size // slices, per_shard)
+    slices = min(MAX_SLICES, 1 + size // (per_shard * SHARDS_PER_SLICE))
+    shards = few_shards(rows.sparkSession, size // slices, per_shard)
     sums = [scratch_table(_sum_slice(rows, gains, n, slices, shards)) for n in range(slices)]
     return union_all(sums).groupBy("row_no").agg(F.sum("gain").alias("gain"))
 

@@ -26,20 +26,28 @@ from fencerow.frames import union_all
 from fencerow.llm.batches import (
     BATCH_BYTES,
     Batches,
-    Words,
     bounds_of,
+    byte_lengths,
     list_sums,
     lists_of,
     pack,
     run_bounds,
     small_batches,
     sort_into_shards,
-    split_words,
     unpack,
 )
 from fencerow.llm.gains import sum_gains
-from fencerow.llm.suffix_tree import Grams, gram_keys, grow_tree, key_filter, may_hold, word_keys
-from fencerow.llm.tables import by_shard, shard_count, small_transfers, text_rows
+from fencerow.llm.keyed_tokens import SortedKeys, split_tokens
+from fencerow.llm.suffix_tree import (
+    Grams,
+    false_positive_rate,
+    gram_keys,
+    grow_tree,
+    key_filter,
+    may_hold,
+    word_keys,
+)
+from fencerow.llm.tables import by_shard, few_shards, small_transfers, text_rows
 from fencerow.sources.store import (
     VersionedFolder,
     interim_tables,
@@ -55,13 +63,24 @@ HOT_WORDS = 250_000
 HOT_GRAMS = 1_000_000
 MAX_HOT_WORD_BYTES = 64
 GRAMS_PER_SHARD = 4_000_000
+TEXT_BYTES_PER_SHARD = 32 * 2**20
+
+# The larger a corpus is, the more n-grams per token are shuffled. They go in slices, each freed
+# before the next, so that the disk in use stays in proportion to the texts. A slice costs a scan,
+# so one is added only for so many n-grams to count, or bytes of text to score.
+SLICE_GRAMS = 16_000_000
+SLICE_BYTES = 64 * 2**20
+# A slice of the scored texts lists about so many n-grams per token of all texts.
+LISTED_PER_TOKEN = 1 / 8
+MAX_SCORING_SLICES = 12
 
 # Counting in larger batches leaves fewer counts to shuffle.
 _COUNTING_BYTES = 2 * BATCH_BYTES
-# Finding n-grams takes many numbers per token, so a batch is searched so many tokens at a time.
-_PIECE_TOKENS = 2**15
+# Finding n-grams takes many numbers per token, so a batch is searched so many bytes at a time.
+_PIECE_BYTES = 2**18
 # The followers of a context are counted in one shard, unless they could fill this share of it.
 _CROWDED_SHARE = 1 / 8
+_GAIN = "back_off + lift AS gain"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,16 +105,15 @@ class SuffixTreeModel:
         Other columns are ignored, and no rows give no rows.
 
         ``hot_words`` and ``hot_grams`` bound what is broadcast, and do not change the scores.
+        Large ``docs`` are read once per slice, so store them first if they are costly or random.
         """
         spark = docs.sparkSession
-        gains = self.tree.selectExpr("key", "back_off + lift AS gain").where("gain != 0")
-        with _short_lived_shuffles(spark), interim_tables(spark) as store:
-            summed = self._score_frequent(docs, hot_words, hot_grams)
-            with small_transfers(spark):
-                listed = store(summed.withColumn("row_no", F.monotonically_increasing_id()))
-            rare_lifts = sum_gains(listed.selectExpr("row_no", "rare_grams AS keys"), gains)
-            # The n-grams take most of the disk, so they are freed before the words are shuffled.
-            frequent = scratch_table(listed.drop("rare_grams"))
+        with _short_lived_shuffles(spark):
+            is_hot = _is_among_most_frequent(self.tree, hot_grams)
+            gains = self.tree.where(~is_hot).selectExpr("key", _GAIN).where("gain != 0")
+            slices = self._score_frequent(docs, hot_words, is_hot)
+            stored = [_look_up_grams(part, gains, n, len(slices)) for n, part in enumerate(slices)]
+        frequent, rare_lifts = map(union_all, zip(*stored))
         # What was broadcast stays out of this join. Both sides are stored, so Spark can split any
         # other word that is hot, such as a very long one.
         rare = (
@@ -140,26 +158,33 @@ class SuffixTreeModel:
             sizes["depth"],
         )
 
-    def _score_frequent(self, docs: DataFrame, hot_words: int, hot_grams: int) -> DataFrame:
-        """Sum up each text's broadcast words and n-grams, and list those that are to be joined."""
+    def _score_frequent(self, docs: DataFrame, hot_words: int, is_hot: Column) -> list[DataFrame]:
+        """Sum up each text's broadcast words and n-grams, and list those that are to be joined.
+
+        The texts come in slices: the more n-grams per token are listed, the more slices.
+        """
         short = self.vocabulary.where(F.octet_length("word") <= MAX_HOT_WORD_BYTES)
-        is_hot = _is_among_most_frequent(self.tree, hot_grams)
-        arrays = (
-            short.where(_is_among_most_frequent(short, hot_words)).toArrow().combine_chunks(),
-            self.tree.where(is_hot).selectExpr("key", "back_off + lift AS gain").toArrow(),
-            key_filter(self.tree.where(~is_hot)),
-        )
-        shared, depth = docs.sparkSession.sparkContext.broadcast(arrays), self.depth
+        common = short.where(_is_among_most_frequent(short, hot_words)).toArrow()
+        hot = self.tree.where(is_hot).selectExpr("key", _GAIN).toArrow().sort_by("key")
+        cold = self.tree.where(~is_hot)
+        cells = key_filter(cold)
+        tree = SortedKeys(hot["key"].to_numpy()), np.append(hot["gain"].to_numpy(), 0), cells
+        shared = docs.sparkSession.sparkContext.broadcast((_index_words(common), tree))
+        depth = self.depth
 
         def walk(batches: Batches) -> Batches:
-            words, hot, others = shared.value
-            index, gains = pd.Index(hot["key"].to_numpy()), np.append(hot["gain"].to_numpy(), 0)
-            weights = np.append(np.log10(words["count"].to_numpy() + 1), 0)
-            for batch in small_batches(batches):
-                bounds, codes, vocabulary = tokens = _tokens(batch["text"])
-                numbers = pc.index_in(vocabulary, words["word"]).fill_null(-1).to_numpy()[codes]
-                lifts, rare_grams = _walk_tree(tokens, depth, index, gains, others)
-                rare = np.flatnonzero(numbers < 0)
+            # A reused worker may still hold what it needed for a shard.
+            pa.default_memory_pool().release_unused()
+            (index, spellings, weights), hot_tree = shared.value
+            for batch in small_batches(batches, 2 * _PIECE_BYTES):
+                tokens = split_tokens(batch["text"])
+                bounds, keys, words = tokens.bounds, tokens.keys(), tokens.words()
+                numbers = index.find(keys)
+                # A word that only shares its key with a broadcast one is joined by its spelling.
+                found = spellings.take(pa.array(numbers, mask=numbers < 0))
+                rare = np.flatnonzero(pc.not_equal(words, found).fill_null(True))
+                numbers[rare] = -1
+                lifts, rare_grams = _walk_tree(keys, tokens.rows(), depth, *hot_tree)
                 rare_bounds = np.searchsorted(rare, bounds)
                 yield pa.record_batch(
                     {
@@ -168,14 +193,16 @@ class SuffixTreeModel:
                         "known": np.diff(bounds - rare_bounds),
                         "weight": list_sums(bounds, weights[numbers]),
                         "lift": lifts,
-                        "rare_words": lists_of(rare_bounds, vocabulary.take(codes[rare])),
+                        "rare_words": lists_of(rare_bounds, words.take(rare)),
                         "rare_grams": rare_grams,
                     }
                 )
 
         sums = "n_tokens long, known long, weight double, lift double"
         lists = "rare_words array<string>, rare_grams binary"
-        return text_rows(docs).mapInArrow(walk, f"doc_id long, {sums}, {lists}")
+        listed = _per_token(cold, self.n_tokens) + false_positive_rate(cells) * (depth + 1)
+        slices = _text_slices(docs, min(round(listed / LISTED_PER_TOKEN), MAX_SCORING_SLICES))
+        return [texts.mapInArrow(walk, f"doc_id long, {sums}, {lists}") for texts in slices]
 
 
 @dataclass(frozen=True)
@@ -198,28 +225,34 @@ class SuffixTreeLearner:
             raise ValueError("prior must be positive, and discount in (0, min_count]")
 
     def fit(self, docs: DataFrame) -> SuffixTreeModel:
-        """Count the words in one scan, and the n-grams in one more per depth; every row counts."""
+        """Count the words, then the n-grams of each length in up to n scans; every row counts."""
         spark = docs.sparkSession
         with _short_lived_shuffles(spark), small_transfers(spark, _COUNTING_BYTES):
             return self._fit(text_rows(docs))
 
     def _fit(self, texts: DataFrame) -> SuffixTreeModel:
         spark = texts.sparkSession
-        counted = texts.mapInArrow(_count_words, "word string, count long")
-        vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        vocabulary = scratch_table(_word_counts(texts))
         n_tokens, n_words = vocabulary.selectExpr("nvl(sum(count), 0)", "count(*)").first()
         root = (F.col("count") + 1) / (n_tokens + n_words + 1)
         words = vocabulary.where(F.col("count") >= self.min_count).select(
             F.xxhash64("word").alias("key"), "count", root.alias("chance")
         )
 
-        shards, filters = shard_count(spark, n_tokens, GRAMS_PER_SHARD), []
+        shards, filters = few_shards(spark, n_tokens, GRAMS_PER_SHARD), []
 
-        def count_longer(shorter: DataFrame) -> DataFrame:
+        def count_longer(shorter: DataFrame) -> list[DataFrame]:
             filters.append(spark.sparkContext.broadcast(key_filter(shorter)))
             is_crowded = F.col("count") > _CROWDED_SHARE * n_tokens / shards
             crowded = shorter.where(is_crowded).select("key").toArrow()["key"].to_numpy()
-            return _frequent_grams(texts, filters, self.min_count, shards, crowded)
+            passing = min(_per_token(shorter, n_tokens) + false_positive_rate(filters[-1].value), 1)
+            # Both context and suffix must pass, and longer n-grams repeat less within a batch.
+            wanted = passing**2 * min(len(filters) + 1, n_tokens / SLICE_GRAMS)
+            slices = max(round(wanted), 1)
+            return [
+                _frequent_grams(texts, filters, self.min_count, shards, crowded, part, slices)
+                for part in range(slices)
+            ]
 
         smoothing = self.discount, self.prior, self.min_divergence
         levels = grow_tree(words, count_longer, self.depth, *smoothing)
@@ -247,36 +280,88 @@ def _is_among_most_frequent(counted: DataFrame, rows: int) -> Column:
     return F.lit(True)
 
 
+def _per_token(counted: DataFrame, n_tokens: int) -> float:
+    """Return how often the ``counted`` n-grams together occur per token."""
+    return counted.selectExpr("nvl(sum(count), 0)").first()[0] / max(n_tokens, 1)
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
+
+
+def _text_slices(docs: DataFrame, most: int) -> list[DataFrame]:
+    """Deal the ``text_rows`` of all documents into up to ``most`` slices."""
+    slices = min(most, math.ceil(_text_bytes(docs) / SLICE_BYTES)) if most > 1 else 1
+    if slices <= 1:
+        return [text_rows(docs)]
+    part = F.pmod(F.xxhash64("doc_id", "text"), slices)
+    return [text_rows(docs.where(part == n)) for n in range(slices)]
+
+
+def _look_up_grams(
+    summed: DataFrame, gains: DataFrame, part: int, slices: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store one slice's texts with a ``row_no``, and the total gains of their listed n-grams."""
+    spark, row_no = summed.sparkSession, F.monotonically_increasing_id() * slices + part
+    with interim_tables(spark) as store:
+        with small_transfers(spark):
+            listed = store(summed.withColumn("row_no", row_no))
+        lifts = sum_gains(listed.selectExpr("row_no", "rare_grams AS keys"), gains)
+        # The n-grams take most of the disk, so they are freed before anything else is shuffled.
+        return scratch_table(listed.drop("rare_grams")), lifts
+
+
+def _index_words(counted: pa.Table) -> tuple[SortedKeys, pa.Array, np.ndarray]:
+    """Return the distinct keys of some words, their spellings, and their weights followed by 0."""
+    spellings = counted["word"].combine_chunks()
+    keys, first = np.unique(word_keys(spellings), return_index=True)
+    weights = np.log10(counted["count"].to_numpy()[first] + 1)
+    return SortedKeys(keys), spellings.take(first), np.append(weights, 0)
+
+
 def _walk_tree(
-    tokens: Words, depth: int, hot: pd.Index, gains: np.ndarray, others: np.ndarray
+    keys: np.ndarray,
+    rows: np.ndarray,
+    depth: int,
+    hot: SortedKeys,
+    gains: np.ndarray,
+    others: np.ndarray,
 ) -> tuple[np.ndarray, pa.Array]:
     """Sum the ``gains`` of each text's ``hot`` n-grams, and list those that ``others`` may hold."""
-    rows, n_rows = _rows(tokens), len(tokens.bounds) - 1
-    grams = Grams(np.arange(len(rows)), word_keys(tokens.vocabulary)[tokens.codes])
+    grams, n_rows = Grams(np.arange(len(rows)), keys), rows[-1] + 1
     lifts, rare = np.zeros(n_rows), []
     for _ in range(depth + 1):
-        numbers = hot.get_indexer(grams.keys)
+        numbers = hot.find(grams.keys)
         lifts += np.bincount(rows[grams.places], gains[numbers], n_rows)
         is_rare = numbers < 0
-        is_rare[numbers < 0] = may_hold(others, grams.keys[is_rare])
+        missing = np.flatnonzero(is_rare)
+        is_rare[missing] = may_hold(others, grams.keys[missing])
         rare.append(grams.where(is_rare))
         grams = grams.where((numbers >= 0) | is_rare).longer(rows)
     places, keys = map(np.concatenate, zip(*rare))
     bounds = bounds_of(np.bincount(rows[places], minlength=n_rows))
-    return lifts, pack(bounds, keys[np.argsort(places, kind="stable")])
+    return lifts, pack(bounds, keys[np.argsort(rows[places], kind="stable")])
 
 
 def _frequent_grams(
-    texts: DataFrame, shorter: list[Broadcast], least: int, shards: int, crowded: np.ndarray
+    texts: DataFrame,
+    shorter: list[Broadcast],
+    least: int,
+    shards: int,
+    crowded: np.ndarray,
+    part: int,
+    slices: int,
 ) -> DataFrame:
     """Count the n-grams of the next length, given a filter of the frequent ones of each before.
 
     They are sharded by context, so that a batch sends each context in one run. Only those after a
-    ``crowded`` context are spread over all shards.
+    ``crowded`` context are spread over all shards. The contexts are also dealt into ``slices``,
+    and one call counts the followers of those in the slice ``part``.
     """
 
     def count_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-        contexts, suffixes, counts = _count_grams(batch["text"], [cells.value for cells in shorter])
+        filters = [cells.value for cells in shorter]
+        contexts, suffixes, counts = _count_grams(batch["text"], filters, part, slices)
         hashes = contexts.copy()
         spread = np.flatnonzero(pd.Index(contexts).isin(crowded))
         hashes[spread] = gram_keys(contexts[spread], suffixes[spread])
@@ -305,43 +390,46 @@ def _frequent_grams(
     return partial.applyInArrow(sum_shard, "key long, context long, suffix long, count long")
 
 
-def _count_grams(texts: pa.Array, filters: list[np.ndarray]) -> tuple:
+def _count_grams(
+    texts: pa.Array, filters: list[np.ndarray], part: int = 0, slices: int = 1
+) -> tuple:
     """Return context, suffix and count of the distinct n-grams whose parts pass the ``filters``.
 
     Equal contexts come side by side, where they compress well.
     """
-    keys, pairs = _numbered_pairs(_tokens(texts), filters)
-    pairs.sort()
-    bounds = run_bounds(pairs)
-    pairs, counts = pairs[bounds[:-1]], np.diff(bounds).astype(np.uint32)
-    return keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], counts
-
-
-def _numbered_pairs(tokens: Words, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Return distinct keys, and per n-gram one integer: its context's and its suffix's number."""
-    word_filter, *gram_filters = filters
-    keys, parts = word_keys(tokens.vocabulary), []
-    # An n-gram is no more frequent than the two shorter ones within it.
-    is_frequent = may_hold(word_filter, keys)
-    for piece in _pieces(tokens):
-        rows, places = _rows(piece), np.flatnonzero(is_frequent[piece.codes])
-        # Single words are numbered already.
-        grams = Grams(places, keys[piece.codes[places]] if gram_filters else piece.codes[places])
-        for cells in gram_filters:
-            grams = grams.longer(rows)
-            grams = grams.where(may_hold(cells, grams.keys))
-        parts.append(np.column_stack(grams.neighbours(rows)[1:]))
-    parts = np.concatenate(parts, axis=None)
-    if gram_filters:
-        parts, keys = pd.factorize(parts, size_hint=len(keys))
-    return keys, parts[0::2].astype(np.int64) << 32 | parts[1::2]
-
-
-def _pieces(tokens: Words) -> Iterator[Words]:
-    """Cut tokens between texts, so that each piece holds about ``_PIECE_TOKENS``."""
-    for start, stop in pairwise(run_bounds(tokens.bounds[1:] // _PIECE_TOKENS)):
-        bounds = tokens.bounds[start : stop + 1]
-        yield Words(bounds - bounds[0], tokens.codes[bounds[0] : bounds[-1]], tokens.vocabulary)
+    pieces = pairwise(run_bounds(np.cumsum(byte_lengths(texts)) // _PIECE_BYTES).tolist())
+    found = (_find_grams(texts[start:stop], filters, part, slices) for start, stop in pieces)
+    contexts, suffixes = map(np.concatenate, zip(*found))
+    # Plain integers sort fastest, so one holds bits of the context and the suffix, and the place.
+    # Where two n-grams agree in those bits, a count may come in several parts.
+    place_bits = len(contexts).bit_length()
+    order = contexts ^ (suffixes >> 1 & 2 ** (32 + place_bits // 2) - 1)
+    order &= -(2**place_bits)
+    order |= np.arange(len(order))
+    order.sort()
+    order &= 2**place_bits - 1
+    contexts, suffixes = contexts[order], suffixes[order]
+    bounds = run_bounds(contexts, suffixes)
+    return contexts[bounds[:-1]], suffixes[bounds[:-1]], np.diff(bounds).astype(np.uint32)
+
+
+def _find_grams(
+    texts: pa.Array, filters: list[np.ndarray], part: int, slices: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return context and suffix of each n-gram of one slice whose parts pass the ``filters``."""
+    tokens = split_tokens(texts)
+    keys, rows = tokens.keys(), tokens.rows()
+    grams = Grams(np.arange(len(keys)), keys)
+    # An n-gram is no more frequent than the two shorter ones within it. Where there is a filter of
+    # pairs, it also stops the rare words.
+    if len(filters) == 1:
+        grams = grams.where(may_hold(filters[0], keys))
+    for cells in filters[1:]:
+        grams = grams.longer(rows)
+        grams = grams.where(may_hold(cells, grams.keys))
+    _, contexts, suffixes = grams.neighbours(rows)
+    own = np.flatnonzero((contexts & 0xFFFF) * slices >> 16 == part)
+    return contexts[own], suffixes[own]
 
 
 def _sum_grams(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple:
@@ -353,20 +441,30 @@ def _sum_grams(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -
     return keys[first], first, list_sums(bounds, counts[order])
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in small_batches(batches, _COUNTING_BYTES):
-        tokens = _tokens(batch["text"])
-        yield pa.record_batch({"word": tokens.vocabulary, "count": np.bincount(tokens.codes)})
-
-
-def _tokens(texts: pa.Array) -> Words:
-    bounds, codes, vocabulary = split_words(pc.ascii_lower(texts))
-    return Words(
-        bounds + np.arange(len(bounds)),
-        np.insert(codes, bounds[1:], len(vocabulary)),
-        pa.concat_arrays([vocabulary, pa.array([END], vocabulary.type)]),
-    )
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """Count all tokens. A batch's counts travel packed by shard, not as a row per word."""
+    shards = few_shards(texts.sparkSession, _text_bytes(texts), TEXT_BYTES_PER_SHARD)
 
+    def count_batches(batches: Batches) -> Batches:
+        for batch in small_batches(batches, _COUNTING_BYTES):
+            pieces = small_batches([batch], 2 * _PIECE_BYTES)
+            tokens = pa.chunked_array(split_tokens(piece["text"]).words() for piece in pieces)
+            words, counts = tokens.value_counts().flatten()
+            order, bounds, numbers = sort_into_shards(word_keys(words) % shards)
+            yield pa.record_batch(
+                {
+                    "shard": numbers,
+                    "words": pc.binary_join(lists_of(bounds, words.take(order)), " "),
+                    "counts": pack(bounds, counts.to_numpy().astype(np.uint32)[order]),
+                }
+            )
 
-def _rows(tokens: Words) -> np.ndarray:
-    return np.repeat(np.arange(len(tokens.bounds) - 1, dtype=np.int32), np.diff(tokens.bounds))
+    def sum_shard(shard: pa.Table) -> pa.Table:
+        words = pc.list_flatten(pc.split_pattern(shard["words"], " "))
+        counts = unpack(shard["counts"], np.uint32).astype(np.int64)
+        by_word = pa.table({"word": words, "count": counts}).group_by("word", use_threads=False)
+        sums = by_word.aggregate([("count", "sum")])
+        return pa.table({"word": sums["word"], "count": sums["count_sum"]})
+
+    partial = by_shard(texts.mapInArrow(count_batches, "shard int, words string, counts binary"))
+    return partial.applyInArrow(sum_shard, "word string, count long")

@@ -10,22 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fencerow.frames import union_all
+from fencerow.llm.batches import flat_bytes
+from fencerow.llm.keyed_tokens import span_keys
 from fencerow.sources.store import interim_tables, scratch_table
 
 # A fuller filter lets more keys through to the shuffle behind it, and never loses one.
 MAX_FILTER_CELLS = 2**22
 
 _FILTER_SHIFTS = (0, 6, 12, 18)
-_SPARK_HASH_SEED = 42
 _SCATTER = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -57,9 +57,8 @@ class Grams(NamedTuple):
 
 def word_keys(words: pa.Array) -> np.ndarray:
     """Return the keys of single words, which equal Spark's ``xxhash64`` of them."""
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_HASH_SEED))
-    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64)
+    bounds, data = flat_bytes(words)
+    return span_keys(data, bounds[:-1], bounds[1:])
 
 
 def gram_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -85,9 +84,15 @@ def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return cells[keys >> 32 & len(cells) - 1] & bits == bits
 
 
+def false_positive_rate(cells: np.ndarray) -> float:
+    """Return the share of all other keys that a ``key_filter`` lets through."""
+    filled = np.bitwise_count(cells.view(np.uint64)) / np.float32(64)
+    return float(np.mean(filled ** len(_FILTER_SHIFTS)))
+
+
 def grow_tree(
     words: DataFrame,
-    count_longer: Callable[[DataFrame], DataFrame],
+    count_longer: Callable[[DataFrame], list[DataFrame]],
     depth: int,
     discount: float,
     prior: float,
@@ -97,8 +102,9 @@ def grow_tree(
 
     ``words`` has ``key``, ``count`` and the root's ``chance``. ``count_longer`` is given each
     length in turn, up to ``depth``, and returns ``key``, ``context``, ``suffix`` and ``count`` of
-    the next. A context passes if its count times the Kullback-Leibler divergence of its
-    distribution from its suffix's is ``min_divergence`` per follower. Its suffixes stay with it.
+    the next, in slices that are computed one after another.
+    A context passes if its count times the Kullback-Leibler divergence of its distribution from
+    its suffix's is ``min_divergence`` per follower. Its suffixes stay with it.
     Lengths are joined one at a time, and what one needed on disk is freed when it is finished.
 
     Returns by length a table: ``key``, ``length``, ``count``, ``is_state``, ``back_off``, ``lift``.
@@ -116,7 +122,7 @@ def grow_tree(
             return no_states, []
         with interim_tables(spark) as store:
             with interim_tables(spark) as store_counts:
-                counted = store_counts(count_longer(shorter))
+                counted = union_all([store_counts(part) for part in count_longer(shorter)])
                 if counted.isEmpty():
                     return no_states, []
                 level = store(_smooth(counted, shorter, discount, prior))

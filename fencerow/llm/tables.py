@@ -18,6 +18,7 @@ from fencerow.sources.store import scratch_table
 BROADCAST_BYTES = 64 * 2**20
 # Up to so many repeats of a row are dealt into the same part.
 REPEATS_PER_PART = 64
+TASKS_PER_CORE = 3
 
 TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -106,6 +107,12 @@ def shard_count(spark: SparkSession, items: int, per_shard: int) -> int:
     return partitions * max(1, math.ceil(items / per_shard / partitions))
 
 
+def few_shards(spark: SparkSession, items: int, per_shard: int) -> int:
+    """Return just enough shards to bound their size and use all cores; each costs a Python call."""
+    busy = min(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(busy, math.ceil(items / per_shard))
+
+
 def by_shard(frame: DataFrame) -> GroupedData:
     """Group rows by ``shard``, dealing shards to tasks in turn; hashing would pile some up."""
     return frame.repartitionById(shuffle_partitions(frame.sparkSession), "shard").groupBy("shard")

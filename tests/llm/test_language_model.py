@@ -14,7 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fencerow.frames import small_table
+from fencerow.llm import language_model, suffix_tree
 from fencerow.llm.gains import sum_gains
+from fencerow.llm.keyed_tokens import SortedKeys, split_tokens
 from fencerow.llm.language_model import END, SuffixTreeLearner, SuffixTreeModel, _count_grams
 from fencerow.llm.queries import language_model_scores
 from fencerow.llm.suffix_tree import gram_keys, word_keys
@@ -134,6 +136,50 @@ def test_the_listed_n_grams_are_off_the_disk_before_the_words_are_joined(spark,
     assert "rare_words" in columns and "rare_grams" not in columns
 
 
+def test_only_a_slice_of_the_listed_n_grams_is_on_disk_at_a_time(spark, model, monkeypatch):
+    folder, on_disk = Path(shared_folder(spark), "fencerow-scratch"), []
+    before = set(folder.rglob("*.parquet"))
+
+    def measure_and_sum(rows, gains):
+        tables = map(pq.read_table, set(folder.rglob("*.parquet")) - before)
+        lists = [table["rare_grams"] for table in tables if "rare_grams" in table.column_names]
+        on_disk.append(sum(len(keys) for column in lists for keys in column.to_pylist()))
+        return sum_gains(rows, gains)
+
+    texts = patterned_texts(90, seed=1)
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), (None, None), (90, "")]
+    monkeypatch.setattr(language_model, "SLICE_BYTES", len("".join(texts)) // 2, raising=False)
+    monkeypatch.setattr(language_model, "sum_gains", measure_and_sum)
+    scored = model.score(documents(spark, rows), hot_words=0, hot_grams=0)
+    assert 0 < max(on_disk) < sum(on_disk) / 2
+    score = plain_scorer(patterned_texts(60, seed=0), SuffixTreeLearner())
+    expected = [(doc_id, score(text)) for doc_id, text in rows]
+    assert_same_rows(scored.select("doc_id", "score").collect(), expected)
+
+
+@pytest.mark.parametrize("cells", [1, suffix_tree.MAX_FILTER_CELLS])
+def test_only_a_slice_of_the_counts_is_shuffled_at_a_time(spark, monkeypatch, cells):
+    shuffled, by_shard = [], language_model.by_shard
+
+    def measure_and_group(frame):
+        if "contexts" in frame.columns:
+            shuffled.append(frame.selectExpr("nvl(sum(length(contexts)), 0) div 8").first()[0])
+        return by_shard(frame)
+
+    draw, learner = Random(5), SuffixTreeLearner(depth=2)
+    words = [f"w{n}" for n in range(200)]
+    texts = [*(" ".join(draw.choices(words, k=100)) for _ in range(40)), *patterned_texts(9, 0)]
+    monkeypatch.setattr(suffix_tree, "MAX_FILTER_CELLS", cells)
+    monkeypatch.setattr(language_model, "SLICE_GRAMS", 100, raising=False)
+    monkeypatch.setattr(language_model, "by_shard", measure_and_group)
+    docs = documents(spark, enumerate(texts))
+    learned = learner.fit(docs)
+    assert 0 < max(shuffled) < 0.6 * learned.n_tokens
+    score = plain_scorer(texts, learner)
+    expected = [(n, score(text)) for n, text in enumerate(texts)]
+    assert_same_rows(learned.score(docs).select("doc_id", "score").collect(), expected)
+
+
 def test_gains_are_summed_over_all_slices_and_shards(spark, many_partitions):
     draw = Random(7)
     keys = [draw.getrandbits(64) - 2**63 for _ in range(300)]
@@ -198,6 +244,31 @@ def test_a_large_batch_is_counted_exactly_in_little_memory(length):
     assert peak < 56 * grams.total()
 
 
+def test_words_of_any_length_get_the_keys_that_spark_gives_them(spark):
+    draw = Random(2)
+    words = ["".join(draw.choices(some, k=n)) for n in range(70) for some in ("ab\0", "aé語")]
+    table = small_table(spark, [(word,) for word in words], "word string")
+    expected = dict(table.selectExpr("word", "xxhash64(word)").collect())
+    assert dict(zip(words, word_keys(pa.array(words)))) == expected
+
+
+@pytest.mark.parametrize("texts", [[""], ["A\tb\x0bc\x1cd\r\n", " ", "", "É\xa0x \0", "y" * 99]])
+def test_tokens_are_split_at_ascii_white_space_only(texts):
+    tokens = split_tokens(pa.array(["left out", *texts])[1:])
+    expected = [(n, token) for n, text in enumerate(texts) for token in tokens_of(text)]
+    assert list(zip(tokens.rows(), tokens.words().to_pylist())) == expected
+    assert tokens.keys().tolist() == word_keys(tokens.words()).tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 500])
+def test_sorted_keys_find_their_own_and_no_others(size):
+    draw = Random(4)
+    keys = [0, 2**63 - 1, -(2**63), -1, 1, *(draw.getrandbits(64) - 2**63 for _ in range(900))]
+    known = sorted(keys[:size])
+    found = SortedKeys(np.array(known, np.int64)).find(np.array(keys))
+    assert found.tolist() == [known.index(key) if key in known else -1 for key in keys]
+
+
 def test_the_model_stored_last_scores_as_the_fitted_one(spark, model, tmp_path):
     docs = documents(spark, enumerate([*patterned_texts(5, seed=2), None, "unseen"]))
     for fitted in (SuffixTreeLearner().fit(documents(spark, [])), model):
