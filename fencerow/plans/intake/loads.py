file_inferred_load: let small files share tasks

Symptom: Every pass over a folder of small files ran a task per four files, and the load left as many tiny Parquet files to scan again.
Evidence: On 15,000 files (0.03 GB) each folder scan had 1,250 tasks and the scan of the written tables 930, because Spark counts a file as 4 MB more than it holds.
Fix: Count a file as 128 KB more during the load, and stream accepted and rejected rows to their writers so that fuller tasks hold no rows for a sort. The partition size still bounds a task, and settings made in the session stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 987 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8788 -> 5032 s, shuffle 0.16 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 24.28 -> 16.92 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 69 -> 68 MB; with hot keys, at 1 GB of input CPU 1981 -> 1083 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -16,7 +16,7 @@ from fencerow.frames import union_all
 from fencerow.functions.columns import column
 from fencerow.session import run_together
 from fencerow.sources.delimited import FileLayout, accepted_records
-from fencerow.sources.files import export_uploads, inferred_records
+from fencerow.sources.files import export_uploads, inferred_records, packed_small_files
 from fencerow.sources.store import output_folder
 from fencerow.sources.tables import BIGINT, DOUBLE, INT, TEXT, read_table
 from fencerow.sources.uploads import UPLOAD_LAYOUTS, read_upload_records
@@ -68,7 +68,8 @@ def file_inferred_load(
             _values_of(layout, TEXT).alias("text_values"),
         )
 
-    return union_all(run_together(spark, *[partial(load, table) for table in UPLOAD_LAYOUTS]))
+    with packed_small_files(spark):
+        return union_all(run_together(spark, *[partial(load, table) for table in UPLOAD_LAYOUTS]))
 
 
 def _load(spark: SparkSession, data_dir: str, table: str, output_dir: str | None) -> DataFrame:

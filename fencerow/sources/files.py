@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pyarrow as pa
@@ -31,6 +32,30 @@ from fencerow.sources.uploads import upload_lines, upload_records
 _NUMBERED_FILE = r"\A(0|-?[1-9][0-9]*)\.csv\z"
 _OWN_COLUMNS = (*RECORD_KEY, FILE_PATH, REJECTED_RECORD, OUTCOME)
 
+SMALL_FILE_SETTINGS = {
+    # Spark counts a file as 4 MB more than it holds. For text that is slow to parse this is far too
+    # much, and gives every few small files a task and a Parquet file of their own.
+    "spark.sql.files.openCostInBytes": "128k",
+    # A fuller task then streams its accepted and rejected records out, and holds none for a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
+
+@contextmanager
+def packed_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, fill tasks by the bytes of their files rather than their number.
+
+    ``spark.sql.files.maxPartitionBytes`` still bounds a task. What is set in the session stays.
+    """
+    unset = [key for key in SMALL_FILE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, SMALL_FILE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Read files like a table of uploads: ``file_id``, ``file_path`` and the whole ``csv_text``."""

@@ -102,6 +102,23 @@ def test_the_inferred_load_equals_pythons_own_reader(spark, any_tables):
     assert sorted(file_inferred_load(spark, any_tables).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("own_cost", [None, "4194304"])
+def test_small_files_share_tasks_unless_the_session_says_otherwise(spark, tmp_path, own_cost):
+    rows = [(file_id, f"id\n{file_id}\n") for file_id in range(40)]
+    uploads = small_table(spark, rows, "file_id bigint, csv_text string")
+    for table in UPLOAD_LAYOUTS:
+        uploads.write.parquet(f"{tmp_path}/{table}.parquet")
+    cost = "spark.sql.files.openCostInBytes"
+    settings = {"spark.sql.files.maxPartitionBytes": "4m"} | ({cost: own_cost} if own_cost else {})
+    with session_settings(spark, settings):
+        loaded = file_inferred_load(spark, str(tmp_path), f"{tmp_path}/out")
+        assert spark.conf.get(cost, None) == own_cost
+    found = sorted(row.integer_values for row in loaded.collect())
+    assert found == [[file_id] for file_id, _ in rows for _ in UPLOAD_LAYOUTS]
+    parts = len(loaded.inputFiles())
+    assert parts == len(found) if own_cost else parts <= len(found) / 4
+
+
 def values_by_type(fields, kinds):
     typed = list(zip(fields, kinds))
     doubles = [float(text or "nan") for text, kind in typed if kind == "double"]
