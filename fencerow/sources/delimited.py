file_inferred_load: find header and types in one scan

Symptom: Each folder was read in full three times, the first time only to pick one header.
Evidence: On 15,000 files (0.03 GB) the plans held 9 text scans, and the header pass opened every file and read 109 MB to return three rows.
Fix: The pass that infers types now types the records of each field count apart and carries the headers along, so the first header picks its types from the same scan. Only that one row is collected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 987 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 8788 -> 5032 s, shuffle 0.16 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 24.28 -> 16.92 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 69 -> 68 MB; with hot keys, at 1 GB of input CPU 1981 -> 1083 s, shuffle 0.02 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.80 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
@@ -100,6 +100,7 @@ class RawRecords:
 
         ``finding`` is given a record's fields, and may also read ``record`` and ``record_no``. The
         records of large files pass through the count's own shuffle, and are examined after it.
+        ``first_file`` is the lowest ``file_id`` of the records that a row counts.
         """
 
         def examined(lines: DataFrame, is_due: Column, otherwise: Column) -> DataFrame:
@@ -112,32 +113,48 @@ class RawRecords:
         counted = (
             examined(self.lines, ~is_large, F.lit(None))
             .groupBy(*by, "finding", is_large, *kept_raw)
-            .agg(F.count("*").alias("records"))
+            .agg(F.count("*").alias("records"), F.min("file_id").alias("first_file"))
+        )
+        return examined(counted, is_large, F.col("finding")).select(
+            *by, "finding", "records", "first_file"
         )
-        return examined(counted, is_large, F.col("finding")).select(*by, "finding", "records")
 
     def field_types(self) -> DataFrame:
         """Return each ``position``'s ``inferred_type`` and its ``value_count`` of filled fields.
 
         The type is the narrowest that holds the values of all sound records, or null without any.
+        If the layout has no fields yet, the records of each ``width`` are typed apart. A ``header``
+        among the lines is not typed; it gets a row without a position, with its ``first_file``.
         """
+        is_header = F.col("record_no") == 0
 
-        def types(fields: Column) -> Column:
-            return F.when(self.surplus(fields) == 0, F.transform(fields, narrowest_type))
+        def shape(fields: Column) -> Column:
+            found = F.struct(
+                F.array_size(fields).alias("width"),
+                F.when(is_header, F.col("record")).alias("header"),
+                F.when(~is_header, F.transform(fields, narrowest_type)).alias("types"),
+            )
+            return F.when(self.surplus(fields) == 0, found) if self.layout.field_names else found
 
         return (
-            self.count_findings(types)
-            .select("records", F.posexplode_outer("finding").alias("position", "type"))
-            .groupBy("position")
+            self.count_findings(shape)
+            .select("*", "finding.width", "finding.header")
+            .select("*", F.posexplode_outer("finding.types").alias("position", "type"))
+            .groupBy("width", "header", "position")
             .agg(
                 F.get(F.lit(list(INFERRED_TYPES)), F.max("type")).alias("inferred_type"),
                 F.expr("sum(if(type IS NULL, 0, records)) AS value_count"),
+                F.min("first_file").alias("first_file"),
             )
         )
 
-    def with_inferred_types(self) -> RawRecords:
-        """Give the layout the ``field_types``; fields without values are text."""
-        found = {row.position: row.inferred_type for row in self.field_types().collect()}
+    def with_inferred_types(self, known: Sequence[Row] | None = None) -> RawRecords:
+        """Give the layout the ``field_types``; fields without values are text.
+
+        The files are not read if the rows of ``field_types`` are ``known`` already.
+        """
+        rows = self.field_types().collect() if known is None else known
+        found = {row.position: row.inferred_type for row in rows}
         types = {
             name: DataType.fromDDL(found.get(position) or "string")
             for position, name in enumerate(self.layout.field_names)

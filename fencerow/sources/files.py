@@ -13,10 +13,10 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fencerow.functions.delimited import header_fields
+from fencerow.functions.delimited import BYTE_ORDER_MARK, header_fields
 from fencerow.sources.delimited import (
     FILE_PATH,
     OUTCOME,
@@ -93,14 +93,13 @@ def inferred_records(spark: SparkSession, path: str, delimiter: str) -> RawRecor
     that records use themselves, is told apart by underscores.
     """
     files = read_files(spark, path)
-    headers = files.select("file_id", header_fields(F.col("csv_text"), delimiter).alias("names"))
-    [header] = headers.dropna().agg(F.min_by("names", "file_id")).first()
+    header, types = _header_and_types(files, delimiter)
     names: list[str] = []
-    for name in header or []:
+    for name in header:
         names.append(_unused(name or "_", names))
     renames = {name: _unused(name, names) for name in names if name in _OWN_COLUMNS}
     as_text = FileLayout(delimiter, dict.fromkeys(names, TEXT), renames)
-    return upload_records(files, as_text).with_inferred_types()
+    return upload_records(files, as_text).with_inferred_types(types)
 
 
 def export_uploads(uploads: DataFrame, path: str) -> str:
@@ -135,6 +134,24 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     return texts.withColumns({"file_id": F.coalesce(number, F.xxhash64(path)), FILE_PATH: path})
 
 
+def _header_and_types(files: DataFrame, delimiter: str) -> tuple[list[str | None], list[Row]]:
+    """Find in one scan the first header, and the types of the records that are as wide as it."""
+    lines = RawRecords(upload_lines(files, delimiter), FileLayout(delimiter, {}))
+    per_width = (
+        lines.field_types()
+        .groupBy("width")
+        .agg(
+            F.expr("min((first_file, header)) FILTER (WHERE header IS NOT NULL) AS earliest"),
+            F.expr("collect_list((position, inferred_type)) FILTER (WHERE position >= 0) AS types"),
+        )
+    )
+    # The line has lost its file's byte-order mark already, and must not lose a second one.
+    names = header_fields(F.concat(F.lit(BYTE_ORDER_MARK), "earliest.header"), delimiter)
+    headed = per_width.where("earliest IS NOT NULL").withColumn("names", names)
+    first = headed.orderBy("earliest").first()
+    return (first.names, first.types) if first else ([], [])
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Number the lines of each file from 0, by their place in its blocks and the blocks' sizes."""
     lines = scratch_table(

@@ -15,6 +15,7 @@ from fencerow.plans.campaign.folder_job import campaign_folder_job
 from fencerow.plans.intake.loads import file_inferred_load
 from fencerow.plans.intake.sql import INFERRED_SCHEMAS, upload_lines
 from fencerow.plans.sql import parsed
+from fencerow.sources import files
 from fencerow.sources.delimited import FileLayout, accepted_records, rejected_records
 from fencerow.sources.files import export_uploads, inferred_records, records_by_name
 from fencerow.sources.store import read_stored_table
@@ -80,6 +81,43 @@ def test_names_and_types_are_inferred_from_the_sound_records(spark, tmp_path):
     assert sorted(table.collect()) == [(2, 1, 7, None, None, "x"), (10, -2, 3e9, 0.5, None, "01")]
 
 
+def test_names_and_types_come_from_one_read_of_each_file(spark, tmp_path, monkeypatch):
+    reads, read_files = spark.sparkContext.accumulator(0), files.read_files
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def counted_files(spark, path):
+        found = read_files(spark, path)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(files, "read_files", counted_files)
+    texts = {f"{n}.csv": f"id,port\n{n},x\n" for n in range(6)}
+    records = inferred_records(spark, write_files(tmp_path / "in", texts), ",")
+    assert records.layout.types == {"id": INT, "port": TEXT}
+    assert reads.value == len(texts)
+
+
+@pytest.mark.parametrize("large_bytes", [0, 2**20])
+@pytest.mark.parametrize(
+    ("texts", "types"),
+    [
+        (["", "A,b", "x,y,z\n1,2\nn,n,n\nn,n,n", "c,d\n3,\n3,"], {"a": INT, "b": INT}),
+        (["z,y\n,\n", "a,b\n1\n", "z,y\n,\n"], {"z": TEXT, "y": TEXT}),
+        (["a,1\n2,3\na,1\n"], {"a": TEXT, "1": INT}),
+        (['\ufeff\ufeffa,"B\n,c"\r\n1,2'], {"\ufeffa": INT, "b\n,c": INT}),
+        (["", "\ufeff\r\n"], {}),
+    ],
+    ids=["header alone", "no values", "header as a record", "odd header", "no header"],
+)
+def test_only_the_first_header_counts(spark, tmp_path, monkeypatch, large_bytes, texts, types):
+    monkeypatch.setattr("fencerow.sources.uploads.LARGE_UPLOAD_BYTES", large_bytes)
+    folder = write_files(tmp_path / "in", {f"{n}.csv": text for n, text in enumerate(texts, 8)})
+    assert list(inferred_records(spark, folder, ",").layout.types.items()) == list(types.items())
+
+
 def test_uploads_are_exported_byte_for_byte(spark, tmp_path):
     texts = ["", "no line end", "\ufeffa\r\nb\n\0\U0001f600\r"]
     uploads = small_table(spark, enumerate(texts), "file_id bigint, csv_text string")
