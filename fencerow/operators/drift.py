listing_feed_drift: bin all measures with one expression

Symptom: Counting values per bin took most of the query's CPU, far more than the scans that find the deciles.
Evidence: On 0.04 GB that stage used 29 of 34 JVM CPU seconds. Nine comparisons for each of eight measures made a generated method of over 8,000 bytes, which the JVM interprets and never compiles.
Fix: Turn rows into cells first, and compare each cell with the edges of its own column, so all measures share nine comparisons.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 822 -> 286 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 49 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 3564 -> 690 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 96 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 704 -> 274 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 43 -> 5 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +29,14 @@ def stability_indexes(
     category has a bin for each stored value and one for all others. Missing values have their own.
     """
     deciles = quantiles(stored, measures, DECILES)
-    cells = [
-        f"struct({_bin_sql(name, deciles[name].values)} AS bin, string(null) AS category)"
-        for name in measures
-    ]
-    cells += [f"struct(int(null) AS bin, string({quoted(n)}) AS category)" for n in categories]
-    binned = f"posexplode(array({', '.join(cells)})) AS (_position, cell)"
+    cell_bin = F.expr(_bin_sql([deciles[name].values for name in measures]))
+    cells = [f"struct({number_sql(name)} AS value, string(null) AS category)" for name in measures]
+    cells += [f"struct(double(null) AS value, string({quoted(n)}) AS category)" for n in categories]
+    per_cell = f"posexplode(array({', '.join(cells)})) AS (_position, cell)"
     counts = cut_lineage(
-        stored.selectExpr(binned, "true AS is_stored")
-        .union(arrived.selectExpr(binned, "false"))
-        .groupBy("_position", "cell.bin", "cell.category")
+        stored.selectExpr(per_cell, "true AS is_stored")
+        .union(arrived.selectExpr(per_cell, "false"))
+        .groupBy("_position", cell_bin.alias("bin"), "cell.category")
         .agg(F.expr("count_if(is_stored) AS stored"), F.expr("count_if(NOT is_stored) AS arrived"))
         .groupBy(
             "_position",
@@ -59,11 +58,17 @@ def stability_indexes(
     return named.fillna(0, ["bins", "stored_missing", "arrived_missing"])
 
 
-def _bin_sql(name: str, edges: Sequence[float | None]) -> str:
-    """Count the edges strictly below a value; null if it is missing."""
-    value = number_sql(name)
-    below = [f"int({double_literal(edge)} < {value})" for edge in edges if edge is not None]
-    return " + ".join(below) or f"if({value} IS NULL, null, 0)"
+def _bin_sql(edges_per_measure: Sequence[Sequence[float | None]]) -> str:
+    """Count the edges of a cell's measure strictly below its value; null if it has none.
+
+    All measures share these comparisons. With a set for each, the generated method soon outgrows
+    what the JVM compiles, and is interpreted for every row.
+    """
+    below = []
+    for edges in zip(*edges_per_measure):
+        limits = [double_literal(math.inf if edge is None else edge) for edge in edges]
+        below.append(f"int(get(array({', '.join(limits)}), _position) < cell.value)")
+    return " + ".join(below) or "int(null)"
 
 
 def _share(rows: str, total: int | None) -> Column:
