@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
 from typing import TypeVar
 
 import numpy as np
@@ -77,6 +79,21 @@ def take_census(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     return census.where("sets IS NOT NULL").select("sets.*"), _hottest(scratch_table(hot))
 
 
+def shared_in_prefixes(
+    texts: DataFrame, width: int, hot: DataFrame, n_postings: int, prefix: Fraction
+) -> DataFrame:
+    """Count as ``n_shared`` the shingles of each document's prefix that are in another prefix too.
+
+    A set's prefix is the part ``prefix`` of it that has the lowest hashes, rounded up. The rows of
+    a ``doc_id`` remain to be summed. A sum may be too high but never too low, since hot shingles
+    all pass for shared and the others are cut to 32 bits within their shard.
+    """
+    n_dealt = math.ceil(n_postings * prefix)
+    shards = shard_count(texts.sparkSession, n_dealt, POSTINGS_PER_SHARD, spread=False)
+    postings = by_shard(_deal_postings(texts, width, hot, shards, prefix))
+    return postings.applyInArrow(_count_shared, "doc_id long, n_shared long")
+
+
 def shortest_lists(
     texts: DataFrame, width: int, hot: DataFrame, n_postings: int, searchers: DataFrame
 ) -> DataFrame:
@@ -90,7 +107,8 @@ def shortest_lists(
     shuffled shingles are cut to 32 bits within their shard. That loses no pair: all holders of a
     shingle get the same figures, and a shared shingle is never taken for a unique one.
     """
-    shards = shard_count(texts.sparkSession, n_postings, POSTINGS_PER_SHARD)
+    # Tallying a shared posting takes three times the memory of counting it, so shards are smaller.
+    shards = shard_count(texts.sparkSession, n_postings, POSTINGS_PER_SHARD // 3, spread=False)
     postings = by_shard(_deal_postings(texts, width, hot, shards))
     tallies = postings.applyInArrow(lambda rows: _tally_shard(rows, shards), _PACKED_TALLIES)
     homes = searchers.withColumn("home", _home(F.col("doc_id"), shards).cast("int"))
@@ -98,7 +116,9 @@ def shortest_lists(
     return tallies.groupBy("home").cogroup(homes.groupBy("home")).applyInArrow(_pick_lists, schema)
 
 
-def _deal_postings(texts: DataFrame, width: int, hot: DataFrame, shards: int) -> DataFrame:
+def _deal_postings(
+    texts: DataFrame, width: int, hot: DataFrame, shards: int, prefix: Fraction | int = 1
+) -> DataFrame:
     """Pack the shingles of each batch, and the ids of their holders, into one row per shard."""
     figures = [column.to_numpy() for column in hot.toArrow().columns]
     hot_lists = texts.sparkSession.sparkContext.broadcast(figures)
@@ -107,7 +127,9 @@ def _deal_postings(texts: DataFrame, width: int, hot: DataFrame, shards: int) ->
         hot_shingles, hot_lengths, hot_first_ids = hot_lists.value
         hot_index = pd.Index(hot_shingles)
         for batch in small_batches(batches):
-            shingles, holders = _postings(batch, shingle_sets(batch["text"], width))
+            sets = shingle_sets(batch["text"], width)
+            prefixes = [found[: math.ceil(len(found) * prefix)] for found in sets]
+            shingles, holders = _postings(batch, prefixes)
             order, bounds, numbers = sort_into_shards((shingles >> 32) % shards)
             shingles, holders = shingles[order], holders[order]
             place = hot_index.get_indexer(shingles)
@@ -127,6 +149,18 @@ def _deal_postings(texts: DataFrame, width: int, hot: DataFrame, shards: int) ->
     return texts.mapInArrow(deal, "shard int, shingles binary, holders binary, ready binary")
 
 
+def _count_shared(shard: pa.Table) -> pa.Table:
+    """Count each document's postings that are not alone on their list in a shard."""
+    shingles = unpack(shard["shingles"], np.uint32)
+    ordered = np.sort(shingles)
+    is_shared = pd.Index(shingles).isin(ordered[1:][ordered[1:] == ordered[:-1]])
+    ids, counts = np.unique(unpack(shard["holders"], np.int64)[is_shared], return_counts=True)
+    hot_ids, _, _, hot_counts = unpack(shard["ready"], np.int64).reshape(-1, _TALLY_WIDTH).T
+    found = pa.table({"doc_id": np.append(ids, hot_ids), "n": np.append(counts, hot_counts)})
+    summed = found.group_by("doc_id", use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns({"n_sum": "n_shared"})
+
+
 def _tally_shard(shard: pa.Table, shards: int) -> pa.Table:
     """Assemble a shard's lists, and send each document's tallies to its home shard."""
     holders = unpack(shard["holders"], np.int64)

@@ -101,9 +101,14 @@ def deal_into_parts(
     return keyed.select("row.*", F.col("part").alias(name))
 
 
-def shard_count(spark: SparkSession, items: int, per_shard: int) -> int:
-    """Return enough shards to bound their size, and equally many for every shuffle partition."""
+def shard_count(spark: SparkSession, items: int, per_shard: int, *, spread: bool = True) -> int:
+    """Return enough shards to bound their size, and equally many for every shuffle partition.
+
+    Without ``spread``, items that do not need every partition get only ``few_shards``.
+    """
     partitions = shuffle_partitions(spark)
+    if not spread and items < per_shard * partitions:
+        return few_shards(spark, items, per_shard)
     return partitions * max(1, math.ceil(items / per_shard / partitions))
 
 

@@ -6,12 +6,13 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fencerow.llm import shingle_lists, tables
-from fencerow.llm.divide_skip import InvertedIndex
+from fencerow.llm import jaccard, shingle_lists, tables
+from fencerow.llm.divide_skip import InvertedIndex, shingle_sets
 from fencerow.llm.jaccard import JaccardJoin
 from fencerow.llm.queries import jaccard_components
 from fencerow.llm.sql import SHINGLE_COMPONENTS
@@ -99,6 +100,37 @@ def test_a_hot_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
     assert sum(seat_counts) < 5 * len(texts)
 
 
+def test_only_documents_that_may_have_a_partner_are_indexed_whole(spark, monkeypatch):
+    draw, indexed = Random(3), []
+    original, footer = prose(draw, 200), prose(draw, 20)
+    texts = [original, edited(draw, original, 1), original, None, "", " "]
+    rows = list(enumerate(texts + [f"{prose(draw, 200)} {footer}" for _ in range(50)]))
+
+    def recorded_lists(texts, *arguments):
+        indexed.extend(row.doc_id for row in texts.collect())
+        return shingle_lists.shortest_lists(texts, *arguments)
+
+    monkeypatch.setattr(jaccard, "shortest_lists", recorded_lists)
+    docs = documents(spark, [*rows, rows[1], rows[3], rows[-1], (None, original)])
+    assert sorted(JaccardJoin(count_links=True).classes(docs).collect()) == by_all_pairs(rows)
+    assert sorted(indexed) == [0, 1]
+
+
+@pytest.mark.parametrize("percent", [35, 80])
+def test_partners_that_differ_in_their_lowest_hashes_are_found(spark, percent):
+    texts = []
+    for size in range(1, 70):
+        words = [f"w{size}x{number}" for number in range(size)]
+        hashes = np.concatenate(shingle_sets(pa.array(words), 1))
+        highest = [words[place] for place in np.argsort(hashes)[size * (100 - percent) // 100 :]]
+        texts += [" ".join(words), " ".join(highest)]
+    rows = list(enumerate(texts))
+    join = JaccardJoin(width=1, threshold=percent / 100, count_links=True)
+    found = sorted(join.classes(documents(spark, rows)).collect())
+    assert found == by_all_pairs(rows, 1, percent)
+    assert all(row.n_links == 1 for row in found)
+
+
 def test_odd_rows_long_texts_and_the_exact_threshold(spark):
     draw = Random(1)
     long, words = prose(draw, 30_000), prose(draw, 104).split()
