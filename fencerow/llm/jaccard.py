@@ -114,6 +114,7 @@ class JaccardJoin:
         fewest = listed.groupBy("cell").agg(F.expr("min(n_shingles - reach) AS rarer"))
         members = listed.join(scratch_table(fewest), "cell")
         members = members.where(f"reach * {bottom} >= (n_shingles + rarer) * {top}")
+        members = self._merge_cells(scratch_table(members))
         earlier = F.array().cast("array<long>")
         if self.count_links:
             own_cells = Window.partitionBy("doc_id").orderBy("cell")
@@ -127,6 +128,25 @@ class JaccardJoin:
         placed = members.join(scratch_table(cells.where("size > 1")), "cell")
         return scratch_table(placed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
 
+    def _merge_cells(self, members: DataFrame) -> DataFrame:
+        """Move a cell into another if that is the largest one of most of its documents.
+
+        The larger a group of near copies, the more cells repeat it. Documents that met in a cell
+        still meet after a move. Cells of several blocks stay, as a stranger must visit all those.
+        """
+        cells = members.groupBy("cell").agg(
+            F.count("*").alias("size"), self._parts().alias("blocks")
+        )
+        seats = members.join(scratch_table(cells.where("size > 1 AND blocks = 1")), "cell")
+        largest = F.first("cell").over(Window.partitionBy("doc_id").orderBy(F.desc("size"), "cell"))
+        votes = seats.withColumn("target", largest).where("target != cell")
+        moves = votes.groupBy("cell", "size", "target").count().where("2 * count > size")
+        return (
+            members.join(scratch_table(moves.select("cell", "target")), "cell", "left")
+            .groupBy(F.coalesce("target", "cell").alias("cell"), "doc_id", "n_shingles", "copies")
+            .agg(F.max("reach").alias("reach"))
+        )
+
     def _search_cells(self, texts: DataFrame, placed: DataFrame) -> DataFrame:
         """Search within all blocks, then across the blocks of a cell as far as that is needed.
 

@@ -100,6 +100,25 @@ def test_a_hot_group_is_not_compared_pair_by_pair(spark, monkeypatch, kind):
     assert sum(seat_counts) < 5 * len(texts)
 
 
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_group_of_near_copies_is_searched_in_one_cell(spark, monkeypatch, count_links):
+    draw, seated, search = Random(4), [], JaccardJoin._search
+    original, notes = prose(draw, 400), [prose(draw, 3) for _ in range(20)]
+    # Each revision adds a note, so every one of them is the first document of some list.
+    texts = [" ".join([original, *notes[:count]]) for count in range(20)]
+    rows = list(enumerate([*texts, texts[5], None, ""]))
+
+    def recorded_search(join, docs, seats):
+        seated.extend(row.doc_id for row in seats.collect())
+        return search(join, docs, seats)
+
+    monkeypatch.setattr(JaccardJoin, "_search", recorded_search)
+    docs = documents(spark, [*rows, rows[0], (None, original)])
+    found = JaccardJoin(count_links=count_links).classes(docs).collect()
+    assert sorted(found) == [row[: 3 + count_links] for row in by_all_pairs(rows)]
+    assert sorted(seated) == list(range(len(texts)))
+
+
 def test_only_documents_that_may_have_a_partner_are_indexed_whole(spark, monkeypatch):
     draw, indexed = Random(3), []
     original, footer = prose(draw, 200), prose(draw, 20)
